@@ -68,6 +68,6 @@ def approx_rolling_reach(
     """Store a sketch per dealer and month, and estimate trailing reach from those alone."""
     sales = Inputs(spark, input_dir).sales.where("dealer_code IS NOT NULL")
     store = Store(spark, output_dir)
-    store.replace_months(SKETCHES, sketch_customers(sales, ["dealer_code"]))
+    store.replace(SKETCHES, sketch_customers(sales, ["dealer_code"]), by_month=True)
     store.commit()
     return estimate_reach(store.read(SKETCHES))

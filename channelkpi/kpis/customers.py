@@ -13,6 +13,7 @@ from channelkpi.functions.numbers import percent_change
 from channelkpi.kpis.health import NO_GROWTH_RATE, rate_health
 from channelkpi.kpis.year_over_year import LAST_YEAR, THIS_YEAR
 from channelkpi.operators.declines import STEPS, drop_text, with_decline
+from channelkpi.operators.joins import join_null_safe
 from channelkpi.sources.csv_results import publish_csv
 from channelkpi.sources.inputs import Inputs, dealer_geographies
 from channelkpi.sources.schemas import GEOGRAPHY
@@ -70,7 +71,7 @@ def compare_customer_counts(sales: DataFrame, geographies: DataFrame, run: Run)
     ).distinct()
     counts = customer_counts(sales, run, {THIS_YEAR: current, LAST_YEAR: before})
     compared = (
-        places.join(counts, "dealer_code", "left")
+        join_null_safe(places, counts, ["dealer_code"], "left")
         .fillna(0, [current, before])
         .withColumn("growth_degrowth_pct", percent_change(current, before, 2))
     )

@@ -47,7 +47,8 @@ def assign_clusters(vectors: DataFrame, groups: int = 5, starts: int = 3) -> Dat
     if vectors.isEmpty():
         return vectors.withColumn("cluster_id", F.lit(0))
     points = vectors.withColumn("features", array_to_vector(F.col("shares")))
-    tries = [KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3) for seed in range(starts)]
+    # Unlike the block solver, the row solver copes with fewer distinct mixes than groups.
+    tries = [KMeans(k=groups, seed=n, maxIter=50, tol=1e-3, solver="row") for n in range(starts)]
     models = side_by_side(vectors.sparkSession, *[partial(each.fit, points) for each in tries])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.setPredictionCol("cluster_id").transform(points).drop("features")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.operators.itemsets import co_occurrence
 from channelkpi.operators.ranking import top_per_group
-from channelkpi.operators.reshape import collect_map
+from channelkpi.operators.reshape import collect_ordered
 from channelkpi.session import materialize
 from channelkpi.sources.categories import UNKNOWN, Categories
 from channelkpi.sources.inputs import Inputs
@@ -24,8 +24,9 @@ def _affinities(ranges: DataFrame, width: int) -> DataFrame:
     return (
         co_occurrence(ranges.withColumn("weight", F.lit(1)), [], width)
         .selectExpr("*", "posexplode(together) AS (candidate, sell_both)")
+        .withColumn("share", F.expr(f"sell_both / (together[item] + {_SHRINKAGE})"))
         .groupBy("candidate")
-        .agg(collect_map("item", f"sell_both / (together[item] + {_SHRINKAGE})").alias("affinity"))
+        .agg(collect_ordered("struct(item, share)", "item").alias("affinity"))
     )
 
 
@@ -46,7 +47,7 @@ def recommend_categories(sales: DataFrame, categories: Categories, cutoff: date)
         )
         .where("items IS NOT NULL")
     )
-    pull = "aggregate(map_entries(affinity), 0D, (sum, e) -> sum + e.value * bit_get(items, e.key))"
+    pull = "aggregate(affinity, 0D, (sum, other) -> sum + other.share * bit_get(items, other.item))"
     scored = (
         ranges.select("*", F.posexplode(categories.label_array).alias("candidate", "label"))
         .where(f"bit_get(items, candidate) = 0 AND label != '{UNKNOWN}'")

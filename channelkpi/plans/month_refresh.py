@@ -38,7 +38,7 @@ def load_totals(store: Store, sales: DataFrame, before: datetime | None = None)
     """Store the totals of all lines that landed ``before`` a time, by default up to now."""
     if before is None:
         before = (sales.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK
-    store.replace_months(TOTALS, total_by_month(sales.where(_landed_before(before))))
+    store.replace(TOTALS, total_by_month(sales.where(_landed_before(before))), by_month=True)
     store.commit(**{_LOADED_BEFORE: before.isoformat()})
 
 

@@ -67,9 +67,9 @@ class Store:
             folders = [folder for folder in folders if _month_of(folder) in wanted]
         return self._scan(table, folders)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._put(table, rows, kept=[], written=self._write(table, rows))
+        return self._put(table, rows, kept=[], written=self._write(table, rows, by_month))
 
     def append(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Add ``rows`` without rewriting anything, and return them as written."""
