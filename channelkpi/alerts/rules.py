@@ -13,7 +13,7 @@ from channelkpi.functions.numbers import as_percent
 from channelkpi.kpis.decline import MONTH_COLUMNS, declining_categories
 from channelkpi.kpis.targets import MONTHS, achievement_by_measure
 from channelkpi.kpis.tiers import SEGMENTS, dealer_tiers
-from channelkpi.operators.joins import union_all
+from channelkpi.operators.joins import as_lookup, union_all
 from channelkpi.session import materialize
 from channelkpi.sources.inputs import Inputs
 
@@ -69,6 +69,7 @@ def grade_declines(declining: DataFrame) -> DataFrame:
 
 def alert_segments(tiers: DataFrame, kpi_rules: DataFrame) -> DataFrame:
     """Attach the alert priority and the talking point of each dealer's tier."""
+    # At most one row per tier, so it can be broadcast.
     talking_points = (
         kpi_rules.where(F.col("rule_code").isin([f"segment_{s.lower()}" for s in SEGMENTS]))
         .groupBy(F.expr("upper(right(rule_code, 1)) AS segment"))
@@ -102,7 +103,7 @@ def flag_quiet_dealers(
         F.sum("turnover").alias("total"), F.count("turnover").alias("peers")
     )
     return (
-        dealers.join(countries, "country")
+        dealers.join(as_lookup(countries), "country")
         .selectExpr(
             *dealers.columns,
             "try_divide(double(total), peers) AS avg_turnover",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.kpis.tiers import with_segment
 from channelkpi.operators.declines import MIN_DECLINING_STEPS, STEPS, falls
-from channelkpi.operators.joins import overall
+from channelkpi.operators.joins import as_lookup, overall
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
 
@@ -29,7 +29,7 @@ def tier_history(dealer_months: DataFrame, dealers: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(peaks) AS (place, ytd_sales)")
         .where("ytd_sales IS NOT NULL")
         .selectExpr("dealer_code", "cal_year", "place + 1 AS cal_month", "region", "ytd_sales")
-        .join(booked.select(*month).distinct(), month, "left_semi")
+        .join(as_lookup(booked.select(*month).distinct()), month, "left_semi")
     )
     serial = F.expr("12L * cal_year + cal_month")
     month_before = Window.partitionBy("dealer_code").orderBy(serial).rangeBetween(-1, -1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.operators.components import connected_components
+from channelkpi.operators.joins import as_lookup
 from channelkpi.session import materialize
 from channelkpi.sources.inputs import KNOWN_CUSTOMER, Inputs
 
@@ -29,7 +30,7 @@ def group_by_shared_customers(sales: DataFrame, period: Period) -> DataFrame:
         .where("dealers > 1")
     )
     links = materialize(
-        relations.join(shared, "customer_code", "left")
+        relations.join(as_lookup(shared), "customer_code", "left")
         .groupBy("dealer_code", "hub")
         .agg(F.count("hub").alias("customers"))
     )
@@ -43,7 +44,7 @@ def group_by_shared_customers(sales: DataFrame, period: Period) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("dealer_code").alias("group_id"), F.expr("count(*) AS group_size")
     )
-    return members.join(groups, "component").select(
+    return members.join(as_lookup(groups), "component").select(
         "dealer_code", "group_id", "group_size", "shared_customers"
     )
 

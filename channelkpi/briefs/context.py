@@ -37,8 +37,8 @@ Answer with one JSON object and nothing else. Its members are:
 categories_with_decline_pct.
 Back every statement with a figure from the facts, and follow up on what the last visit left open.
 In the facts, "peers" holds the yearly figures of comparable dealers. "opportunities" are \
-categories with a smaller share of this dealer's sales than of its country's; propose at least one. \
-"risks" are categories that it leans on more than its country does; name them."""
+categories with a smaller share of this dealer's sales than of its country's; propose at least \
+one. "risks" are categories that it leans on more than its country does; name them."""
 
 _CROSS_SELL_TASK = """"cross_sell" holds categories that peers order together more often than this \
 dealer does. Propose at least one pair, and open with a category that is also an opportunity."""

@@ -65,7 +65,8 @@ def pick_cross_sell(
 
 def find_reinforced(mix_gaps: DataFrame, cross_sell: DataFrame) -> DataFrame:
     """Keep the mix opportunities that a co-purchase gap points at as well."""
-    pairs = cross_sell.groupBy("dealer_code", F.expr("should_also_order AS aftersales_category")).agg(
+    target = F.col("should_also_order").alias("aftersales_category")
+    pairs = cross_sell.groupBy("dealer_code", target).agg(
         F.expr("int(count(*)) AS pair_count"),
         F.expr("min_by(struct(when_dealer_orders, co_order_gap_pct), list_rank) AS strongest"),
     )

@@ -1,4 +1,4 @@
-"""How well briefs follow their rules, how often the cache serves them, and whether they are used."""
+"""Whether briefs follow their rules, how often the cache serves them, and who uses them."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from channelkpi.config import DEFAULT_RUN, RUN_TIME, Run
 from channelkpi.functions.columns import first_match
 from channelkpi.functions.strict_json import list_member, string_member
 from channelkpi.kpis.decline import declining_categories
-from channelkpi.operators.joins import union_all
+from channelkpi.operators.joins import as_lookup, union_all
 from channelkpi.operators.ranking import with_running_max
 from channelkpi.sources.inputs import Inputs
 from channelkpi.visits.saves import CAPTURE, current_records, judge_saves, submissions
@@ -32,7 +32,7 @@ def audit_briefs(accepted: DataFrame, declining: DataFrame) -> DataFrame:
             titles.alias("titles"),
         )
         .distinct()
-        .join(flagged, "dealer_code", "left")
+        .join(as_lookup(flagged), "dealer_code", "left")
         .select(
             "reply_id",
             "dealer_code",

@@ -1,4 +1,4 @@
-"""The command line: ``channelkpi JOB INPUT_DIR [--output-dir DIR] [--run-date DAY] ...``."""
+"""The command line: run a job, run a stream, or read what a daily run published."""
 
 from __future__ import annotations
 
@@ -8,53 +8,102 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from channelkpi.config import Run
 from channelkpi.jobs import all_jobs
+from channelkpi.kpis.catalog import KPIS
+from channelkpi.plans.daily_run import kpi_statuses
+from channelkpi.plans.report import REPORT_FILE
+from channelkpi.plans.snapshot import open_snapshot
 from channelkpi.session import build_session
+from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.store import Store
+from channelkpi.streaming.catalog import STREAMS
+
+# The argument that stands for a command's parameter of each name.
+_ARGUMENTS = {
+    "name": ("name", {"choices": STREAMS}),
+    "input_dir": ("input_dir", {"help": "folder of the input tables"}),
+    "store_dir": ("store_dir", {"help": "output folder of the daily run"}),
+    "kpi": ("kpi", {"choices": KPIS}),
+    "output_dir": ("--output-dir", {"required": True, "help": "where to publish"}),
+    "run_id": ("--run-id", {"help": "names a run in the archive"}),
+    "include_baskets": ("--include-baskets", {"action": "store_true", "help": "add basket gaps"}),
+    "every": ("--every", {"help": "keep running at an interval such as '5 minutes'"}),
+    "files_per_batch": ("--files-per-batch", {"type": int}),
+}
+
+
+def stream(
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    output_dir: str,
+    run: Run,
+    every: str | None,
+    files_per_batch: int | None,
+) -> None:
+    """Take the files that have landed in the input tables' folders into a stream's store."""
+    query = STREAMS[name].start(Inputs(spark, input_dir), output_dir, run, every, files_per_batch)
+    query.awaitTermination()
+
+
+def status(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Show which KPIs the latest published run has, and why the others failed."""
+    return kpi_statuses(Store(spark, store_dir))
+
+
+def section(spark: SparkSession, store_dir: str, kpi: str, run_id: str | None) -> DataFrame:
+    """Show one KPI's dealer list from the latest or a named run."""
+    return open_snapshot(Store(spark, store_dir), run_id).section(kpi)
+
+
+def report(spark: SparkSession, store_dir: str, run_id: str | None) -> None:
+    """Print the text report of the latest or a named run."""
+    print(open_snapshot(Store(spark, store_dir), run_id).folder.read_text(REPORT_FILE), end="")
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer the options that match the job's parameters."""
-    takes = inspect.signature(job).parameters
-    command.add_argument("input_dir", help="folder of the input tables")
-    command.add_argument("--save", metavar="DIR", help="write the returned rows here as Parquet")
-    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
-    if "output_dir" in takes:
-        command.add_argument("--output-dir", required=True, help="where the job publishes")
-    if "run" in takes:
+def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
+    signature = inspect.signature(function, eval_str=True)
+    for parameter in signature.parameters:
+        if parameter in _ARGUMENTS:
+            flag, details = _ARGUMENTS[parameter]
+            command.add_argument(flag, **details)
+    if "run" in signature.parameters:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today)
         command.add_argument("--region", action="append", help="repeatable; default: all regions")
-    if "run_id" in takes:
-        command.add_argument("--run-id", help="default: one per run date and set of regions")
-    if "include_baskets" in takes:
-        command.add_argument("--include-baskets", action="store_true", help="add co-purchase gaps")
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--save", metavar="DIR", help="write the returned rows as Parquet")
+        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one command per job."""
+    """Return a parser with one command per job, and the commands above."""
     parser = argparse.ArgumentParser(prog="channelkpi", description="Dealer network analytics")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
-        _add_options(command, job)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function in (stream, status, section, report, *all_jobs().values()):
+        about = inspect.getdoc(function)
+        summary = about.splitlines()[0]
+        command = commands.add_parser(function.__name__, help=summary, description=about)
+        command.set_defaults(function=function)
+        _add_arguments(command, function)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
+    """Run one command, and save or print the rows that it returns."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    function, save, show = options.pop("function"), options.pop("save", ""), options.pop("show", 0)
     if "run_date" in options:
         regions = options.pop("region")
         options["run"] = Run(options.pop("run_date"), tuple(regions) if regions else None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = build_session(f"channelkpi {job.__name__}").getOrCreate()
-    result = job(spark, **options)
+    spark = build_session(f"channelkpi {function.__name__}").getOrCreate()
+    result = function(spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:
-        result.show(show)
+        result.show(show, truncate=60)

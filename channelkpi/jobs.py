@@ -19,6 +19,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
+            parameters = list(inspect.signature(function).parameters)
+            if is_own and parameters[:2] == ["spark", "input_dir"]:
                 jobs[name] = function
     return jobs

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.functions.numbers import count_percent
 from channelkpi.operators.itemsets import co_occurrence
-from channelkpi.session import materialize
+from channelkpi.operators.joins import as_lookup
+from channelkpi.session import materialize, partition_count, use_all_cores
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import publish_table
@@ -42,13 +43,18 @@ def count_baskets(lines: DataFrame, categories: Categories, keys: Sequence[str])
 
 
 def find_basket_gaps(
-    sales: DataFrame, categories: Categories, run: Run, period: Period | None = None
+    sales: DataFrame,
+    categories: Categories,
+    run: Run,
+    period: Period | None = None,
+    dealers: DataFrame | None = None,
 ) -> DataFrame:
     """Compare each dealer's confidence of "X comes with Y" with its country's.
 
     Confidence is the share of baskets with X that also hold Y. Only pairs where the dealer trails
     are kept, and a dealer that has X but never Y trails the most. The country includes the
-    dealer. The period defaults to the last twelve full months.
+    dealer. The period defaults to the last twelve full months. Given the register as ``dealers``,
+    the rows also show each dealer's name and place.
     """
     period = period or run.last_months(12)
     lines = basket_lines(sales, categories, period).where(run.in_regions())
@@ -56,67 +62,54 @@ def find_basket_gaps(
     of_dealer = materialize(co_occurrence(baskets, _DEALER, len(categories)))
     sums = ", ".join(f"sum(together[{index}])" for index in range(len(categories)))
     of_country = of_dealer.groupBy("country", "item").agg(F.expr(f"array({sums}) AS in_country"))
-    # The gap as one fraction. Doubles, because products of counts can outgrow a bigint.
-    shortfall = (
-        "double(country_joint_baskets) * dealer_antecedent_baskets"
-        " - double(dealer_joint_baskets) * country_antecedent_baskets"
-    )
-    common = "double(country_antecedent_baskets) * dealer_antecedent_baskets"
-    return (
-        of_dealer.join(of_country, ["country", "item"])
-        .selectExpr("*", "posexplode(together) AS (other, dealer_joint_baskets)")
-        .selectExpr(
-            "*",
-            "together[item] AS dealer_antecedent_baskets",
-            "in_country[item] AS country_antecedent_baskets",
-            "in_country[other] AS country_joint_baskets",
-        )
-        .where(f"{shortfall} > 0")
-        .select(
-            *_DEALER,
-            F.get(categories.label_array, "item").alias("antecedent_category"),
-            F.get(categories.label_array, "other").alias("below_benchmark_category"),
-            *[
-                count_percent(f"{side}_joint_baskets", f"{side}_antecedent_baskets").alias(
-                    f"{side}_confidence_pct"
-                )
-                for side in ("country", "dealer")
-            ],
-            count_percent(shortfall, common).alias("confidence_gap_pct"),
-            "country_antecedent_baskets",
-            "country_joint_baskets",
-            "dealer_antecedent_baskets",
-            "dealer_joint_baskets",
-            F.lit(period.start).alias("analysis_period_start"),
-            F.lit(period.end).alias("analysis_period_end_exclusive"),
-        )
+
+    # All joins come before the arrays are unpacked, which multiplies the rows.
+    counts = of_dealer.join(as_lookup(of_country), ["country", "item"])
+    identity = list(_DEALER)
+    if dealers is not None:
+        counts = counts.join(_dealer_details(lines, dealers), identity)
+        identity += ["dealer_master_name", *_PLACE]
+    counts = use_all_cores(counts, partition_count(of_dealer), "dealer_code")
+    return _trailing_pairs(counts, identity, categories).withColumns(
+        {
+            "analysis_period_start": F.lit(period.start),
+            "analysis_period_end_exclusive": F.lit(period.end),
+        }
     )
 
 
-def describe_basket_gaps(
-    sales: DataFrame,
-    dealers: DataFrame,
-    categories: Categories,
-    run: Run,
-    period: Period | None = None,
-) -> DataFrame:
-    """Return `find_basket_gaps` with each dealer's name and place."""
-    period = period or run.last_months(12)
-    gaps = find_basket_gaps(sales, categories, run, period)
+def _dealer_details(lines: DataFrame, dealers: DataFrame) -> DataFrame:
     names = dealers.selectExpr("dealer_code", "dealer_name AS dealer_master_name")
-    # The greatest of a text column is found by sorting, so the lines are made distinct first.
-    places = (
-        basket_lines(sales, categories, period)
-        .where(run.in_regions())
-        .select(*_DEALER, *_PLACE)
+    # A plain max of text would sort all lines, as Spark drops a distinct that stands before it.
+    return (
+        lines.select(*_DEALER, *_PLACE)
         .distinct()
         .groupBy(*_DEALER)
-        .agg(*[F.max(name).alias(name) for name in _PLACE])
+        .agg(*[F.array_max(F.collect_list(name)).alias(name) for name in _PLACE])
         .join(names, "dealer_code", "left")
     )
-    figures = gaps.columns[len(_DEALER) :]
-    return gaps.join(places, list(_DEALER)).select(
-        *_DEALER, "dealer_master_name", *_PLACE, *figures
+
+
+def _trailing_pairs(counts: DataFrame, identity: list[str], categories: Categories) -> DataFrame:
+    # The gap as one fraction. Doubles, because products of counts can outgrow a bigint.
+    shortfall = "double(country_xy) * dealer_x - double(dealer_xy) * country_x"
+    return (
+        counts.selectExpr("*", "together[item] AS dealer_x", "in_country[item] AS country_x")
+        .selectExpr("*", "posexplode(together) AS (other, dealer_xy)")
+        .withColumn("country_xy", F.expr("in_country[other]"))
+        .where(f"{shortfall} > 0")
+        .select(
+            *identity,
+            F.get(categories.label_array, "item").alias("antecedent_category"),
+            F.get(categories.label_array, "other").alias("below_benchmark_category"),
+            count_percent("country_xy", "country_x").alias("country_confidence_pct"),
+            count_percent("dealer_xy", "dealer_x").alias("dealer_confidence_pct"),
+            count_percent(shortfall, "double(country_x) * dealer_x").alias("confidence_gap_pct"),
+            F.col("country_x").alias("country_antecedent_baskets"),
+            F.col("country_xy").alias("country_joint_baskets"),
+            F.col("dealer_x").alias("dealer_antecedent_baskets"),
+            F.col("dealer_xy").alias("dealer_joint_baskets"),
+        )
     )
 
 
@@ -129,5 +122,5 @@ def basket_gaps(
 ) -> DataFrame:
     """Find co-purchase gaps against the country, and store them as the table ``basket_gaps``."""
     inputs = Inputs(spark, input_dir)
-    gaps = describe_basket_gaps(inputs.sales, inputs.dealers, inputs.categories, run, period)
+    gaps = find_basket_gaps(inputs.sales, inputs.categories, run, period, inputs.dealers)
     return publish_table(gaps, output_dir, "basket_gaps")

@@ -71,8 +71,8 @@ KPIS = {
         )
     ),
     "basket_gaps": Kpi(
-        lambda inputs, run: baskets.describe_basket_gaps(
-            inputs.sales, inputs.dealers, inputs.categories, run
+        lambda inputs, run: baskets.find_basket_gaps(
+            inputs.sales, inputs.categories, run, dealers=inputs.dealers
         )
     ),
     "category_mix": Kpi(lambda inputs, run: mix.compare_mix(inputs.sales, inputs.categories, run)),

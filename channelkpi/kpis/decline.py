@@ -32,19 +32,28 @@ def category_months(sales: DataFrame, categories: Categories, run: Run) -> DataF
     )
 
 
+def reported_places(sales: DataFrame, run: Run) -> DataFrame:
+    """Return the dealers and geographies with lines in the regions in the last three months."""
+    recent = sales.where(run.last_months(STEPS).holds() & run.in_regions())
+    return recent.where("dealer_code IS NOT NULL").select("dealer_code", *GEOGRAPHY).distinct()
+
+
 def declining_categories(sales: DataFrame, categories: Categories, run: Run) -> DataFrame:
     """Return the flagged rows of `category_months` for the dealers that are reported on."""
-    dealers = _reported_lines(sales, run).select("dealer_code").distinct()
+    dealers = reported_places(sales, run).select("dealer_code").distinct()
     flagged = category_months(sales, categories, run).where("mean_drop IS NOT NULL")
-    return flagged.join(dealers, "dealer_code", "left_semi")
+    return flagged.join(dealers, "dealer_code")
 
 
-def decline_matrix(sales: DataFrame, categories: Categories, run: Run) -> DataFrame:
+def decline_matrix(
+    sales: DataFrame, categories: Categories, run: Run, places: DataFrame | None = None
+) -> DataFrame:
     """Lay out three months of sales per category, and name the declining categories.
 
-    A dealer has a row for each geography it sold under lately. All of them show the dealer's
-    whole sales, so that a move does not look like a decline.
+    There is a row for each of ``places``, by default the `reported_places`. All rows of a dealer
+    show its whole sales, so that a move does not look like a decline.
     """
+    places = reported_places(sales, run) if places is None else places
     shown = list(MONTH_COLUMNS.values())[-STEPS:]
     cell = F.concat_ws(", ", *[fixed_point(month, 2) for month in shown])
     label = F.col("aftersales_category")
@@ -65,10 +74,7 @@ def decline_matrix(sales: DataFrame, categories: Categories, run: Run) -> DataFr
     )
     unsold = F.lit(", ".join("0.00" for _ in shown))
     return (
-        _reported_lines(sales, run)
-        .select("dealer_code", *GEOGRAPHY)
-        .distinct()
-        .join(by_dealer, "dealer_code", "left")
+        places.join(by_dealer, "dealer_code", "left")
         .withColumn("_cells", categories.in_order("_cells", unsold))
         .transform(spread, "_cells", categories.aliases)
         .withColumn(
@@ -79,11 +85,6 @@ def decline_matrix(sales: DataFrame, categories: Categories, run: Run) -> DataFr
     )
 
 
-def _reported_lines(sales: DataFrame, run: Run) -> DataFrame:
-    recent = sales.where(run.last_months(STEPS).holds() & run.in_regions())
-    return recent.where("dealer_code IS NOT NULL")
-
-
 def mom_decline(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

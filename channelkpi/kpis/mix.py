@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.functions.numbers import as_percent, money_sum, ratio, settle
+from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.reshape import collect_map, collect_ordered, spread
 from channelkpi.session import materialize
 from channelkpi.sources.categories import Categories
@@ -54,7 +55,7 @@ def compare_mix(
         for side in ("dealer", "country")
     }
     return (
-        of_dealer.join(of_country, "country")
+        of_dealer.join(as_lookup(of_country), "country")
         .select("*", listed.alias("aftersales_category", "category_alias"))
         .withColumns(shares)
         .select(

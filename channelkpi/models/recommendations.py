@@ -20,7 +20,10 @@ _SHRINKAGE = 10
 
 
 def _affinities(ranges: DataFrame, width: int) -> DataFrame:
-    """Learn, per ``candidate``, the share of each other category's sellers that sell it too."""
+    """Learn, per ``candidate``, the share of each other category's sellers that sell it too.
+
+    The result has at most ``width`` rows of ``width`` numbers, whatever the size of the network.
+    """
     return (
         co_occurrence(ranges.withColumn("weight", F.lit(1)), [], width)
         .selectExpr("*", "posexplode(together) AS (candidate, sell_both)")

@@ -44,7 +44,7 @@ def predict_ratings(captures: DataFrame, cutoff: date) -> DataFrame:
     visits = _with_features(visits)
     is_example = F.col("overall_status").isNotNull() & (F.col("visit_day") < cutoff)
     examples, others = visits.where(is_example), visits.where(~is_example)
-    seen = sorted(row.overall_status for row in examples.select("overall_status").distinct().collect())
+    seen = sorted(row[0] for row in examples.select("overall_status").distinct().collect())
     if not seen:
         return others.select(*KEYS, "overall_status", F.lit(_NEUTRAL).alias("predicted_status"))
     label = F.array_position(F.lit(seen), F.col("overall_status")) - 1

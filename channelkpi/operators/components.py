@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelkpi.operators.joins import as_lookup
 from channelkpi.session import materialize
 
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     links = materialize(links.where("a != b").select("a", "b").distinct())
     while not passes or not links.isEmpty():
-        joins = materialize(
+        joins = as_lookup(
             links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
             .selectExpr("node", "explode(ends) AS near")
             .groupBy("node")

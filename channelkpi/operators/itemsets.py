@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelkpi.operators.joins import union_all
+from channelkpi.operators.joins import as_lookup, union_all
 from channelkpi.session import materialize
 
 
@@ -44,7 +44,7 @@ def frequent_itemsets(
     """
     keys = list(keys)
     growing = materialize(sets.selectExpr(*keys, "0L AS itemset", "items AS rest", "weight"))
-    totals = materialize(growing.groupBy(*keys).agg(F.sum("weight").alias("total")))
+    totals = as_lookup(growing.groupBy(*keys).agg(F.sum("weight").alias("total")))
     share = F.lit(str(min_share)).cast("decimal(13,12)")
     found = []
     while True:
@@ -54,7 +54,7 @@ def frequent_itemsets(
             "rest & shiftleft(-2L, item) AS rest",
             "weight",
         )
-        frequent = materialize(
+        frequent = as_lookup(
             grown.groupBy(*keys, "itemset")
             .agg(F.sum("weight").alias("support"))
             .where(F.col("support") >= min_weight)

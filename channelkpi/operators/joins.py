@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.functions.columns import Expression, to_column
+from channelkpi.session import write_parquet
 
 
 def join_null_safe(
@@ -21,6 +22,16 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined to rows among which one key may dominate.
+
+    Joined directly, an aggregate has no known size, and Spark cannot split the join's skewed
+    partitions. Written to the shared folder, it is broadcast if its files are within Spark's
+    broadcast threshold, and otherwise takes part in a shuffle join that Spark does split.
+    """
+    return write_parquet(table)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.functions.columns import sort_keys
 from channelkpi.operators.joins import join_null_safe
-from channelkpi.session import materialize
+from channelkpi.session import materialize, partition_count
 
 
 def top_per_group(
@@ -61,24 +61,34 @@ def with_rank(
 
     With no ``keys`` the whole frame is one group. The input is computed when this is called.
     """
+    size = size or "_size"
     rows = _slices(frame, keys, order)
+    if partition_count(rows) > 1:
+        offsets = _offsets(rows, keys).withColumnRenamed("_size", size)
+        rows = join_null_safe(rows, offsets, [*keys, "_slice"])
+        numbers = {rank: F.expr("_serial + _offset")}
+    else:
+        # Spark found the rows few enough for one slice, so there is nothing to carry over.
+        group = Window.partitionBy(*keys, "_slice")
+        place = F.row_number().over(group.orderBy("_serial")).cast("bigint")
+        numbers = {size: F.count("*").over(group), rank: place}
+    return rows.withColumns(numbers).drop("_slice", "_serial", "_offset", "_size")
+
+
+def _offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return, per group and slice, the group's size and what turns a serial number into a rank."""
     group = Window.partitionBy(*keys)
     so_far = F.sum("_rows").over(group.orderBy("_slice"))
-    offsets = (
+    return (
         rows.groupBy(*keys, "_slice")
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last_serial"))
         .select(
             *keys,
             "_slice",
             (so_far - F.col("_last_serial")).alias("_offset"),
-            F.sum("_rows").over(group).alias(size or "_size"),
+            F.sum("_rows").over(group).alias("_size"),
         )
     )
-    return (
-        join_null_safe(rows, offsets, [*keys, "_slice"])
-        .withColumn(rank, F.expr("_serial + _offset"))
-        .drop("_slice", "_serial", "_offset", "_size")
-    )
 
 
 def with_tile(

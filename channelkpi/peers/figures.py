@@ -1,4 +1,7 @@
-"""Producing the peer tables: what a typical dealer sells per category in a year."""
+"""Producing the peer tables: what a typical dealer sells per category in a year.
+
+They are written as plain Parquet folders, which can take the place of the delivered ones.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.kpis.tiers import dealer_tiers
 from channelkpi.operators.ranking import with_middle_flag
-from channelkpi.session import output_folder
+from channelkpi.session import write_parquet
 from channelkpi.sources.inputs import Inputs
 
 
@@ -40,19 +43,12 @@ def peer_figures(sales: DataFrame, period: Period, tiers: DataFrame | None = Non
     )
 
 
-def _deliver(figures: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write a new, plain Parquet folder, which can take the place of a delivered one."""
-    spark = figures.sparkSession
-    folder = output_folder(spark, output_dir)
-    figures.write.parquet(folder)
-    return spark.read.schema(figures.schema).parquet(folder)
-
-
 def peer_benchmarks_market(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Write the last twelve months' peer figures by country, region and category."""
-    return _deliver(peer_figures(Inputs(spark, input_dir).sales, run.last_months(12)), output_dir)
+    figures = peer_figures(Inputs(spark, input_dir).sales, run.last_months(12))
+    return write_parquet(figures, output_dir)
 
 
 def peer_benchmarks_segment(
@@ -61,4 +57,4 @@ def peer_benchmarks_segment(
     """Write the last twelve months' peer figures by country, region, ABC tier and category."""
     inputs = Inputs(spark, input_dir)
     figures = peer_figures(inputs.sales, run.last_months(12), dealer_tiers(inputs, run))
-    return _deliver(figures, output_dir)
+    return write_parquet(figures, output_dir)

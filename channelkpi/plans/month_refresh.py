@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.functions.columns import timestamp
-from channelkpi.operators.joins import join_null_safe
+from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
@@ -50,7 +50,7 @@ def refresh_totals(store: Store, sales: DataFrame) -> DataFrame:
     of the load are committed together, so a repeated or restarted refresh adds nothing twice.
     """
     since = datetime.fromisoformat(store.notes[_LOADED_BEFORE])
-    touched = materialize(
+    touched = as_lookup(
         sales.where(~_landed_before(since)).groupBy(*KEYS).agg(F.max("loaded_at").alias("landed"))
     )
     last_landing = dict(touched.groupBy("sales_month").agg(F.max("landed")).collect())

@@ -11,6 +11,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -23,6 +25,8 @@ def build_session(name: str = "channelkpi", master: str | None = None) -> SparkS
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     return builder.master(master) if master else builder
@@ -56,6 +60,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_parquet(frame: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder, and return it as read from there."""
+    spark = frame.sparkSession
+    folder = output_folder(spark, output_dir)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return an empty frame. Unlike `createDataFrame`, this starts no Python worker."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def partition_count(frame: DataFrame) -> int:
+    """Return in how many partitions a stored or checkpointed frame is read. No job runs."""
+    return frame.rdd.getNumPartitions()
+
+
+def use_all_cores(frame: DataFrame, pieces: int, key: str) -> DataFrame:
+    """Spread a frame that comes in fewer ``pieces`` than there are cores; leave others alone.
+
+    Spark sizes tasks by bytes, which starves steps that do much work per byte.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if pieces < cores else frame
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from channelkpi.functions.columns import sort_keys
-from channelkpi.session import materialize, output_folder
+from channelkpi.session import materialize, output_folder, partition_count
 
 # Quotes inside quoted fields are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
@@ -45,5 +45,9 @@ def read_csv(
 def publish_csv(result: DataFrame, output_dir: str | None, order: Sequence[str] = ()) -> DataFrame:
     """Compute a result once, write it as CSV and return it."""
     result = materialize(result)
-    write_csv(result, output_folder(result.sparkSession, output_dir), order)
+    folder = output_folder(result.sparkSession, output_dir)
+    if order and partition_count(result) == 1:
+        write_csv(result.sortWithinPartitions(*sort_keys(order)), folder)
+    else:
+        write_csv(result, folder, order)
     return result

@@ -37,8 +37,10 @@ def read_delivery(spark: SparkSession, folder: str, schema: str) -> Delivery:
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
+            if len(files) == 1:
+                return files
             half = len(files) // 2
-            return unreadable_among(files[:half]) + unreadable_among(files[half:]) if half else files
+            return unreadable_among(files[:half]) + unreadable_among(files[half:])
         return []
 
     everything = spark.read.schema(schema).parquet(
@@ -48,5 +50,4 @@ def read_delivery(spark: SparkSession, folder: str, schema: str) -> Delivery:
     unreadable = unreadable_among(files)
     for path in unreadable:
         log.warning("Skipping the unreadable file %s", path)
-    readable = read([path for path in files if path not in unreadable]) if unreadable else everything
-    return Delivery(readable, tuple(unreadable))
+    return Delivery(read([path for path in files if path not in unreadable]), tuple(unreadable))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def holds(self, name: str) -> bool:
+        """Tell whether a file or subfolder exists."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """Read a UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -41,7 +46,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
@@ -54,13 +59,28 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        newest = max((n for n in self._folder.names() if n.endswith(".json")), default=None)
-        self._number = int(newest.removesuffix(".json")) if newest else 0
-        self.latest: dict[str, Any] = json.loads(self._folder.read_text(newest)) if newest else {}
+        self._count = self._count_records()
+        text = self._folder.read_text(_record_name(self._count)) if self._count else "{}"
+        self.latest: dict[str, Any] = json.loads(text)
 
     def add(self, record: dict[str, Any]) -> None:
         """Make ``record`` the newest. Fails if another job added one since this was opened."""
         text = json.dumps(record, ensure_ascii=False)
-        self._folder.create_text(f"{self._number + 1:010d}.json", text)
-        self._number += 1
+        self._folder.create_text(_record_name(self._count + 1), text)
+        self._count += 1
         self.latest = json.loads(text)
+
+    def _count_records(self) -> int:
+        """Search instead of listing, since a stream adds a record with every batch."""
+
+        def missing(number: int) -> bool:
+            return not self._folder.holds(_record_name(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.functions.text import is_blank
-from channelkpi.session import materialize
+from channelkpi.session import materialize, partition_count, use_all_cores
 from channelkpi.sources.categories import UNKNOWN, Categories
 from channelkpi.sources.schemas import GEOGRAPHY, SCHEMAS, check_schema
 
 # The code CASH stands for any walk-in buyer, so it identifies nobody.
 KNOWN_CUSTOMER = "customer_code NOT IN ('', 'CASH')"
 
+# The tables that cost far more to parse than to read, each with its id column.
+_JSON_LOGS = {"visit_saves": "save_seq", "capture_saves": "save_seq", "model_replies": "reply_id"}
+
 
 def sales_lines(lines: DataFrame, synonyms: Mapping[str, str] | None = None) -> DataFrame:
     """Add the derived columns that the jobs share to raw invoice lines. No line is dropped.
@@ -85,7 +88,10 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        if table in _JSON_LOGS:
+            return use_all_cores(rows, partition_count(rows), _JSON_LOGS[table])
+        return rows
 
     def check(self, table: str) -> None:
         """Compare a table's files with the declared schema, under which a lost column is null."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelkpi.operators.joins import join_null_safe
-from channelkpi.session import output_folder
+from channelkpi.session import no_rows, output_folder
 from channelkpi.sources.files import Folder, Journal
 
 Months = Collection[date | None]
@@ -37,10 +38,11 @@ class Store:
     read and replaced singly. A store has one writing job at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, max_layers: int = 16) -> None:
         """Open the store at ``path`` as last committed, or a new one in the shared folder."""
         self.spark = spark
         self.path = output_folder(spark, path)
+        self.max_layers = max_layers
         self._journal = Journal(spark, f"{self.path}/_journal")
         self._tables: dict[str, dict[str, Any]] = dict(self._journal.latest.get("tables", {}))
         self.notes: dict[str, Any] = dict(self._journal.latest.get("notes", {}))
@@ -57,6 +59,19 @@ class Store:
         """Return the subfolders that make up a table, relative to the store."""
         return self._tables[table]["folders"] if table in self else []
 
+    def unused_folders(self) -> list[str]:
+        """List the subfolders that no table needs any more, for housekeeping to remove.
+
+        The store itself never deletes, because a reader may still be on an earlier state.
+        """
+        used = {f.partition("/month=")[0] for table in self._tables for f in self.folders(table)}
+        return [
+            f"{self.path}/{table}/{name}"
+            for table in self._tables
+            for name in Folder(self.spark, f"{self.path}/{table}").names()
+            if f"{table}/{name}" not in used
+        ]
+
     def read(self, table: str, months: Months | None = None) -> DataFrame:
         """Read a table, or only some months of one that was written by month."""
         if table not in self:
@@ -71,9 +86,22 @@ class Store:
         """Make ``rows`` the whole table, and return them as written."""
         return self._put(table, rows, kept=[], written=self._write(table, rows, by_month))
 
-    def append(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
-        """Add ``rows`` without rewriting anything, and return them as written."""
-        return self._put(table, rows, self.folders(table), self._write(table, rows, by_month))
+    def append(
+        self, table: str, rows: DataFrame, by_month: bool = False, fold: Fold | None = None
+    ) -> DataFrame:
+        """Lay ``rows`` beside the stored ones, and return them as written.
+
+        Where more than ``max_layers`` appends have piled up, in the table or in one month of it,
+        they are rewritten as one, reduced by ``fold`` if that is given.
+        """
+        written = self._put(table, rows, self.folders(table), self._write(table, rows, by_month))
+        layers = Counter(map(_month_of, self.folders(table)))
+        piled = [f for f in self.folders(table) if layers[_month_of(f)] > self.max_layers]
+        if piled:
+            pile = self._scan(table, piled)
+            rewrite = self.replace_months if by_month else self.replace
+            rewrite(table, fold(pile) if fold else pile)
+        return written
 
     def replace_months(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the months that occur in ``rows``, and return the rows as written."""
@@ -129,6 +157,8 @@ class Store:
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
+        if not folders:
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
 
@@ -141,4 +171,4 @@ def publish_table(rows: DataFrame, output_dir: str | None, table: str) -> DataFr
 
 
 def _month_of(folder: str) -> str:
-    return folder.rpartition("month=")[2]
+    return folder.partition("/month=")[2]

@@ -77,7 +77,10 @@ def _update_counts(store: Store, sales: DataFrame) -> None:
 def start_customer_counts(
     lines: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``customer_counts`` current. A late line can lower a later month's news."""
+    """Keep the table ``customer_counts`` current.
+
+    A late line can move a customer's first month back, which lowers a count already published.
+    """
     needed = (
         sales_lines(lines)
         .where("dealer_code IS NOT NULL AND invoice_date IS NOT NULL")

@@ -9,20 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from channelkpi.config import Run
 from channelkpi.functions.numbers import money_sum, percent
 from channelkpi.kpis.customers import judge_customer_trend
-from channelkpi.kpis.decline import MONTH_COLUMNS, decline_matrix
-from channelkpi.session import materialize, side_by_side
+from channelkpi.kpis.decline import MONTH_COLUMNS, decline_matrix, reported_places
+from channelkpi.operators.joins import as_lookup
+from channelkpi.session import side_by_side
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import sales_lines
 from channelkpi.sources.schemas import GEOGRAPHY
-from channelkpi.sources.store import Store, months_of
+from channelkpi.sources.store import Fold, Store, months_of
 from channelkpi.streaming.runner import start_updates
 
 TARGET_PROGRESS = "target_progress"
 
 _MONTHLY_SALES = "monthly_sales"
 _MONTHLY_CUSTOMERS = "monthly_customers"
-_GEOGRAPHIES = "geographies"
+_MONTHLY_PLACES = "monthly_places"
 _DAILY_SALES = "daily_sales"
+_DEALER_MONTH = ["dealer_code", "sales_month"]
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -31,38 +33,39 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(money_sum("amount").alias("amount"))
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def start_kpi_refresh(
     lines: DataFrame, categories: Categories, run: Run, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Republish the tables ``mom_decline`` and ``customer_trend`` after every batch of lines.
 
-    A batch is folded into stored monthly figures, and the batch KPIs then run on four months of
-    those in place of the lines. The figures cover all months, so the stream can be restarted with
-    a later run date.
+    A batch's figures are added to the months that it touches, and the batch KPIs then run on four
+    months of stored figures in place of the lines. All months are kept, so the stream can be
+    restarted with a later run date.
     """
-    place = ["dealer_code", *GEOGRAPHY]
-    sales_columns = [*place, "sales_month", "aftersales_category", "amount"]
 
     def take_in(store: Store, sales: DataFrame) -> None:
-        sums = materialize(_summed(sales.select(*sales_columns)))
-        months = months_of(sums)
-        buyers = sales.select("dealer_code", "sales_month", "customer_code")
+        def add(table: str, columns: list[str], fold: Fold) -> None:
+            rows = sales.select("dealer_code", "sales_month", *columns)
+            store.append(table, fold(rows), by_month=True, fold=fold)
+
         side_by_side(
             store.spark,
-            lambda: store.merge_months(_MONTHLY_SALES, sums, months, _summed),
-            lambda: store.merge_months(_MONTHLY_CUSTOMERS, buyers, months, _distinct),
-            lambda: store.merge(_GEOGRAPHIES, sums.select(*place), _distinct),
+            lambda: add(_MONTHLY_SALES, ["aftersales_category", "amount"], _summed),
+            lambda: add(_MONTHLY_CUSTOMERS, ["customer_code"], _distinct),
+            lambda: add(_MONTHLY_PLACES, list(GEOGRAPHY), _distinct),
         )
         republish_kpis(store, categories, run)
 
-    needed = sales_lines(lines).select(*sales_columns, "customer_code")
+    needed = sales_lines(lines).select(
+        "dealer_code", "sales_month", "aftersales_category", "amount", "customer_code", *GEOGRAPHY
+    )
     return start_updates(needed, store_dir, take_in, every)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def republish_kpis(store: Store, categories: Categories, run: Run) -> None:
     """Compute both KPIs from the figures that `start_kpi_refresh` keeps. The caller commits."""
 
@@ -71,10 +74,13 @@ def republish_kpis(store: Store, categories: Categories, run: Run) -> None:
         return rows.withColumn("invoice_date", F.col("sales_month"))
 
     def publish_declines() -> None:
-        store.replace("mom_decline", decline_matrix(recent(_MONTHLY_SALES), categories, run))
+        places = reported_places(recent(_MONTHLY_PLACES), run)
+        declines = decline_matrix(recent(_MONTHLY_SALES), categories, run, places)
+        store.replace("mom_decline", declines)
 
     def publish_trend() -> None:
-        trend = judge_customer_trend(recent(_MONTHLY_CUSTOMERS), store.read(_GEOGRAPHIES), run)
+        places = store.read(_MONTHLY_PLACES).drop("sales_month").distinct()
+        trend = judge_customer_trend(recent(_MONTHLY_CUSTOMERS), places, run)
         store.replace("customer_trend", trend)
 
     side_by_side(store.spark, publish_declines, publish_trend)
@@ -94,20 +100,19 @@ def decline_watchlist(store: Store) -> DataFrame:
 def target_progress(daily_sales: DataFrame, dealer_months: DataFrame) -> DataFrame:
     """Set each month's sales against target, and find the day on which they first reached it.
 
-    ``daily_sales`` has one row per dealer and day, so a running sum spans 31 rows at most.
+    ``daily_sales`` has a few partial sums per dealer and day, which keeps each running sum short.
     """
-    keys = ["dealer_code", "sales_month"]
     real_month = "cal_year BETWEEN 1 AND 9999 AND cal_month BETWEEN 1 AND 12"
     targets = dealer_months.groupBy(
         "dealer_code",
         F.expr(f"IF({real_month}, make_date(cal_year, cal_month, 1), NULL) AS sales_month"),
     ).agg(F.max("sales_target_mtd").alias("sales_target"))
-    so_far = F.sum("amount").over(Window.partitionBy(*keys).orderBy("invoice_date"))
+    so_far = F.sum("amount").over(Window.partitionBy(*_DEALER_MONTH).orderBy("invoice_date"))
     reached = "sales_target > 0 AND so_far >= sales_target"
     return (
         daily_sales.withColumn("so_far", so_far)
-        .join(targets, keys, "left")
-        .groupBy(*keys)
+        .join(targets, _DEALER_MONTH, "left")
+        .groupBy(*_DEALER_MONTH)
         .agg(
             money_sum("amount").alias("sales_amount"),
             F.max("sales_target").alias("sales_target"),
@@ -120,12 +125,18 @@ def target_progress(daily_sales: DataFrame, dealer_months: DataFrame) -> DataFra
 def start_target_progress(
     lines: DataFrame, dealer_months: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``target_progress`` current for the months that each batch touches."""
+    """Keep the table ``target_progress`` current for the dealers' months that a batch touches."""
 
     def take_in(store: Store, sales: DataFrame) -> None:
-        sums = materialize(_summed(sales))
-        daily = store.merge_months(_DAILY_SALES, sums, months_of(sums), _summed)
-        store.replace_months(TARGET_PROGRESS, target_progress(daily, dealer_months))
+        added = store.append(_DAILY_SALES, _summed(sales), by_month=True, fold=_summed)
+        touched = as_lookup(added.select(*_DEALER_MONTH).distinct())
+        months = months_of(touched)
+        daily = store.read(_DAILY_SALES, months).join(touched, _DEALER_MONTH, "left_semi")
+        progress = target_progress(daily, dealer_months)
+        if TARGET_PROGRESS in store:
+            others = store.read(TARGET_PROGRESS, months).join(touched, _DEALER_MONTH, "left_anti")
+            progress = progress.unionByName(others)
+        store.replace_months(TARGET_PROGRESS, progress)
 
     needed = (
         sales_lines(lines)

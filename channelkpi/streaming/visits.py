@@ -6,28 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelkpi.operators.joins import join_null_safe
+from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.operators.ranking import first_per_group
 from channelkpi.session import materialize
 from channelkpi.sources.store import Store
 from channelkpi.streaming.runner import start_updates
 from channelkpi.visits.saves import CAPTURE, KEYS, Form, accepted_saves, judge_saves, latest_saves
-from channelkpi.visits.upserts import merge_records, merge_saves
+from channelkpi.visits.upserts import merge_saves
 
 OPEN_DRAFTS = "open_drafts"
 
 _CAPTURE_STATES = "capture_states"
 
-# A stream's table of records is rewritten only once in this many batches.
-_MAX_LAYERS = 16
-
 
 def start_record_upserts(
     saves: DataFrame, form: Form, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a form's table of current records, and its quarantine, up to date."""
     return start_updates(
-        saves, store_dir, lambda store, batch: merge_saves(store, form, batch, _MAX_LAYERS), every
+        saves, store_dir, lambda store, batch: merge_saves(store, form, batch, rewrite=False), every
     )
 
 
@@ -44,13 +41,14 @@ def open_drafts(captures: DataFrame) -> DataFrame:
 
 def _update_open_drafts(store: Store, accepted: DataFrame) -> None:
     """Work out the batch's dealers afresh, which also removes their emptied groups."""
-    accepted = materialize(accepted)
-    merge_records(store, _CAPTURE_STATES, accepted, _MAX_LAYERS)
-    touched = accepted.select("dealer_code").distinct()
+    added = store.append(_CAPTURE_STATES, latest_saves(accepted), fold=latest_saves)
+    touched = as_lookup(added.select("dealer_code").distinct())
     theirs = store.read(_CAPTURE_STATES).join(touched, "dealer_code", "left_semi")
-    groups = open_drafts(latest_saves(theirs))
+    # The join may leave a dealer's visits in one partition, so they are dealt out again.
+    groups = open_drafts(latest_saves(theirs.repartition(*KEYS)))
     if OPEN_DRAFTS in store:
-        groups = groups.unionByName(store.read(OPEN_DRAFTS).join(touched, "dealer_code", "left_anti"))
+        others = store.read(OPEN_DRAFTS).join(touched, "dealer_code", "left_anti")
+        groups = groups.unionByName(others)
     store.replace(OPEN_DRAFTS, groups)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.functions.numbers import MONEY_SUM, money_sum
 from channelkpi.functions.text import iso_date
-from channelkpi.operators.joins import overall
+from channelkpi.operators.joins import as_lookup, overall
 from channelkpi.session import materialize
 from channelkpi.sources.inputs import Inputs
 from channelkpi.visits.last_visit import action_texts, last_visits
@@ -35,7 +35,7 @@ def list_actions(captures: DataFrame) -> DataFrame:
         submitted.selectExpr("*", "posexplode(actions) AS (place, action_text)")
         .where("action_text != ''")
         .join(latest, list(KEYS), "left")
-        .join(repeats, ["dealer_code", "action_text"])
+        .join(as_lookup(repeats), ["dealer_code", "action_text"])
         .selectExpr(
             *KEYS,
             "place + 1 AS action_no",
@@ -85,7 +85,7 @@ def measure_visit_effect(captures: DataFrame, sales: DataFrame, days: int = 28)
     change = "100 * double(sales_after - sales_before) / double(sales_before)"
     complete = F.date_add("visit_day", days) <= overall(sales, "max(invoice_date)")
     return (
-        visits.join(spans, ["dealer_code", "visit_day"], "left")
+        visits.join(as_lookup(spans), ["dealer_code", "visit_day"], "left")
         .select(
             *KEYS,
             "visit_day",

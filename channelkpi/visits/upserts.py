@@ -42,39 +42,32 @@ def quarantine_saves(store: Store, form: Form, judged: DataFrame) -> None:
     store.insert_new(quarantine_table(form), rejected_saves(judged), ["save_seq"])
 
 
-def merge_records(store: Store, table: str, accepted: DataFrame, max_layers: int = 1) -> None:
-    """Merge accepted saves into a stored table of current records.
-
-    With ``max_layers`` above 1 a batch is only laid beside the stored rows, and the table is
-    rewritten when that many layers have piled up. That suits streams, whose batches are far
-    smaller than the table. Read such a table with `stored_records`.
-    """
-    if len(store.folders(table)) < max_layers:
-        store.append(table, latest_saves(accepted))
-    else:
-        store.replace(table, latest_saves(store.read(table).unionByName(accepted)))
-
-
-def merge_saves(store: Store, form: Form, saves: DataFrame, max_layers: int = 1) -> None:
+def merge_saves(store: Store, form: Form, saves: DataFrame, rewrite: bool = True) -> None:
     """Take in a batch of save requests. Taking it in again changes nothing. The caller commits.
 
-    For captures, ``voided_briefs`` also records each dealer's latest submission.
+    Without ``rewrite`` the batch is only laid beside the stored records, which suits streams,
+    whose batches are far smaller than the table. For captures, the table ``voided_briefs`` also
+    records each dealer's latest submission.
     """
     judged = judge_saves(saves)
-    records = accepted_saves(judged, form).select(
+    accepted = accepted_saves(judged, form).select(
         *KEYS, "save_seq", "received_at", *form.members, "body_json"
     )
-    writes = [
-        lambda: merge_records(store, form.table, records, max_layers),
-        lambda: quarantine_saves(store, form, judged),
-    ]
+
+    def merge_records() -> None:
+        if rewrite:
+            store.merge(form.table, accepted, latest_saves)
+        else:
+            store.append(form.table, latest_saves(accepted), fold=latest_saves)
+
+    writes = [merge_records, lambda: quarantine_saves(store, form, judged)]
     if form == CAPTURE:
         writes.append(lambda: store.merge(VOIDED_BRIEFS, submissions(judged), last_submissions))
     side_by_side(store.spark, *writes)
 
 
 def stored_records(store: Store, table: str) -> DataFrame:
-    """Read the current record of each visit from a table that `merge_records` keeps."""
+    """Read the current record of each visit from a table that `merge_saves` keeps."""
     rows = store.read(table)
     return latest_saves(rows) if len(store.folders(table)) > 1 else rows
 

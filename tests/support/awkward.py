@@ -20,6 +20,7 @@ AMOUNTS = [0, 1, 1, 2, 4, 5, 8, 10, 20, 25, 40, -1, -5, 0.005, -0.004, 0.05, 0.5
 NAMES = ["", " padded ", 'say "hi", twice', "back\\slash\\", "two\r\nlines", "null", "N" * 300]
 FORM_TYPES = ["audit", "review", "Audit", ""]
 VISIT_DATES = ["2026-04-10", "2026-05-20", "2026-06-16", "2026-02-30", "2026-6-1", "1/6/26", ""]
+ROUTES = ["dealer", "insights", "visit_draft", "visit_search", "capture_draft", "capture_search"]
 STRANGE = [None, 7, 1.5, True, [], ["x"], {}, {"a": 1}]
 
 
@@ -147,12 +148,11 @@ def _replies(dice):
 
 
 def _requests(dice):
-    routes = ["dealer", "insights", "visit_draft", "visit_search", "capture_draft", "capture_search"]
     for number in range(900):
         yield {
             "request_id": number,
             "requested_at": dice.moment(),
-            "route_name": dice.choice(routes),
+            "route_name": dice.choice(ROUTES),
             "dealer_code": dice.choice([dice.dealer()] * 9 + ["NOBODY"]),
             "form_type": dice.choice([*FORM_TYPES, None]),
             "visit_date": dice.choice([*VISIT_DATES[:2], "", None, None]),

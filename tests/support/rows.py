@@ -5,6 +5,7 @@ import os
 import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from channelkpi.sources.schemas import SCHEMAS
 START = datetime(2026, 7, 1)
 
 
+@cache
 def category_list():
     folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
     return pq.read_table(folder / "category_list.parquet").sort_by("category_order").to_pylist()
@@ -86,17 +88,22 @@ def reply(number, answer, dealer="D1", at=None, **others):
 
 def _schemas():
     cells = ", ".join(f"{row['category_alias']} string" for row in category_list())
-    return {**SCHEMAS, "mix_exports": f"line_no bigint, dealer_code string, country string, {cells}"}
+    export = f"line_no bigint, dealer_code string, country string, {cells}"
+    return {**SCHEMAS, "mix_exports": export}
 
 
-def write_rows(path, table, rows):
-    """Write rows as one Parquet file in a table's declared schema."""
+@cache
+def _arrow_schema(table):
     columns = _schemas()[table].replace("timestamp_ntz", "timestamp").replace(":", "")
     columns = re.sub(r"array<struct<(.*)>>", r"struct(\1)[]", columns)
     with duckdb.connect() as db:
-        schema = pa.table(db.execute(f"CREATE TABLE shape ({columns})").table("shape")).schema
+        return pa.table(db.execute(f"CREATE TABLE shape ({columns})").table("shape")).schema
+
+
+def write_rows(path, table, rows):
+    """Write rows as one Parquet file in a table's declared schema."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), path)
 
 
 def write_tables(folder, **tables):

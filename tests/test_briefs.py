@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 from channelkpi import Store
+from channelkpi.alerts.rules import decline_risk
 from channelkpi.briefs.context import REQUESTS, brief_context
 from channelkpi.briefs.generation import REPLIES, ask_model, generate_briefs
 from channelkpi.briefs.insights import INSIGHTS, ingest_insights, invalidate_insights
@@ -11,7 +12,6 @@ from channelkpi.briefs.replies import REJECTED_REPLIES, judge_replies, newest_br
 from channelkpi.briefs.template_writer import FACTS_PREFIX
 from channelkpi.briefs.usage import audit_briefs
 from channelkpi.definitions import definition
-from channelkpi.alerts.rules import decline_risk
 from channelkpi.plans.brief_refresh import insight_refresh
 from tests.support.compare import assert_same_rows, by_key, rows_of, sql_rows
 from tests.support.rows import START, reply, save
@@ -49,7 +49,8 @@ def test_a_prompt_holds_all_its_parts(spark, awkward_dir):
 
 
 def test_the_switch_adds_the_top_co_purchase_gaps(spark, awkward_dir):
-    prompts = by_key(brief_context(spark, awkward_dir, include_baskets=True), "dealer_code", "prompt")
+    requests = brief_context(spark, awkward_dir, include_baskets=True)
+    prompts = by_key(requests, "dealer_code", "prompt")
     found = [
         {"dealer_code": code, "list_rank": rank, **pair}
         for code, prompt in prompts.items()
@@ -90,7 +91,8 @@ def test_a_failing_model_call_is_repeated_and_then_recorded(spark):
         "SELECT prompt AS dealer_code, current_date() AS run_date, prompt "
         "FROM VALUES 'flaky', 'down', 'long' AS requests(prompt)"
     )
-    statuses = by_key(judge_replies(ask_model(requests, model, waits=(0, 0))), "dealer_code", "status")
+    replies = ask_model(requests, model, waits=(0, 0))
+    statuses = by_key(judge_replies(replies), "dealer_code", "status")
     assert statuses == {"flaky": "accepted", "down": "invalid", "long": "truncated"}
 
 

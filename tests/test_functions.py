@@ -89,7 +89,7 @@ def test_loose_json_is_refused(spark):
 def test_the_last_of_a_repeated_member_counts(spark):
     texts = ['{"a": "x", "a": "y"}', '{"a": "x", "a": 1}', '{"b": {"c": 1, "c": 2}, "a": "z"}']
     frame = with_json(spark.createDataFrame([(t,) for t in texts], "text string"), "value", "text")
-    assert [row[0] for row in frame.select(string_member("value", "a")).collect()] == ["y", None, "z"]
+    assert frame.select(string_member("value", "a")).collect() == [("y",), (None,), ("z",)]
 
 
 JSON_VALUES = st.recursive(

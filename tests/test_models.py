@@ -35,8 +35,8 @@ def area_under_curve(outcomes, scores):
     ],
 )
 def test_the_right_rows_are_scored(spark, awkward_dir, job, outcomes, learned):
-    result = job(spark, awkward_dir)
-    assert_matches_sql(result.dropna(subset=learned).drop(*learned), awkward_dir, definition(outcomes))
+    scored = job(spark, awkward_dir).dropna(subset=learned)
+    assert_matches_sql(scored.drop(*learned), awkward_dir, definition(outcomes))
 
 
 @pytest.mark.parametrize(

@@ -23,15 +23,16 @@ from tests.support.compare import by_key
 ORDER = ["-value", "id"]
 
 
-@pytest.fixture
-def skewed(scattered):
+@pytest.fixture(params=["scattered", "spark"], ids=["many slices", "one slice"])
+def skewed(request):
+    spark = request.getfixturevalue(request.param)
     dice = random.Random(3)
     groups = ["hot"] * 500 + [None] * 20 + [f"g{size}" for size in range(9) for _ in range(size)]
     rows = [
         (number, group, dice.choice([None, *range(9)]), dice.choice([None] * 30 + [number]))
         for number, group in enumerate(groups)
     ]
-    return scattered.createDataFrame(rows, "id int, team string, value int, event int")
+    return spark.createDataFrame(rows, "id int, team string, value int, event int")
 
 
 def window(keys):
@@ -49,7 +50,8 @@ def test_rank_and_size_equal_those_of_a_window(skewed, keys):
 @pytest.mark.parametrize("tiles", [1, 3, 5])
 def test_tiles_equal_ntile(skewed, tiles):
     tiled = with_tile(skewed, ["team"], ORDER, "tile", tiles)
-    assert by_key(tiled, "id", "tile") == by_key(skewed, "id", F.ntile(tiles).over(window(["team"])))
+    expected = by_key(skewed, "id", F.ntile(tiles).over(window(["team"])))
+    assert by_key(tiled, "id", "tile") == expected
 
 
 def test_running_max_equals_that_of_a_window(skewed):

@@ -5,10 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from channelkpi import Store
 from channelkpi.cli import build_parser, main
 from channelkpi.session import output_folder, shared_folder, side_by_side
 from tests.support.compare import by_key
-from tests.support.rows import booking, dealer
+from tests.support.rows import booking, dealer, line, write_rows
 
 
 def session_on(master, configured=None):
@@ -59,3 +60,13 @@ def test_the_command_line_passes_run_date_and_regions_on(spark, tables, tmp_path
 
 def test_the_help_lists_the_jobs():
     assert "daily_kpi_run" in build_parser().format_help()
+
+
+def test_the_command_line_runs_a_stream_over_landed_files(spark, tmp_path, out):
+    for number in (1, 2):
+        path = tmp_path / f"sellout_lines.parquet/{number}.parquet"
+        write_rows(path, "sellout_lines", [line(customer_code=f"C{number}")])
+    main(["stream", "customer_counts", str(tmp_path), "--output-dir", out, "--files-per-batch=1"])
+    store = Store(spark, out)
+    assert store.notes["last_batch"] == 1
+    assert by_key(store.read("customer_counts"), "dealer_code", "customer_count") == {"D1": 2}

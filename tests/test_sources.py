@@ -134,3 +134,27 @@ def test_months_are_read_and_replaced_singly(spark, out):
     assert by_key(store.read("totals"), "sales_month", "value") == {may: 1, june: 20, None: 30}
     assert store.read("totals", [may]).inputFiles() == files_of_may
     assert store.read("totals", [date(2020, 1, 1)]).collect() == []
+
+
+def test_only_months_in_which_appends_pile_up_are_rewritten(spark, out):
+    may, june = date(2026, 5, 1), date(2026, 6, 1)
+    store = Store(spark, out, max_layers=2)
+    for months in ([may, june], [may, june], [june]):
+        rows = spark.createDataFrame([(month,) for month in months], "sales_month date")
+        store.append("seen", rows, by_month=True, fold=lambda pile: pile.distinct())
+    counts = store.read("seen").groupBy("sales_month").count()
+    assert by_key(counts, "sales_month", "count") == {may: 2, june: 1}
+
+
+def test_replaced_folders_are_listed_as_unused(spark, out):
+    store = Store(spark, out)
+    store.replace("pairs", pairs(spark, a=1))
+    (first,) = store.folders("pairs")
+    store.replace("pairs", pairs(spark, a=2))
+    assert store.unused_folders() == [f"{out}/{first}"]
+
+
+def test_the_newest_of_many_commits_is_found(spark, out):
+    for number in range(1, 20):
+        Store(spark, out).commit(number=number)
+        assert Store(spark, out).notes == {"number": number}

@@ -116,7 +116,8 @@ def test_republished_kpis(spark, awkward_dir, out):
 
 
 def test_target_progress(spark, awkward_dir, out):
-    start = partial(start_target_progress, dealer_months=Inputs(spark, awkward_dir)["dealer_months"])
+    targets = Inputs(spark, awkward_dir)["dealer_months"]
+    start = partial(start_target_progress, dealer_months=targets)
     store = Landing(spark, out, start, "sellout_lines").replay(awkward_dir)
     assert_matches_sql(store.read(TARGET_PROGRESS), awkward_dir, definition("target_progress"))
 

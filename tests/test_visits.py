@@ -34,9 +34,9 @@ def test_a_further_batch_replaces_whole_records_but_never_by_older_ones(spark, t
 
 def test_layers_are_folded_once_they_pile_up(spark, tables, out):
     log = Inputs(spark, tables(visit_saves=[save(seq, {}) for seq in (1, 2, 3)]))[VISIT.log]
-    store = Store(spark, out)
+    store = Store(spark, out, max_layers=2)
     for seq, layers, current in ((2, 1, 2), (1, 2, 2), (3, 1, 3)):
-        merge_saves(store, VISIT, log.where(f"save_seq = {seq}"), max_layers=2)
+        merge_saves(store, VISIT, log.where(f"save_seq = {seq}"), rewrite=False)
         assert len(store.folders(VISIT.table)) == layers
         assert by_key(stored_records(store, VISIT.table), "visit_id", "save_seq") == {"V1": current}
 
