@@ -10,13 +10,15 @@ WITH calendar AS (
 ), steps AS (
     SELECT *, coalesce(units, 0) AS later,
         lag(units) OVER (PARTITION BY dealer_code, category ORDER BY sales_month) AS earlier,
-        if(earlier > 0 AND later < earlier, 100 * (earlier - later) / earlier, NULL) AS fall
+        if(earlier > 0 AND later < earlier, (earlier - later) / 10000, NULL) AS lost,
+        100 * lost / (earlier / 10000) AS fall
     FROM (SELECT DISTINCT dealer_code, category FROM sold)
     CROSS JOIN calendar
     LEFT JOIN sold USING (dealer_code, category, sales_month)
 ), judged AS (
     SELECT dealer_code, category AS aftersales_category, sales_month AS report_month,
-        (count(fall) OVER recent)::INT AS declining_steps, avg(fall) OVER recent AS avg_decline_pct
+        (count(fall) OVER recent)::INT AS declining_steps,
+        list_sum(list(fall) OVER recent) / declining_steps AS avg_decline_pct
     FROM steps
     WINDOW recent AS (PARTITION BY dealer_code, category ORDER BY sales_month ROWS 2 PRECEDING)
 )

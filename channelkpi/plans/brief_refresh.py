@@ -12,6 +12,7 @@ from channelkpi.briefs.insights import INSIGHTS, update_insights, with_last_visi
 from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import first_match, timestamp
+from channelkpi.operators.joins import as_lookup
 from channelkpi.profiles.build import profiled_dealers
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
@@ -42,10 +43,9 @@ def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime)
         inputs.spark, lambda: materialize(profiled_dealers(inputs, run)), catch_up
     )
     of_run = ["dealer_code", "run_date"]
-    stale = materialize(dealers.join(store.read(INSIGHTS), of_run, "left_anti"))
-    answers = judge_replies(
-        replies.where(F.col("replied_at") >= start).join(stale, of_run, "left_semi")
-    )
+    stale = as_lookup(dealers.join(store.read(INSIGHTS), of_run, "left_anti"))
+    since_start = judge_replies(replies.where(F.col("replied_at") >= start))
+    answers = materialize(since_start.join(stale, of_run, "left_semi"))
     briefs = with_last_visit(newest_briefs(answers), captures)
     side_by_side(
         inputs.spark,

@@ -37,9 +37,12 @@ def start_updates(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, store_dir)
-        if number != store.notes.get("last_batch"):
+        last = store.notes.get("last_batch", -1)
+        if number == last + 1:
             apply(store, batch)
             store.commit(last_batch=number)
+        elif number != last:
+            raise RuntimeError(f"{store_dir} is at batch {last}, but its checkpoint at {number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
