@@ -42,6 +42,16 @@ def sort_keys(order: Sequence[str], reverse: bool = False) -> list[Column]:
     return [down(name[1:]) if name.startswith("-") else up(name) for name in order]
 
 
+def comparator(order: Sequence[str], reverse: bool = False) -> str:
+    """Return the order of `sort_keys` as a SQL lambda on two structs, for `array_sort`."""
+    cases = []
+    for key in order:
+        name, before = key.removeprefix("-"), ">" if key.startswith("-") else "<"
+        comes_first = f"b.{name} IS NULL OR a.{name} {before} b.{name}"
+        cases.append(f"WHEN NOT a.{name} <=> b.{name} THEN IF({comes_first}, -1, 1)")
+    return f"{'(b, a)' if reverse else '(a, b)'} -> CASE {' '.join(cases)} ELSE 0 END"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Join conditions with OR."""
     return reduce(operator.or_, conditions)

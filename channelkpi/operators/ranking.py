@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelkpi.functions.columns import sort_keys
+from channelkpi.functions.columns import comparator, sort_keys
 from channelkpi.operators.joins import join_null_safe
 from channelkpi.session import materialize, partition_count
 
@@ -44,10 +44,17 @@ def top_rows(
     rank: str = "list_rank",
     from_end: bool = False,
 ) -> DataFrame:
-    """Keep the first or last ``count`` rows of the whole frame and number them from that end."""
-    keys = sort_keys(order, reverse=from_end)
-    leaders = frame.orderBy(*keys).limit(count)
-    return leaders.withColumn(rank, F.row_number().over(Window.orderBy(*keys)))
+    """Keep the first or last ``count`` rows of the whole frame and number them from that end.
+
+    Each task passes on its best ``count`` rows, and the winners are numbered inside one array.
+    """
+    leaders = frame.orderBy(*sort_keys(order, from_end)).limit(count)
+    in_order = f"array_sort(collect_list(struct(*)), {comparator(order, from_end)})"
+    return (
+        leaders.selectExpr(f"{in_order} AS leaders")
+        .selectExpr("posexplode(leaders) AS (place, leader)")
+        .selectExpr("leader.*", f"place + 1 AS {rank}")
+    )
 
 
 def with_rank(

@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelkpi.config import DEFAULT_RUN, Period, Run
+from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import timestamp
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import materialize, side_by_side
@@ -75,12 +75,12 @@ def _landed_before(moment: datetime) -> Column:
 
 def _in_months(months: list[date | None]) -> Column:
     """Test for the given months, with a date range around them that reaches the scan."""
-    dated = [month for month in months if month]
-    test = F.col("invoice_date").isNull() if None in months else F.lit(False)
+    dated = [f"DATE'{month}'" for month in sorted(filter(None, months))]
+    tests = ["invoice_date IS NULL" if None in months else "false"]
     if dated:
-        span = Period(min(dated), Period.of_month(max(dated)).end)
-        test |= span.holds() & F.col("sales_month").isin(dated)
-    return test
+        span = f"invoice_date BETWEEN {dated[0]} AND last_day({dated[-1]})"
+        tests.append(f"{span} AND sales_month IN ({', '.join(dated)})")
+    return F.expr(" OR ".join(tests))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -38,3 +38,10 @@ def test_a_full_build_drops_months_that_no_longer_have_lines(spark, tables, out)
     monthly_totals(spark, tables(sellout_lines=[line(day="2026-01-05")]), out)
     rebuilt = monthly_totals(spark, tables(sellout_lines=[line(day="2026-02-05")]), out)
     assert [row.sales_month for row in rebuilt.collect()] == [date(2026, 2, 1)]
+
+
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_months_too(spark, tables):
+    days = ("0001-01-01", "9999-12-31", None)
+    folder = tables(sellout_lines=[line(day=day, loaded_at=datetime(2026, 7, 2)) for day in days])
+    changes = incremental_month_refresh(spark, folder)
+    assert_matches_sql(changes, folder, definition("incremental_month_refresh"))

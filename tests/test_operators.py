@@ -67,10 +67,12 @@ def test_middle_rows_give_the_median(skewed):
     assert found == {team: statistics.median(ids) for team, ids in members.items()}
 
 
-def test_top_rows_from_the_end_reads_the_same_list_backwards(skewed):
+@pytest.mark.parametrize("count", [4, 1000])
+def test_top_rows_reads_the_same_list_from_either_end(skewed, count):
     ids = [row.id for row in skewed.orderBy(*sort_keys(ORDER)).collect()]
-    last = by_key(top_rows(skewed, ORDER, 4, from_end=True), "list_rank", "id")
-    assert last == dict(enumerate(reversed(ids[-4:]), 1))
+    for from_end, expected in ((False, ids), (True, ids[::-1])):
+        found = by_key(top_rows(skewed, ORDER, count, from_end=from_end), "list_rank", "id")
+        assert found == dict(enumerate(expected[:count], 1))
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
