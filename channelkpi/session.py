@@ -20,7 +20,11 @@ _SETUP_LOCK = threading.Lock()
 
 
 def build_session(name: str = "channelkpi", master: str | None = None) -> SparkSession.Builder:
-    """Return a session builder with the settings that suit these jobs."""
+    """Return a session builder with the settings that suit these jobs.
+
+    Results do not depend on them. They split skewed joins even at the price of a shuffle, let
+    Spark clear checkpoints that are no longer used, and make large plans quicker to build.
+    """
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -79,12 +83,12 @@ def partition_count(frame: DataFrame) -> int:
 
 
 def use_all_cores(frame: DataFrame, pieces: int, key: str) -> DataFrame:
-    """Spread a frame that comes in fewer ``pieces`` than there are cores; leave others alone.
+    """Spread a frame whose ``pieces`` would leave half the cores idle; leave others alone.
 
     Spark sizes tasks by bytes, which starves steps that do much work per byte.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if pieces < cores else frame
+    return frame.repartition(cores, key) if 2 * pieces <= cores else frame
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

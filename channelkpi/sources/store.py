@@ -62,7 +62,8 @@ class Store:
     def unused_folders(self) -> list[str]:
         """List the subfolders that no table needs any more, for housekeeping to remove.
 
-        The store itself never deletes, because a reader may still be on an earlier state.
+        The store itself never deletes, because a reader may still be on an earlier state. Ask only
+        while no job is writing, since uncommitted folders are listed too.
         """
         used = {f.partition("/month=")[0] for table in self._tables for f in self.folders(table)}
         return [

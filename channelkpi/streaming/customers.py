@@ -1,7 +1,9 @@
 """A stream of invoice lines: exact monthly counts of customers, new customers and invoices.
 
 Distinct counts become sums once it is known what has been seen before. The store therefore keeps
-every sighting of a code in a dealer's month, and a batch adds only its first sightings.
+every sighting of a code in a dealer's month, and a batch adds only its first sightings. Stored
+rows are cut down to the batch's keys first, so that for a small batch they are scanned but not
+shuffled.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ def _record_sightings(store: Store, sales: DataFrame) -> DataFrame:
         ["dealer_code", "sales_month"], ["customer_code", "invoice_number"], "kind", "code"
     ).distinct()
     if _SIGHTINGS in store:
-        known = store.read(_SIGHTINGS, months_of(sales))
-        sightings = join_null_safe(sightings, known, sightings.columns, "left_anti")
+        stored = store.read(_SIGHTINGS, months_of(sales))
+        repeats = join_null_safe(stored, sightings, sightings.columns, "left_semi")
+        sightings = join_null_safe(sightings, repeats, sightings.columns, "left_anti")
     return store.append(_SIGHTINGS, sightings, by_month=True)
 
 
@@ -42,7 +45,11 @@ def _record_first_months(store: Store, sightings: DataFrame) -> DataFrame:
         .agg(F.min("sales_month").alias("first_month"))
     )
     known = store.read(_FIRST_MONTHS) if _FIRST_MONTHS in store else earliest.limit(0)
-    former = known.groupBy(*pair).agg(F.min("first_month").alias("former_month"))
+    former = (
+        known.join(earliest, pair, "left_semi")
+        .groupBy(*pair)
+        .agg(F.min("first_month").alias("former_month"))
+    )
     moved = earliest.join(former, pair, "left").where(
         "former_month IS NULL OR first_month < former_month"
     )
