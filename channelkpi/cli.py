@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from channelkpi.config import Run
 from channelkpi.jobs import all_jobs
 from channelkpi.kpis.catalog import KPIS
-from channelkpi.plans.daily_run import kpi_statuses
-from channelkpi.plans.report import REPORT_FILE
+from channelkpi.plans.daily_run import RunFailed, kpi_statuses
+from channelkpi.plans.report import read_report
 from channelkpi.plans.snapshot import open_snapshot
 from channelkpi.session import build_session
 from channelkpi.sources.inputs import Inputs
-from channelkpi.sources.store import Store
+from channelkpi.sources.schemas import SchemaError
+from channelkpi.sources.store import NotPublished, Store
 from channelkpi.streaming.catalog import STREAMS
 
 # The argument that stands for a command's parameter of each name.
@@ -61,7 +62,7 @@ def section(spark: SparkSession, store_dir: str, kpi: str, run_id: str | None) -
 
 def report(spark: SparkSession, store_dir: str, run_id: str | None) -> None:
     """Print the text report of the latest or a named run."""
-    print(open_snapshot(Store(spark, store_dir), run_id).folder.read_text(REPORT_FILE), end="")
+    print(read_report(open_snapshot(Store(spark, store_dir), run_id)), end="")
 
 
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
@@ -101,7 +102,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["run"] = Run(options.pop("run_date"), tuple(regions) if regions else None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(f"channelkpi {function.__name__}").getOrCreate()
-    result = function(spark, **options)
+    try:
+        result = function(spark, **options)
+    except (NotPublished, RunFailed, SchemaError) as error:
+        raise SystemExit(f"channelkpi: {error}") from error
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -57,6 +57,7 @@ class _Tag:
         return first_match([*guards, *self.rules], self.otherwise)
 
 
+# The six verdicts, each with its thresholds and its wording.
 TAGS = {
     "turnover_tag": _Tag(["score"], [(_SELLS_MORE, "High Turnover")], "Low Turnover"),
     "activity_tag": _Tag(
@@ -103,6 +104,7 @@ TAGS = {
     ),
 }
 
+# The calling priority is that of the first condition that holds, else 4.
 _PRIORITIES = [
     (_SHORT_HISTORY, 5),
     (f"{_SELLS_MORE} AND {_BUYS_LESS}", 1),

@@ -22,6 +22,10 @@ Fold = Callable[[DataFrame], DataFrame]
 _UNDATED = "undated"
 
 
+class NotPublished(LookupError):
+    """The table, run or section that was asked for is not in the store."""
+
+
 def months_of(rows: DataFrame) -> list[date | None]:
     """Fetch the distinct values of ``sales_month``, which the calendar keeps few."""
     return [row.sales_month for row in rows.select("sales_month").distinct().collect()]
@@ -76,7 +80,7 @@ class Store:
     def read(self, table: str, months: Months | None = None) -> DataFrame:
         """Read a table, or only some months of one that was written by month."""
         if table not in self:
-            raise LookupError(f"No table '{table}' has been published in {self.path}")
+            raise NotPublished(f"No table '{table}' has been published in {self.path}")
         folders = self.folders(table)
         if months is not None:
             wanted = {str(month or _UNDATED) for month in months}

@@ -65,6 +65,14 @@ def test_a_single_young_dealer_is_still_scored(spark, tables, job):
     assert np.isfinite(row[-1])
 
 
+@pytest.mark.parametrize("amounts", [(100, 100), (100, 300)])
+def test_sales_that_never_change_are_forecast_to_stay(spark, tables, amounts):
+    months = [f"{year}-{month:02d}-01" for year in (2025, 2026) for month in range(1, 13)]
+    lines = [line(f"D{n}", day, amount) for n, amount in enumerate(amounts) for day in months]
+    for row in sales_forecast(spark, tables(sellout_lines=lines)).collect():
+        assert row.forecast_sales == pytest.approx(float(row.actual_sales), rel=0.01)
+
+
 def test_the_forecast_beats_repeating_the_month_before(spark, large_dir):
     rows = sales_forecast(spark, large_dir).drop("dealer_code").toPandas().astype(float)
     errors = rows.sub(rows.actual_sales, axis=0).abs().sum()

@@ -58,6 +58,11 @@ def test_the_command_line_passes_run_date_and_regions_on(spark, tables, tmp_path
     assert "Garage D2" in capsys.readouterr().out
 
 
+def test_the_command_line_says_plainly_that_nothing_is_published(spark, out):
+    with pytest.raises(SystemExit, match="No run has been published"):
+        main(["report", out])
+
+
 def test_the_help_lists_the_jobs():
     assert "daily_kpi_run" in build_parser().format_help()
 
