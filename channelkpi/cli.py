@@ -25,7 +25,7 @@ from channelkpi.streaming.catalog import STREAMS
 # The argument that stands for a command's parameter of each name.
 _ARGUMENTS = {
     "name": ("name", {"choices": STREAMS}),
-    "input_dir": ("input_dir", {"help": "folder of the input tables"}),
+    "input_dir": ("input_dir", {"help": "folder of the input tables, or catalog:<database>"}),
     "store_dir": ("store_dir", {"help": "output folder of the daily run"}),
     "kpi": ("kpi", {"choices": KPIS}),
     "output_dir": ("--output-dir", {"required": True, "help": "where to publish"}),

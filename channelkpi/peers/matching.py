@@ -23,12 +23,15 @@ _PEER_GROUP = ("benchmark_type", "country", "segment")
 
 def read_benchmarks(inputs: Inputs) -> DataFrame:
     """Read both delivered folders into one table, told apart by ``benchmark_type``."""
+
+    def read(table: str) -> DataFrame:
+        if inputs.in_catalog(table):
+            return inputs[table]
+        return read_delivery(inputs.spark, inputs.path(table), SCHEMAS[table]).rows
+
     tables = {BY_MARKET: "market_benchmarks", BY_SEGMENT: "segment_benchmarks"}
     return union_all(
-        read_delivery(inputs.spark, inputs.path(table), SCHEMAS[table]).rows.withColumn(
-            "benchmark_type", F.lit(kind)
-        )
-        for kind, table in tables.items()
+        read(table).withColumn("benchmark_type", F.lit(kind)) for kind, table in tables.items()
     )
 
 

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelkpi.functions.text import is_blank
 from channelkpi.session import materialize, partition_count, use_all_cores
@@ -17,6 +18,8 @@ from channelkpi.sources.schemas import GEOGRAPHY, SCHEMAS, check_schema
 # The code CASH stands for any walk-in buyer, so it identifies nobody.
 KNOWN_CUSTOMER = "customer_code NOT IN ('', 'CASH')"
 
+_CATALOG = "catalog:"
+
 # The tables that cost far more to parse than to read, each with its id column.
 _JSON_LOGS = {"visit_saves": "save_seq", "capture_saves": "save_seq", "model_replies": "reply_id"}
 
@@ -64,8 +67,11 @@ def dealer_register(dealer_master: DataFrame) -> DataFrame:
 class Inputs:
     """The tables at ``<folder>/<table>.parquet``, each a Parquet file or folder.
 
-    ``paths`` names tables that lie elsewhere. A table is opened when it is first used, so a
-    missing one fails only the jobs that need it. One instance can serve several threads.
+    The folder ``catalog:<database>`` stands for that database's tables and views instead.
+    ``paths`` names tables that lie elsewhere, as a path or as ``catalog:<database>.<table>``.
+
+    A table is opened when it is first used, so a missing one fails only the jobs that need it.
+    One instance can serve several threads.
     """
 
     def __init__(
@@ -76,7 +82,7 @@ class Inputs:
         synonyms: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self._folder = folder
+        self._folder = str(folder)
         self._paths = dict(paths or {})
         self._synonyms = synonyms
         self._built: dict[str, Any] = {}
@@ -84,18 +90,30 @@ class Inputs:
 
     def path(self, table: str) -> str:
         """Return where a table lies."""
-        return self._paths.get(table, f"{self._folder}/{table}.parquet")
+        in_folder = f".{table}" if self._folder.startswith(_CATALOG) else f"/{table}.parquet"
+        return self._paths.get(table, self._folder + in_folder)
+
+    def in_catalog(self, table: str) -> bool:
+        """Tell whether a table comes from the session's catalog and not from files."""
+        return self.path(table).startswith(_CATALOG)
+
+    def read(self, table: str, schema: str | None) -> DataFrame:
+        """Read a table with the given columns and types, or with its own."""
+        if self.in_catalog(table):
+            rows = self.spark.table(self.path(table).removeprefix(_CATALOG))
+            return rows.to(StructType.fromDDL(schema)) if schema else rows
+        return self.spark.read.load(self.path(table), "parquet", schema)
 
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-        if table in _JSON_LOGS:
+        rows = self.read(table, SCHEMAS[table])
+        if table in _JSON_LOGS and not self.in_catalog(table):
             return use_all_cores(rows, partition_count(rows), _JSON_LOGS[table])
         return rows
 
     def check(self, table: str) -> None:
-        """Compare a table's files with the declared schema, under which a lost column is null."""
-        check_schema(table, self.spark.read.parquet(self.path(table)).schema)
+        """Compare a table with its declared schema, under which a lost column reads as null."""
+        check_schema(table, self.read(table, None).schema)
 
     @property
     def sales(self) -> DataFrame:

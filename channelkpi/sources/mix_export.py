@@ -14,11 +14,11 @@ from channelkpi.sources.schemas import MIX_FIGURES
 from channelkpi.sources.store import publish_table
 
 
-def read_mix_export(spark: SparkSession, path: str, categories: Categories) -> DataFrame:
+def read_mix_export(inputs: Inputs) -> DataFrame:
     """Read the export, which has one text column per category alias."""
-    cells = ", ".join(f"{quoted(alias)} string" for alias in categories.aliases)
+    cells = ", ".join(f"{quoted(alias)} string" for alias in inputs.categories.aliases)
     schema = f"line_no bigint, dealer_code string, country string, {cells}"
-    return spark.read.schema(schema).parquet(path)
+    return inputs.read("mix_exports", schema)
 
 
 def _last_value(pieces: str, key: str) -> Column:
@@ -54,5 +54,5 @@ def mix_export_load(
 ) -> DataFrame:
     """Load the category-mix export into the table ``exported_mix``."""
     inputs = Inputs(spark, input_dir)
-    export = read_mix_export(spark, inputs.path("mix_exports"), inputs.categories)
-    return publish_table(unpack_mix_export(export, inputs.categories), output_dir, "exported_mix")
+    mix = unpack_mix_export(read_mix_export(inputs), inputs.categories)
+    return publish_table(mix, output_dir, "exported_mix")

@@ -1,5 +1,7 @@
 """The properties of query plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.ranking import with_rank
 from channelkpi.visits.lookups import latest_draft, search_visits
 from channelkpi.visits.saves import CAPTURE, current_records
+from tests.support.rows import line
 from tests.support.settings import settings
 
 # Spark's skew handling, scaled down to act on kilobytes.
@@ -44,6 +47,15 @@ def test_a_kpi_reads_only_its_months_and_columns(spark, sample_dir, plan_of):
     assert "customer_code" not in plan and "purchase_actual" not in plan
 
 
+def test_lines_that_are_partitioned_by_day_are_pruned(spark, tables, tmp_path, plan_of):
+    flat = Inputs(spark, tables(sellout_lines=[line(day="2026-06-10"), line(day="2020-01-01")]))
+    by_day = Inputs(spark, str(tmp_path))
+    flat["sellout_lines"].write.parquet(by_day.path("sellout_lines"), partitionBy="invoice_date")
+    sums = category_months(by_day.sales, flat.categories, DEFAULT_RUN)
+    assert re.search(r"PartitionFilters: .*invoice_date#\d+ >= 2026-03-01", plan_of(sums))
+    assert sums.first().m1_sales == 100
+
+
 def test_a_body_is_parsed_once_and_old_saves_are_not_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(current_records(Inputs(spark, sample_dir)[CAPTURE.log], CAPTURE))
     assert plan.count("parseJson") == 1

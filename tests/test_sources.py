@@ -11,11 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from channelkpi import Categories, Inputs, Store
+from channelkpi.definitions import definition
+from channelkpi.peers.matching import dealer_vs_peers
 from channelkpi.quality.feeds import sellout_validation
 from channelkpi.sources.csv_results import read_csv, write_csv
 from channelkpi.sources.deliveries import read_delivery
+from channelkpi.sources.mix_export import mix_export_load
 from channelkpi.sources.schemas import SCHEMAS, SchemaError
-from tests.support.compare import by_key
+from tests.support.compare import assert_matches_sql, by_key
 from tests.support.rows import line, write_rows
 
 TEXTS = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#é\N{AUTOMOBILE}'), max_size=5)
@@ -78,6 +81,14 @@ def test_synonyms_mend_known_misspellings(spark, tables):
     assert by_key(sales, "dealer_code", "aftersales_category") == {"D1": "Tyres", "D2": "Unknown"}
 
 
+@pytest.mark.parametrize("job", [dealer_vs_peers, mix_export_load, sellout_validation])
+def test_jobs_read_views_of_a_catalog_as_they_read_files(spark, awkward_dir, job):
+    for path in Path(awkward_dir).glob("*.parquet"):
+        wider = spark.read.parquet(str(path)).selectExpr("uuid() AS extra", "*")
+        wider.createOrReplaceGlobalTempView(path.stem)
+    assert_matches_sql(job(spark, "catalog:global_temp"), awkward_dir, definition(job.__name__))
+
+
 def test_an_overlong_category_list_is_refused(spark):
     table = spark.range(1000).selectExpr(
         "string(id) AS aftersales_category", "id AS category_order", "string(id) AS category_alias"
