@@ -17,6 +17,7 @@ from channelkpi.profiles.build import profiled_dealers
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
+from channelkpi.visits.last_visit import last_visits
 from channelkpi.visits.saves import CAPTURE, current_records, judge_saves, submissions
 
 # The UTC clock time on the run date at which the job is scheduled.
@@ -32,7 +33,7 @@ def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime)
     start = timestamp(started_at)
     replies = inputs["model_replies"]
     saves = inputs[CAPTURE.log].where(F.col("received_at") < start)
-    captures = current_records(saves, CAPTURE)
+    captures = materialize(last_visits(current_records(saves, CAPTURE).drop("body_json")))
 
     def catch_up() -> None:
         earlier = newest_briefs(judge_replies(replies.where(F.col("replied_at") < start)))

@@ -118,8 +118,10 @@ def submissions(judged: DataFrame) -> DataFrame:
 
     A submission counts even if a later save replaced it: it has outdated the dealer's brief.
     """
+    # Spark applies this test before parsing. JSON can spell the word only as it is or with escapes.
+    candidates = judged.where(r"contains(body_json, 'submitted') OR contains(body_json, r'\u')")
     return (
-        accepted_saves(judged, CAPTURE)
+        accepted_saves(candidates, CAPTURE)
         .where("status = 'submitted'")
         .selectExpr("path_dealer_code AS dealer_code", "received_at AS submitted_at")
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from channelkpi import Inputs, Store
 from channelkpi.visits.last_visit import last_visit_digest
-from channelkpi.visits.saves import VISIT
+from channelkpi.visits.saves import VISIT, judge_saves, submissions
 from channelkpi.visits.upserts import (
     capture_upserts,
     merge_saves,
@@ -63,6 +63,13 @@ def test_a_submission_voids_the_brief_of_the_path_dealer_even_if_undone(spark, t
     assert voided == [("in path", START + timedelta(minutes=1))]
 
 
+def test_a_status_spelt_with_escapes_is_a_submission_too(spark, tables):
+    escaped = "".join(rf"\u{ord(letter):04x}" for letter in "submitted")
+    saves = [save(1, f'{{"status": "{escaped}"}}'), save(2, {"note": "submitted"}, "D2")]
+    found = submissions(judge_saves(Inputs(spark, tables(capture_saves=saves))["capture_saves"]))
+    assert [row.dealer_code for row in found.collect()] == ["D1"]
+
+
 def test_the_digest_shows_a_whole_form(spark, tables):
     form = {
         "visit_notes": "n" * 50_000,
