@@ -139,10 +139,12 @@ def requests_for(
     )
 
 
-def stale_requests(inputs: Inputs, run: Run, include_baskets: bool = False) -> DataFrame:
-    """Build the requests of all dealers whose brief is stale."""
+def stale_requests(
+    inputs: Inputs, replies: DataFrame, run: Run, include_baskets: bool = False
+) -> DataFrame:
+    """Build the requests of all dealers that have no valid brief among ``replies``."""
     captures = current_records(inputs[CAPTURE.log], CAPTURE)
-    return requests_for(stale_dealers(inputs, run), captures, inputs, run, include_baskets)
+    return requests_for(stale_dealers(inputs, replies, run), captures, inputs, run, include_baskets)
 
 
 def brief_context(
@@ -153,5 +155,6 @@ def brief_context(
     include_baskets: bool = False,
 ) -> DataFrame:
     """Store a request for a text model for every dealer whose brief is stale."""
-    requests = stale_requests(Inputs(spark, input_dir), run, include_baskets)
+    inputs = Inputs(spark, input_dir)
+    requests = stale_requests(inputs, inputs["model_replies"], run, include_baskets)
     return publish_table(requests, output_dir, REQUESTS)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from channelkpi.briefs import template_writer
 from channelkpi.briefs.context import REQUESTS, stale_requests
-from channelkpi.briefs.replies import accepted_replies, judge_replies
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.operators.joins import overall, union_all
+from channelkpi.operators.joins import overall
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
 
@@ -84,19 +83,17 @@ def generate_briefs(
     """Have ``model`` write every stale dealer's brief; store and return the new raw replies.
 
     The default is a template writer, not a language model. The replies have the columns of the
-    reply log and ids above all known ones. A dealer that already has an accepted reply for this
-    run in the output store is not asked for again.
+    reply log and ids above all known ones. Replies already in the output store count as part of
+    the log, so running again asks only for the briefs that failed or have been outdated since.
     """
     inputs = Inputs(spark, input_dir)
     store = Store(spark, output_dir)
-    requests = stale_requests(inputs, run, include_baskets)
-    known = [inputs["model_replies"]]
+    known = inputs["model_replies"]
     if REPLIES in store:
-        known.append(store.read(REPLIES))
-        answered = accepted_replies(judge_replies(known[-1]))
-        requests = requests.join(answered, ["dealer_code", "run_date"], "left_anti")
-    replies = ask_model(store.replace(REQUESTS, requests), model)
-    first_id = overall(union_all(known), "coalesce(max(reply_id), 0) + 1")
+        known = known.unionByName(store.read(REPLIES))
+    requests = store.replace(REQUESTS, stale_requests(inputs, known, run, include_baskets))
+    replies = ask_model(requests, model)
+    first_id = overall(known, "coalesce(max(reply_id), 0) + 1")
     reply_id = (first_id + F.monotonically_increasing_id()).alias("reply_id")
     written = store.append(REPLIES, replies.select(reply_id, "*"))
     store.commit()

@@ -47,10 +47,13 @@ def update_insights(
     Ids and times decide, not the order of the calls: an older reply never replaces a newer one,
     nor fills the place of a newer one that was deleted.
     """
-    stored = [store.read(INSIGHTS)] if INSIGHTS in store else []
-    insights = union_all(stored if briefs is None else [*stored, briefs])
-    if stored and briefs is not None:
-        insights = first_per_group(insights, ["dealer_code"], ["-reply_id"])
+    if briefs is None:
+        insights = store.read(INSIGHTS)
+    elif INSIGHTS in store:
+        both = union_all([store.read(INSIGHTS), briefs.withColumn("_new", F.lit(True))])
+        insights = first_per_group(both, ["dealer_code"], ["-reply_id", "_new"]).drop("_new")
+    else:
+        insights = briefs
     if submitted is not None or VOIDS in store:
         voids = _update_voids(store, insights, submitted)
         insights = (
@@ -108,9 +111,9 @@ def find_stale(profiles: DataFrame, briefs: DataFrame, submitted: DataFrame) ->
     )
 
 
-def stale_dealers(inputs: Inputs, run: Run) -> DataFrame:
-    """Apply `find_stale` to the run's dealers and the logs of replies and captures."""
-    briefs = newest_briefs(judge_replies(inputs["model_replies"]))
+def stale_dealers(inputs: Inputs, replies: DataFrame, run: Run) -> DataFrame:
+    """Apply `find_stale` to the run's dealers, the raw ``replies`` and the capture log."""
+    briefs = newest_briefs(judge_replies(replies))
     submitted = submissions(judge_saves(inputs[CAPTURE.log]))
     return find_stale(profiled_dealers(inputs, run), briefs, submitted)
 
@@ -142,4 +145,5 @@ def invalidate_insights(
 
 def stale_insights(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List the dealers that need a new brief, with the reason."""
-    return stale_dealers(Inputs(spark, input_dir), run)
+    inputs = Inputs(spark, input_dir)
+    return stale_dealers(inputs, inputs["model_replies"], run)

@@ -1,7 +1,7 @@
 """Requests, generation and the insight store. All model replies are made up for the tests."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from channelkpi import Store
 from channelkpi.alerts.rules import decline_risk
@@ -14,7 +14,7 @@ from channelkpi.briefs.usage import audit_briefs
 from channelkpi.definitions import definition
 from channelkpi.plans.brief_refresh import insight_refresh
 from tests.support.compare import assert_same_rows, by_key, rows_of, sql_rows
-from tests.support.rows import START, reply, save
+from tests.support.rows import START, dealer, reply, save
 
 
 def facts_of(prompt):
@@ -78,6 +78,14 @@ def test_every_stale_dealer_gets_one_valid_brief_and_is_not_asked_again(spark, s
     assert Store(spark, out).read(REPLIES).count() == len(stale)
 
 
+def test_a_generated_brief_is_written_again_after_a_later_visit(spark, tables, out):
+    master = [dealer("D1"), dealer("D2")]
+    assert generate_briefs(spark, tables(dealer_master=master), out).count() == 2
+    visit = save(1, {"status": "submitted"}, "D2", at=datetime.now() + timedelta(days=2))
+    again = generate_briefs(spark, tables(dealer_master=master, capture_saves=[visit]), out)
+    assert [row.dealer_code for row in again.collect()] == ["D2"]
+
+
 def test_a_failing_model_call_is_repeated_and_then_recorded(spark):
     calls = []
 
