@@ -9,7 +9,8 @@ WITH raised (dealer_code, alert) AS (
 )
 SELECT dealer_code, country, ytd_sales_eur, coalesce(found, []) AS alerts,
     len(alerts)::INT AS alert_count,
-    row_number() OVER (PARTITION BY country ORDER BY alert_count DESC, ytd_sales_eur DESC, dealer_code)
+    row_number() OVER (PARTITION BY country ORDER BY alert_count DESC, ytd_sales_eur DESC,
+        dealer_code)
         AS country_rank
 FROM abc_segmentation
 LEFT JOIN (SELECT dealer_code, list(alert ORDER BY alert) AS found FROM raised GROUP BY ALL)

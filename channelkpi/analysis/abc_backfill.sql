@@ -11,7 +11,8 @@ WITH booked AS (
     GROUP BY ALL
 ), tiers AS (
     SELECT *, ['A', 'B', 'C'][
-        ntile(3) OVER (PARTITION BY cal_year, cal_month, region ORDER BY ytd_sales DESC, dealer_code)
+        ntile(3) OVER (PARTITION BY cal_year, cal_month, region ORDER BY ytd_sales DESC,
+            dealer_code)
     ] AS segment
     FROM peaks
 )

@@ -7,7 +7,8 @@ WITH gaps AS (
     FROM top_mix_gaps GROUP BY dealer_code
 )
 SELECT dealer_code, dealer_name, run_date,
-    [b FOR b IN blocks IF b NOT IN ('customer_count_yoy', 'basket_gaps', 'category_mix')] AS kpi_blocks,
+    [b FOR b IN blocks IF b NOT IN ('customer_count_yoy', 'basket_gaps', 'category_mix')]
+        AS kpi_blocks,
     coalesce(benchmark_type, 'none') AS benchmark_type,
     coalesce(under_sold, []) AS opportunities,
     coalesce(over_sold, []) AS risks,

@@ -8,7 +8,8 @@ WITH parsed AS (
             regexp_extract(raw, '(?s)^\s*```(?:json)?(.*?)(?:```|$)', 1), raw
         ) AS bare,
         if(
-            regexp_matches(regexp_replace(bare, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf'),
+            regexp_matches(regexp_replace(bare, '"(\\.|[^"\\])*"', '0', 'g'),
+                '(?i),\s*[}\]]|nan|inf'),
             NULL, TRY_CAST(bare AS JSON)
         ) AS answer
     FROM model_replies

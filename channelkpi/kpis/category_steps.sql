@@ -20,5 +20,6 @@ WITH months AS (
     FROM months
 )
 SELECT dealer_code, category AS aftersales_category, m4, m3, m2, m1, declining_steps,
-    if(declining_steps >= 2, ((20000 * above + below) // (2 * below))::BIGINT * 0.01, NULL) AS mean_drop
+    if(declining_steps >= 2, ((20000 * above + below) // (2 * below))::BIGINT * 0.01, NULL)
+        AS mean_drop
 FROM steps

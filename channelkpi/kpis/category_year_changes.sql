@@ -7,7 +7,8 @@ WITH sums AS (
         sum(if(belongs AND sales_month = '2025-06-01', amount, 0))::DECIMAL(28, 4) AS ly
     FROM (
         SELECT *,
-            if(c.aftersales_category = 'Unknown', is_blank, category = c.aftersales_category) AS belongs
+            if(c.aftersales_category = 'Unknown', is_blank, category = c.aftersales_category)
+                AS belongs
         FROM priced_lines CROSS JOIN category_list AS c
         WHERE region = 'UK IR'
     )

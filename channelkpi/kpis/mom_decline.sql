@@ -11,7 +11,8 @@ WITH places AS (
             round(coalesce(m2, 0)::BIGINT * 0.0001, 2),
             round(coalesce(m1, 0)::BIGINT * 0.0001, 2)
         ) ORDER BY category_order) AS cell,
-        string_agg(aftersales_category || ': ' || mean_drop || '%', ', ' ORDER BY category_order) AS named
+        string_agg(aftersales_category || ': ' || mean_drop || '%', ', ' ORDER BY category_order)
+            AS named
     FROM places
     CROSS JOIN category_list
     LEFT JOIN category_steps USING (dealer_code, aftersales_category)

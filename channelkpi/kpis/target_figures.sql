@@ -16,5 +16,6 @@ WITH feed AS (
     GROUP BY measure, dealer_code, cal_month
 )
 PIVOT months ON lag IN ('m3', 'm2', 'm1')
-USING max(top_actual) AS actual, max(top_target) AS target, max(gap) AS gap_eur, max(pct) AS achv_pct
+USING max(top_actual) AS actual, max(top_target) AS target, max(gap) AS gap_eur,
+    max(pct) AS achv_pct
 GROUP BY measure, dealer_code

@@ -31,7 +31,8 @@ SELECT * EXCLUDE (t, s, p, n, short, selling, buying),
     if(
         short IS NOT NULL OR p IS NULL,
         'Cannot Comment',
-        ['Normal', 'Medium', 'High', 'Critical'][1 + (p < -15)::INT + (p <= -25)::INT + (p <= -40)::INT]
+        ['Normal', 'Medium', 'High',
+            'Critical'][1 + (p < -15)::INT + (p <= -25)::INT + (p <= -40)::INT]
     ) AS purchase_risk_level,
     if(short IS NOT NULL, 5, 4 - if(t > 5, 2, 0) - if(p < -15, 1, 0)) AS priority
 FROM levels

@@ -55,10 +55,12 @@ SELECT latest.* EXCLUDE (anchor),
     billed.latest_value AS current_month_sales_invoice_count,
     billed.growth AS invoice_growth_pct,
     round(
-        (800 * sold.excess * billed.base + 200 * billed.excess * sold.base) / (sold.base * billed.base)
+        (800 * sold.excess * billed.base + 200 * billed.excess * sold.base)
+            / (sold.base * billed.base)
     ) / 10 + 0.0 AS turnover_score,
     sold.months::INT AS historical_months_available,
-    (80 * sold.excess * billed.base + 20 * billed.excess * sold.base) / (sold.base * billed.base) AS t,
+    (80 * sold.excess * billed.base + 20 * billed.excess * sold.base) / (sold.base * billed.base)
+        AS t,
     100 * sold.excess / sold.base AS s,
     100 * bought.excess / bought.base AS p,
     100 * billed.excess / billed.base AS n

@@ -5,6 +5,7 @@ SELECT dealer_code, aftersales_category, benchmark_type, avg_sales_per_dealer,
         AS pct_of_peers,
     dealer_sales < avg_sales_per_dealer::DECIMAL(28, 2) AS below_peers
 FROM match_benchmark
-LEFT JOIN (SELECT dealer_code, aftersales_category, sum(sales) AS sales FROM dealer_years GROUP BY ALL)
+LEFT JOIN (SELECT dealer_code, aftersales_category,
+    sum(sales) AS sales FROM dealer_years GROUP BY ALL)
     USING (dealer_code, aftersales_category)
 WHERE avg_sales_per_dealer IS NOT NULL

@@ -12,4 +12,5 @@ LEFT JOIN (
     ORDER BY country DESC, dealer_master_country DESC, dealer_city DESC, district_area DESC
 ) USING (dealer_code)
 LEFT JOIN (SELECT DISTINCT dealer_code, m1_achv_pct FROM sales_vs_target) USING (dealer_code)
-LEFT JOIN (SELECT DISTINCT dealer_code, customer_count_trend FROM customer_trend) USING (dealer_code)
+LEFT JOIN (SELECT DISTINCT dealer_code,
+    customer_count_trend FROM customer_trend) USING (dealer_code)

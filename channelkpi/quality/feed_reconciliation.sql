@@ -4,7 +4,8 @@ WITH invoiced AS (
         sum(amount)::DECIMAL(28, 4) AS line_sales
     FROM priced_lines GROUP BY ALL
 ), booked AS (
-    SELECT dealer_code, cal_year, cal_month, max(sales_actual_mtd) AS feed_sales, count(*) AS entries
+    SELECT dealer_code, cal_year, cal_month, max(sales_actual_mtd) AS feed_sales,
+        count(*) AS entries
     FROM dealer_months WHERE sales_actual_mtd IS NOT NULL GROUP BY ALL
 )
 SELECT dealer_code, cal_year, cal_month, line_sales, feed_sales, coalesce(entries, 0) AS feed_rows,

@@ -10,7 +10,8 @@ SELECT dealer_code,
     count(*) FILTER (invoice_date IS NULL) AS undated_lines,
     count(*) FILTER (net_amount IS NULL AND sales_actual IS NULL) AS unpriced_lines,
     count(*) FILTER (is_blank) AS blank_category_lines,
-    count(*) FILTER (NOT is_blank AND category NOT IN (SELECT aftersales_category FROM category_list))
+    count(*) FILTER (NOT is_blank
+        AND category NOT IN (SELECT aftersales_category FROM category_list))
         AS unlisted_category_lines,
     count(*) FILTER (loaded_at::DATE - invoice_date > 7) AS late_lines
 FROM priced_lines

@@ -6,10 +6,12 @@ WITH latest AS (
     UNPIVOT latest ON COLUMNS(* EXCLUDE (line_no, dealer_code, country))
     INTO NAME category_alias VALUE cell
 ), pieces AS (
-    SELECT dealer_code, category_alias, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
+    SELECT dealer_code, category_alias, unnest(parts) AS piece,
+        generate_subscripts(parts, 1) AS place
     FROM (
         SELECT *,
-            string_split(rtrim(ltrim(regexp_replace(cell, '^\s+|\s+$', '', 'g'), '{'), '}'), ', ') AS parts
+            string_split(rtrim(ltrim(regexp_replace(cell, '^\s+|\s+$', '', 'g'), '{'), '}'), ', ')
+                AS parts
         FROM cells
     )
 ), figures AS (

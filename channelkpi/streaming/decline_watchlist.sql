@@ -4,5 +4,6 @@ SELECT dealer_code, country, dealer_master_country, region, dealer_city, distric
     categories_with_decline_pct, customer_count_last_3_months, customer_count_trend
 FROM mom_decline
 LEFT JOIN (
-    SELECT DISTINCT dealer_code, customer_count_last_3_months, customer_count_trend FROM customer_trend
+    SELECT DISTINCT dealer_code, customer_count_last_3_months,
+        customer_count_trend FROM customer_trend
 ) USING (dealer_code)

@@ -4,4 +4,5 @@ SELECT dealer_code, form_type, count(*) OVER (PARTITION BY dealer_code, form_typ
     visit_id, save_seq, updated_at
 FROM capture_upserts
 WHERE status = 'draft'
-QUALIFY row_number() OVER (PARTITION BY dealer_code, form_type ORDER BY updated_at DESC, visit_id) = 1
+QUALIFY row_number() OVER (PARTITION BY dealer_code, form_type ORDER BY updated_at DESC,
+    visit_id) = 1

@@ -9,7 +9,8 @@ WITH running AS (
     FROM dealer_months GROUP BY ALL
 )
 SELECT dealer_code, sales_month, sum(amount)::DECIMAL(28, 4) AS sales_amount, sales_target,
-    round(1000 * sum(units) / nullif(10000 * sales_target::DECIMAL(28, 4), 0)) / 10 + 0.0 AS achv_pct,
+    round(1000 * sum(units) / nullif(10000 * sales_target::DECIMAL(28, 4), 0)) / 10 + 0.0
+        AS achv_pct,
     min(invoice_date) FILTER (sales_target > 0 AND so_far >= sales_target) AS reached_on
 FROM running LEFT JOIN targets USING (dealer_code, cal_year, cal_month)
 GROUP BY dealer_code, sales_month, sales_target

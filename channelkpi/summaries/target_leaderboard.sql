@@ -1,7 +1,8 @@
 -- uses: both_targets
 WITH places AS (
     SELECT *,
-        row_number() OVER (PARTITION BY measure ORDER BY m1_achv_pct, dealer_code, dealer_name) AS worst,
+        row_number() OVER (PARTITION BY measure ORDER BY m1_achv_pct, dealer_code, dealer_name)
+            AS worst,
         count(m1_achv_pct) OVER (PARTITION BY measure) + 1 - worst AS best,
         count(*) OVER (PARTITION BY measure) AS total_dealers
     FROM both_targets

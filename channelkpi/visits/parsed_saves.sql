@@ -6,7 +6,8 @@ WITH saves AS (
     SELECT * RENAME (dealer_code AS path_dealer_code, visit_id AS path_visit_id),
         coalesce(nullif(body_json, ''), '{}') AS sent,
         if(
-            regexp_matches(regexp_replace(sent, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf'),
+            regexp_matches(regexp_replace(sent, '"(\\.|[^"\\])*"', '0', 'g'),
+                '(?i),\s*[}\]]|nan|inf'),
             NULL, TRY_CAST(sent AS JSON)
         ) AS body
     FROM saves

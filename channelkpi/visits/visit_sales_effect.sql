@@ -5,7 +5,8 @@ WITH visits AS (
     WHERE regexp_full_match(visit_date, '\d{4}-\d\d-\d\d') AND year(visit_day) > 0
 ), spans AS (
     SELECT dealer_code, visit_id, visit_day,
-        sum(if(visit_day - invoice_date BETWEEN 1 AND 28, amount, 0))::DECIMAL(28, 4) AS sales_before,
+        sum(if(visit_day - invoice_date BETWEEN 1 AND 28, amount, 0))::DECIMAL(28, 4)
+            AS sales_before,
         sum(if(invoice_date - visit_day BETWEEN 1 AND 28, amount, 0))::DECIMAL(28, 4) AS sales_after
     FROM visits LEFT JOIN priced_lines USING (dealer_code)
     GROUP BY ALL

@@ -28,6 +28,12 @@ from tests.support.compare import assert_matches_sql, by_key
 from tests.support.rows import line, save, write_rows
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    """Have the third batch already rewrite the layers that the first two left."""
+    monkeypatch.setattr("channelkpi.streaming.runner.Store", partial(Store, max_layers=2))
+
+
 class Landing:
     """Folders in which files land, and a stream over them that is started anew for each run."""
 
