@@ -1,25 +1,46 @@
-"""Finding the package's jobs: its public functions that start with ``(spark, input_dir)``."""
+"""Finding the dealer jobs: public functions that start with ``(spark, input_dir)``."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import channelkpi
+_JOB_PACKAGES = (
+    "alerts",
+    "analysis",
+    "briefs",
+    "estimates",
+    "kpis",
+    "models",
+    "peers",
+    "plans",
+    "profiles",
+    "quality",
+    "sources",
+    "summaries",
+    "visits",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job by its name, in the order of their modules."""
     jobs = {}
-    for found in pkgutil.walk_packages(channelkpi.__path__, f"{channelkpi.__name__}."):
-        module = importlib.import_module(found.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
             parameters = list(inspect.signature(function).parameters)
             if is_own and parameters[:2] == ["spark", "input_dir"]:
                 jobs[name] = function
     return jobs
+
+
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)

@@ -19,6 +19,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on the default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """List what the folder holds; a folder that does not exist holds nothing."""
         if not self._files.exists(self._root):
