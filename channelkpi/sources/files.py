@@ -19,9 +19,14 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def qualified_path(self) -> str:
+        """The folder's full path, which does not depend on the default file system."""
+        return self._files.makeQualified(self._root).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, which does not depend on the default file system."""
+        """The full path with its special characters escaped."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def names(self) -> list[str]:
