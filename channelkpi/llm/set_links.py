@@ -136,7 +136,8 @@ def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSiz
         "node",
         "text",
     )
-    leaders = write_parquet(leaders_in_tiles(with_hub, ["hub", "block"], similarity.links))
+    leaders = leaders_in_tiles(with_hub, ["hub", "block"], similarity.links)
+    leaders = write_parquet(leaders.distinct())
 
     bridges = _stray_links(members.where("blocks > 1").join(leaders, "node"), similarity, size)
     merged = connected_components(bridges).toDF("leader", "component")
