@@ -32,9 +32,11 @@ _FIRST_WAVE_BITS = 12
 _WAVE_BITS = 7
 
 # A lane goes from large to small this many times, so that a shard which is short of one dimension
-# finds groups of every shape until the end. Groups that take much of a shard all come first.
+# finds groups of every shape until late. Groups that take much of a shard all come first, and the
+# lightest come last, to level what is left.
 _SWEEPS = 8
 _BULKY_SHARE = 1 / 32
+_LEVELLING_SHARE = 1 / 4
 
 
 def assign_shards(
@@ -91,10 +93,11 @@ def write_shards(docs: DataFrame, assignment: DataFrame, output_dir: str) -> Non
 def fill_shards(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """Choose a row of ``capacity`` for each row of ``demands``. Bytes are the first column."""
     residual = capacity.copy()
-    weights = demands.max(axis=1)
+    weights = demands.sum(axis=1)
     by_weight = np.argsort(-weights, kind="stable")
-    is_light = weights[by_weight] < _BULKY_SHARE * capacity.mean()
-    sweep = np.arange(len(demands)) % _SWEEPS * is_light
+    sweep = np.arange(len(demands)) % _SWEEPS
+    sweep[weights[by_weight] >= _BULKY_SHARE * capacity.mean()] = 0
+    sweep[math.ceil((1 - _LEVELLING_SHARE) * len(demands)) :] = _SWEEPS
     chosen = np.empty(len(demands), np.int32)
     for group in by_weight[np.argsort(sweep, kind="stable")]:
         demand, room = demands[group], residual[:, 0]
