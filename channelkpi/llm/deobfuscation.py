@@ -19,8 +19,10 @@ _LOOKALIKES = dict(
         strict=True,
     )
 )
-# The soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
-_INVISIBLE = "[­​-‏⁠﻿]"
+_INVISIBLE = (
+    "[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}]"
+)
 
 _DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 _AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_|%40|&#0?64;| @ "

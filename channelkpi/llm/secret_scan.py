@@ -93,8 +93,7 @@ def find_secrets(
     row gets one result, whether it is repeated and whatever its id, null included. An empty table
     gives an empty result.
     """
-    words = [*(identifier_words(docs) if words is None else words), *COMMON_WORDS]
-    primer = "".join(f"{word}_{word.title()}_{word.upper()}_" for word in words).encode()
+    primer = primer_of(identifier_words(docs) if words is None else words)
 
     def find(text: str) -> list[Span]:
         return [*plain_secrets(text), *novel_strings(text, primer, test)]
@@ -119,6 +118,12 @@ def identifier_words(docs: DataFrame, count: int = 500, min_identifiers: int = 3
     return [row.word for row in found.orderBy(F.desc("count"), "word").take(count)]
 
 
+def primer_of(words: Sequence[str]) -> bytes:
+    """Spell ``words`` and `COMMON_WORDS` in the cases that names use, as a raw dictionary."""
+    spellings = (f"{word}_{word.title()}_{word.upper()}_" for word in (*words, *COMMON_WORDS))
+    return "".join(spellings).encode()
+
+
 def plain_secrets(text: str) -> Iterator[Span]:
     """Yield the matches of the fixed patterns, leftmost and non-overlapping within each kind."""
     for match in _ASSIGNMENT.finditer(text):
