@@ -13,8 +13,11 @@ from channelkpi.functions.columns import Expression, to_column
 # The category of lines that carry no label.
 UNKNOWN = "Unknown"
 
-# Wide results have a column per category, and a set of categories is the bits of one bigint.
-MAX_CATEGORIES = 63
+# Wide results have up to three columns per category.
+MAX_CATEGORIES = 999
+
+# The basket jobs hold a set of categories as the bits of one bigint.
+MAX_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,8 @@ class Categories:
 
     def bit(self, label: Expression = "aftersales_category") -> Column:
         """Return the set that holds just this listed label, as a bit mask."""
+        if len(self) > MAX_BITS:
+            raise ValueError(f"Basket analysis takes 1 to {MAX_BITS} categories")
         return F.call_function("shiftleft", F.expr("1L"), self.index(label))
 
     def in_order(self, by_label: str, default: Column) -> Column:

@@ -6,6 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ Months = Collection[date | None]
 Fold = Callable[[DataFrame], DataFrame]
 
 _UNDATED = "undated"
+_STAGED = "staged"
+_VERSION = "_version"
 
 
 class NotPublished(LookupError):
@@ -66,13 +69,14 @@ class Store:
     def unused_folders(self) -> list[str]:
         """List the subfolders that no table needs any more, for housekeeping to remove.
 
-        The store itself never deletes, because a reader may still be on an earlier state. Ask only
-        while no job is writing, since uncommitted folders are listed too.
+        Among them is all that `stage` wrote. The store itself never deletes, because a reader may
+        still be on an earlier state. Ask only while no job is writing, since uncommitted folders
+        are listed too.
         """
         used = {f.partition("/month=")[0] for table in self._tables for f in self.folders(table)}
         return [
             f"{self.path}/{table}/{name}"
-            for table in self._tables
+            for table in (*self._tables, _STAGED)
             for name in Folder(self.spark, f"{self.path}/{table}").names()
             if f"{table}/{name}" not in used
         ]
@@ -85,42 +89,63 @@ class Store:
         if months is not None:
             wanted = {str(month or _UNDATED) for month in months}
             folders = [folder for folder in folders if _month_of(folder) in wanted]
-        return self._scan(table, folders)
+        return self._unpatched(table, self._scan(table, folders)).drop(_VERSION)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows that only the running job needs, and return them as written."""
+        (folder,) = self._write(_STAGED, rows)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def replace(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._put(table, rows, kept=[], written=self._write(table, rows, by_month))
+        written = self._write(table, rows, by_month)
+        if _markers(table) in self:
+            self._put(_markers(table), self.read(_markers(table)), kept=[], written=[])
+        return self._put(table, rows, [], written)
 
     def append(
         self, table: str, rows: DataFrame, by_month: bool = False, fold: Fold | None = None
     ) -> DataFrame:
         """Lay ``rows`` beside the stored ones, and return them as written.
 
-        Where more than ``max_layers`` appends have piled up, in the table or in one month of it,
-        they are rewritten as one, reduced by ``fold`` if that is given.
+        Where more than ``max_layers`` layers of one tier have piled up, in the table or in one
+        month of it, they become one layer of the next tier, reduced by ``fold`` if that is given.
+        A row is thus rewritten only a logarithmic number of times.
         """
         written = self._put(table, rows, self.folders(table), self._write(table, rows, by_month))
-        layers = Counter(map(_month_of, self.folders(table)))
-        piled = [f for f in self.folders(table) if layers[_month_of(f)] > self.max_layers]
-        if piled:
+        tier = 0
+        while piled := self._piled(table, tier):
+            tier += 1
             pile = self._scan(table, piled)
-            rewrite = self.replace_months if by_month else self.replace
-            rewrite(table, fold(pile) if fold else pile)
+            kept = [folder for folder in self.folders(table) if folder not in piled]
+            folded = self._write(table, fold(pile) if fold else pile, by_month, tier)
+            self._put(table, pile, kept, folded)
         return written
 
-    def replace_months(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the months that occur in ``rows``, and return the rows as written."""
+    def patch(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only rows with any of ``keys``, which must cover them.
+
+        Only the change is written: the rows, and for each key a marker that hides its older ones.
+        """
+        if table not in self:
+            self.replace(table, rows)
+            return
+
+        def newest(markers: DataFrame) -> DataFrame:
+            return markers.groupBy(*keys.columns).agg(F.max(_VERSION).alias(_VERSION))
+
+        self.notes[_markers(table)] = self.notes.get(_markers(table), 0) + 1
+        version = F.lit(self.notes[_markers(table)]).cast("bigint")
+        self.append(_markers(table), keys.withColumn(_VERSION, version), fold=newest)
+        self.append(table, rows.withColumn(_VERSION, version), fold=partial(self._unpatched, table))
+
+    def replace_months(self, table: str, rows: DataFrame, months: Months = ()) -> DataFrame:
+        """Replace ``months`` and those that occur in ``rows``, and return the rows as written."""
         written = self._write(table, rows, by_month=True)
-        replaced = {_month_of(folder) for folder in written}
+        replaced = {*map(_month_of, written), *(str(month or _UNDATED) for month in months)}
         kept = [folder for folder in self.folders(table) if _month_of(folder) not in replaced]
         return self._put(table, rows, kept, written)
 
-    def merge(self, table: str, rows: DataFrame, fold: Fold) -> DataFrame:
-        """Replace the table by ``fold`` of its stored rows together with ``rows``."""
-        if table in self:
-            rows = self.read(table).unionByName(rows)
-        return self.replace(table, fold(rows))
-
     def merge_months(self, table: str, rows: DataFrame, months: Months, fold: Fold) -> DataFrame:
         """Replace ``months``, which must cover ``rows``, by ``fold`` of the stored and new rows."""
         if table in self:
@@ -142,8 +167,24 @@ class Store:
             rows = join_null_safe(rows, self.read(table).select(*keys), keys, "left_anti")
         return self.append(table, rows)
 
-    def _write(self, table: str, rows: DataFrame, by_month: bool = False) -> list[str]:
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def _piled(self, table: str, tier: int) -> list[str]:
+        folders = [folder for folder in self.folders(table) if _tier_of(folder) == tier]
+        layers = Counter(map(_month_of, folders))
+        return [folder for folder in folders if layers[_month_of(folder)] > self.max_layers]
+
+    def _unpatched(self, table: str, rows: DataFrame) -> DataFrame:
+        """Leave out the rows that a later patch has marked."""
+        if not self.folders(_markers(table)):
+            return rows
+        markers = self._scan(_markers(table), self.folders(_markers(table)))
+        same_key = [rows[name].eqNullSafe(markers[name]) for name in markers.columns[:-1]]
+        is_older = F.zeroifnull(rows[_VERSION]) < markers[_VERSION]
+        return rows.join(markers, [*same_key, is_older], "left_anti")
+
+    def _write(
+        self, table: str, rows: DataFrame, by_month: bool = False, tier: int = 0
+    ) -> list[str]:
+        folder = f"{table}/{tier}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if not by_month:
             rows.write.parquet(path)
@@ -167,13 +208,22 @@ class Store:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
 
-def publish_table(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
+def publish_table(rows: DataFrame, output_dir: str | None, table: str, **notes: Any) -> DataFrame:
     """Make ``rows`` the new content of one table of a store, and return them as written."""
     store = Store(rows.sparkSession, output_dir)
     written = store.replace(table, rows)
-    store.commit()
+    store.commit(**notes)
     return written
 
 
 def _month_of(folder: str) -> str:
     return folder.partition("/month=")[2]
+
+
+def _tier_of(folder: str) -> int:
+    tier, _, _ = folder.split("/")[1].rpartition("-")
+    return int(tier or 0)
+
+
+def _markers(table: str) -> str:
+    return f"{table}_patches"

@@ -18,6 +18,7 @@ from channelkpi.sources.csv_results import read_csv, write_csv
 from channelkpi.sources.deliveries import read_delivery
 from channelkpi.sources.mix_export import mix_export_load
 from channelkpi.sources.schemas import SCHEMAS, SchemaError
+from channelkpi.sources.store import publish_table
 from tests.support.compare import assert_matches_sql, by_key
 from tests.support.rows import line, write_rows
 
@@ -93,7 +94,7 @@ def test_an_overlong_category_list_is_refused(spark):
     table = spark.range(1000).selectExpr(
         "string(id) AS aftersales_category", "id AS category_order", "string(id) AS category_alias"
     )
-    with pytest.raises(ValueError, match="1 to 63"):
+    with pytest.raises(ValueError, match="1 to 999"):
         Categories.from_table(table)
 
 
@@ -157,6 +158,28 @@ def test_only_months_in_which_appends_pile_up_are_rewritten(spark, out):
     assert by_key(counts, "sales_month", "count") == {may: 2, june: 1}
 
 
+def test_folded_layers_are_left_alone_until_their_own_tier_is_full(spark, out):
+    store, tiers = Store(spark, out, max_layers=1), []
+    for number in range(4):
+        store.append("numbers", spark.range(number, number + 1))
+        tiers.append([folder.removeprefix("numbers/")[0] for folder in store.folders("numbers")])
+    assert tiers == [["0"], ["1"], ["1", "0"], ["2"]]
+    assert sorted(store.read("numbers").collect()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_patches_replace_and_delete_by_key_across_folding(spark, out):
+    expected = {"a": 1, "b": 2, "c": 3}
+    publish_table(pairs(spark, **expected), out, "pairs")
+    for keys, rows in (("ab", {"a": 10}), ("d", {"d": 4}), ("ad", {}), ("b", {"b": 20})):
+        store = Store(spark, out, max_layers=1)
+        store.patch("pairs", pairs(spark, **dict.fromkeys(keys)).select("key"), pairs(spark, **rows))
+        store.commit()
+        expected = {key: value for key, value in expected.items() if key not in keys} | rows
+        assert dict(Store(spark, out).read("pairs").collect()) == expected
+    store.replace("pairs", pairs(spark, a=5))
+    assert store.read("pairs").collect() == [("a", 5)]
+
+
 def test_replaced_folders_are_listed_as_unused(spark, out):
     store = Store(spark, out)
     store.replace("pairs", pairs(spark, a=1))
