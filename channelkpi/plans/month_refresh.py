@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import timestamp
-from channelkpi.operators.joins import as_lookup, join_null_safe
-from channelkpi.session import materialize, side_by_side
+from channelkpi.operators.joins import join_null_safe
+from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs
-from channelkpi.sources.store import Store
+from channelkpi.sources.store import Store, months_of
 
 TOTALS = "monthly_totals"
 CHANGES = "monthly_changes"
 KEYS = ("dealer_code", "sales_month", "aftersales_category")
 
-# The store's note of what it holds: exactly the lines that landed before this time.
-_LOADED_BEFORE = "loaded_before"
-_TICK = timedelta(microseconds=1)
-
 
 def total_by_month(sales: DataFrame) -> DataFrame:
     """Total sales, purchases, lines, invoices and customers per dealer, month and category."""
@@ -34,43 +31,44 @@ def total_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def load_totals(store: Store, sales: DataFrame, before: datetime | None = None) -> None:
-    """Store the totals of all lines that landed ``before`` a time, by default up to now."""
-    if before is None:
-        before = (sales.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK
-    store.replace(TOTALS, total_by_month(sales.where(_landed_before(before))), by_month=True)
-    store.commit(**{_LOADED_BEFORE: before.isoformat()})
+def load_totals(store: Store, sales: DataFrame) -> None:
+    """Make the totals of ``sales`` the whole stored table."""
+    store.replace(TOTALS, total_by_month(sales), by_month=True)
+    store.commit()
 
 
 def refresh_totals(store: Store, sales: DataFrame) -> DataFrame:
-    """Take in the lines that landed since the last load, and return what that changed.
+    """Take in the lines that the stored totals lack, and return what that changed.
 
-    Distinct counts cannot be added up, so the keys with new lines are totalled again from all
-    their lines. Only the months of those keys are read and rewritten. The totals and the record
-    of the load are committed together, so a repeated or restarted refresh adds nothing twice.
+    The stored line counts are the record of what was loaded, so new lines are found whatever their
+    time stamps say, and a repeated or restarted refresh adds nothing twice. Counting by date alone
+    finds the months that differ, and only those are read further and rewritten. Distinct counts
+    cannot be added up, so their differing keys are totalled again from all their lines.
     """
-    since = datetime.fromisoformat(store.notes[_LOADED_BEFORE])
-    touched = as_lookup(
-        sales.where(~_landed_before(since)).groupBy(*KEYS).agg(F.max("loaded_at").alias("landed"))
-    )
-    last_landing = dict(touched.groupBy("sales_month").agg(F.max("landed")).collect())
-    until = max((landed + _TICK for landed in last_landing.values()), default=since)
-
-    lines = sales.where(_in_months(list(last_landing)) & _landed_before(until))
-    after = materialize(total_by_month(join_null_safe(lines, touched, KEYS, "left_semi")))
-    before = store.read(TOTALS, last_landing)
+    months = months_of(_miscounted(sales, store.read(TOTALS), ["sales_month"]))
+    lines, before = sales.where(_in_months(months)), store.read(TOTALS, months)
+    touched = store.stage(_miscounted(lines, before, KEYS))
+    after = store.stage(total_by_month(join_null_safe(lines, touched, KEYS, "left_semi")))
     untouched = join_null_safe(before, touched, KEYS, "left_anti")
     changes, _ = side_by_side(
         store.spark,
         lambda: store.replace(CHANGES, _changes(before, after)),
-        lambda: store.replace_months(TOTALS, untouched.unionByName(after)),
+        lambda: store.replace_months(TOTALS, untouched.unionByName(after), months),
     )
-    store.commit(**{_LOADED_BEFORE: until.isoformat()})
+    store.commit()
     return changes
 
 
-def _landed_before(moment: datetime) -> Column:
-    return F.col("loaded_at") < timestamp(moment)
+def _miscounted(sales: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the values of ``keys`` that have more or fewer lines than ``totals`` says."""
+    return (
+        sales.selectExpr(*keys, "1L AS lines")
+        .unionByName(totals.selectExpr(*keys, "-line_count AS lines"))
+        .groupBy(*keys)
+        .agg(F.sum("lines").alias("lines"))
+        .where("lines != 0")
+        .drop("lines")
+    )
 
 
 def _in_months(months: list[date | None]) -> Column:
@@ -118,5 +116,5 @@ def incremental_month_refresh(
     store = Store(spark, output_dir)
     sales = Inputs(spark, input_dir).sales
     if TOTALS not in store:
-        load_totals(store, sales, datetime.combine(run.month(0), time()))
+        load_totals(store, sales.where(F.col("loaded_at") < timestamp(run.month(0))))
     return refresh_totals(store, sales)

@@ -7,8 +7,8 @@ import pytest
 from channelkpi import Store
 from channelkpi.definitions import definition
 from channelkpi.plans.month_refresh import TOTALS, incremental_month_refresh, monthly_totals
-from tests.support.compare import assert_matches_sql
-from tests.support.rows import line
+from tests.support.compare import assert_matches_sql, by_key
+from tests.support.rows import START, line
 
 
 def test_the_refreshed_store_equals_a_full_build_and_stays_so(spark, awkward_dir, out):
@@ -34,6 +34,22 @@ def test_a_restarted_refresh_rewrites_only_the_late_lines_month(spark, tables, o
     assert_matches_sql(Store(spark, out).read(TOTALS), grown, definition("monthly_totals"))
 
 
+def test_new_lines_are_found_whatever_their_stamps_say(spark, tables, out):
+    far_future, may = datetime(2062, 1, 1), [date(2026, 5, 1)]
+    lines = [line(day="2026-05-05", loaded_at=START), line("future", loaded_at=far_future)]
+    monthly_totals(spark, tables(sellout_lines=[*lines, line("withdrawn", "2026-02-05")]), out)
+    files_of_may = Store(spark, out).read(TOTALS, may).inputFiles()
+    stamps = {"equal": far_future, "older": datetime(2020, 1, 1), "normal": datetime(2026, 7, 2)}
+    grown = tables(sellout_lines=lines + [line(code, loaded_at=at) for code, at in stamps.items()])
+
+    changes = incremental_month_refresh(spark, grown, out)
+
+    assert by_key(changes, "dealer_code", "lines_added") == dict.fromkeys(stamps, 1)
+    assert_matches_sql(Store(spark, out).read(TOTALS), grown, definition("monthly_totals"))
+    assert Store(spark, out).read(TOTALS, may).inputFiles() == files_of_may
+    assert incremental_month_refresh(spark, grown, out).collect() == []
+
+
 def test_a_full_build_drops_months_that_no_longer_have_lines(spark, tables, out):
     monthly_totals(spark, tables(sellout_lines=[line(day="2026-01-05")]), out)
     rebuilt = monthly_totals(spark, tables(sellout_lines=[line(day="2026-02-05")]), out)
