@@ -2,6 +2,9 @@
 
 `from_json` and `get_json_object` accept single quotes and turn numbers into text. Save requests
 and model replies must be refused for the former and must tell ``7`` from ``"7"``.
+
+VARIANT itself would round long numbers and replace unpaired surrogates. Such values are therefore
+wrapped in marked text before parsing, and `json_text` unwraps them as they were written.
 """
 
 from __future__ import annotations
@@ -11,11 +14,29 @@ from pyspark.sql import functions as F
 
 from channelkpi.functions.columns import Expression, to_column
 
+# A Unicode non-character. Where a text holds it, it is wrapped like an unpaired surrogate.
+_MARK = "\ufdd0"
+_NUMBER_KEY = f"{_MARK}number"
+
+# Both patterns go on from their last match, and so always know whether they are inside a string
+# or an escape. The first group is what they skip, and the second what has to be wrapped.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_IS_LONG = r"[-.0-9]++[eE]|[-.0-9]{38}"
+_LONG_NUMBERS = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_IS_LONG}){_NUMBER})*+)({_NUMBER})'
+)
+_PAIR = r"\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}"
+_UNPAIRED = r"d[89a-f]\p{XDigit}{2}|fdd0"
+_UNPAIRED_ESCAPES = (
+    rf"\G((?:[^\\]++|(?i:{_PAIR})|\\(?!u(?i:{_UNPAIRED})).)*+)\\u((?i:{_UNPAIRED}))"
+)
+
 
 def with_json(frame: DataFrame, name: str, text: Expression) -> DataFrame:
     """Add the VARIANT column ``name``; it is null unless ``text`` is exactly one JSON value.
 
-    Of a repeated object member the last counts, which this turns on for the session.
+    Of a repeated object member the last counts, which this turns on for the session. A value
+    nested 1,000 levels deep is refused, as the JSON standard allows.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
     as the first item of an array that ends with the text's own hash: only when nothing follows
@@ -28,13 +49,23 @@ def with_json(frame: DataFrame, name: str, text: Expression) -> DataFrame:
         "THEN try_variant_get(_sealed, '$[0]') END"
     )
     return (
-        frame.transform(_evaluated_once, "_text", to_column(text))
+        frame.transform(_evaluated_once, "_raw", to_column(text))
+        .transform(_evaluated_once, "_text", _wrapped(F.col("_raw")))
         .transform(_evaluated_once, "_sealed", F.expr(sealed))
         .transform(_evaluated_once, name, F.expr(unsealed))
-        .drop("_text", "_sealed")
+        .drop("_raw", "_text", "_sealed")
     )
 
 
+def _wrapped(text: Column) -> Column:
+    """Wrap what VARIANT cannot hold. This makes no invalid text valid, and no two texts equal."""
+    marks_kept = F.replace(text, F.lit(_MARK), F.lit(f"{_MARK}fdd0"))
+    strings = F.when(
+        text.contains("\\u"), F.regexp_replace(marks_kept, _UNPAIRED_ESCAPES, f"$1{_MARK}$2")
+    ).otherwise(marks_kept)
+    return F.regexp_replace(strings, _LONG_NUMBERS, f'$1{{"{_NUMBER_KEY}":"$2"}}')
+
+
 def _evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that later filters do not each get a copy of it."""
     return frame.select("*", F.explode(F.array(value)).alias(name))
@@ -42,7 +73,8 @@ def _evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def is_object(value: Expression) -> Column:
     """Test whether a JSON value is an object, which is all that can be read as a struct."""
-    return F.try_variant_get(value, "$", "struct<unused: int>").isNotNull()
+    found = F.try_variant_get(value, "$", f"struct<`{_NUMBER_KEY}`: string>")
+    return found.isNotNull() & found[_NUMBER_KEY].isNull()
 
 
 def member(value: Expression, path: str) -> Column:
@@ -77,5 +109,7 @@ def list_member(value: Expression, path: str) -> Column:
 
 
 def json_text(value: Expression) -> Column:
-    """Write a JSON value as text; the literal ``null`` becomes SQL null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    """Write a JSON value as text of equal value; the literal ``null`` becomes SQL null."""
+    text = F.when(~F.is_variant_null(value), F.to_json(value))
+    numbers = F.regexp_replace(text, rf'\{{"{_NUMBER_KEY}":"([^"]*)"\}}', "$1")
+    return F.replace(numbers, F.lit(_MARK), F.lit("\\u"))

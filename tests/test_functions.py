@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import Period, Run
 from channelkpi.functions.numbers import count_percent, fixed_point, percent
-from channelkpi.functions.strict_json import string_member, with_json
+from channelkpi.functions.strict_json import json_text, string_member, with_json
 from channelkpi.functions.text import decimal_number, iso_date, pad, strip
 
 
@@ -31,7 +31,7 @@ def apply(spark, function, values, kind="string"):
 
 def parse(spark, texts):
     frame = with_json(spark.createDataFrame([(t,) for t in texts], "text string"), "value", "text")
-    return [row[0] for row in frame.select(F.to_json("value")).collect()]
+    return [row[0] for row in frame.select(F.nvl(json_text("value"), F.to_json("value"))).collect()]
 
 
 def test_percent_rounds_exact_halves_away_from_zero_at_any_magnitude(spark):
