@@ -182,3 +182,17 @@ def test_weeks_can_be_limited_to_an_iso_year(spark, tables):
     folder = tables(sellout_lines=[line(day=day, amount=amount) for day, amount in days.items()])
     report = weekly_report(Inputs(spark, folder)["sellout_lines"], weeks=(1, 2), year=2026)
     assert report.first()[1:5] == (10, 15, 50, 1025)
+
+
+def test_only_the_basket_jobs_mind_a_hundred_categories(spark, tables):
+    listed = [
+        {"aftersales_category": f"C{n}", "category_order": n, "category_alias": f"c{n}"}
+        for n in range(100)
+    ]
+    lines = [line(day=f"2026-0{m}-10", amount=70 - 10 * m, category="C99") for m in (4, 5, 6)]
+    folder = tables(category_list=listed, sellout_lines=lines)
+    assert mom_decline(spark, folder).first()[-2:] == ("30.00, 20.00, 10.00", "C99: 41.67%")
+    shares = by_key(category_mix(spark, folder), "category_alias", "dealer_mix_pct")
+    assert shares == {f"c{n}": 100 * (n == 99) for n in range(100)}
+    with pytest.raises(ValueError, match="1 to 63"):
+        basket_gaps(spark, folder)
