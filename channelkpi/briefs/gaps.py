@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.kpis.baskets import find_basket_gaps
-from channelkpi.kpis.mix import compare_mix
+from channelkpi.kpis.baskets import basket_gaps_of
+from channelkpi.kpis.mix import mix_of
 from channelkpi.operators.ranking import top_per_group
+from channelkpi.operators.reshape import collect_ordered
+from channelkpi.profiles.build import block_names
 from channelkpi.session import side_by_side
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
@@ -85,30 +89,73 @@ def find_reinforced(mix_gaps: DataFrame, cross_sell: DataFrame) -> DataFrame:
     )
 
 
-def _mix_gaps_of(inputs: Inputs, run: Run) -> DataFrame:
-    return pick_mix_gaps(compare_mix(inputs.sales, inputs.categories, run), inputs.categories)
+def with_mix_lists(profiles: DataFrame, categories: Categories) -> DataFrame:
+    """Add the lists ``opportunities`` and ``risks`` that each profile's mix block gives."""
+    mix = profiles.selectExpr(
+        "dealer_code", "kpis.category_mix.country", "inline(kpis.category_mix.shares)"
+    )
+    gap = F.struct("aftersales_category", "category_alias", *MIX_FIGURES)
+    return _with_lists(
+        profiles,
+        pick_mix_gaps(mix, categories),
+        opportunities=F.when(F.col("side") == "opportunity", gap),
+        risks=F.when(F.col("side") == "risk", gap),
+    )
 
 
-def _cross_sell_of(inputs: Inputs, run: Run) -> DataFrame:
-    return pick_cross_sell(find_basket_gaps(inputs.sales, inputs.categories, run))
+def with_cross_sell(profiles: DataFrame) -> DataFrame:
+    """Add the list ``cross_sell`` that each profile's basket block gives."""
+    picks = pick_cross_sell(
+        profiles.selectExpr("dealer_code", "inline(kpis.basket_gaps.opportunities)")
+    )
+    pair = F.struct(*picks.drop("dealer_code", "list_rank").columns)
+    return _with_lists(profiles, picks, cross_sell=pair)
+
 
+def _with_lists(profiles: DataFrame, picks: DataFrame, **items: Column) -> DataFrame:
+    """List each dealer's non-null ``items`` by rank; a list without picks is empty."""
+    lists = [collect_ordered(item, "list_rank").alias(name) for name, item in items.items()]
+    joined = profiles.join(picks.groupBy("dealer_code").agg(*lists), "dealer_code", "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in items})
 
-def top_mix_gaps(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+
+def gap_overview(profiles: DataFrame, categories: Categories) -> DataFrame:
+    """Show for each profile the period and size of its basket block, and its top gaps in brief."""
+
+    def brief(name: str, *fields: str) -> Column:
+        return F.arrays_zip(*[F.col(name)[field].alias(field) for field in fields]).alias(name)
+
+    return with_mix_lists(with_cross_sell(profiles), categories).select(
+        "dealer_code",
+        F.size(block_names()).alias("block_count"),
+        F.expr("nvl(array_size(kpis.basket_gaps.opportunities), 0L) AS basket_gap_count"),
+        "kpis.basket_gaps.analysis_period_start",
+        "kpis.basket_gaps.analysis_period_end_exclusive",
+        brief("cross_sell", "when_dealer_orders", "should_also_order", "co_order_gap_pct"),
+        brief("opportunities", "category_alias", "gap_pct"),
+        brief("risks", "category_alias", "gap_pct"),
+    )
+
+
+def top_mix_gaps(
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, tables_dir: str | None = None
+) -> DataFrame:
     """Pick each dealer's five most under-sold and five most over-concentrated categories."""
-    return _mix_gaps_of(Inputs(spark, input_dir), run)
+    inputs = Inputs(spark, input_dir)
+    return pick_mix_gaps(mix_of(inputs, run, tables_dir), inputs.categories)
 
 
-def top_cross_sell(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def top_cross_sell(
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, tables_dir: str | None = None
+) -> DataFrame:
     """Pick each dealer's six best suggestions for extending its range."""
-    return _cross_sell_of(Inputs(spark, input_dir), run)
+    return pick_cross_sell(basket_gaps_of(Inputs(spark, input_dir), run, tables_dir))
 
 
 def reinforced_opportunities(
-    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, tables_dir: str | None = None
 ) -> DataFrame:
     """Find the categories that a pitch should lead with, because both signals agree on them."""
-    inputs = Inputs(spark, input_dir)
-    signals = side_by_side(
-        spark, lambda: _mix_gaps_of(inputs, run), lambda: _cross_sell_of(inputs, run)
-    )
-    return find_reinforced(*signals)
+    arguments = (spark, input_dir, run, tables_dir)
+    signals = [partial(top_mix_gaps, *arguments), partial(top_cross_sell, *arguments)]
+    return find_reinforced(*side_by_side(spark, *signals))

@@ -19,7 +19,9 @@ from channelkpi.operators.joins import as_lookup
 from channelkpi.session import materialize, partition_count, use_all_cores
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
-from channelkpi.sources.store import publish_table
+from channelkpi.sources.store import Store, publish_table
+
+TABLE = "basket_gaps"
 
 _DEALER = ("country", "dealer_code")
 _PLACE = ("dealer_city", "district_area", "region")
@@ -28,7 +30,7 @@ _PLACE = ("dealer_city", "district_area", "region")
 def basket_lines(sales: DataFrame, categories: Categories, period: Period) -> DataFrame:
     """Keep the period's lines that belong to an identifiable invoice and a listed category."""
     return sales.where(period.holds() & categories.lists()).where(
-        "country IS NOT NULL AND dealer_code IS NOT NULL AND invoice_number IS NOT NULL"
+        "country IS NOT NULL AND dealer_code IS NOT NULL AND has_invoice"
     )
 
 
@@ -47,13 +49,13 @@ def find_basket_gaps(
     categories: Categories,
     run: Run,
     period: Period | None = None,
-    dealers: DataFrame | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Compare each dealer's confidence of "X comes with Y" with its country's.
 
     Confidence is the share of baskets with X that also hold Y. Only pairs where the dealer trails
     are kept, and a dealer that has X but never Y trails the most. The country includes the
-    dealer. The period defaults to the last twelve full months. Given the register as ``dealers``,
+    dealer. The period defaults to the last twelve full months. Given `dealer_details`,
     the rows also show each dealer's name and place.
     """
     period = period or run.last_months(12)
@@ -66,8 +68,8 @@ def find_basket_gaps(
     # All joins come before the arrays are unpacked, which multiplies the rows.
     counts = of_dealer.join(as_lookup(of_country), ["country", "item"])
     identity = list(_DEALER)
-    if dealers is not None:
-        counts = counts.join(_dealer_details(lines, dealers), identity)
+    if details is not None:
+        counts = counts.join(details, identity)
         identity += ["dealer_master_name", *_PLACE]
     counts = use_all_cores(counts, partition_count(of_dealer), "dealer_code")
     return _trailing_pairs(counts, identity, categories).withColumns(
@@ -78,7 +80,15 @@ def find_basket_gaps(
     )
 
 
-def _dealer_details(lines: DataFrame, dealers: DataFrame) -> DataFrame:
+def dealer_details(
+    sales: DataFrame,
+    dealers: DataFrame,
+    categories: Categories,
+    run: Run,
+    period: Period | None = None,
+) -> DataFrame:
+    """Return each dealer's registered name, and the greatest place values on its baskets."""
+    lines = basket_lines(sales, categories, period or run.last_months(12)).where(run.in_regions())
     names = dealers.selectExpr("dealer_code", "dealer_name AS dealer_master_name")
     # A plain max of text would sort all lines, as Spark drops a distinct that stands before it.
     return (
@@ -122,5 +132,14 @@ def basket_gaps(
 ) -> DataFrame:
     """Find co-purchase gaps against the country, and store them as the table ``basket_gaps``."""
     inputs = Inputs(spark, input_dir)
-    gaps = find_basket_gaps(inputs.sales, inputs.categories, run, period, inputs.dealers)
-    return publish_table(gaps, output_dir, "basket_gaps")
+    details = dealer_details(inputs.sales, inputs.dealers, inputs.categories, run, period)
+    gaps = find_basket_gaps(inputs.sales, inputs.categories, run, period, details)
+    return publish_table(gaps, output_dir, TABLE, basket_run=run.name)
+
+
+def basket_gaps_of(inputs: Inputs, run: Run, tables_dir: str | None) -> DataFrame:
+    """Read what `basket_gaps` stored in ``tables_dir`` for this run, or else find the gaps."""
+    store = Store(inputs.spark, tables_dir)
+    if store.notes.get("basket_run") == run.name:
+        return store.read(TABLE)
+    return find_basket_gaps(inputs.sales, inputs.categories, run)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,14 @@ from channelkpi.kpis import (
     customers,
     decline,
     mix,
+    rollups,
     targets,
     tiers,
     turnover,
     year_over_year,
 )
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -29,56 +32,80 @@ class Kpi:
     csv_order: Sequence[str] = ()
 
 
+def _abc_segmentation(inputs: Inputs, run: Run) -> DataFrame:
+    return tiers.segment_dealers(inputs["dealer_months"], rollups.register(inputs), run)
+
+
+def _mom_decline(inputs: Inputs, run: Run) -> DataFrame:
+    return decline.decline_matrix(rollups.monthly_sales(inputs), inputs.categories, run)
+
+
+def _category_yoy(inputs: Inputs, run: Run) -> DataFrame:
+    sales, geographies = rollups.monthly_sales(inputs), rollups.geographies(inputs)
+    return year_over_year.compare_categories(sales, geographies, inputs.categories, run)
+
+
+def _revenue_yoy(inputs: Inputs, run: Run) -> DataFrame:
+    return year_over_year.compare_revenue(inputs["dealer_months"], rollups.register(inputs), run)
+
+
+def _of_customers(judge: Callable[..., DataFrame], inputs: Inputs, run: Run) -> DataFrame:
+    return judge(rollups.monthly_customers(inputs, run), rollups.geographies(inputs), run)
+
+
+def _turnover_activity(inputs: Inputs, run: Run) -> DataFrame:
+    return turnover.judge_turnover(rollups.measured_turnover(inputs, run))
+
+
+def _of_targets(compare: Callable[..., DataFrame], inputs: Inputs, run: Run) -> DataFrame:
+    feed, register = inputs["dealer_months"], inputs["dealer_master"]
+    return compare(feed, register, rollups.geographies(inputs), run)
+
+
+def _basket_gaps(inputs: Inputs, run: Run) -> DataFrame:
+    categories, dealers = inputs.categories, rollups.register(inputs)
+    details = baskets.dealer_details(rollups.monthly_sales(inputs), dealers, categories, run)
+    return baskets.find_basket_gaps(inputs.sales, categories, run, details=details)
+
+
+def _category_mix(inputs: Inputs, run: Run) -> DataFrame:
+    return mix.compare_mix(rollups.monthly_sales(inputs), inputs.categories, run)
+
+
+def _quarter(inputs: Inputs, run: Run) -> DataFrame:
+    return targets.quarter_achievement(inputs["dealer_months"], rollups.register(inputs), run)
+
+
 KPIS = {
-    "abc_segmentation": Kpi(tiers.dealer_tiers, tiers.CSV_ORDER),
-    "mom_decline": Kpi(
-        lambda inputs, run: decline.decline_matrix(inputs.sales, inputs.categories, run),
-        decline.CSV_ORDER,
-    ),
-    "category_yoy": Kpi(
-        lambda inputs, run: year_over_year.compare_categories(
-            inputs.sales, inputs.geographies, inputs.categories, run
-        )
-    ),
-    "revenue_yoy": Kpi(
-        lambda inputs, run: year_over_year.compare_revenue(
-            inputs["dealer_months"], inputs.dealers, run
-        ),
-        year_over_year.REVENUE_CSV_ORDER,
-    ),
+    "abc_segmentation": Kpi(_abc_segmentation, tiers.CSV_ORDER),
+    "mom_decline": Kpi(_mom_decline, decline.CSV_ORDER),
+    "category_yoy": Kpi(_category_yoy),
+    "revenue_yoy": Kpi(_revenue_yoy, year_over_year.REVENUE_CSV_ORDER),
     "customer_trend": Kpi(
-        lambda inputs, run: customers.judge_customer_trend(inputs.sales, inputs.geographies, run),
-        customers.TREND_CSV_ORDER,
+        partial(_of_customers, customers.judge_customer_trend), customers.TREND_CSV_ORDER
     ),
     "customer_count_yoy": Kpi(
-        lambda inputs, run: customers.compare_customer_counts(
-            inputs.sales, inputs.geographies, run
-        ),
-        customers.YOY_CSV_ORDER,
-    ),
-    "turnover_activity": Kpi(
-        lambda inputs, run: turnover.judge_turnover(inputs.sales, inputs.geographies, run),
-        turnover.CSV_ORDER,
-    ),
-    "sales_vs_target": Kpi(
-        lambda inputs, run: targets.sales_achievement(
-            inputs["dealer_months"], inputs["dealer_master"], inputs.geographies, run
-        )
+        partial(_of_customers, customers.compare_customer_counts), customers.YOY_CSV_ORDER
     ),
-    "purchase_vs_target": Kpi(
-        lambda inputs, run: targets.purchase_achievement(
-            inputs["dealer_months"], inputs["dealer_master"], inputs.geographies, run
-        )
-    ),
-    "basket_gaps": Kpi(
-        lambda inputs, run: baskets.find_basket_gaps(
-            inputs.sales, inputs.categories, run, dealers=inputs.dealers
-        )
-    ),
-    "category_mix": Kpi(lambda inputs, run: mix.compare_mix(inputs.sales, inputs.categories, run)),
+    "turnover_activity": Kpi(_turnover_activity, turnover.CSV_ORDER),
+    "sales_vs_target": Kpi(partial(_of_targets, targets.sales_achievement)),
+    "purchase_vs_target": Kpi(partial(_of_targets, targets.purchase_achievement)),
+    "basket_gaps": Kpi(_basket_gaps),
+    "category_mix": Kpi(_category_mix),
 }
 
 # Not a section of its own, but computed with the KPIs because the report opens with it.
-QUARTER = Kpi(
-    lambda inputs, run: targets.quarter_achievement(inputs["dealer_months"], inputs.dealers, run)
-)
+QUARTER = Kpi(_quarter)
+
+
+def precomputed_kpis(tables_dir: str) -> dict[str, Kpi]:
+    """Return the basket and mix KPIs as reads of what their own jobs stored, for any period."""
+
+    def read_baskets(inputs: Inputs, run: Run) -> DataFrame:
+        return Store(inputs.spark, tables_dir).read(baskets.TABLE)
+
+    def read_mix(inputs: Inputs, run: Run) -> DataFrame:
+        wide = Store(inputs.spark, tables_dir).read(mix.WIDE_TABLE)
+        return mix.lengthen_mix(wide, inputs.categories)
+
+    return {"basket_gaps": Kpi(read_baskets), "category_mix": Kpi(read_mix)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,32 +21,43 @@ from channelkpi.sources.schemas import GEOGRAPHY
 TREND_CSV_ORDER = ("dealer_code", *GEOGRAPHY)
 YOY_CSV_ORDER = ("country", "growth_degrowth_pct", "dealer_code")
 
+# Column name by months before the run.
+TREND_MONTHS = {back: f"m{back}_customers" for back in range(STEPS + 1, 0, -1)}
+YOY_MONTHS = {
+    THIS_YEAR: "current_month_customer_count",
+    LAST_YEAR: "last_year_same_month_customer_count",
+}
 
-def customer_counts(sales: DataFrame, run: Run, months: Mapping[int, str]) -> DataFrame:
-    """Count each dealer's distinct customers, with one column per month before the run.
 
-    Only those months are read. The first shuffle is keyed by customer as well, which spreads a
-    large dealer over all tasks.
+def monthly_customers(sales: DataFrame, run: Run, months: Iterable[int]) -> DataFrame:
+    """Return rows whose ``customers`` add up to a dealer's distinct ones in each ``sales_month``.
+
+    Only ``months`` before the run are read. The shuffle is keyed by customer as well, which spreads
+    a large dealer over all tasks.
     """
-    counts = [
-        F.expr(f"count(customer_code) FILTER (WHERE sales_month = DATE'{run.month(k)}') AS {name}")
-        for k, name in months.items()
-    ]
     return (
         sales.where(any_of(run.in_month(back) for back in months))
         .select("dealer_code", "sales_month", "customer_code")
         .distinct()
-        .groupBy("dealer_code")
-        .agg(*counts)
+        .selectExpr("dealer_code", "sales_month", "int(customer_code IS NOT NULL) AS customers")
     )
 
 
-def judge_customer_trend(sales: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
-    """Label each recently active dealer's customer count as declining or stable."""
-    months = {back: f"m{back}_customers" for back in range(STEPS + 1, 0, -1)}
-    series = list(months.values())
+def _month_columns(customers: DataFrame, run: Run, months: Mapping[int, str]) -> DataFrame:
+    """Give each dealer with lines in any of ``months`` a column with the count of each."""
+    in_month = {name: F.col("sales_month") == run.month(back) for back, name in months.items()}
+    counts = [
+        F.sum(F.when(test, F.col("customers")).otherwise(0)).alias(name)
+        for name, test in in_month.items()
+    ]
+    return customers.where(any_of(in_month.values())).groupBy("dealer_code").agg(*counts)
+
+
+def judge_customer_trend(customers: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
+    """Label each recently active dealer's `monthly_customers` as declining or stable."""
+    series = list(TREND_MONTHS.values())
     return (
-        with_decline(customer_counts(sales, run, months), series)
+        with_decline(_month_columns(customers, run, TREND_MONTHS), series)
         .join(geographies.where(run.in_regions()), "dealer_code")
         .select(
             "dealer_code",
@@ -59,17 +70,17 @@ def judge_customer_trend(sales: DataFrame, geographies: DataFrame, run: Run) ->
     )
 
 
-def compare_customer_counts(sales: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
-    """Compare customers with a year before, and rate the change within each country.
+def compare_customer_counts(customers: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
+    """Compare `monthly_customers` with a year before, and rate the change within each country.
 
     Each geography of a dealer takes its own place in the rating. Lines without a dealer take
     one place between them, with no geography.
     """
-    current, before = "current_month_customer_count", "last_year_same_month_customer_count"
+    current, before = YOY_MONTHS.values()
     places = geographies.selectExpr(
         "dealer_code", *[f"IF(dealer_code IS NULL, NULL, {name}) AS {name}" for name in GEOGRAPHY]
     ).distinct()
-    counts = customer_counts(sales, run, {THIS_YEAR: current, LAST_YEAR: before})
+    counts = _month_columns(customers, run, YOY_MONTHS)
     compared = (
         join_null_safe(places, counts, ["dealer_code"], "left")
         .fillna(0, [current, before])
@@ -90,7 +101,8 @@ def customer_trend(
 ) -> DataFrame:
     """Tell whose customer count keeps falling, and write the result as CSV."""
     sales = Inputs(spark, input_dir).sales
-    result = judge_customer_trend(sales, dealer_geographies(sales), run)
+    customers = monthly_customers(sales, run, TREND_MONTHS)
+    result = judge_customer_trend(customers, dealer_geographies(sales), run)
     return publish_csv(result, output_dir, TREND_CSV_ORDER)
 
 
@@ -99,5 +111,6 @@ def customer_count_yoy(
 ) -> DataFrame:
     """Compare each dealer's customer count with a year before, and write the result as CSV."""
     sales = Inputs(spark, input_dir).sales
-    result = compare_customer_counts(sales, dealer_geographies(sales), run)
+    customers = monthly_customers(sales, run, YOY_MONTHS)
+    result = compare_customer_counts(customers, dealer_geographies(sales), run)
     return publish_csv(result, output_dir, YOY_CSV_ORDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Period, Run
+from channelkpi.functions.columns import quoted
 from channelkpi.functions.numbers import as_percent, money_sum, ratio, settle
 from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.reshape import collect_map, collect_ordered, spread
@@ -32,7 +33,7 @@ def compare_mix(
         sales.where(period.holds() & run.in_regions() & categories.lists())
         .where("country IS NOT NULL AND dealer_code IS NOT NULL")
         .groupBy("country", "dealer_code", "aftersales_category")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(money_sum("amount").alias("amount"))
         .groupBy("country", "dealer_code")
         .agg(
             collect_map("aftersales_category", "amount").alias("dealer_sales"),
@@ -80,6 +81,18 @@ def widen_mix(mix: DataFrame, categories: Categories) -> DataFrame:
     )
 
 
+def lengthen_mix(wide: DataFrame, categories: Categories) -> DataFrame:
+    """Undo `widen_mix`."""
+    cells = F.arrays_zip(
+        categories.label_array.alias("aftersales_category"),
+        categories.alias_array.alias("category_alias"),
+        F.array(*map(quoted, categories.aliases)).alias("cell"),
+    )
+    return wide.select("country", "dealer_code", F.inline(cells)).selectExpr(
+        "* EXCEPT (cell)", "cell.*"
+    )
+
+
 def category_mix(
     spark: SparkSession,
     input_dir: str,
@@ -92,5 +105,13 @@ def category_mix(
     store = Store(spark, output_dir)
     mix = store.replace(TABLE, compare_mix(inputs.sales, inputs.categories, run, period))
     store.replace(WIDE_TABLE, widen_mix(mix, inputs.categories))
-    store.commit()
+    store.commit(mix_run=run.name)
     return mix
+
+
+def mix_of(inputs: Inputs, run: Run, tables_dir: str | None) -> DataFrame:
+    """Read what `category_mix` stored in ``tables_dir`` for this run, or else compare afresh."""
+    store = Store(inputs.spark, tables_dir)
+    if store.notes.get("mix_run") == run.name:
+        return store.read(TABLE)
+    return compare_mix(inputs.sales, inputs.categories, run)

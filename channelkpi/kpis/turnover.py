@@ -18,7 +18,7 @@ from channelkpi.functions.columns import first_match
 from channelkpi.functions.numbers import as_percent, fixed_point, money_sum, ratio, settle
 from channelkpi.operators.ranking import first_per_group
 from channelkpi.sources.csv_results import publish_csv
-from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.inputs import Inputs, dealer_geographies
 from channelkpi.sources.schemas import GEOGRAPHY
 
 HISTORY_MONTHS = 5
@@ -113,15 +113,46 @@ _PRIORITIES = [
 ]
 
 
-def measure_turnover(sales: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
+def reporting_month(sales: DataFrame, run: Run) -> date:
+    """Fetch the month before that of the latest invoice, reading nothing but the dates."""
+    latest = sales.agg(F.max("invoice_date")).first()[0]
+    return shift_month(latest or run.run_date, -1)
+
+
+def measured_period(month: date) -> Period:
+    """Return the reporting month together with its history."""
+    return Period(shift_month(month, -HISTORY_MONTHS), shift_month(month, 1))
+
+
+def monthly_activity(sales: DataFrame, month: date, invoices: Column) -> DataFrame:
+    """Total the measures per country, dealer and month; ``invoices`` is the third's aggregate."""
+    return (
+        sales.where(measured_period(month).holds())
+        .groupBy("country", "dealer_code", "sales_month")
+        .agg(
+            money_sum("purchase").alias("purchase"),
+            money_sum("amount").alias("sales"),
+            invoices.alias("invoice"),
+        )
+    )
+
+
+def measure_turnover(sales: DataFrame, run: Run) -> DataFrame:
+    """Apply `compare_with_baselines` to invoice lines, of which it needs six months."""
+    month = reporting_month(sales, run)
+    activity = monthly_activity(sales, month, F.count_distinct("invoice_number"))
+    return compare_with_baselines(activity, sales, month, run)
+
+
+def compare_with_baselines(
+    activity: DataFrame, sales: DataFrame, month: date, run: Run
+) -> DataFrame:
     """Return unrounded measures, baselines, growth rates and ``score`` per country and dealer.
 
-    The latest invoice date is fetched from ``geographies`` first, so that only six months of
-    lines are read.
+    Each shows the geography of its latest row in ``sales``, which cannot lie before ``month``.
     """
-    latest = geographies.agg(F.max("last_date")).first()[0]
-    month = shift_month(latest or run.run_date, -1)
     keys = ["country", "dealer_code"]
+    geographies = dealer_geographies(sales.where(F.col("invoice_date") >= month))
     places = first_per_group(geographies, keys, LATEST_GEOGRAPHY_FIRST).where(run.in_regions())
     derived = {"current_reporting_month": F.lit(month)}
     for measure in _MEASURES:
@@ -130,7 +161,7 @@ def measure_turnover(sales: DataFrame, geographies: DataFrame, run: Run) -> Data
         derived[f"{measure}_baseline"] = ratio(history, "historical_months_available")
         derived[f"{measure}_growth"] = F.when(F.col(history) > 0, ratio(excess, history))
     return (
-        _monthly_measures(sales, month)
+        _monthly_measures(activity, month)
         .where("sales_0 IS NOT NULL")
         .join(places.select("dealer_code", *GEOGRAPHY), keys)
         .withColumns(derived)
@@ -138,7 +169,7 @@ def measure_turnover(sales: DataFrame, geographies: DataFrame, run: Run) -> Data
     )
 
 
-def _monthly_measures(sales: DataFrame, month: date) -> DataFrame:
+def _monthly_measures(activity: DataFrame, month: date) -> DataFrame:
     """Give each measure a column per month before ``month`` (0 is itself) and a history total."""
     columns = [F.expr("CAST(count_if(age > 0) AS int) AS historical_months_available")]
     for measure in _MEASURES:
@@ -148,14 +179,7 @@ def _monthly_measures(sales: DataFrame, month: date) -> DataFrame:
             for age in range(HISTORY_MONTHS + 1)
         ]
     return (
-        sales.where(Period(shift_month(month, -HISTORY_MONTHS), shift_month(month, 1)).holds())
-        .groupBy("country", "dealer_code", "sales_month")
-        .agg(
-            F.sum("purchase").alias("purchase"),
-            F.sum("amount").alias("sales"),
-            F.count_distinct("invoice_number").alias("invoice"),
-        )
-        .withColumn("age", F.months_between(F.lit(month), "sales_month").cast("int"))
+        activity.withColumn("age", F.months_between(F.lit(month), "sales_month").cast("int"))
         .groupBy("country", "dealer_code")
         .agg(*columns)
     )
@@ -198,21 +222,19 @@ def present_turnover(measured: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def judge_turnover(sales: DataFrame, geographies: DataFrame, run: Run) -> DataFrame:
-    """Measure, tag and present: the whole KPI."""
-    tagged = tag_turnover(measure_turnover(sales, geographies, run))
-    return present_turnover(tagged, *TAGS, "priority")
+def judge_turnover(measured: DataFrame) -> DataFrame:
+    """Tag and present `measure_turnover` rows, which gives the whole KPI."""
+    return present_turnover(tag_turnover(measured), *TAGS, "priority")
 
 
 def turnover_baselines(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Set each dealer's latest purchases, sales and invoices against its five-month baseline."""
-    inputs = Inputs(spark, input_dir)
-    return present_turnover(measure_turnover(inputs.sales, inputs.geographies, run))
+    return present_turnover(measure_turnover(Inputs(spark, input_dir).sales, run))
 
 
 def turnover_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Tag each dealer's turnover, purchase activity and risk, and write the result as CSV."""
-    inputs = Inputs(spark, input_dir)
-    return publish_csv(judge_turnover(inputs.sales, inputs.geographies, run), output_dir, CSV_ORDER)
+    measured = measure_turnover(Inputs(spark, input_dir).sales, run)
+    return publish_csv(judge_turnover(measured), output_dir, CSV_ORDER)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
-from typing import Any
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,8 @@ from channelkpi.session import materialize, partition_count, use_all_cores
 from channelkpi.sources.categories import UNKNOWN, Categories
 from channelkpi.sources.schemas import GEOGRAPHY, SCHEMAS, check_schema
 
+T = TypeVar("T")
+
 # The code CASH stands for any walk-in buyer, so it identifies nobody.
 KNOWN_CUSTOMER = "customer_code NOT IN ('', 'CASH')"
 
@@ -28,8 +30,9 @@ def sales_lines(lines: DataFrame, synonyms: Mapping[str, str] | None = None) ->
     """Add the derived columns that the jobs share to raw invoice lines. No line is dropped.
 
     ``amount`` and ``purchase`` fall back to their second column and then to 0. ``sales_month``
-    is the first day of the invoice's month. A blank label becomes ``Unknown`` and sets
-    ``blank_category``. ``synonyms`` maps known misspellings to the listed label.
+    is the first day of the invoice's month, and ``has_invoice`` says whether it has a number. A
+    blank label becomes ``Unknown`` and sets ``blank_category``. ``synonyms`` maps known
+    misspellings to the listed label.
     """
     if synonyms:
         lines = lines.replace(dict(synonyms), subset=["aftersales_category"])
@@ -39,6 +42,7 @@ def sales_lines(lines: DataFrame, synonyms: Mapping[str, str] | None = None) ->
             "amount": F.expr("coalesce(net_amount, sales_actual, 0)"),
             "purchase": F.expr("coalesce(dealer_landing_price, purchase_actual, 0)"),
             "sales_month": F.trunc("invoice_date", "month"),
+            "has_invoice": F.isnotnull("invoice_number"),
             "blank_category": blank,
             "aftersales_category": F.when(blank, UNKNOWN).otherwise(F.col("aftersales_category")),
         }
@@ -69,6 +73,7 @@ class Inputs:
 
     The folder ``catalog:<database>`` stands for that database's tables and views instead.
     ``paths`` names tables that lie elsewhere, as a path or as ``catalog:<database>.<table>``.
+    ``filters`` gives, by table, a condition on the rows that jobs get to see.
 
     A table is opened when it is first used, so a missing one fails only the jobs that need it.
     One instance can serve several threads.
@@ -80,14 +85,21 @@ class Inputs:
         folder: str,
         paths: Mapping[str, str] | None = None,
         synonyms: Mapping[str, str] | None = None,
+        filters: Mapping[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self._folder = str(folder)
         self._paths = dict(paths or {})
         self._synonyms = synonyms
+        self._filters = dict(filters or {})
         self._built: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
 
+    def restricted(self, **filters: Column) -> Inputs:
+        """Return the same tables, of which those named show only the rows that meet a condition."""
+        both = {table: self._filters.get(table, F.lit(True)) & filters[table] for table in filters}
+        return Inputs(self.spark, self._folder, self._paths, self._synonyms, self._filters | both)
+
     def path(self, table: str) -> str:
         """Return where a table lies."""
         in_folder = f".{table}" if self._folder.startswith(_CATALOG) else f"/{table}.parquet"
@@ -107,6 +119,8 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
         rows = self.read(table, SCHEMAS[table])
+        if table in self._filters:
+            rows = rows.where(self._filters[table])
         if table in _JSON_LOGS and not self.in_catalog(table):
             return use_all_cores(rows, partition_count(rows), _JSON_LOGS[table])
         return rows
@@ -118,24 +132,25 @@ class Inputs:
     @property
     def sales(self) -> DataFrame:
         """The invoice lines as `sales_lines` gives them."""
-        return self._once("sales", lambda: sales_lines(self["sellout_lines"], self._synonyms))
+        return self.once("sales", lambda: sales_lines(self["sellout_lines"], self._synonyms))
 
     @property
     def dealers(self) -> DataFrame:
         """The register as `dealer_register` gives it."""
-        return self._once("dealers", lambda: dealer_register(self["dealer_master"]))
+        return self.once("dealers", lambda: dealer_register(self["dealer_master"]))
 
     @property
     def categories(self) -> Categories:
         """The reporting categories."""
-        return self._once("categories", lambda: Categories.from_table(self["category_list"]))
+        return self.once("categories", lambda: Categories.from_table(self["category_list"]))
 
     @property
     def geographies(self) -> DataFrame:
-        """`dealer_geographies`, computed once: the only part of a run that reads all history."""
-        return self._once("geographies", lambda: materialize(dealer_geographies(self.sales)))
+        """`dealer_geographies`, computed once."""
+        return self.once("geographies", lambda: materialize(dealer_geographies(self.sales)))
 
-    def _once(self, name: str, build: Callable[[], Any]) -> Any:
+    def once(self, name: str, build: Callable[[], T]) -> T:
+        """Build something for the first caller, and give all who use that ``name`` the same."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._built:
                 self._built[name] = build()

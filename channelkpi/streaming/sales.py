@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelkpi.config import Run
 from channelkpi.functions.numbers import money_sum, percent
-from channelkpi.kpis.customers import judge_customer_trend
+from channelkpi.kpis.customers import TREND_MONTHS, judge_customer_trend, monthly_customers
 from channelkpi.kpis.decline import MONTH_COLUMNS, decline_matrix, reported_places
-from channelkpi.operators.joins import as_lookup
 from channelkpi.session import side_by_side
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import sales_lines
@@ -80,7 +79,8 @@ def republish_kpis(store: Store, categories: Categories, run: Run) -> None:
 
     def publish_trend() -> None:
         places = store.read(_MONTHLY_PLACES).drop("sales_month").distinct()
-        trend = judge_customer_trend(recent(_MONTHLY_CUSTOMERS), places, run)
+        customers = monthly_customers(recent(_MONTHLY_CUSTOMERS), run, TREND_MONTHS)
+        trend = judge_customer_trend(customers, places, run)
         store.replace("customer_trend", trend)
 
     side_by_side(store.spark, publish_declines, publish_trend)
@@ -129,7 +129,7 @@ def start_target_progress(
 
     def take_in(store: Store, sales: DataFrame) -> None:
         added = store.append(_DAILY_SALES, _summed(sales), by_month=True, fold=_summed)
-        touched = as_lookup(added.select(*_DEALER_MONTH).distinct())
+        touched = store.stage(added.select(*_DEALER_MONTH).distinct())
         months = months_of(touched)
         daily = store.read(_DAILY_SALES, months).join(touched, _DEALER_MONTH, "left_semi")
         progress = target_progress(daily, dealer_months)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.kpis.baskets import find_basket_gaps
-from channelkpi.kpis.mix import compare_mix
+from channelkpi.kpis.baskets import basket_gaps_of
+from channelkpi.kpis.mix import mix_of
 from channelkpi.operators.joins import overall
 from channelkpi.profiles.entries import to_entries
 from channelkpi.session import materialize
 from channelkpi.sources.inputs import Inputs
 
 
-def basket_summary(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def basket_summary(
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, tables_dir: str | None = None
+) -> DataFrame:
     """Give each dealer one list of all its co-purchase gaps, largest first, with network totals."""
-    inputs = Inputs(spark, input_dir)
-    gaps = find_basket_gaps(inputs.sales, inputs.categories, run).where("dealer_code != ''")
+    gaps = basket_gaps_of(Inputs(spark, input_dir), run, tables_dir).where("dealer_code != ''")
     dealers = materialize(to_entries("basket_gaps", gaps))
     return dealers.select(
         "*",
@@ -25,8 +26,9 @@ def basket_summary(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN)
     )
 
 
-def mix_summary(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def mix_summary(
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, tables_dir: str | None = None
+) -> DataFrame:
     """Give each dealer one list of its category shares per country that it sells in."""
-    inputs = Inputs(spark, input_dir)
-    mix = compare_mix(inputs.sales, inputs.categories, run).where("dealer_code != ''")
+    mix = mix_of(Inputs(spark, input_dir), run, tables_dir).where("dealer_code != ''")
     return to_entries("category_mix", mix)
