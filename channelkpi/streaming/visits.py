@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelkpi.operators.joins import as_lookup, join_null_safe
+from channelkpi.operators.joins import join_null_safe
 from channelkpi.operators.ranking import first_per_group
 from channelkpi.session import materialize
 from channelkpi.sources.store import Store
@@ -23,9 +23,11 @@ def start_record_upserts(
     saves: DataFrame, form: Form, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a form's table of current records, and its quarantine, up to date."""
-    return start_updates(
-        saves, store_dir, lambda store, batch: merge_saves(store, form, batch, rewrite=False), every
-    )
+
+    def take_in(store: Store, batch: DataFrame) -> None:
+        merge_saves(store, form, batch)
+
+    return start_updates(saves, store_dir, take_in, every)
 
 
 def open_drafts(captures: DataFrame) -> DataFrame:
@@ -42,14 +44,10 @@ def open_drafts(captures: DataFrame) -> DataFrame:
 def _update_open_drafts(store: Store, accepted: DataFrame) -> None:
     """Work out the batch's dealers afresh, which also removes their emptied groups."""
     added = store.append(_CAPTURE_STATES, latest_saves(accepted), fold=latest_saves)
-    touched = as_lookup(added.select("dealer_code").distinct())
+    touched = store.stage(added.select("dealer_code").distinct())
     theirs = store.read(_CAPTURE_STATES).join(touched, "dealer_code", "left_semi")
     # The join may leave a dealer's visits in one partition, so they are dealt out again.
-    groups = open_drafts(latest_saves(theirs.repartition(*KEYS)))
-    if OPEN_DRAFTS in store:
-        others = store.read(OPEN_DRAFTS).join(touched, "dealer_code", "left_anti")
-        groups = groups.unionByName(others)
-    store.replace(OPEN_DRAFTS, groups)
+    store.patch(OPEN_DRAFTS, touched, open_drafts(latest_saves(theirs.repartition(*KEYS))))
 
 
 def start_open_drafts(saves: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:

@@ -98,10 +98,19 @@ def judge_saves(saves: DataFrame) -> DataFrame:
     )
 
 
+def with_members(judged: DataFrame, form: Form) -> DataFrame:
+    """Lift the form's members out of ``body`` into columns."""
+    return judged.withColumns({name: string_member("body", name) for name in form.members})
+
+
+def verdicts_on(saves: DataFrame, form: Form) -> DataFrame:
+    """Judge saves and keep all that stores need of them, so that no body is parsed again."""
+    return with_members(judge_saves(saves), form).drop("body")
+
+
 def accepted_saves(judged: DataFrame, form: Form) -> DataFrame:
-    """Keep the accepted saves, and lift the form's members into columns."""
-    members = {name: string_member("body", name) for name in form.members}
-    return judged.where("outcome = 'accepted'").withColumns(members)
+    """Keep the accepted saves, with the form's members as columns."""
+    return with_members(judged.where("outcome = 'accepted'"), form)
 
 
 def rejected_saves(judged: DataFrame) -> DataFrame:
@@ -120,10 +129,13 @@ def submissions(judged: DataFrame) -> DataFrame:
     """
     # Spark applies this test before parsing. JSON can spell the word only as it is or with escapes.
     candidates = judged.where(r"contains(body_json, 'submitted') OR contains(body_json, r'\u')")
-    return (
-        accepted_saves(candidates, CAPTURE)
-        .where("status = 'submitted'")
-        .selectExpr("path_dealer_code AS dealer_code", "received_at AS submitted_at")
+    return submission_times(with_members(candidates, CAPTURE))
+
+
+def submission_times(verdicts: DataFrame) -> DataFrame:
+    """Return `submissions` from saves whose ``status`` is a column already."""
+    return verdicts.where("outcome = 'accepted' AND status = 'submitted'").selectExpr(
+        "path_dealer_code AS dealer_code", "received_at AS submitted_at"
     )
 
 

@@ -7,8 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.functions.columns import timestamp
 from channelkpi.operators.joins import union_all
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
@@ -19,13 +17,13 @@ from channelkpi.visits.saves import (
     KEYS,
     VISIT,
     Form,
-    accepted_saves,
     form_data,
     judge_saves,
     last_submissions,
     latest_saves,
     rejected_saves,
-    submissions,
+    submission_times,
+    verdicts_on,
     with_body,
 )
 
@@ -42,28 +40,26 @@ def quarantine_saves(store: Store, form: Form, judged: DataFrame) -> None:
     store.insert_new(quarantine_table(form), rejected_saves(judged), ["save_seq"])
 
 
-def merge_saves(store: Store, form: Form, saves: DataFrame, rewrite: bool = True) -> None:
-    """Take in a batch of save requests. Taking it in again changes nothing. The caller commits.
+def merge_saves(store: Store, form: Form, saves: DataFrame) -> DataFrame:
+    """Take in a batch of save requests, and return the verdicts on them. The caller commits.
 
-    Without ``rewrite`` the batch is only laid beside the stored records, which suits streams,
-    whose batches are far smaller than the table. For captures, the table ``voided_briefs`` also
-    records each dealer's latest submission.
+    Each body is parsed once, and the batch's records are laid beside the stored ones. Taking it in
+    again changes no result. For captures, the table ``voided_briefs`` gets the dealers with a
+    submission, and the time of the latest.
     """
-    judged = judge_saves(saves)
-    accepted = accepted_saves(judged, form).select(
+    verdicts = store.stage(verdicts_on(saves, form))
+    accepted = verdicts.where("outcome = 'accepted'").select(
         *KEYS, "save_seq", "received_at", *form.members, "body_json"
     )
-
-    def merge_records() -> None:
-        if rewrite:
-            store.merge(form.table, accepted, latest_saves)
-        else:
-            store.append(form.table, latest_saves(accepted), fold=latest_saves)
-
-    writes = [merge_records, lambda: quarantine_saves(store, form, judged)]
+    writes = [
+        partial(store.append, form.table, latest_saves(accepted), fold=latest_saves),
+        partial(quarantine_saves, store, form, verdicts),
+    ]
     if form == CAPTURE:
-        writes.append(lambda: store.merge(VOIDED_BRIEFS, submissions(judged), last_submissions))
+        voided = last_submissions(submission_times(verdicts))
+        writes.append(partial(store.append, VOIDED_BRIEFS, voided, fold=last_submissions))
     side_by_side(store.spark, *writes)
+    return verdicts
 
 
 def stored_records(store: Store, table: str) -> DataFrame:
@@ -72,29 +68,31 @@ def stored_records(store: Store, table: str) -> DataFrame:
     return latest_saves(rows) if len(store.folders(table)) > 1 else rows
 
 
-def _load_log(inputs: Inputs, form: Form, output_dir: str | None, run: Run) -> DataFrame:
-    """Merge the closed months, then the running one, so that a failure keeps the larger part."""
-    store = Store(inputs.spark, output_dir)
-    closed = F.col("received_at") < timestamp(run.month(0))
-    for batch in (closed, ~closed):
-        merge_saves(store, form, inputs[form.log].where(batch))
-        store.commit()
+def _load_log(inputs: Inputs, form: Form, output_dir: str | None) -> DataFrame:
+    """Merge the saves of the log that no earlier load took in, however late they came."""
+    store, taken = Store(inputs.spark, output_dir), f"loaded_{form.log}"
+    saves = inputs[form.log]
+    if taken in store:
+        new = store.stage(saves.select("save_seq").join(store.read(taken), "save_seq", "left_anti"))
+        # The literal bound reaches the scan, which then skips the files of old saves.
+        oldest = new.agg(F.min("save_seq")).first()[0]
+        saves = saves.where(F.col("save_seq") >= oldest).join(new, "save_seq", "left_semi")
+    store.append(taken, merge_saves(store, form, saves).select("save_seq"))
+    store.commit()
     records = with_body(stored_records(store, form.table))
     return records.select(*KEYS, "save_seq", "received_at", *form.members, form_data())
 
 
-def visit_upserts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run: Run = DEFAULT_RUN
-) -> DataFrame:
+def visit_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the visit save log into the stored table of current visits, and return that."""
-    return _load_log(Inputs(spark, input_dir), VISIT, output_dir, run)
+    return _load_log(Inputs(spark, input_dir), VISIT, output_dir)
 
 
 def capture_upserts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the capture save log into the stored table of current captures, and return that."""
-    return _load_log(Inputs(spark, input_dir), CAPTURE, output_dir, run)
+    return _load_log(Inputs(spark, input_dir), CAPTURE, output_dir)
 
 
 def save_validation(

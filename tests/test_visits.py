@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 
 from channelkpi import Inputs, Store
 from channelkpi.visits.last_visit import last_visit_digest
@@ -28,15 +29,45 @@ def test_a_further_batch_replaces_whole_records_but_never_by_older_ones(spark, t
         "V2": (5, None, None),
         "V3": (6, None, None),
     }
-    bodies = by_key(Store(spark, out).read("visits"), "visit_id", "body_json")
+    bodies = by_key(stored_records(Store(spark, out), "visits"), "visit_id", "body_json")
     assert json.loads(bodies["V2"]) == {"x": 1}
 
 
+def test_a_second_load_takes_in_only_the_saves_that_are_new(spark, tables, out):
+    loaded = [save(seq, {}, visit=f"V{seq}") for seq in (2, 4)]
+    visit_upserts(spark, tables(visit_saves=loaded), out)
+    grown = tables(visit_saves=[*loaded, save(3, {}, visit="late")])
+    for _ in range(2):
+        assert visit_upserts(spark, grown, out).count() == 3
+        assert Store(spark, out).read("visits").count() == 3
+
+
+def test_long_numbers_and_unpaired_surrogates_come_back_equal(spark, tables):
+    values = ["1234567890" * 4 + "123", "1e400", "-1.5E-7", "9" * 1001, "0." + "0" * 40 + "1"]
+    values += [r'"a\ud83d"', r'"\ude00😀\\ud83d"', r'"﷐d800"', '"﷐number"']
+    values += [r'{"1e5 \"": [1e5, "1e5", true], "\ud800": {"﷐number": "7"}}']
+    values += ["[" * 900 + "]" * 900]
+    saves = [save(n, f'{{"form_data": {v}}}', visit=f"V{n}") for n, v in enumerate(values)]
+    keys = [r'"\ud800"', r'"\ud801"', '"?"', r'"﷐d800"']
+    saves += [save(50 + n, f'{{"visit_id": {key}}}') for n, key in enumerate(keys)]
+    refused = ["1e5", '{"visit_id": 1e5}', '{"a": 01e5}', '{"a": 1e}', "{1e5: 1}"]
+    folder = tables(visit_saves=saves + [save(90 + n, body) for n, body in enumerate(refused)])
+
+    found = by_key(visit_upserts(spark, folder), "save_seq", "form_data")
+
+    assert sorted(found) == [row["save_seq"] for row in saves]
+    for n, value in enumerate(values):
+        assert json.loads(found[n], parse_float=Decimal) == json.loads(value, parse_float=Decimal)
+    outcomes = save_validation(spark, folder).where("save_seq >= 90").orderBy("save_seq")
+    expected = ["not_object", "bad_key", "invalid_json", "invalid_json", "invalid_json"]
+    assert [row.outcome for row in outcomes.collect()] == expected
+
+
 def test_layers_are_folded_once_they_pile_up(spark, tables, out):
     log = Inputs(spark, tables(visit_saves=[save(seq, {}) for seq in (1, 2, 3)]))[VISIT.log]
     store = Store(spark, out, max_layers=2)
     for seq, layers, current in ((2, 1, 2), (1, 2, 2), (3, 1, 3)):
-        merge_saves(store, VISIT, log.where(f"save_seq = {seq}"), rewrite=False)
+        merge_saves(store, VISIT, log.where(f"save_seq = {seq}"))
         assert len(store.folders(VISIT.table)) == layers
         assert by_key(stored_records(store, VISIT.table), "visit_id", "save_seq") == {"V1": current}
 
