@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelkpi.briefs.gaps import pick_cross_sell, pick_mix_gaps
-from channelkpi.briefs.insights import stale_dealers
+from channelkpi.briefs.gaps import with_cross_sell, with_mix_lists
+from channelkpi.briefs.insights import find_stale, known_briefs
 from channelkpi.briefs.template_writer import FACTS_PREFIX, ISSUE_ITEMS, PITCH_ITEMS
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.operators.joins import overall
 from channelkpi.operators.reshape import collect_ordered
 from channelkpi.peers.matching import read_benchmarks, with_peers
-from channelkpi.profiles.build import block_names, build_profiles
+from channelkpi.profiles.build import PROFILES, block_names, build_profiles
 from channelkpi.profiles.entries import BLOCKS, compute_entries
-from channelkpi.session import materialize, side_by_side
+from channelkpi.session import side_by_side
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
-from channelkpi.sources.schemas import MIX_FIGURES
-from channelkpi.sources.store import publish_table
+from channelkpi.sources.store import Store
 from channelkpi.visits.last_visit import NO_VISIT, visit_digests
 from channelkpi.visits.saves import CAPTURE, current_records
 
@@ -50,26 +49,6 @@ def wording_rules(kpi_rules: DataFrame) -> Column:
     return overall(kpi_rules.where("rule_kind != 'talking_point'"), F.array_join(lines, "\n"))
 
 
-def _mix_lists(profiles: DataFrame, categories: Categories) -> DataFrame:
-    mix = profiles.selectExpr(
-        "dealer_code", "kpis.category_mix.country", "inline(kpis.category_mix.shares)"
-    )
-    gap = F.struct("aftersales_category", "category_alias", *MIX_FIGURES)
-    lists = [
-        collect_ordered(F.when(F.col("side") == side, gap), "list_rank").alias(name)
-        for side, name in (("opportunity", "opportunities"), ("risk", "risks"))
-    ]
-    return pick_mix_gaps(mix, categories).groupBy("dealer_code").agg(*lists)
-
-
-def _cross_sell_lists(profiles: DataFrame) -> DataFrame:
-    picks = pick_cross_sell(
-        profiles.selectExpr("dealer_code", "inline(kpis.basket_gaps.opportunities)")
-    )
-    pair = F.struct(*picks.drop("dealer_code", "list_rank").columns)
-    return picks.groupBy("dealer_code").agg(collect_ordered(pair, "list_rank").alias("cross_sell"))
-
-
 def build_requests(
     profiles: DataFrame,
     benchmarks: DataFrame,
@@ -87,12 +66,12 @@ def build_requests(
     facts += ["benchmark_type", "peers", "opportunities", "risks"]
     task = _TASK
     context = (
-        profiles.select("*", "kpis.abc_segmentation.country", "kpis.abc_segmentation.segment")
-        .join(_mix_lists(profiles, categories), "dealer_code", "left")
+        with_mix_lists(profiles, categories)
+        .select("*", "kpis.abc_segmentation.country", "kpis.abc_segmentation.segment")
         .join(visit_digests(captures), "dealer_code", "left")
     )
     if include_baskets:
-        context = context.join(_cross_sell_lists(profiles), "dealer_code", "left")
+        context = with_cross_sell(context)
         facts.append("cross_sell")
         task += "\n" + _CROSS_SELL_TASK
     prompt = F.concat_ws(
@@ -113,8 +92,8 @@ def build_requests(
             "run_date",
             block_names(QUOTED_BLOCKS).alias("kpi_blocks"),
             "benchmark_type",
-            F.expr("coalesce(opportunities.category_alias, array()) AS opportunities"),
-            F.expr("coalesce(risks.category_alias, array()) AS risks"),
+            F.expr("opportunities.category_alias AS opportunities"),
+            F.expr("risks.category_alias AS risks"),
             "last_visit_text",
             "rules_text",
             prompt.alias("prompt"),
@@ -122,29 +101,59 @@ def build_requests(
     )
 
 
-def requests_for(
-    dealers: DataFrame, captures: DataFrame, inputs: Inputs, run: Run, include_baskets: bool = False
-) -> DataFrame:
-    """Compute just the KPIs that a brief draws on, and build the requests of ``dealers``."""
+def brief_profiles(store: Store, inputs: Inputs, run: Run, include_baskets: bool) -> DataFrame:
+    """Return the profiles that briefs quote: those of the dealer store, as they were published.
+
+    Only if the store has none are the KPIs that a brief draws on computed for ``run``.
+    """
+    if PROFILES in store:
+        return store.read(PROFILES)
     kpis = [*QUOTED_BLOCKS, "category_mix", *(["basket_gaps"] if include_baskets else [])]
-    entries, wanted, benchmarks = side_by_side(
+    return store.stage(build_profiles(compute_entries(inputs, run, kpis), run))
+
+
+def request_stale_briefs(
+    store: Store, inputs: Inputs, run: Run, include_baskets: bool = False
+) -> DataFrame:
+    """Store and return a request for each profile without a valid brief. The caller commits."""
+    profiles, briefs, benchmarks = side_by_side(
         inputs.spark,
-        lambda: compute_entries(inputs, run, kpis),
-        lambda: materialize(dealers.select("dealer_code")),
+        lambda: brief_profiles(store, inputs, run, include_baskets),
+        lambda: store.stage(known_briefs(store, inputs)),
         lambda: read_benchmarks(inputs),
     )
-    profiles = materialize(build_profiles(entries, run).join(wanted, "dealer_code"))
-    return build_requests(
-        profiles, benchmarks, captures, inputs["kpi_rules"], inputs.categories, include_baskets
+    stale = store.stage(find_stale(profiles, briefs).select("dealer_code"))
+    requests = build_requests(
+        profiles.join(stale, "dealer_code", "left_semi"),
+        benchmarks,
+        current_records(inputs[CAPTURE.log], CAPTURE),
+        inputs["kpi_rules"],
+        inputs.categories,
+        include_baskets,
     )
+    return store.replace(REQUESTS, requests)
 
 
-def stale_requests(
-    inputs: Inputs, replies: DataFrame, run: Run, include_baskets: bool = False
-) -> DataFrame:
-    """Build the requests of all dealers that have no valid brief among ``replies``."""
-    captures = current_records(inputs[CAPTURE.log], CAPTURE)
-    return requests_for(stale_dealers(inputs, replies, run), captures, inputs, run, include_baskets)
+def requests_beside_profiles(store: Store) -> DataFrame:
+    """Read the stored requests, each with headline figures of the profile that it quotes."""
+    profiles = store.read(PROFILES).select("dealer_code", "kpis")
+    return (
+        store.read(REQUESTS)
+        .join(profiles, "dealer_code")
+        .select(
+            "dealer_code",
+            "dealer_name",
+            "run_date",
+            "kpis.mom_decline.categories_with_decline_pct",
+            "kpis.customer_trend.customer_count_last_3_months",
+            "kpis.turnover_activity.turnover_score",
+            "opportunities",
+            "risks",
+            "benchmark_type",
+            "last_visit_text",
+            "prompt",
+        )
+    )
 
 
 def brief_context(
@@ -154,7 +163,12 @@ def brief_context(
     run: Run = DEFAULT_RUN,
     include_baskets: bool = False,
 ) -> DataFrame:
-    """Store a request for a text model for every dealer whose brief is stale."""
-    inputs = Inputs(spark, input_dir)
-    requests = stale_requests(inputs, inputs["model_replies"], run, include_baskets)
-    return publish_table(requests, output_dir, REQUESTS)
+    """Store a request for a text model for every dealer whose brief is stale.
+
+    In the output folder of a daily run, this quotes the published profiles and reads no invoice
+    lines, finance feed or register.
+    """
+    store = Store(spark, output_dir)
+    requests = request_stale_briefs(store, Inputs(spark, input_dir), run, include_baskets)
+    store.commit()
+    return requests

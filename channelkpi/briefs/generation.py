@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.briefs import template_writer
-from channelkpi.briefs.context import REQUESTS, stale_requests
+from channelkpi.briefs.context import request_stale_briefs
+from channelkpi.briefs.insights import REPLIES, load_replies
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.operators.joins import overall
+from channelkpi.operators.joins import overall, union_all
+from channelkpi.operators.ranking import with_rank
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
+from channelkpi.visits.saves import CAPTURE, current_records
 
 # Takes a prompt and returns the answer's text with its stop reason, end_turn or max_tokens.
 TextModel = Callable[[str], tuple[str, str]]
 
-REPLIES = "model_replies"
-
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(template_writer)
 
@@ -80,21 +81,22 @@ def generate_briefs(
     model: TextModel = template_writer.write_from_template,
     include_baskets: bool = False,
 ) -> DataFrame:
-    """Have ``model`` write every stale dealer's brief; store and return the new raw replies.
+    """Have ``model`` write every stale dealer's brief into the insight store; return its replies.
 
-    The default is a template writer, not a language model. The replies have the columns of the
-    reply log and ids above all known ones. Replies already in the output store count as part of
-    the log, so running again asks only for the briefs that failed or have been outdated since.
+    The default is a template writer, not a language model. The raw replies have the columns of the
+    reply log, and their ids follow the highest known one without a gap. They are committed together
+    with the briefs, so running again asks only for those that failed or have been outdated since.
     """
-    inputs = Inputs(spark, input_dir)
-    store = Store(spark, output_dir)
-    known = inputs["model_replies"]
-    if REPLIES in store:
-        known = known.unionByName(store.read(REPLIES))
-    requests = store.replace(REQUESTS, stale_requests(inputs, known, run, include_baskets))
-    replies = ask_model(requests, model)
-    first_id = overall(known, "coalesce(max(reply_id), 0) + 1")
-    reply_id = (first_id + F.monotonically_increasing_id()).alias("reply_id")
-    written = store.append(REPLIES, replies.select(reply_id, "*"))
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    requests = request_stale_briefs(store, inputs, run, include_baskets)
+    answers = store.stage(ask_model(requests, model))
+
+    logs = [inputs["model_replies"], *([store.read(REPLIES)] if REPLIES in store else [])]
+    last_id = overall(union_all(logs), "coalesce(max(reply_id), 0)")
+    numbered = with_rank(answers, [], ["dealer_code"], "place").select(
+        (last_id + F.col("place")).alias("reply_id"), *answers.columns
+    )
+    replies = store.append(REPLIES, numbered)
+    load_replies(store, replies, current_records(inputs[CAPTURE.log], CAPTURE))
     store.commit()
-    return written
+    return replies

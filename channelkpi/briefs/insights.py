@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import first_match
 from channelkpi.operators.joins import union_all
 from channelkpi.operators.ranking import first_per_group
-from channelkpi.profiles.build import profiled_dealers
-from channelkpi.session import side_by_side
+from channelkpi.profiles.build import PROFILES, profiled_dealers
+from channelkpi.session import no_rows, output_folder, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
 from channelkpi.visits.last_visit import HEADLINE_FIELDS, visit_headlines
@@ -27,6 +28,10 @@ INSIGHTS = "insights"
 
 # Per dealer: its latest submission, and the id of the last reply that was deleted because of one.
 VOIDS = "insight_voids"
+_VOID_SCHEMA = "dealer_code string, submitted_at timestamp_ntz, voided_reply_id bigint"
+
+# The raw replies that were generated into the store, with the columns of the delivered log.
+REPLIES = "model_replies"
 
 HEADLINE_COLUMNS = ("dealer_code", "reply_id", "run_date", "generated_at", "summary")
 
@@ -45,32 +50,38 @@ def update_insights(
     """Upsert ``briefs`` and delete the insights that ``submitted`` outdates. The caller commits.
 
     Ids and times decide, not the order of the calls: an older reply never replaces a newer one,
-    nor fills the place of a newer one that was deleted.
+    nor fills the place of a newer one that was deleted. Only the named dealers' rows are written.
     """
-    if briefs is None:
-        insights = store.read(INSIGHTS)
-    elif INSIGHTS in store:
-        both = union_all([store.read(INSIGHTS), briefs.withColumn("_new", F.lit(True))])
-        insights = first_per_group(both, ["dealer_code"], ["-reply_id", "_new"]).drop("_new")
-    else:
-        insights = briefs
-    if submitted is not None or VOIDS in store:
-        voids = _update_voids(store, insights, submitted)
-        insights = (
-            insights.join(voids, "dealer_code", "left")
-            .where("voided_reply_id IS NULL OR reply_id > voided_reply_id")
-            .select(*insights.columns)
-        )
-    store.replace(INSIGHTS, insights)
+    if submitted is None and INSIGHTS not in store:
+        store.replace(INSIGHTS, briefs)
+        return
+    briefs = store.read(INSIGHTS).limit(0) if briefs is None else store.stage(briefs)
+    no_voids = no_rows(store.spark, StructType.fromDDL(_VOID_SCHEMA))
+    submitted = no_voids if submitted is None else store.stage(last_submissions(submitted))
+    dealers = store.stage(union_all([briefs, submitted]).select("dealer_code").distinct())
+
+    def stored(table: str) -> list[DataFrame]:
+        found = [store.read(table)] if table in store else []
+        return [rows.join(dealers, "dealer_code", "left_semi") for rows in found]
+
+    offered = union_all([*stored(INSIGHTS), briefs.withColumn("_new", F.lit(True))])
+    newest = first_per_group(offered, ["dealer_code"], ["-reply_id", "_new"]).drop("_new")
+    voids = store.stage(_voids(union_all([no_voids, *stored(VOIDS), submitted]), newest))
+    surviving = (
+        newest.join(voids, "dealer_code", "left")
+        .where("voided_reply_id IS NULL OR reply_id > voided_reply_id")
+        .select(*newest.columns)
+    )
+    side_by_side(
+        store.spark,
+        lambda: store.patch(VOIDS, dealers, voids),
+        lambda: store.patch(INSIGHTS, dealers, surviving),
+    )
 
 
-def _update_voids(store: Store, insights: DataFrame, submitted: DataFrame | None) -> DataFrame:
-    known = [store.read(VOIDS)] if VOIDS in store else []
-    if submitted is not None:
-        known.append(submitted.withColumn("voided_reply_id", F.lit(None).cast("bigint")))
-    voids = (
-        union_all(known)
-        .groupBy("dealer_code")
+def _voids(known: DataFrame, insights: DataFrame) -> DataFrame:
+    return (
+        known.groupBy("dealer_code")
         .agg(F.max("submitted_at").alias("submitted_at"), F.max("voided_reply_id").alias("so_far"))
         .join(insights, "dealer_code", "left")
         .selectExpr(
@@ -79,7 +90,6 @@ def _update_voids(store: Store, insights: DataFrame, submitted: DataFrame | None
             f"greatest(so_far, IF({_OUTDATED}, reply_id, NULL)) AS voided_reply_id",
         )
     )
-    return store.replace(VOIDS, voids)
 
 
 def load_replies(store: Store, replies: DataFrame, captures: DataFrame) -> None:
@@ -92,58 +102,65 @@ def load_replies(store: Store, replies: DataFrame, captures: DataFrame) -> None:
     )
 
 
-def find_stale(profiles: DataFrame, briefs: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Return the dealers whose newest brief is missing, outdated by a visit or of another run."""
+def known_briefs(store: Store, inputs: Inputs) -> DataFrame:
+    """Return the run date of each dealer's newest brief, and whether a visit has outdated it.
+
+    Replies count whether they were delivered in the log or generated into the store.
+    """
+    generated = [store.read(REPLIES)] if REPLIES in store else []
+    briefs = newest_briefs(judge_replies(union_all([inputs["model_replies"], *generated])))
+    submitted = last_submissions(submissions(judge_saves(inputs[CAPTURE.log])))
+    return briefs.join(submitted, "dealer_code", "left").selectExpr(
+        "dealer_code", "run_date AS insight_run_date", f"{_OUTDATED} AS outdated"
+    )
+
+
+def find_stale(profiles: DataFrame, briefs: DataFrame) -> DataFrame:
+    """Return the dealers whose row in `known_briefs` is missing, outdated or of another run."""
     reason = first_match(
         [
             ("insight_run_date IS NULL", "missing"),
-            (_OUTDATED, "invalidated"),
+            ("outdated", "invalidated"),
             ("insight_run_date != run_date", "other_run"),
         ]
     )
-    cached = briefs.selectExpr("dealer_code", "generated_at", "run_date AS insight_run_date")
     return (
         profiles.select("dealer_code", "run_date")
-        .join(cached, "dealer_code", "left")
-        .join(last_submissions(submitted), "dealer_code", "left")
+        .join(briefs, "dealer_code", "left")
         .select("dealer_code", "run_date", reason.alias("reason"), "insight_run_date")
         .where("reason IS NOT NULL")
     )
 
 
-def stale_dealers(inputs: Inputs, replies: DataFrame, run: Run) -> DataFrame:
-    """Apply `find_stale` to the run's dealers, the raw ``replies`` and the capture log."""
-    briefs = newest_briefs(judge_replies(replies))
-    submitted = submissions(judge_saves(inputs[CAPTURE.log]))
-    return find_stale(profiled_dealers(inputs, run), briefs, submitted)
-
-
-def _ingested(inputs: Inputs, output_dir: str | None) -> Store:
-    store = Store(inputs.spark, output_dir)
-    load_replies(store, inputs["model_replies"], current_records(inputs[CAPTURE.log], CAPTURE))
-    store.commit()
-    return store
-
-
 def ingest_insights(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each dealer's newest accepted reply into the insight store, and return the store."""
-    return _ingested(Inputs(spark, input_dir), output_dir).read(INSIGHTS)
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    load_replies(store, inputs["model_replies"], current_records(inputs[CAPTURE.log], CAPTURE))
+    store.commit()
+    return store.read(INSIGHTS)
 
 
 def invalidate_insights(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the insight store up to date, then delete the briefs that a later visit outdated."""
-    inputs = Inputs(spark, input_dir)
-    store = _ingested(inputs, output_dir)
-    update_insights(store, submitted=submissions(judge_saves(inputs[CAPTURE.log])))
+    folder = output_folder(spark, output_dir)
+    ingest_insights(spark, input_dir, folder)
+    store, saves = Store(spark, folder), Inputs(spark, input_dir)[CAPTURE.log]
+    update_insights(store, submitted=submissions(judge_saves(saves)))
     store.commit()
     return store.read(INSIGHTS).select(*HEADLINE_COLUMNS)
 
 
-def stale_insights(spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """List the dealers that need a new brief, with the reason."""
-    inputs = Inputs(spark, input_dir)
-    return stale_dealers(inputs, inputs["model_replies"], run)
+def stale_insights(
+    spark: SparkSession, input_dir: str, run: Run = DEFAULT_RUN, published_dir: str | None = None
+) -> DataFrame:
+    """List the dealers that need a new brief, with the reason.
+
+    Profiles and generated replies are taken from the store at ``published_dir`` if it has them.
+    """
+    inputs, store = Inputs(spark, input_dir), Store(spark, published_dir)
+    profiles = store.read(PROFILES) if PROFILES in store else profiled_dealers(inputs, run)
+    return find_stale(profiles, known_briefs(store, inputs))

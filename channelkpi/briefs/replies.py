@@ -56,7 +56,7 @@ def quarantine_replies(store: Store, judged: DataFrame) -> None:
     rejected = judged.where("status != 'accepted'").selectExpr(
         "reply_id", "dealer_code", "run_date", "replied_at", "status AS reason", "raw_text"
     )
-    store.insert_new(REJECTED_REPLIES, rejected.distinct(), ["reply_id"])
+    store.insert_new(REJECTED_REPLIES, rejected.distinct(), ["reply_id", "dealer_code"])
 
 
 def newest_briefs(judged: DataFrame) -> DataFrame:

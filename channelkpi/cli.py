@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from channelkpi.config import Run
 from channelkpi.jobs import all_jobs
 from channelkpi.kpis.catalog import KPIS
+from channelkpi.plans.archive import archive_overview, publish_past_runs, status_changes
 from channelkpi.plans.daily_run import RunFailed, kpi_statuses
 from channelkpi.plans.report import read_report
-from channelkpi.plans.snapshot import open_snapshot
+from channelkpi.plans.snapshot import archived_runs, open_snapshot
 from channelkpi.session import build_session
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.schemas import SchemaError
@@ -30,6 +31,12 @@ _ARGUMENTS = {
     "kpi": ("kpi", {"choices": KPIS}),
     "output_dir": ("--output-dir", {"required": True, "help": "where to publish"}),
     "run_id": ("--run-id", {"help": "names a run in the archive"}),
+    "earlier_id": ("earlier_id", {"help": "id of an archived run"}),
+    "later_id": ("later_id", {"help": "id of an archived run"}),
+    "days": ("days", {"type": date.fromisoformat, "nargs": "+", "help": "past run dates"}),
+    "region": ("--region", {"action": "append", "help": "repeatable; default: all regions"}),
+    "tables_dir": ("--tables-dir", {"help": "store with precomputed basket and mix tables"}),
+    "published_dir": ("--published-dir", {"help": "store with profiles and generated briefs"}),
     "include_baskets": ("--include-baskets", {"action": "store_true", "help": "add basket gaps"}),
     "every": ("--every", {"help": "keep running at an interval such as '5 minutes'"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
@@ -50,9 +57,28 @@ def stream(
     query.awaitTermination()
 
 
-def status(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Show which KPIs the latest published run has, and why the others failed."""
-    return kpi_statuses(Store(spark, store_dir))
+def backfill(
+    spark: SparkSession, input_dir: str, days: list[date], output_dir: str, region: list[str] | None
+) -> DataFrame:
+    """Publish runs for past days from the data of their time, and list the whole archive."""
+    past = [Run(day, tuple(region) if region else None) for day in days]
+    publish_past_runs(Inputs(spark, input_dir), output_dir, past)
+    return archive_overview(Store(spark, output_dir))
+
+
+def runs(spark: SparkSession, store_dir: str) -> None:
+    """Print the ids of all archived runs."""
+    print(*sorted(archived_runs(Store(spark, store_dir))), sep="\n")
+
+
+def changes(spark: SparkSession, store_dir: str, earlier_id: str, later_id: str) -> DataFrame:
+    """Show whose tier, health or risk label moved between two archived runs."""
+    return status_changes(Store(spark, store_dir), earlier_id, later_id)
+
+
+def status(spark: SparkSession, store_dir: str, run_id: str | None) -> DataFrame:
+    """Show which KPIs the latest or a named run has, and why the others failed."""
+    return kpi_statuses(Store(spark, store_dir), run_id)
 
 
 def section(spark: SparkSession, store_dir: str, kpi: str, run_id: str | None) -> DataFrame:
@@ -74,7 +100,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
     if "run" in signature.parameters:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today)
-        command.add_argument("--region", action="append", help="repeatable; default: all regions")
+        flag, details = _ARGUMENTS["region"]
+        command.add_argument(flag, **details)
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", metavar="DIR", help="write the returned rows as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
@@ -84,7 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     """Return a parser with one command per job, and the commands above."""
     parser = argparse.ArgumentParser(prog="channelkpi", description="Dealer network analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (stream, status, section, report, *all_jobs().values()):
+    own = (stream, backfill, runs, changes, status, section, report)
+    for function in (*own, *all_jobs().values()):
         about = inspect.getdoc(function)
         summary = about.splitlines()[0]
         command = commands.add_parser(function.__name__, help=summary, description=about)

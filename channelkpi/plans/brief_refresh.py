@@ -7,13 +7,12 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelkpi.briefs.context import REQUESTS, requests_for
+from channelkpi.briefs.context import REQUESTS, brief_profiles, build_requests
 from channelkpi.briefs.insights import INSIGHTS, update_insights, with_last_visit
 from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import first_match, timestamp
-from channelkpi.operators.joins import as_lookup
-from channelkpi.profiles.build import profiled_dealers
+from channelkpi.peers.matching import read_benchmarks
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
@@ -25,7 +24,7 @@ START_TIME = time(12)
 
 
 def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime) -> DataFrame:
-    """Renew the briefs that are not of this run, and tell what became of each dealer's.
+    """Renew the briefs that are not of their profile's run, and tell what became of each.
 
     Replies and saves from before ``started_at`` make up the cache. The run's replies from then on
     are the model's answers to this job's requests. All changes are committed together.
@@ -37,21 +36,26 @@ def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime)
 
     def catch_up() -> None:
         earlier = newest_briefs(judge_replies(replies.where(F.col("replied_at") < start)))
-        briefs = materialize(with_last_visit(earlier, captures))
-        update_insights(store, briefs, submissions(judge_saves(saves)))
+        update_insights(store, with_last_visit(earlier, captures), submissions(judge_saves(saves)))
 
-    dealers, _ = side_by_side(
-        inputs.spark, lambda: materialize(profiled_dealers(inputs, run)), catch_up
+    profiles, benchmarks, _ = side_by_side(
+        inputs.spark,
+        lambda: brief_profiles(store, inputs, run, include_baskets=False),
+        lambda: read_benchmarks(inputs),
+        catch_up,
     )
     of_run = ["dealer_code", "run_date"]
-    stale = as_lookup(dealers.join(store.read(INSIGHTS), of_run, "left_anti"))
+    dealers = profiles.select(*of_run)
+    stale = store.stage(dealers.join(store.read(INSIGHTS), of_run, "left_anti"))
     since_start = judge_replies(replies.where(F.col("replied_at") >= start))
     answers = materialize(since_start.join(stale, of_run, "left_semi"))
     briefs = with_last_visit(newest_briefs(answers), captures)
+    wanted = profiles.join(stale, of_run, "left_semi")
+    requests = build_requests(wanted, benchmarks, captures, inputs["kpi_rules"], inputs.categories)
     side_by_side(
         inputs.spark,
-        lambda: store.replace(REQUESTS, requests_for(stale, captures, inputs, run)),
-        lambda: store.upsert(INSIGHTS, briefs, ["dealer_code"]),
+        lambda: store.replace(REQUESTS, requests),
+        lambda: store.patch(INSIGHTS, briefs.select("dealer_code"), briefs),
         lambda: quarantine_replies(store, answers),
     )
     store.commit()

@@ -75,7 +75,14 @@ def profiled_dealers(inputs: Inputs, run: Run) -> DataFrame:
 
 
 def put_profiles(store: Store, profiles: DataFrame) -> None:
-    """Replace whole profiles; dealers absent from this run keep theirs. The caller commits."""
+    """Replace whole profiles, but none by an earlier-dated one. The caller commits.
+
+    Dealers that are absent from this run keep theirs.
+    """
+    if PROFILES in store:
+        stored = store.read(PROFILES).selectExpr("dealer_code AS code", "run_date AS stored_date")
+        is_behind = F.expr("dealer_code = code AND run_date < stored_date")
+        profiles = profiles.join(stored, is_behind, "left_anti")
     store.upsert(PROFILES, profiles, ["dealer_code"])
 
 

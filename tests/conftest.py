@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from channelkpi.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.rows import write_tables
+from tests.support.rows import data_folder, write_tables
 from tests.support.settings import SCATTERED, settings
 
 # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
@@ -36,7 +33,7 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return data_folder()
 
 
 @pytest.fixture(scope="session")

@@ -17,9 +17,15 @@ from channelkpi.sources.schemas import SCHEMAS
 START = datetime(2026, 7, 1)
 
 
+def data_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @cache
 def category_list():
-    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    folder = data_folder() / "sf0.001"
     return pq.read_table(folder / "category_list.parquet").sort_by("category_order").to_pylist()
 
 
@@ -86,6 +92,17 @@ def reply(number, answer, dealer="D1", at=None, **others):
     }
 
 
+def request(number, route, dealer="D1", at=START, **filters):
+    """A read request from the field app."""
+    return {
+        "request_id": number,
+        "requested_at": at,
+        "route_name": route,
+        "dealer_code": dealer,
+        **filters,
+    }
+
+
 def _schemas():
     cells = ", ".join(f"{row['category_alias']} string" for row in category_list())
     export = f"line_no bigint, dealer_code string, country string, {cells}"
