@@ -11,16 +11,19 @@ from channelkpi.operators.joins import union_all
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.store import Store
 from channelkpi.streaming.runner import start_updates
-from channelkpi.visits.saves import CAPTURE, judge_saves, submissions
+from channelkpi.visits.saves import CAPTURE, submission_times, verdicts_on
 from channelkpi.visits.upserts import quarantine_saves
 
 
 def _apply_events(store: Store, events: DataFrame) -> None:
-    replies = judge_replies(events.where("reply_id IS NOT NULL"))
-    saves = judge_saves(events.where("save_seq IS NOT NULL"))
+    replies, saves = side_by_side(
+        store.spark,
+        lambda: materialize(judge_replies(events.where("reply_id IS NOT NULL"))),
+        lambda: store.stage(verdicts_on(events.where("save_seq IS NOT NULL"), CAPTURE)),
+    )
     side_by_side(
         store.spark,
-        lambda: update_insights(store, materialize(newest_briefs(replies)), submissions(saves)),
+        lambda: update_insights(store, newest_briefs(replies), submission_times(saves)),
         lambda: quarantine_replies(store, replies),
         lambda: quarantine_saves(store, CAPTURE, saves),
     )

@@ -10,12 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from channelkpi.sources.schemas import SCHEMAS
 from channelkpi.sources.store import Store
 
+# By default Spark skips a file that is dated a week before the newest, as a moved backfill may be.
+_ANY_AGE = "3650000d"
+
 
 def read_landed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, with the input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that land in ``folder``, with the input table's schema.
+
+    A file counts however old it is. The price is that the stream remembers the name of every file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

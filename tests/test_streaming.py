@@ -1,5 +1,7 @@
 """Streams fed in shuffled batches, and stopped on the way, end up equal to the batch result."""
 
+import os
+import time
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -25,7 +27,7 @@ from channelkpi.streaming.visits import OPEN_DRAFTS, start_open_drafts, start_re
 from channelkpi.visits.saves import CAPTURE, KEYS, VISIT
 from channelkpi.visits.upserts import stored_records
 from tests.support.compare import assert_matches_sql, by_key
-from tests.support.rows import line, save, write_rows
+from tests.support.rows import line, reply, save, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -56,12 +58,17 @@ class Landing:
         return self.run()
 
     def replay(self, input_dir):
-        """Deliver whole tables in three batches, with a restart after the first."""
-        for parts in ([0], [1, 2]):
+        """Deliver whole tables in three batches, with a restart after the first.
+
+        The files of the later two are dated 30 days back, as those of a moved backfill would be.
+        """
+        for parts, days_old in (([0], 0), ([1, 2], 30)):
             for table in self.tables:
                 rows = pq.read_table(f"{input_dir}/{table}.parquet")
                 for part in parts:
-                    pq.write_table(rows[part::3], self._next_file(table))
+                    file = self._next_file(table)
+                    pq.write_table(rows[part::3], file)
+                    os.utime(file, (time.time(), time.time() - days_old * 86_400))
             store = self.run()
         assert store.notes["last_batch"] == 2
         return store
@@ -112,6 +119,27 @@ def test_insights_and_their_quarantine(spark, awkward_dir, out):
     )
 
 
+def test_a_one_row_batch_writes_little_and_leaves_only_listed_folders(spark, tmp_path):
+    def rows_in(files):
+        return max(pq.read_metadata(file).num_rows for file in files)
+
+    drafts = [save(n, {"status": "draft"}, f"D{n}") for n in range(40)]
+    submitted = [save(n, {"status": "submitted"}, f"D{n}") for n in range(40)]
+    streams = {
+        "records": (partial(start_record_upserts, form=CAPTURE), [CAPTURE.log], submitted),
+        "drafts": (start_open_drafts, [CAPTURE.log], drafts),
+        "insights": (start_insight_updates, [CAPTURE.log, "model_replies"], submitted),
+    }
+    replies = [reply(50 + n, {}, f"D{n}") for n in range(40)]
+    write_rows(tmp_path / "insights" / "model_replies" / "0.parquet", "model_replies", replies)
+    for name, (start, tables, saves) in streams.items():
+        landing = Landing(spark, tmp_path / name, start, *tables)
+        before = set(Path(landing.deliver(*saves).path).rglob("*.parquet"))
+        store = landing.deliver(save(99, {"status": "submitted"}, "D7"))
+        assert rows_in(set(Path(store.path).rglob("*.parquet")) - before) == 1 < rows_in(before)
+        assert set(store.unused_folders()) == {str(f) for f in Path(store.path, "staged").iterdir()}
+
+
 def test_republished_kpis(spark, awkward_dir, out):
     categories = Inputs(spark, awkward_dir).categories
     start = partial(start_kpi_refresh, categories=categories, run=DEFAULT_RUN)
