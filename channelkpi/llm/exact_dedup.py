@@ -15,6 +15,7 @@ from channelkpi.session import output_folder, write_parquet
 from channelkpi.sources.files import Folder
 
 _BUCKET_COUNT = "_bucket_count"
+_COLUMNS = "digest binary, keep_id bigint, batch string"
 
 
 def text_digest() -> Column:
@@ -47,8 +48,8 @@ class DigestIndex:
         self._spark = spark
         self._table = f"digest_index_{hashlib.sha256(folder.uri.encode()).hexdigest()[:32]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint, batch string)"
-            f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_COLUMNS}) USING parquet"
+            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
             " LOCATION {path}",
             path=folder.qualified_path,
         )
@@ -81,7 +82,8 @@ class DigestIndex:
         best = F.min(seniority(F.negative("length").alias("shortness"))).alias("best")
         groups = write_parquet(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
 
-        self.unseen(groups).select("digest", "best.doc_id", this_batch).write.insertInto(self._table)
+        new_entries = self.unseen(groups).select("digest", "best.doc_id", this_batch)
+        new_entries.write.insertInto(self._table)
 
         kept = (F.col("batch") == this_batch) & F.expr("row_no = best.row_no")
         return rows.join(as_lookup(self._merge(groups, "inner")), "digest").select(

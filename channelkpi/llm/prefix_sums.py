@@ -25,7 +25,8 @@ def with_prefix_sums(
     )
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     totals = {row["_slice"]: row for row in rows.groupBy("_slice").agg(*sums).collect()}
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
 
     def prefix_sum(name: str) -> Column:
         per_slice = [totals[n][name] if n in totals else 0 for n in range(max(totals, default=0))]

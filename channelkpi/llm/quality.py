@@ -85,9 +85,9 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, sites: Sites) -> DataFrame:
     """Return the rows that `score_quality` keeps, with all their columns."""
-    rejected = as_lookup(score_quality(docs, labels, sites).where("NOT kept").select("row_key").distinct())
+    rejected = score_quality(docs, labels, sites).where("NOT kept").select("row_key").distinct()
     rows = docs.select(row_key(*sites.columns()), F.struct("*").alias("document"))
-    return rows.join(rejected, "row_key", "left_anti").select("document.*")
+    return rows.join(as_lookup(rejected), "row_key", "left_anti").select("document.*")
 
 
 def with_site_posteriors(evidence: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def _estimate_prior(hosts: DataFrame) -> Prior:
         "host_pairs": "host_count * host_count",
         "path_pairs_per_host": "try_divide(count_squares, host_count)",
     }
-    sums = hosts.selectExpr(*[f"nvl(sum({sql}), 0) AS {name}" for name, sql in terms.items()]).first()
+    columns = [f"nvl(sum({sql}), 0) AS {name}" for name, sql in terms.items()]
+    sums = hosts.selectExpr(*columns).first()
     total = max(sums.documents, 1)
 
     def variance(excess: float, freedom: float) -> float:

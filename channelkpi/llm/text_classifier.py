@@ -57,12 +57,11 @@ class TextClassifier:
 
     def log_odds(self) -> Column:
         """Return the log-odds that a row with the feature columns is good."""
-        total = F.lit(float(self.weights[0]))
+        total, bound = F.lit(float(self.weights[0])), F.lit(_MAX_DEVIATIONS)
         terms = zip(FEATURES, self.means, self.spreads, self.weights[1:], strict=True)
         for name, mean, spread, weight in terms:
             deviations = (F.col(name).cast("double") - float(mean)) / float(spread)
-            bounded = F.greatest(F.least(deviations, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
-            total += bounded * float(weight)
+            total += F.greatest(F.least(deviations, bound), -bound) * float(weight)
         return total
 
 

@@ -98,12 +98,12 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         # Frequent fragments turn up early, so it is the latest that are forgotten.
-        known, known_ids = self._known[: self._max_fragments], self._known_ids[: self._max_fragments]
+        known = self._known[: self._max_fragments]
         coded = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
         self._known = coded.dictionary
         new = range(len(known), len(self._known), _FRAGMENTS_PER_CALL)
         learned = [self._learn(self._known.slice(at, _FRAGMENTS_PER_CALL)) for at in new]
-        self._known_ids = pa.concat_arrays([known_ids, *learned])
+        self._known_ids = pa.concat_arrays([self._known_ids[: len(known)], *learned])
 
         id_bytes, starts = flat_bytes(self._known_ids.take(coded.indices[len(known) :]))
         offsets = starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize

@@ -28,7 +28,8 @@ def test_prefix_sums_carry_across_slices(scattered):
     summed = with_prefix_sums(scattered.range(100), [F.desc("id")], **amounts)
     order = range(99, -1, -1)
     totals = accumulate((n % 7 - 3 for n in order[:-1]), initial=0)
-    assert by_key(summed, "id", "count", "total") == dict(zip(order, enumerate(totals), strict=True))
+    expected = dict(zip(order, enumerate(totals), strict=True))
+    assert by_key(summed, "id", "count", "total") == expected
 
 
 def test_a_document_is_taken_once_per_verdict_however_often_it_was_delivered(spark):

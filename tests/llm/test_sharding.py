@@ -8,7 +8,7 @@ import numpy as np
 from channelkpi.llm.queries import balanced_shards
 from channelkpi.llm.sharding import assign_shards, fill_shards, write_shards
 from channelkpi.session import write_parquet
-from tests.llm.corpus import doc, frame, odd_docs, tally
+from tests.llm.corpus import frame, odd_docs, tally
 from tests.llm.plain import ids_of
 
 
@@ -49,7 +49,8 @@ def test_a_third_of_all_rows_stay_together_while_bytes_stay_level(spark, encoder
 def test_odd_rows_are_measured_placed_and_written(spark, encoder, out):
     rows = odd_docs()
     for row in rows:
-        row |= {"size": len((row["text"] or "").encode()) + 16, "n_tokens": len(ids_of(row["text"]))}
+        row["size"] = len((row["text"] or "").encode()) + 16
+        row["n_tokens"] = len(ids_of(row["text"]))
     docs = frame(spark, rows)
     assignment = write_parquet(assign_shards(docs, 3, encoder))
     found = assignment.collect()
@@ -66,7 +67,7 @@ def test_the_report_has_forty_shards_of_near_equal_size(spark, sample_dir, sampl
     found = balanced_shards(spark, sample_dir).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in sample_docs}
     assert sorted(row[:4] for row in found) == [
-        (doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in sorted(texts.items())
+        (n, len(text) + 16, zlib.crc32(text), "bytes") for n, text in sorted(texts.items())
     ]
     sizes = loads(found)[:, 0]
     assert len(sizes) == 40 and np.ptp(sizes) < 0.02 * sizes.mean()

@@ -1,5 +1,6 @@
 """The encoder against the library on whole texts, and token files as a trainer reads them."""
 
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from channelkpi.llm.queries import token_file_contents
 from channelkpi.llm.token_files import read_token_files, write_token_files
 from channelkpi.llm.tokens import Encoder
-from tests.llm.corpus import doc, frame, odd_docs, prose, tally
+from tests.llm.corpus import doc, frame, odd_docs, prose
 from tests.llm.plain import checksum, ids_of, tokenizer, unpacked, vocabulary_path
 
 FRAGMENTS = (
@@ -56,9 +57,8 @@ def test_files_hold_every_document_in_order(scattered, encoder, tmp_path, end_id
     found = read_token_files(scattered, folder).orderBy("start").collect()
     ids = [row.doc_id for row in found]
     assert ids == sorted(ids, key=lambda n: (n is None, n or 0))
-    assert tally([{"id": r.doc_id, "ids": (*unpacked(r.token_ids),)} for r in found], "id", "ids") == (
-        tally([{"id": r["doc_id"], "ids": (*ids_of(r["text"]), end_id)} for r in rows], "id", "ids")
-    )
+    expected = Counter((row["doc_id"], *ids_of(row["text"]), end_id) for row in rows)
+    assert Counter((row.doc_id, *unpacked(row.token_ids)) for row in found) == expected
 
     parts = pq.read_table(f"{folder}/manifest").sort_by("first_token").to_pylist()
     assert len(parts) > 1

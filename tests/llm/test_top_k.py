@@ -73,10 +73,12 @@ def test_scores_that_could_overflow_are_refused(spark):
 
 def test_quantizing_floors_and_leaves_out_unusable_embeddings(spark):
     embeddings = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], []]
-    table = pa.table({"vec_id": range(6), "embedding": pa.array(embeddings, pa.list_(pa.float32()))})
+    column = pa.array(embeddings, pa.list_(pa.float32()))
+    table = pa.table({"vec_id": range(6), "embedding": column})
     found = quantize(spark.createDataFrame(table), 64)
     assert by_key(found, "vec_id", "vector") == {0: [32, -1], 5: []}
 
 
 def test_the_report_equals_its_sql(spark, sample_dir):
-    assert_matches_sql(nearest_vectors(spark, sample_dir), sample_dir, definition("nearest_vectors"))
+    found = nearest_vectors(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, definition("nearest_vectors"))
