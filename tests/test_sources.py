@@ -172,7 +172,8 @@ def test_patches_replace_and_delete_by_key_across_folding(spark, out):
     publish_table(pairs(spark, **expected), out, "pairs")
     for keys, rows in (("ab", {"a": 10}), ("d", {"d": 4}), ("ad", {}), ("b", {"b": 20})):
         store = Store(spark, out, max_layers=1)
-        store.patch("pairs", pairs(spark, **dict.fromkeys(keys)).select("key"), pairs(spark, **rows))
+        changed = pairs(spark, **dict.fromkeys(keys)).select("key")
+        store.patch("pairs", changed, pairs(spark, **rows))
         store.commit()
         expected = {key: value for key, value in expected.items() if key not in keys} | rows
         assert dict(Store(spark, out).read("pairs").collect()) == expected
