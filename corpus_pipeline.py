@@ -2,10 +2,14 @@
 
 Each stage takes all that the one before it kept. All but the last return rows of their input with
 every column unchanged, whatever its name, and an empty table gives an empty one throughout.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelkpi.llm.exact_dedup import drop_exact_duplicates
@@ -13,6 +17,7 @@ from channelkpi.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from channelkpi.llm.near_dedup import drop_near_duplicates
 from channelkpi.llm.quality import drop_low_quality
 from channelkpi.llm.queries import DOCUMENT_SITES, packing_report, read_table
+from channelkpi.session import build_session
 from channelkpi.sources.store import Store
 
 
@@ -80,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             store.commit()
         docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="folder of the tables documents and labels")
+    parser.add_argument("output_dir", help="store that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline").getOrCreate(), options.input_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
