@@ -9,9 +9,10 @@ from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.numbers import fixed_point, money_sum
 from channelkpi.operators.declines import STEPS, drop_text, with_decline
 from channelkpi.operators.reshape import collect_map, collect_ordered, spread
+from channelkpi.session import materialize
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.csv_results import publish_csv
-from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.inputs import Inputs, summed_by_month
 from channelkpi.sources.schemas import GEOGRAPHY
 
 # Column name by months before the run, oldest first.
@@ -90,4 +91,6 @@ def mom_decline(
 ) -> DataFrame:
     """Show recent sales per category, name those that keep falling, and write them as CSV."""
     inputs = Inputs(spark, input_dir)
-    return publish_csv(decline_matrix(inputs.sales, inputs.categories, run), output_dir, CSV_ORDER)
+    recent = summed_by_month(inputs.sales.where(run.last_months(len(MONTH_COLUMNS)).holds()))
+    sums = materialize(recent.drop("purchase", "has_invoice"))
+    return publish_csv(decline_matrix(sums, inputs.categories, run), output_dir, CSV_ORDER)

@@ -13,33 +13,17 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import Run
 from channelkpi.functions.columns import any_of
-from channelkpi.functions.numbers import money_sum
 from channelkpi.kpis import turnover
 from channelkpi.kpis.customers import TREND_MONTHS, YOY_MONTHS
 from channelkpi.operators.joins import union_all
 from channelkpi.session import write_parquet
-from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.inputs import Inputs, summed_by_month
 from channelkpi.sources.schemas import GEOGRAPHY
 
 
 def monthly_sales(inputs: Inputs) -> DataFrame:
-    """Return the lines summed per dealer, geography, month and category.
-
-    Each sum carries the date of its latest line, so KPIs over whole months can take it for a line.
-    """
-
-    def build() -> DataFrame:
-        keys = ("dealer_code", *GEOGRAPHY, "sales_month", "aftersales_category", "blank_category")
-        return write_parquet(
-            inputs.sales.groupBy(*keys).agg(
-                money_sum("amount").alias("amount"),
-                money_sum("purchase").alias("purchase"),
-                F.max("invoice_date").alias("invoice_date"),
-                F.bool_or("has_invoice").alias("has_invoice"),
-            )
-        )
-
-    return inputs.once("monthly sales", build)
+    """Return `summed_by_month` of all lines."""
+    return inputs.once("monthly sales", lambda: write_parquet(summed_by_month(inputs.sales)))
 
 
 def geographies(inputs: Inputs) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from channelkpi.functions.numbers import money_sum
 from channelkpi.functions.text import is_blank
 from channelkpi.session import materialize, partition_count, use_all_cores
 from channelkpi.sources.categories import UNKNOWN, Categories
@@ -49,6 +50,20 @@ def sales_lines(lines: DataFrame, synonyms: Mapping[str, str] | None = None) ->
     )
 
 
+def summed_by_month(sales: DataFrame) -> DataFrame:
+    """Sum lines per dealer, geography, month and category.
+
+    Each sum carries the date of its latest line, so KPIs over whole months can take it for a line.
+    """
+    keys = ("dealer_code", *GEOGRAPHY, "sales_month", "aftersales_category", "blank_category")
+    return sales.groupBy(*keys).agg(
+        money_sum("amount").alias("amount"),
+        money_sum("purchase").alias("purchase"),
+        F.max("invoice_date").alias("invoice_date"),
+        F.bool_or("has_invoice").alias("has_invoice"),
+    )
+
+
 def dealer_geographies(sales: DataFrame) -> DataFrame:
     """Reduce lines to one row per dealer and geography, with its line count and date range."""
     return sales.groupBy("dealer_code", *GEOGRAPHY).agg(

@@ -132,7 +132,9 @@ def start_target_progress(
         touched = store.stage(added.select(*_DEALER_MONTH).distinct())
         months = months_of(touched)
         daily = store.read(_DAILY_SALES, months).join(touched, _DEALER_MONTH, "left_semi")
-        progress = target_progress(daily, dealer_months)
+        booked = F.col("cal_year").isin({month.year for month in months})
+        booked &= F.col("cal_month").isin({month.month for month in months})
+        progress = target_progress(daily, dealer_months.where(booked))
         if TARGET_PROGRESS in store:
             others = store.read(TARGET_PROGRESS, months).join(touched, _DEALER_MONTH, "left_anti")
             progress = progress.unionByName(others)
