@@ -10,6 +10,7 @@ from channelkpi.config import DEFAULT_RUN
 from channelkpi.kpis.decline import category_months
 from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.ranking import with_rank
+from channelkpi.profiles.entries import compute_entries
 from channelkpi.visits.lookups import latest_draft, search_visits
 from channelkpi.visits.saves import CAPTURE, current_records
 from tests.support.rows import line
@@ -56,6 +57,14 @@ def test_lines_that_are_partitioned_by_day_are_pruned(spark, tables, tmp_path, p
     assert sums.first().m1_sales == 100
 
 
+def test_all_kpis_of_a_run_share_three_passes_over_the_lines(spark, tables):
+    passes = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: passes.add(1) or True, "boolean").asNondeterministic()
+    inputs = Inputs(spark, tables(sellout_lines=[line()])).restricted(sellout_lines=counted())
+    compute_entries(inputs, DEFAULT_RUN)
+    assert passes.value == 3
+
+
 def test_a_body_is_parsed_once_and_old_saves_are_not_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(current_records(Inputs(spark, sample_dir)[CAPTURE.log], CAPTURE))
     assert plan.count("parseJson") == 1
