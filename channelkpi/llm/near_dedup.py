@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelkpi.llm.batches import flat_bytes, map_texts
+from channelkpi.llm.batches import flat_bytes, map_texts, with_valid_text
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash
 from channelkpi.llm.rows import numbered, row_key, seniority, take_documents, with_document
 from channelkpi.llm.set_links import (
@@ -108,7 +108,7 @@ def _candidate_families(
         with_document(wanted, docs.select("doc_id", "text"), row_key()).select(
             "node", "n_shingles", "centrality", "document.text"
         )
-    )
+    ).transform(with_valid_text)
     possible = prefix_links(texts.where("centrality > 0"), similarity)
     families = as_lookup(connected_components(likely.unionByName(possible)))
     return texts.join(families.toDF("node", "family"), "node")

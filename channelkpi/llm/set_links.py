@@ -11,15 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelkpi.llm.batches import map_texts
-from channelkpi.llm.shingles import overlaps, shingle_sets
+from channelkpi.llm.batches import CHUNK_BYTES, offsets_of, text_chunks
+from channelkpi.llm.shingles import overlaps, postings, shingle_sets
 from channelkpi.operators.components import connected_components
 from channelkpi.operators.joins import as_lookup
 from channelkpi.session import write_parquet
 
+_POSTING = "chunk bigint, shingle bigint, holders array<struct<node: bigint, n_shingles: bigint>>"
+_PREFIX = "node bigint, n_shingles bigint, shingle bigint, remaining bigint"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,25 +82,10 @@ def prefix_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     more than what either has left at their first common one. Texts that only have a passage in
     common are ruled out that way. The others are tied to one holder of that shingle.
     """
-
-    def hashes(texts: pa.Array) -> list[list[np.ndarray]]:
-        return [[each.view(np.int64) for each in shingle_sets(texts, similarity.width)]]
-
     percent = similarity.percent
-    shingles = map_texts(sets.select("node", "n_shingles", "text"), hashes, "hashes array<bigint>")
-    shingles = shingles.selectExpr("node", "n_shingles", "explode(hashes) AS shingle")
-    shared = as_lookup(shingles.groupBy("shingle").count().where("count > 1"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    largest_partner = f"{100 + percent:d} * remaining div {percent:d} - n_shingles"
     prefixes = write_parquet(
-        shingles.join(shared, "shingle")
-        .withColumn("remaining", F.row_number().over(common_first).cast("bigint"))
-        .where(f"100 * remaining >= {percent:d} * n_shingles")
-        .selectExpr(
-            "shingle",
-            "node",
-            "n_shingles",
-            f"{100 + percent:d} * remaining div {percent:d} - n_shingles AS largest_partner",
-        )
+        _prefixes(sets, similarity).withColumn("largest_partner", F.expr(largest_partner))
     )
     limits = as_lookup(
         prefixes.groupBy("shingle")
@@ -146,6 +134,42 @@ def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSiz
     )
 
 
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each set's shared shingles from which on enough are ``remaining`` for a link.
+
+    Texts are indexed in chunks before the shuffle, so a shingle that all of them hold travels as
+    one row per chunk.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            shingles, counts, places = postings(shingle_sets(chunk["text"], similarity.width))
+            holders = chunk.drop_columns("text").to_struct_array().take(places)
+            yield pa.record_batch(
+                {
+                    "chunk": pa.repeat(chunk["node"][0], len(shingles)),
+                    "shingle": shingles.view(np.int64),
+                    "holders": pa.ListArray.from_arrays(offsets_of(counts), holders),
+                }
+            )
+
+    def cut(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by([("count", "descending"), ("shingle", "ascending")])
+        holders = chunk["holders"].combine_chunks()
+        rows = pa.Table.from_struct_array(holders.flatten())
+        shingles = chunk["shingle"].take(holders.value_parent_indices())
+        rows = rows.append_column("shingle", shingles).sort_by("node")
+        nodes = rows["node"].to_numpy()
+        remaining = 1 + np.arange(len(nodes)) - np.searchsorted(nodes, nodes)
+        enough = 100 * remaining >= similarity.percent * rows["n_shingles"].to_numpy()
+        return rows.append_column("remaining", [remaining]).filter(enough)
+
+    lists = write_parquet(sets.select("node", "n_shingles", "text").mapInArrow(index, _POSTING))
+    counts = lists.groupBy("shingle").agg(F.sum(F.size("holders")).alias("count"))
+    shared = lists.join(as_lookup(counts.where("count > 1")), "shingle")
+    return shared.groupBy("chunk").applyInArrow(cut, _PREFIX)
+
+
 def _stray_links(members: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
     """Compare each family's strays with all of its blocks; return links between leaders."""
     strays = members.where("leader != hub")

@@ -46,14 +46,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_sorted_set(hashes[start:stop]) for start, stop in zip(starts, stops, strict=True)]
 
 
-def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """Return the matrix of how many shingles each two of ``sets`` have in common."""
-    sizes = [len(shingles) for shingles in sets]
+def postings(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct shingles, how many ``sets`` hold each, and those sets' places."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
-    repeats = np.unique_counts(shingles[order]).counts
-    owners = np.repeat(np.arange(len(sets)), sizes)[order][np.repeat(repeats > 1, repeats)]
-    repeats = repeats[repeats > 1]
+    holders = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]
+    return *np.unique_counts(shingles[order]), holders
+
+
+def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Return the matrix of how many shingles each two of ``sets`` have in common."""
+    _, repeats, owners = postings(sets)
+    owners, repeats = owners[np.repeat(repeats > 1, repeats)], repeats[repeats > 1]
     columns = np.repeat(np.arange(len(repeats)), repeats)
 
     common = np.zeros((len(sets), len(sets)), np.int64)
@@ -62,7 +66,7 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
         holds = np.zeros((len(sets), step), np.float32)
         holds[owners[start:stop], columns[start:stop] % step] = 1
         common += (holds @ holds.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
+    np.fill_diagonal(common, [len(each) for each in sets])
     return common
 
 
