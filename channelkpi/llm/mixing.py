@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.prefix_sums import with_prefix_sums
-from channelkpi.llm.rows import numbered, row_key, take_documents, word_count
+from channelkpi.llm.rows import fanned_out, numbered, row_key, take_documents, word_count
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import write_parquet
 
@@ -169,14 +169,10 @@ def _slots(sources: DataFrame) -> DataFrame:
         .where(f"point < {blocks}")
     )
     first_cell, last_cell = f"first_block div {_CELL_BLOCKS}", f"last_block div {_CELL_BLOCKS}"
-    # Two steps keep the arrays short for a source of any size.
-    owners = (
-        sources.where("blocks > 0")
-        .selectExpr("first_block", "first_block + blocks - 1 AS last_block")
-        .selectExpr("*", f"explode(sequence({first_cell}, {last_cell}, 4096)) AS stretch")
-        .repartition("first_block", "stretch")
-        .selectExpr("*", f"explode(sequence(stretch, least(stretch + 4095, {last_cell}))) AS cell")
+    spans = sources.where("blocks > 0").selectExpr(
+        "first_block", "first_block + blocks - 1 AS last_block"
     )
+    owners = fanned_out(spans, "cell", first_cell, last_cell)
     turns = write_parquet(
         with_prefix_sums(points, ["id"], slot=F.lit(1))
         .join(as_lookup(owners), "cell")

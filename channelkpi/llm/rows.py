@@ -16,6 +16,9 @@ from channelkpi.session import write_parquet
 # The characters that separate words.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# Rows are repeated in runs of this length, which keeps arrays short however many copies there are.
+_RUN_LENGTH = 4096
+
 
 def whole_text() -> Column:
     """Return ``text``, with null read as empty."""
@@ -43,6 +46,17 @@ def seniority(*first: Column) -> Column:
     return F.struct(*first, F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "row_no")
 
 
+def fanned_out(frame: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """Repeat each row for every ``name`` from ``first`` to ``last``, on many tasks if need be."""
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    run = f"sequence(_run, least(_run + {_RUN_LENGTH - 1}, {last}))"
+    return (
+        frame.selectExpr("*", f"explode(sequence({first}, {last}, {_RUN_LENGTH})) AS _run")
+        .repartition(tasks)
+        .selectExpr("* EXCEPT (_run)", f"explode({run}) AS {name}")
+    )
+
+
 def with_document(verdicts: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each of ``verdicts`` the row of ``docs`` with its ``row_key``, as struct ``document``.
 
@@ -55,10 +69,9 @@ def with_document(verdicts: DataFrame, docs: DataFrame, key: Column) -> DataFram
 def take_documents(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
     """Return one row of ``docs``, with all its columns, for each row of ``verdicts``."""
     copies = as_lookup(verdicts.groupBy("row_key").count())
-    # Repeating in two steps keeps the arrays short however many copies there are.
     return (
         with_document(copies, docs, key)
-        .selectExpr("document", "explode(sequence(count, 1, -65536)) AS to_go")
-        .selectExpr("document", "explode(sequence(1, least(to_go, 65536)))")
+        .selectExpr("document", f"explode(sequence(count, 1, -{_RUN_LENGTH})) AS to_go")
+        .selectExpr("document", f"explode(sequence(1, least(to_go, {_RUN_LENGTH})))")
         .select("document.*")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import CHUNK_BYTES, offsets_of, text_chunks
+from channelkpi.llm.rows import fanned_out
 from channelkpi.llm.shingles import overlaps, postings, shingle_sets
 from channelkpi.operators.components import connected_components
 from channelkpi.operators.joins import as_lookup
@@ -117,12 +118,10 @@ def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSiz
             "hub", "node", "n_shingles", "text", "blocks", "pmod(xxhash64(node), blocks) AS block"
         )
     )
-    with_hub = members.selectExpr(
-        "hub",
-        "explode(IF(node = hub, sequence(0, blocks - 1), array(block))) AS block",
-        "node != hub AS follows",
-        "node",
-        "text",
+    hubs = members.where("node = hub AND blocks > 1").withColumnRenamed("block", "home")
+    visiting_hubs = fanned_out(hubs, "block", "0", "blocks - 1").where("block != home").drop("home")
+    with_hub = members.unionByName(visiting_hubs).selectExpr(
+        "hub", "block", "node != hub AS follows", "node", "text"
     )
     leaders = leaders_in_tiles(with_hub, ["hub", "block"], similarity.links)
     leaders = write_parquet(leaders.distinct())
@@ -180,7 +179,10 @@ def _stray_links(members: DataFrame, similarity: Similarity, size: BlockSize) ->
     guests = (
         strays.join(batches, "hub")
         .withColumn("batch", F.expr("pmod(xxhash64(node), batches)"))
-        .withColumn("block", F.expr("explode(array_remove(sequence(0, blocks - 1), block))"))
+        .withColumnRenamed("block", "home")
+        .transform(fanned_out, "block", "0", "blocks - 1")
+        .where("block != home")
+        .drop("home")
     )
     tile = ["hub", "block", "batch"]
     meetings = hosts.unionByName(guests).selectExpr(*tile, "leader AS node", "text")
