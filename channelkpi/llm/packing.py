@@ -6,11 +6,12 @@ the tightest on top. A piece takes the gap that it would pop: its neighbour amon
 same height. Pieces that want the same gap are thereby served in order of rank, each getting the
 tightest that is left. Then the gaps shrink and the next pass begins.
 
-Only counts per size, of which there are at most twice the capacity, reach the coordinating process.
+Only counts per size, of which there are at most twice the capacity, are ever collected.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelkpi.functions.columns import quoted
 from channelkpi.llm.batches import binary_array, offsets_of, text_chunks, with_valid_text
 from channelkpi.llm.prefix_sums import with_prefix_sums
 from channelkpi.llm.rows import numbered
@@ -68,7 +70,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     empty table gives an empty result.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    size, rank = F.col("length").cast("bigint").alias("size"), F.xxhash64("*").alias("rank")
+    hashable = [quoted(name) for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    size, rank = F.col("length").cast("bigint").alias("size"), F.xxhash64(*hashable).alias("rank")
     rows = numbered(pieces.select(F.struct("*").alias("content"), size, rank))
     places = _place_all(rows.selectExpr("row_no AS id", "size", "rank"), capacity)
 
