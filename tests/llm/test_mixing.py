@@ -69,9 +69,13 @@ def test_a_budget_beyond_all_limits_and_sources_without_weight(spark):
 def test_odd_rows(spark):
     rows = [{**row, "size": len(words_of(row["text"]))} for row in odd_docs()]
     docs = frame(spark, rows)
-    found = mix_sources(docs, cyclic_weights(docs)).documents.collect()
+    mix = mix_sources(docs, cyclic_weights(docs))
+    found = mix.documents.collect()
     assert tally(found, "doc_id", "source", "size") == tally(rows, "doc_id", "source", "size")
     assert taken_by_source(found) == {None: 3 * 34, "web": 60_153 - 2 * 34}
+    copies = mixed_documents(docs, mix).collect()
+    assert set(copies) <= set(docs.collect()) and all(words_of(row.text) for row in copies)
+    assert tally(copies, "source")[None,] == 3
 
 
 def test_the_report_shares_out_all_words(spark, sample_dir, sample_docs):

@@ -57,6 +57,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     assert corpus_pipeline.run(spark, str(tmp_path), out).inputFiles() == packed.inputFiles()
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, tmp_path_factory):
+    folder, stages = tmp_path_factory.mktemp("labels"), dict(corpus_pipeline.STAGES)
+    pq.write_table(pa.table({"doc_id": [5], "quality": [1]}), folder / "labels.parquet")
+    docs = frame(spark, odd_docs(0))
+    return run_ahead(request, lambda name: stages[name](spark, docs, str(folder)).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality", [3, 4, 5, 5, 6, 6, None]),
+        ("exact_dedup", [2, 3, 4, 5, 6, 6, None]),
+        ("near_dedup", [0, 1, 2, 3, 4, 5, 6, 6, None, None]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_unaided(odd_results, name, ids):
+    kept = odd_results[name].result()
+    assert Counter(row.doc_id for row in kept) == Counter(ids)
+    assert not tally(kept, *SCHEMA.names) - tally(odd_docs(0), *SCHEMA.names)
+    assert set(tally(kept, *CLASHING)) == {("extra",) * len(CLASHING)}
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no_corpus")
