@@ -22,6 +22,7 @@ from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store, publish_table
 
 TABLE = "basket_gaps"
+MONTHS = 12
 
 _DEALER = ("country", "dealer_code")
 _PLACE = ("dealer_city", "district_area", "region")
@@ -44,24 +45,22 @@ def count_baskets(lines: DataFrame, categories: Categories, keys: Sequence[str])
     )
 
 
+def count_pairs(sales: DataFrame, categories: Categories, run: Run, period: Period) -> DataFrame:
+    """Compute how often each two categories share a basket, per country and dealer."""
+    lines = basket_lines(sales, categories, period).where(run.in_regions())
+    baskets = count_baskets(lines, categories, _DEALER)
+    return materialize(co_occurrence(baskets, _DEALER, len(categories)))
+
+
 def find_basket_gaps(
-    sales: DataFrame,
-    categories: Categories,
-    run: Run,
-    period: Period | None = None,
-    details: DataFrame | None = None,
+    of_dealer: DataFrame, categories: Categories, period: Period, details: DataFrame | None = None
 ) -> DataFrame:
-    """Compare each dealer's confidence of "X comes with Y" with its country's.
+    """Compare each dealer's confidence of "X comes with Y" in `count_pairs` with its country's.
 
     Confidence is the share of baskets with X that also hold Y. Only pairs where the dealer trails
     are kept, and a dealer that has X but never Y trails the most. The country includes the
-    dealer. The period defaults to the last twelve full months. Given `dealer_details`,
-    the rows also show each dealer's name and place.
+    dealer. Given `dealer_details`, the rows also show each dealer's name and place.
     """
-    period = period or run.last_months(12)
-    lines = basket_lines(sales, categories, period).where(run.in_regions())
-    baskets = count_baskets(lines, categories, _DEALER)
-    of_dealer = materialize(co_occurrence(baskets, _DEALER, len(categories)))
     sums = ", ".join(f"sum(together[{index}])" for index in range(len(categories)))
     of_country = of_dealer.groupBy("country", "item").agg(F.expr(f"array({sums}) AS in_country"))
 
@@ -81,14 +80,10 @@ def find_basket_gaps(
 
 
 def dealer_details(
-    sales: DataFrame,
-    dealers: DataFrame,
-    categories: Categories,
-    run: Run,
-    period: Period | None = None,
+    sales: DataFrame, dealers: DataFrame, categories: Categories, run: Run, period: Period
 ) -> DataFrame:
     """Return each dealer's registered name, and the greatest place values on its baskets."""
-    lines = basket_lines(sales, categories, period or run.last_months(12)).where(run.in_regions())
+    lines = basket_lines(sales, categories, period).where(run.in_regions())
     names = dealers.selectExpr("dealer_code", "dealer_name AS dealer_master_name")
     # A plain max of text would sort all lines, as Spark drops a distinct that stands before it.
     return (
@@ -130,10 +125,14 @@ def basket_gaps(
     run: Run = DEFAULT_RUN,
     period: Period | None = None,
 ) -> DataFrame:
-    """Find co-purchase gaps against the country, and store them as the table ``basket_gaps``."""
-    inputs = Inputs(spark, input_dir)
+    """Find co-purchase gaps against the country, and store them as the table ``basket_gaps``.
+
+    The period defaults to the last twelve full months.
+    """
+    inputs, period = Inputs(spark, input_dir), period or run.last_months(MONTHS)
+    pairs = count_pairs(inputs.sales, inputs.categories, run, period)
     details = dealer_details(inputs.sales, inputs.dealers, inputs.categories, run, period)
-    gaps = find_basket_gaps(inputs.sales, inputs.categories, run, period, details)
+    gaps = find_basket_gaps(pairs, inputs.categories, period, details)
     return publish_table(gaps, output_dir, TABLE, basket_run=run.name)
 
 
@@ -142,4 +141,6 @@ def basket_gaps_of(inputs: Inputs, run: Run, tables_dir: str | None) -> DataFram
     store = Store(inputs.spark, tables_dir)
     if store.notes.get("basket_run") == run.name:
         return store.read(TABLE)
-    return find_basket_gaps(inputs.sales, inputs.categories, run)
+    period = run.last_months(MONTHS)
+    pairs = count_pairs(inputs.sales, inputs.categories, run, period)
+    return find_basket_gaps(pairs, inputs.categories, period)

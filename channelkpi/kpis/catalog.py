@@ -63,9 +63,11 @@ def _of_targets(compare: Callable[..., DataFrame], inputs: Inputs, run: Run) ->
 
 
 def _basket_gaps(inputs: Inputs, run: Run) -> DataFrame:
-    categories, dealers = inputs.categories, rollups.register(inputs)
-    details = baskets.dealer_details(rollups.monthly_sales(inputs), dealers, categories, run)
-    return baskets.find_basket_gaps(inputs.sales, categories, run, details=details)
+    categories, period = inputs.categories, run.last_months(baskets.MONTHS)
+    pairs = baskets.count_pairs(inputs.sales, categories, run, period)
+    sums, dealers = rollups.monthly_sales(inputs), rollups.register(inputs)
+    details = baskets.dealer_details(sums, dealers, categories, run, period)
+    return baskets.find_basket_gaps(pairs, categories, period, details)
 
 
 def _category_mix(inputs: Inputs, run: Run) -> DataFrame:
