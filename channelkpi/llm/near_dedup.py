@@ -17,14 +17,9 @@ from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import flat_bytes, map_texts, with_valid_text
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash
+from channelkpi.llm.prefix_filter import prefix_links
 from channelkpi.llm.rows import numbered, row_key, seniority, take_documents, with_document
-from channelkpi.llm.set_links import (
-    BlockSize,
-    Similarity,
-    confirmed_components,
-    leaders_in_tiles,
-    prefix_links,
-)
+from channelkpi.llm.set_links import BlockSize, Similarity, confirmed_components, leaders_in_tiles
 from channelkpi.llm.shingles import shingle_sets
 from channelkpi.operators.components import connected_components
 from channelkpi.operators.joins import as_lookup
