@@ -104,11 +104,13 @@ def find_secrets(
 def identifier_words(docs: DataFrame, count: int = 500, min_identifiers: int = 3) -> list[str]:
     """Return the ``count`` words that most snake-case and camel-case names in ``docs`` contain.
 
-    Names are counted once however often they occur, so a much copied key teaches nothing.
+    Names are counted once however often they occur, so a much copied key teaches nothing. Texts
+    with neither an underscore nor a capital inside a word are spared the costly pattern.
     """
     names = r"(?<!\w)[A-Za-z][a-z]++(?:_[a-z]{2,}+|[A-Z][a-z]{2,}+){1,12}+(?!\w)"
     found = (
-        docs.select(F.explode(F.regexp_extract_all("text", F.lit(names), 0)).alias("name"))
+        docs.where(F.col("text").contains("_") | F.col("text").rlike("[A-Z](?<=[a-z].)"))
+        .select(F.explode(F.regexp_extract_all("text", F.lit(names), 0)).alias("name"))
         .distinct()
         .selectExpr("explode(regexp_extract_all(name, '[A-Za-z][a-z]{3,31}', 0)) AS word")
         .groupBy(F.lower("word").alias("word"))
