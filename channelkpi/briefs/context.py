@@ -122,7 +122,7 @@ def request_stale_briefs(
         lambda: store.stage(known_briefs(store, inputs)),
         lambda: read_benchmarks(inputs),
     )
-    stale = store.stage(find_stale(profiles, briefs).select("dealer_code"))
+    stale = find_stale(profiles, briefs)
     requests = build_requests(
         profiles.join(stale, "dealer_code", "left_semi"),
         benchmarks,

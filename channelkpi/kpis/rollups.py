@@ -42,35 +42,33 @@ def register(inputs: Inputs) -> DataFrame:
 
 def monthly_customers(inputs: Inputs, run: Run) -> DataFrame:
     """Return the number of distinct ``customers`` per dealer in the months that KPIs compare."""
-    counts = _distinct_counts(inputs, run).where("kind = 'customer'")
+    counts = _distinct_counts(inputs, run, run.month(1)).where("kind = 'customer'")
     return counts.selectExpr("dealer_code", "sales_month", "codes AS customers")
 
 
 def measured_turnover(inputs: Inputs, run: Run) -> DataFrame:
     """Return what `turnover.measure_turnover` gives for the lines."""
+    sales = monthly_sales(inputs)
+    month = turnover.reporting_month(sales, run)
     invoices = (
-        _distinct_counts(inputs, run)
+        _distinct_counts(inputs, run, month)
         .where("kind = 'invoice'")
         .withColumn("invoice_date", F.col("sales_month"))
     )
-    sales, month = monthly_sales(inputs), _reporting_month(inputs, run)
     activity = turnover.monthly_activity(union_all([sales, invoices]), month, F.sum("codes"))
     return turnover.compare_with_baselines(activity, sales, month, run)
 
 
-def _reporting_month(inputs: Inputs, run: Run) -> date:
-    return inputs.once(
-        f"reporting month {run.month(0)}",
-        lambda: turnover.reporting_month(monthly_sales(inputs), run),
-    )
-
+def _distinct_counts(inputs: Inputs, run: Run, reporting_month: date) -> DataFrame:
+    """Count ``codes`` per month: customers by dealer, and invoices by country and dealer.
 
-def _distinct_counts(inputs: Inputs, run: Run) -> DataFrame:
-    """Count ``codes`` per month: customers by dealer, and invoices by country and dealer."""
+    The customer KPIs do not wait to learn the turnover's ``reporting_month``. They name the last
+    full month, which it is unless the feed has stalled or runs ahead; then this pass is made twice.
+    """
 
     def build() -> DataFrame:
         for_customers = any_of(map(run.in_month, TREND_MONTHS | YOY_MONTHS))
-        for_invoices = turnover.measured_period(_reporting_month(inputs, run)).holds()
+        for_invoices = turnover.measured_period(reporting_month).holds()
         kinds = F.array(F.when(for_customers, "customer"), F.when(for_invoices, "invoice"))
         return write_parquet(
             inputs.sales.where(for_customers | for_invoices)
@@ -87,4 +85,4 @@ def _distinct_counts(inputs: Inputs, run: Run) -> DataFrame:
             .agg(F.count_distinct("code").alias("codes"))
         )
 
-    return inputs.once(f"distinct counts {run.month(0)}", build)
+    return inputs.once(f"distinct counts {run.month(0)} {reporting_month}", build)

@@ -57,12 +57,15 @@ def test_lines_that_are_partitioned_by_day_are_pruned(spark, tables, tmp_path, p
     assert sums.first().m1_sales == 100
 
 
-def test_all_kpis_of_a_run_share_three_passes_over_the_lines(spark, tables):
+@pytest.mark.parametrize(
+    ("latest_day", "expected"), [("2026-07-14", 3), ("2026-06-10", 4)], ids=["current", "stalled"]
+)
+def test_all_kpis_of_a_run_share_their_passes_over_the_feed(spark, tables, latest_day, expected):
     passes = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda: passes.add(1) or True, "boolean").asNondeterministic()
-    inputs = Inputs(spark, tables(sellout_lines=[line()])).restricted(sellout_lines=counted())
-    compute_entries(inputs, DEFAULT_RUN)
-    assert passes.value == 3
+    inputs = Inputs(spark, tables(sellout_lines=[line(day=latest_day)]))
+    compute_entries(inputs.restricted(sellout_lines=counted()), DEFAULT_RUN)
+    assert passes.value == expected
 
 
 def test_a_body_is_parsed_once_and_old_saves_are_not_shuffled(spark, sample_dir, plan_of):
