@@ -44,11 +44,11 @@ def test_a_second_load_takes_in_only_the_saves_that_are_new(spark, tables, out):
 
 def test_long_numbers_and_unpaired_surrogates_come_back_equal(spark, tables):
     values = ["1234567890" * 4 + "123", "1e400", "-1.5E-7", "9" * 1001, "0." + "0" * 40 + "1"]
-    values += [r'"a\ud83d"', r'"\ude00😀\\ud83d"', r'"﷐d800"', '"﷐number"']
-    values += [r'{"1e5 \"": [1e5, "1e5", true], "\ud800": {"﷐number": "7"}}']
+    values += [r'"a\ud83d"', r'"\ude00\ud83d\ude00\\ud83d"', r'"\ufdd0d800"', '"\ufdd0number"']
+    values += [r'{"1e5 \"": [1e5, "1e5", true], "\ud800": {"\ufdd0number": "7"}}']
     values += ["[" * 900 + "]" * 900]
     saves = [save(n, f'{{"form_data": {v}}}', visit=f"V{n}") for n, v in enumerate(values)]
-    keys = [r'"\ud800"', r'"\ud801"', '"?"', r'"﷐d800"']
+    keys = [r'"\ud800"', r'"\ud801"', '"?"', r'"\ufdd0d800"']
     saves += [save(50 + n, f'{{"visit_id": {key}}}') for n, key in enumerate(keys)]
     refused = ["1e5", '{"visit_id": 1e5}', '{"a": 01e5}', '{"a": 1e}', "{1e5: 1}"]
     folder = tables(visit_saves=saves + [save(90 + n, body) for n, body in enumerate(refused)])
