@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelkpi.llm.rows import row_key
+from channelkpi.llm.rows import row_key, take_documents
 from channelkpi.llm.text_classifier import fit_classifier, with_features
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import write_parquet
@@ -85,9 +85,8 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, sites: Sites) -> DataFrame:
     """Return the rows that `score_quality` keeps, with all their columns."""
-    rejected = score_quality(docs, labels, sites).where("NOT kept").select("row_key").distinct()
-    rows = docs.select(row_key(*sites.columns()), F.struct("*").alias("document"))
-    return rows.join(as_lookup(rejected), "row_key", "left_anti").select("document.*")
+    kept = score_quality(docs, labels, sites).where("kept")
+    return take_documents(docs, kept, row_key(*sites.columns()))
 
 
 def with_site_posteriors(evidence: DataFrame) -> DataFrame:
