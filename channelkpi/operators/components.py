@@ -19,13 +19,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     whichever of itself and its neighbours has the lowest hash, and the links are redrawn between
     the joined nodes. The graph shrinks by a constant factor per pass whatever its shape, so even
     a chain needs only logarithmically many, and no neighbourhood is ever gathered in one place.
+
+    In every other pass a node may not choose itself. All leaves of a star then join at once,
+    where otherwise only those with a higher hash than its centre would.
     """
     passes = []
     links = materialize(links.where("a != b").select("a", "b").distinct())
     while not passes or not links.isEmpty():
+        may_stay = F.lit(len(passes) % 2 == 1)
         joins = as_lookup(
             links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
             .selectExpr("node", "explode(ends) AS near")
+            .where(may_stay | F.expr("near != node"))
             .groupBy("node")
             .agg(F.expr(f"min_by(near, xxhash64({len(passes)}, near)) AS component"))
         )
