@@ -2,8 +2,9 @@
 
 1. Every text is sketched, and texts with equal shingle sets become one node.
 2. Nodes that agree in a band of registers meet in a bucket.
-3. Within a bucket, the collision-corrected estimate ties likely copies into families. Members of
-   buckets that are too crowded for that are tied by an exact filter instead, so none is lost.
+3. Within a bucket, the collision-corrected estimate ties likely copies into families of bounded
+   size. Members of buckets that are too crowded for that are sorted anew by an exact filter, so
+   none is lost: into small buckets, and into crowds, each of which is a family.
 4. Links within each family are confirmed on the full sets, and their components are the result.
 """
 
@@ -53,7 +54,7 @@ def find_near_duplicates(
         .agg(F.min(seniority()).alias("senior"))
         .withColumn("node", F.col("senior.row_no"))
     )
-    candidates = _candidate_families(docs, sets, similarity, sketch, max_bucket)
+    candidates = _candidate_families(docs, sets, similarity, sketch, max_bucket, block_size.sets)
     components = confirmed_components(candidates, similarity, block_size)
     return rows.join(_keepers(sets, components), "digest", "left").selectExpr(
         "doc_id",
@@ -82,21 +83,30 @@ def _sketches(docs: DataFrame, similarity: Similarity, sketch: HyperMinHash) ->
 
 
 def _candidate_families(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, sketch: HyperMinHash, max_bucket: int
+    docs: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    sketch: HyperMinHash,
+    max_bucket: int,
+    max_chain: int,
 ) -> DataFrame:
-    """Return the sets that may have a link, each with its text and a ``family`` to look in."""
+    """Return the sets that may have a link, with their text, once per ``family`` to look in."""
     bands = sets.select("node", F.explode(sketch.band_keys("registers")).alias("bucket"))
     shared = as_lookup(bands.groupBy("bucket").count().where("count > 1"))
     meetings = write_parquet(bands.join(shared, "bucket"))
     is_crowded = F.col("count") > max_bucket
-    likely = write_parquet(_likely_links(meetings.where(~is_crowded), sets, similarity, sketch))
-
     # The more of a set's bands are crowded, the nearer it is to the middle of its crowd.
+    crowded = as_lookup(
+        meetings.where(is_crowded).groupBy("node").agg(F.count("*").alias("centrality"))
+    )
+    unsorted = crowded.selectExpr("node", "0 AS crowd")
+    likely = _likely_links(meetings.where(~is_crowded), unsorted, sets, similarity, sketch)
+
     wanted = (
-        likely.selectExpr("explode(array(a, b)) AS node", "0 AS crowded")
-        .unionByName(meetings.where(is_crowded).selectExpr("node", "1 AS crowded"))
+        likely.selectExpr("explode(array(a, b)) AS node", "0 AS centrality")
+        .unionByName(crowded)
         .groupBy("node")
-        .agg(F.sum("crowded").alias("centrality"))
+        .agg(F.max("centrality").alias("centrality"))
         .join(sets.select("node", "n_shingles", "senior.row_key"), "node")
     )
     texts = write_parquet(
@@ -104,15 +114,52 @@ def _candidate_families(
             "node", "n_shingles", "centrality", "document.text"
         )
     ).transform(with_valid_text)
-    possible = prefix_links(texts.where("centrality > 0"), similarity)
-    families = as_lookup(connected_components(likely.unionByName(possible)))
-    return texts.join(families.toDF("node", "family"), "node")
+
+    crowds, regrouped = _sort_crowded(texts.where("centrality > 0"), similarity, max_bucket)
+    likely = likely.unionByName(_likely_links(regrouped, crowds, sets, similarity, sketch))
+    # Crowds get negative numbers, since a member may lead another family as well.
+    families = _likely_families(likely, max_chain).union(crowds.selectExpr("node", "-1 - crowd"))
+    return texts.join(as_lookup(families), "node")
+
+
+def _sort_crowded(
+    texts: DataFrame, similarity: Similarity, max_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return ``node, crowd`` and ``node, bucket``; any two linked texts share one or the other.
+
+    Only a shingle with many holders makes a crowd, so a few odd texts cannot merge two crowds.
+    """
+    possible, is_common = prefix_links(texts, similarity), F.col("holders") > max_bucket
+    crowds = as_lookup(connected_components(possible.where(is_common)).toDF("node", "crowd"))
+    return crowds, possible.where(~is_common).selectExpr("a AS node", "shingle AS bucket")
+
+
+def _likely_families(likely: DataFrame, max_chain: int) -> DataFrame:
+    """Make one ``family`` of all that ``likely`` links connect, so that each text travels once.
+
+    Links can chain on without end. Where they connect over ``max_chain`` sets, each leader ``b``
+    forms a family with its own followers instead, of which its buckets hold a bounded number.
+    """
+    chains = write_parquet(connected_components(likely).toDF("b", "chain"))
+    short = as_lookup(chains.groupBy("chain").count().where(F.col("count") <= max_chain))
+    return (
+        likely.join(chains.join(short, "chain", "left_semi"), "b", "left")
+        .selectExpr("explode(array(a, b)) AS node", "coalesce(chain, b) AS family")
+        .distinct()
+    )
 
 
 def _likely_links(
-    meetings: DataFrame, sets: DataFrame, similarity: Similarity, sketch: HyperMinHash
+    meetings: DataFrame,
+    crowds: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    sketch: HyperMinHash,
 ) -> DataFrame:
-    """Tie together the members of each bucket whose estimated similarity is high enough."""
+    """Tie together the members of each bucket whose estimated similarity is high enough.
+
+    A bucket that lies wholly in one of ``crowds`` is passed over, as that is searched anyway.
+    """
     threshold = similarity.percent / 100
 
     def is_likely(members: pa.StructArray) -> np.ndarray:
@@ -124,14 +171,20 @@ def _likely_links(
 
     # Close copies meet in many bands, and are looked at once.
     members = (
-        meetings.groupBy("bucket")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        meetings.join(crowds, "node", "left")
+        .groupBy("bucket")
+        .agg(
+            F.sort_array(F.collect_list("node")).alias("nodes"),
+            F.expr("count(crowd) = count(*) AND min(crowd) = max(crowd) AS in_one_crowd"),
+        )
+        .where("size(nodes) > 1 AND NOT in_one_crowd")
         .select("nodes")
         .distinct()
         .selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node")
         .join(sets.select("node", "n_shingles", "registers"), "node")
     )
-    return leaders_in_tiles(members, ["bucket"], is_likely).where("node != leader").toDF("a", "b")
+    leaders = leaders_in_tiles(members, ["bucket"], is_likely)
+    return write_parquet(leaders.where("node != leader").selectExpr("node AS a", "leader AS b"))
 
 
 def _keepers(sets: DataFrame, components: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ _PREFIX = "node bigint, n_shingles bigint, shingle bigint, remaining bigint"
 def prefix_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Return links ``a``, ``b`` that connect at least all ``sets`` that are truly linked.
 
-    A set that might have a partner among the holders of a shingle is tied to the smallest of them.
+    Each set ``a`` that might have a partner among the ``holders`` of a ``shingle`` is tied to the
+    smallest of them.
     """
     percent = similarity.percent
     largest_partner = f"{100 + percent:d} * remaining div {percent:d} - n_shingles"
@@ -52,7 +53,7 @@ def prefix_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         prefixes.join(limits, "shingle")
         .where("smallest.n_shingles <= largest_partner AND n_shingles <= largest")
-        .selectExpr("node AS a", "smallest.node AS b")
+        .selectExpr("shingle", "holders", "node AS a", "smallest.node AS b")
     )
 
 

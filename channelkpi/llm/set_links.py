@@ -1,7 +1,7 @@
 """Exact similarity links between shingle sets, for groups of any size.
 
-Sets are rows of a unique ``node``, ``n_shingles`` and ``text``. Pairs are only ever compared inside
-a bounded tile, which returns one link per member and not one per pair.
+Sets are rows of ``node``, ``n_shingles`` and ``text``. Pairs are only ever compared inside a
+bounded tile, which returns one link per member and not one per pair.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from channelkpi.llm.rows import fanned_out
 from channelkpi.llm.shingles import overlaps, shingle_sets
 from channelkpi.operators.components import connected_components
-from channelkpi.operators.joins import as_lookup
+from channelkpi.operators.joins import as_lookup, union_all
 from channelkpi.session import write_parquet
 
 
@@ -52,8 +52,9 @@ def leaders_in_tiles(
 ) -> DataFrame:
     """Give each ``node`` of each tile the first member that it is connected to, as ``leader``.
 
-    A tile is a bounded group of rows with equal ``tile`` columns. Its members are ordered by the
-    other columns, and ``linked`` turns them into a symmetric boolean matrix.
+    A tile is a bounded group of rows with equal ``tile`` columns, which are long integers and are
+    passed on. Its members are ordered by the other columns, and ``linked`` turns them into a
+    symmetric boolean matrix.
     """
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,61 +64,59 @@ def leaders_in_tiles(
                 each.values.field("node").to_numpy()[_first_reachable(linked(each.values))]
                 for each in tiles
             ]
+            keys = {name: batch[name].take(tiles.value_parent_indices()) for name in tile}
             nodes = tiles.flatten().field("node")
-            yield pa.record_batch({"node": nodes, "leader": np.concatenate(leaders)})
+            yield pa.record_batch({**keys, "node": nodes, "leader": np.concatenate(leaders)})
 
     member = F.struct(*rows.drop(*tile).columns)
     tiles = rows.groupBy(*tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
-    return tiles.select("members").mapInArrow(lead, "node bigint, leader bigint")
+    return tiles.mapInArrow(lead, ", ".join(f"{name} bigint" for name in (*tile, "node", "leader")))
 
 
 def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
-    """Split each ``family`` of ``sets`` into what true links connect; return ``node, component``.
+    """Find the true links within each ``family``; return each linked ``node``'s ``component``.
 
-    A large family is cut into blocks. Each is compared within itself and with the family's hub,
-    its member of greatest ``centrality``, which ties most near copies together in linear work.
-    Only the strays that did not reach the hub are then compared with all the other blocks.
+    A set may be in several families. A large one is cut into blocks. Each is compared within
+    itself and with the family's hub, its member of greatest ``centrality``, which ties most near
+    copies together in linear work. Only the strays that did not reach the hub are then compared
+    with all the other blocks.
     """
     hub = F.max(F.struct("centrality", "node"))["node"].alias("hub")
     families = as_lookup(sets.groupBy("family").agg(hub, size.blocks_needed().alias("blocks")))
     members = write_parquet(
-        sets.join(families, "family").selectExpr(
-            "hub", "node", "n_shingles", "text", "blocks", "pmod(xxhash64(node), blocks) AS block"
-        )
+        sets.join(families, "family").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     )
     hubs = members.where("node = hub AND blocks > 1").withColumnRenamed("block", "home")
     visiting_hubs = fanned_out(hubs, "block", "0", "blocks - 1").where("block != home").drop("home")
     with_hub = members.unionByName(visiting_hubs).selectExpr(
-        "hub", "block", "node != hub AS follows", "node", "text"
+        "family", "block", "node != hub AS follows", "node", "text"
     )
-    leaders = leaders_in_tiles(with_hub, ["hub", "block"], similarity.links)
-    leaders = write_parquet(leaders.distinct())
+    leaders = leaders_in_tiles(with_hub, ["family", "block"], similarity.links)
+    leaders = write_parquet(leaders.drop("block").distinct())
 
-    bridges = _stray_links(members.where("blocks > 1").join(leaders, "node"), similarity, size)
-    merged = connected_components(bridges).toDF("leader", "component")
-    return leaders.join(merged, "leader", "left").selectExpr(
-        "node", "coalesce(component, leader) AS component"
-    )
+    in_blocks = members.where("blocks > 1").join(leaders, ["family", "node"])
+    links = union_all([leaders, _stray_links(in_blocks, similarity, size)])
+    return connected_components(links.selectExpr("node AS a", "leader AS b"))
 
 
 def _stray_links(members: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
     """Compare each family's strays with all of its blocks; return links between leaders."""
     strays = members.where("leader != hub")
-    batches = as_lookup(strays.groupBy("hub").agg(size.blocks_needed().alias("batches")))
-    hosts = members.join(batches, "hub").withColumn(
+    batches = as_lookup(strays.groupBy("family").agg(size.blocks_needed().alias("batches")))
+    hosts = members.join(batches, "family").withColumn(
         "batch", F.expr("explode(sequence(0, batches - 1))")
     )
     guests = (
-        strays.join(batches, "hub")
+        strays.join(batches, "family")
         .withColumn("batch", F.expr("pmod(xxhash64(node), batches)"))
         .withColumnRenamed("block", "home")
         .transform(fanned_out, "block", "0", "blocks - 1")
         .where("block != home")
         .drop("home")
     )
-    tile = ["hub", "block", "batch"]
+    tile = ["family", "block", "batch"]
     meetings = hosts.unionByName(guests).selectExpr(*tile, "leader AS node", "text")
-    return leaders_in_tiles(meetings, tile, similarity.links).toDF("a", "b")
+    return leaders_in_tiles(meetings, tile, similarity.links)
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
