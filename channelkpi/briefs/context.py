@@ -52,15 +52,15 @@ def wording_rules(kpi_rules: DataFrame) -> Column:
 def build_requests(
     profiles: DataFrame,
     benchmarks: DataFrame,
-    captures: DataFrame,
+    digests: DataFrame,
     kpi_rules: DataFrame,
     categories: Categories,
     include_baskets: bool = False,
 ) -> DataFrame:
     """Return a prompt per profile, beside the parts that it was made from.
 
-    The figures stand on one line of JSON ahead of any text that people typed. ``include_baskets``
-    adds the top co-purchase gaps.
+    The figures stand on one line of JSON ahead of any text that people typed, such as the
+    ``digests`` of `visit_digests`. ``include_baskets`` adds the top co-purchase gaps.
     """
     facts = [F.struct(*[f"kpis.{kpi}" for kpi in QUOTED_BLOCKS]).alias("kpis")]
     facts += ["benchmark_type", "peers", "opportunities", "risks"]
@@ -68,7 +68,7 @@ def build_requests(
     context = (
         with_mix_lists(profiles, categories)
         .select("*", "kpis.abc_segmentation.country", "kpis.abc_segmentation.segment")
-        .join(visit_digests(captures), "dealer_code", "left")
+        .join(digests, "dealer_code", "left")
     )
     if include_baskets:
         context = with_cross_sell(context)
@@ -116,17 +116,18 @@ def request_stale_briefs(
     store: Store, inputs: Inputs, run: Run, include_baskets: bool = False
 ) -> DataFrame:
     """Store and return a request for each profile without a valid brief. The caller commits."""
-    profiles, briefs, benchmarks = side_by_side(
+    profiles, briefs, digests, benchmarks = side_by_side(
         inputs.spark,
         lambda: brief_profiles(store, inputs, run, include_baskets),
         lambda: store.stage(known_briefs(store, inputs)),
+        lambda: store.stage(visit_digests(current_records(inputs[CAPTURE.log], CAPTURE))),
         lambda: read_benchmarks(inputs),
     )
     stale = find_stale(profiles, briefs)
     requests = build_requests(
         profiles.join(stale, "dealer_code", "left_semi"),
         benchmarks,
-        current_records(inputs[CAPTURE.log], CAPTURE),
+        digests,
         inputs["kpi_rules"],
         inputs.categories,
         include_baskets,

@@ -16,7 +16,7 @@ from channelkpi.config import DEFAULT_RUN, Period, Run
 from channelkpi.functions.numbers import count_percent
 from channelkpi.operators.itemsets import co_occurrence
 from channelkpi.operators.joins import as_lookup
-from channelkpi.session import materialize, partition_count, use_all_cores
+from channelkpi.session import materialize, partition_count, side_by_side, use_all_cores
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store, publish_table
@@ -130,9 +130,13 @@ def basket_gaps(
     The period defaults to the last twelve full months.
     """
     inputs, period = Inputs(spark, input_dir), period or run.last_months(MONTHS)
-    pairs = count_pairs(inputs.sales, inputs.categories, run, period)
-    details = dealer_details(inputs.sales, inputs.dealers, inputs.categories, run, period)
-    gaps = find_basket_gaps(pairs, inputs.categories, period, details)
+    sales, categories = inputs.sales, inputs.categories
+    pairs, details = side_by_side(
+        spark,
+        lambda: count_pairs(sales, categories, run, period),
+        lambda: as_lookup(dealer_details(sales, inputs.dealers, categories, run, period)),
+    )
+    gaps = find_basket_gaps(pairs, categories, period, details)
     return publish_table(gaps, output_dir, TABLE, basket_run=run.name)
 
 

@@ -17,6 +17,7 @@ from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
 from channelkpi.visits.last_visit import last_visits
+from channelkpi.visits.last_visit import visit_digests
 from channelkpi.visits.saves import CAPTURE, current_records, judge_saves, submissions
 
 # The UTC clock time on the run date at which the job is scheduled.
@@ -51,7 +52,8 @@ def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime)
     answers = materialize(since_start.join(stale, of_run, "left_semi"))
     briefs = with_last_visit(newest_briefs(answers), captures)
     wanted = profiles.join(stale, of_run, "left_semi")
-    requests = build_requests(wanted, benchmarks, captures, inputs["kpi_rules"], inputs.categories)
+    digests = visit_digests(captures)
+    requests = build_requests(wanted, benchmarks, digests, inputs["kpi_rules"], inputs.categories)
     side_by_side(
         inputs.spark,
         lambda: store.replace(REQUESTS, requests),
