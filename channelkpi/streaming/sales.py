@@ -22,6 +22,7 @@ TARGET_PROGRESS = "target_progress"
 _MONTHLY_SALES = "monthly_sales"
 _MONTHLY_CUSTOMERS = "monthly_customers"
 _MONTHLY_PLACES = "monthly_places"
+_PLACES = "places"
 _DAILY_SALES = "daily_sales"
 _DEALER_MONTH = ["dealer_code", "sales_month"]
 
@@ -36,6 +37,13 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def _record_places(store: Store, added: DataFrame) -> None:
+    """Keep each geography of a dealer once, so that no batch reads those of all past months."""
+    monthly = added if _PLACES in store else store.read(_MONTHLY_PLACES)
+    places = monthly.drop("sales_month").distinct()
+    store.insert_new(_PLACES, places, places.columns)
+
+
 def start_kpi_refresh(
     lines: DataFrame, categories: Categories, run: Run, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -47,15 +55,15 @@ def start_kpi_refresh(
     """
 
     def take_in(store: Store, sales: DataFrame) -> None:
-        def add(table: str, columns: list[str], fold: Fold) -> None:
+        def add(table: str, columns: list[str], fold: Fold) -> DataFrame:
             rows = sales.select("dealer_code", "sales_month", *columns)
-            store.append(table, fold(rows), by_month=True, fold=fold)
+            return store.append(table, fold(rows), by_month=True, fold=fold)
 
         side_by_side(
             store.spark,
             lambda: add(_MONTHLY_SALES, ["aftersales_category", "amount"], _summed),
             lambda: add(_MONTHLY_CUSTOMERS, ["customer_code"], _distinct),
-            lambda: add(_MONTHLY_PLACES, list(GEOGRAPHY), _distinct),
+            lambda: _record_places(store, add(_MONTHLY_PLACES, list(GEOGRAPHY), _distinct)),
         )
         republish_kpis(store, categories, run)
 
@@ -78,9 +86,8 @@ def republish_kpis(store: Store, categories: Categories, run: Run) -> None:
         store.replace("mom_decline", declines)
 
     def publish_trend() -> None:
-        places = store.read(_MONTHLY_PLACES).drop("sales_month").distinct()
         customers = monthly_customers(recent(_MONTHLY_CUSTOMERS), run, TREND_MONTHS)
-        trend = judge_customer_trend(customers, places, run)
+        trend = judge_customer_trend(customers, store.read(_PLACES), run)
         store.replace("customer_trend", trend)
 
     side_by_side(store.spark, publish_declines, publish_trend)

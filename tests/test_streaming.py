@@ -149,6 +149,26 @@ def test_republished_kpis(spark, awkward_dir, out):
     assert_matches_sql(decline_watchlist(store), awkward_dir, definition("decline_watchlist"))
 
 
+def test_a_batch_reads_no_old_month_and_still_knows_its_places(spark, tables, out, monkeypatch):
+    lines = [line(day="2025-01-10", dealer_city="Former"), line(day="2026-06-10")]
+    folder = tables(sellout_lines=lines)
+    start = partial(start_kpi_refresh, categories=Inputs(spark, folder).categories, run=DEFAULT_RUN)
+    landing = Landing(spark, out, start, "sellout_lines")
+    landing.deliver(lines[0])
+    read, files = Store.read, []
+
+    def watched(store, *arguments):
+        rows = read(store, *arguments)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", watched)
+    trend = landing.deliver(lines[1]).read("customer_trend")
+    assert files and not [file for file in files if "2025-01-01" in file]
+    assert trend.count() == 2
+    assert_matches_sql(trend, folder, definition("customer_trend"))
+
+
 def test_target_progress(spark, awkward_dir, out):
     targets = Inputs(spark, awkward_dir)["dealer_months"]
     start = partial(start_target_progress, dealer_months=targets)
@@ -170,6 +190,19 @@ def test_a_late_line_takes_a_new_customer_from_a_published_month(spark, out):
     assert news == {date(2026, 2, 1): (1, 1), date(2026, 6, 1): (1, 0)}
 
 
+def test_deliveries_of_single_dealers_and_of_none_find_their_compacted_history(spark, out):
+    landing = Landing(spark, out, start_customer_counts, "sellout_lines")
+    for dealer in ("D3", "D1", "D2", None):
+        store = landing.deliver(line(dealer, "2026-05-10"))
+    compacted = pq.read_table(Path(store.path, store.folders("first_months")[0]))
+    assert compacted["dealer_code"].to_pylist() == ["D1", "D2", "D3"]
+
+    store = landing.deliver(line("D2", "2026-05-11"), line("D2", "2026-06-10"))
+    totals = store.read(CUSTOMER_COUNTS).groupBy("dealer_code").sum()
+    found = by_key(totals, "dealer_code", "sum(customer_count)", "sum(new_customers)")
+    assert found == {"D1": (1, 1), "D2": (2, 1), "D3": (1, 1)}
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_that_was_running_at_a_crash_counts_once(spark, out, monkeypatch, committed):
     commit = Store.commit
