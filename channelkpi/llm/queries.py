@@ -14,7 +14,7 @@ from channelkpi.llm import personal_data, secret_scan
 from channelkpi.llm.exact_dedup import DigestIndex
 from channelkpi.llm.mixing import cyclic_weights, mix_sources
 from channelkpi.llm.near_dedup import find_near_duplicates
-from channelkpi.llm.packing import cut_pieces, pack_pieces
+from channelkpi.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from channelkpi.llm.quality import Sites, score_quality
 from channelkpi.llm.sharding import assign_shards
 from channelkpi.llm.token_files import read_token_files, write_token_files
@@ -38,6 +38,17 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return Inputs(spark, input_dir).read(table, None)
 
 
+def table_version(spark: SparkSession, input_dir: str, table: str) -> int:
+    """Return a number that changes when a file with rows is added, removed or written anew.
+
+    It rests on the files' paths, sizes and times, so no column is read.
+    """
+    rows = read_table(spark, input_dir, table)
+    file = rows.metadataColumn("_metadata")
+    files = rows.select(file.file_path, file.file_size, file.file_modification_time).distinct()
+    return files.selectExpr("nvl(bit_xor(xxhash64(*)), 0)").first()[0]
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document the least id among those that it nearly copies, directly or not."""
     return find_near_duplicates(read_table(spark, input_dir, "documents")).selectExpr(
@@ -91,6 +102,12 @@ def packing_report(docs: DataFrame) -> DataFrame:
     return pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` with the production settings, and return the sequences with all their ids."""
+    pieces = cut_pieces(docs, Encoder(), PACKED_END_ID, SEQUENCE_TOKENS)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def token_file_contents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all documents as token files, and report what the files hold for each."""
     folder = write_token_files(read_table(spark, input_dir, "documents"), Encoder(), FILED_END_ID)
