@@ -4,11 +4,14 @@ Each stage takes all that the one before it kept. All but the last return rows o
 every column unchanged, whatever its name, and an empty table gives an empty one throughout.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py INPUT_DIR OUTPUT_DIR
+
+The last stage says where each piece lies. With ``--token-ids`` it writes the sequences themselves.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +19,18 @@ from channelkpi.llm.exact_dedup import drop_exact_duplicates
 from channelkpi.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from channelkpi.llm.near_dedup import drop_near_duplicates
 from channelkpi.llm.quality import drop_low_quality
-from channelkpi.llm.queries import DOCUMENT_SITES, packing_report, read_table
+from channelkpi.llm.queries import (
+    DOCUMENT_SITES,
+    packing_report,
+    read_table,
+    table_version,
+    training_sequences,
+)
 from channelkpi.session import build_session
 from channelkpi.sources.store import Store
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on the folder's ``labels``, rejects.
@@ -62,6 +73,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_report(docs)
 
 
+def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack as `pack_sequences` does, and return each sequence's ids and where its pieces start."""
+    return training_sequences(docs)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("exact_dedup", remove_exact_copies),
@@ -69,20 +85,30 @@ STAGES = [
     ("mixing", mix_to_weights),
     ("packing", pack_sequences),
 ]
+TRAINING_STAGES = [*STAGES[:-1], ("sequences", pack_token_ids)]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply `STAGES` to the folder's ``documents``, and return the last one's result.
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    stages: Sequence[Stage] = STAGES,
+) -> DataFrame:
+    """Apply ``stages`` to the folder's ``documents``, and return the last one's result.
 
     Each result is written as a Parquet table of the store at ``output_dir``, and read from there
-    by the next stage. Started again on the same store, the run skips the stages that had finished.
+    by the next stage. Started again on the same store, the run skips the stages that had finished,
+    unless the input files or the names of the stages before them have changed since.
     """
     store = Store(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if name not in store:
+    inputs = ("documents", "labels") if output_dir else ()
+    origin = [table_version(spark, sf_dir, table) for table in inputs]
+    for name, stage in stages:
+        origin = [*origin, name]
+        if store.notes.get(name) != origin:
             store.replace(name, stage(spark, docs, sf_dir))
-            store.commit()
+            store.commit(**{name: origin})
         docs = store.read(name)
     return docs
 
@@ -92,8 +118,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="folder of the tables documents and labels")
     parser.add_argument("output_dir", help="store that gets one table per stage")
+    parser.add_argument("--token-ids", action="store_true", help="end with the table sequences")
     options = parser.parse_args()
-    run(build_session("corpus pipeline").getOrCreate(), options.input_dir, options.output_dir)
+    spark = build_session("corpus pipeline").getOrCreate()
+    stages = TRAINING_STAGES if options.token_ids else STAGES
+    run(spark, options.input_dir, options.output_dir, stages)
 
 
 if __name__ == "__main__":
