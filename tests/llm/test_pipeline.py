@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ import pytest
 import corpus_pipeline
 from channelkpi import Store
 from channelkpi.llm import queries
+from channelkpi.llm.tokens import TOKEN_ID
 from tests.llm.corpus import CLASHING, SCHEMA, doc, frame, odd_docs, prose, tally
 from tests.llm.plain import ids_of
 from tests.support.ahead import run_ahead
@@ -57,6 +59,46 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     assert corpus_pipeline.run(spark, str(tmp_path), out).inputFiles() == packed.inputFiles()
 
 
+def test_a_restart_repeats_only_the_stages_whose_input_has_changed(spark, tmp_path, out):
+    def deliver(table, *ids):
+        rows = pa.table({"doc_id": pa.array(ids, pa.int64())})
+        clashing = rows.append_column("_metadata", rows["doc_id"])
+        pq.write_table(clashing, tmp_path / f"{table}.parquet")
+
+    def run(names):
+        ran = []
+
+        def stage(name):
+            return name, lambda spark, docs, folder: ran.append(name) or docs
+
+        rows = corpus_pipeline.run(spark, str(tmp_path), out, [stage(name) for name in names])
+        return "".join(ran), rows.count()
+
+    deliver("documents", 1)
+    deliver("labels")
+    assert run("a") == ("a", 1)
+    assert run("abc") == ("bc", 1)
+    assert run("abc") == ("", 1)
+    assert run("ac") == ("c", 1)
+    deliver("documents", 1, 2)
+    assert run("ac") == ("ac", 2)
+    deliver("labels", 1)
+    assert run("ac") == ("ac", 2)
+
+
+@pytest.mark.parametrize("rows", [odd_docs(), []], ids=["odd rows", "no rows"])
+def test_training_sequences_hold_every_piece_of_every_row(spark, rows):
+    found, expected = Counter(), Counter()
+    for sequence in corpus_pipeline.pack_token_ids(spark, frame(spark, rows), "").collect():
+        ids = np.frombuffer(sequence.token_ids, TOKEN_ID)
+        assert len(ids) <= 1024
+        found.update(tuple(piece.tolist()) for piece in np.split(ids, sequence.starts[1:]))
+    for row in rows:
+        ids = (*ids_of(row["text"] or ""), 2)
+        expected.update(ids[max(end - 1024, 0) : end] for end in range(len(ids), 0, -1024))
+    assert found == expected
+
+
 @pytest.fixture(scope="module")
 def odd_results(request, spark, tmp_path_factory):
     folder, stages = tmp_path_factory.mktemp("labels"), dict(corpus_pipeline.STAGES)
