@@ -7,19 +7,28 @@ can be compared. The operators' docstrings say what happens to odd rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelkpi.llm import personal_data, secret_scan
+from channelkpi.llm.clustering import cluster_vectors, hashed_seeds
 from channelkpi.llm.exact_dedup import DigestIndex
 from channelkpi.llm.mixing import cyclic_weights, mix_sources
 from channelkpi.llm.near_dedup import find_near_duplicates
 from channelkpi.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from channelkpi.llm.piece_model import read_piece_model
 from channelkpi.llm.quality import Sites, score_quality
+from channelkpi.llm.sentence_pieces import decode_ids, encode_texts
 from channelkpi.llm.sharding import assign_shards
 from channelkpi.llm.token_files import read_token_files, write_token_files
-from channelkpi.llm.tokens import Encoder
+from channelkpi.llm.tokens import TOKEN_ID, Encoder
 from channelkpi.llm.top_k import quantize, top_k
+from channelkpi.llm.vectors import IS_FINITE
+from channelkpi.llm.whitening import fit_whitening, identity_error, with_deviation
+from channelkpi.session import write_parquet
 from channelkpi.sources.inputs import Inputs
 
 # Documents carry no address, so the source stands for the host and the language for the path.
@@ -31,6 +40,13 @@ FILED_END_ID = 0
 EMBEDDING_SCALE = 64
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+FINE_SCALE = 1024
+WHITENING_OFFSET = 100_000
+WHITENED_COMPONENTS = 8
+CLUSTERED_DIMENSION = 64
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+CLUSTER_SEED = 3
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -135,6 +151,58 @@ def personal_data_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     return _span_report(found, personal_data.KINDS)
 
 
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every finite embedding its eight leading whitened components, one per row.
+
+    Entries are whitened as ``floor(1024 * c) + 100000``, with ``c = 0`` where a vector is shorter
+    than the longest. A vector for which that outgrows 64 bits is left out.
+    """
+    vectors = quantize(read_table(spark, input_dir, "embeddings"), FINE_SCALE)
+    dimension = vectors.selectExpr("nvl(max(size(vector)), 0)").first()[0]
+    padded = f"concat(vector, array_repeat(0L, {dimension} - size(vector)))"
+    shifted = f"transform({padded}, x -> try_add(x, {WHITENING_OFFSET})) AS vector"
+    vectors = write_parquet(vectors.selectExpr("vec_id", shifted)).where(IS_FINITE)
+    whitening = fit_whitening(vectors, WHITENED_COMPONENTS)
+    whitened = write_parquet(whitening.apply(with_deviation(vectors)))
+    return whitened.select("*", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put every finite embedding of 64 components into one of eight clusters, after ten rounds."""
+    vectors = quantize(read_table(spark, input_dir, "embeddings"), FINE_SCALE)
+    vectors = vectors.where(F.size("vector") == CLUSTERED_DIMENSION)
+    found = cluster_vectors(vectors, hashed_seeds(vectors, CLUSTERS, CLUSTER_SEED), CLUSTER_ROUNDS)
+    inertias = [F.lit(inertia).cast("bigint") for inertia in found.inertias()]
+    digests = [sha256(",".join(map(str, point)).encode()).hexdigest() for point in found.centroids]
+    cluster = F.col("cluster")
+    return found.assignments.select(
+        "*",
+        F.array(inertias).cast("array<bigint>")[cluster].alias("cluster_inertia"),
+        reduce(F.try_add, inertias, F.lit(0).cast("bigint")).alias("inertia"),
+        F.lit(digests).cast("array<string>")[cluster].alias("centroid_sha256"),
+    )
+
+
+def piece_round_trips(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model, decode it again, and digest both."""
+    model = read_piece_model()
+    encoded = encode_texts(read_table(spark, input_dir, "documents"), model)
+    return decode_ids(encoded, model).selectExpr(
+        "doc_id",
+        f"length(token_ids) div {TOKEN_ID.itemsize} AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Count and digest the plain spans, and list all spans as ``kind:start:end``."""
 
