@@ -16,12 +16,14 @@ from channelkpi.functions.columns import Expression, to_column
 
 # A Unicode non-character. Where a text holds it, it is wrapped like an unpaired surrogate.
 _MARK = "\ufdd0"
+_WRAPPED_MARK = f"{_MARK}fdd0"
 _NUMBER_KEY = f"{_MARK}number"
 
 # Both patterns go on from their last match, and so always know whether they are inside a string
 # or an escape. The first group is what they skip, and the second what has to be wrapped.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _IS_LONG = r"[-.0-9]++[eE]|[-.0-9]{38}"
+_MAY_HOLD_LONG = r"[0-9](?:[eE]|[.0-9]{36})"
 _LONG_NUMBERS = (
     rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_IS_LONG}){_NUMBER})*+)({_NUMBER})'
 )
@@ -59,11 +61,12 @@ def with_json(frame: DataFrame, name: str, text: Expression) -> DataFrame:
 
 def _wrapped(text: Column) -> Column:
     """Wrap what VARIANT cannot hold. This makes no invalid text valid, and no two texts equal."""
-    marks_kept = F.replace(text, F.lit(_MARK), F.lit(f"{_MARK}fdd0"))
-    strings = F.when(
-        text.contains("\\u"), F.regexp_replace(marks_kept, _UNPAIRED_ESCAPES, f"$1{_MARK}$2")
-    ).otherwise(marks_kept)
-    return F.regexp_replace(strings, _LONG_NUMBERS, f'$1{{"{_NUMBER_KEY}":"$2"}}')
+    marks_kept = F.replace(text, F.lit(_MARK), F.lit(_WRAPPED_MARK))
+    escapes_kept = F.regexp_replace(marks_kept, _UNPAIRED_ESCAPES, f"$1{_MARK}$2")
+    in_one_case = F.regexp_replace(escapes_kept, f"(?i){_WRAPPED_MARK}", _WRAPPED_MARK)
+    strings = F.when(text.contains("\\u"), in_one_case).otherwise(marks_kept)
+    numbers = F.regexp_replace(strings, _LONG_NUMBERS, f'$1{{"{_NUMBER_KEY}":"$2"}}')
+    return F.when(text.rlike(_MAY_HOLD_LONG), numbers).otherwise(strings)
 
 
 def _evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -83,7 +86,19 @@ def member(value: Expression, path: str) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """Return a JSON string's text, and null for every other kind of value."""
+    """Return a JSON string's text, and null for every other kind of value.
+
+    An unpaired surrogate, which UTF-8 cannot hold, becomes U+FDD0 and its four hex digits.
+    """
+    return F.replace(_wrapped_string(value), F.lit(_WRAPPED_MARK), F.lit(_MARK))
+
+
+def as_key(value: Column) -> Column:
+    """Do as `as_string`, but keep a text apart from the unpaired surrogate that it looks like."""
+    return F.regexp_replace(_wrapped_string(value), f"{_WRAPPED_MARK}(?!(?i:{_UNPAIRED}))", _MARK)
+
+
+def _wrapped_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 

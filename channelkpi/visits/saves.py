@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.functions.columns import first_match
 from channelkpi.functions.strict_json import (
-    as_string,
+    as_key,
     is_object,
     json_text,
     member,
@@ -49,7 +49,12 @@ FORMS = (VISIT, CAPTURE)
 
 
 def with_body(rows: DataFrame) -> DataFrame:
-    """Parse ``body_json`` into the VARIANT ``body``. A save without a body is an empty form."""
+    """Parse ``body_json`` into the VARIANT ``body``, unless the rows have that already.
+
+    A save without a body is an empty form.
+    """
+    if "body" in rows.columns:
+        return rows
     return with_json(rows, "body", "coalesce(nullif(body_json, ''), '{}')")
 
 
@@ -72,7 +77,7 @@ def judge_saves(saves: DataFrame) -> DataFrame:
 
     def resulting(key: str) -> Column:
         in_body = member("body", key)
-        return F.when(in_body.isNull(), F.col(key)).otherwise(as_string(in_body))
+        return F.when(in_body.isNull(), F.col(key)).otherwise(as_key(in_body))
 
     outcome = first_match(
         [

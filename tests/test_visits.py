@@ -63,6 +63,16 @@ def test_long_numbers_and_unpaired_surrogates_come_back_equal(spark, tables):
     assert [row.outcome for row in outcomes.collect()] == expected
 
 
+def test_typed_members_and_keys_keep_a_non_character(spark, tables):
+    spellings = ["\ufdd0", r"\ufdd0", r"\uFDD0"]
+    saves = [
+        save(n, f'{{"visit_id": "{n}{mark}", "status": "a{mark}", "form_type": "{mark}fdd0"}}')
+        for n, mark in enumerate(spellings)
+    ]
+    found = by_key(visit_upserts(spark, tables(visit_saves=saves)), "visit_id", "status", "form_type")
+    assert found == {f"{n}\ufdd0": ("a\ufdd0", "\ufdd0fdd0") for n in range(3)}
+
+
 def test_layers_are_folded_once_they_pile_up(spark, tables, out):
     log = Inputs(spark, tables(visit_saves=[save(seq, {}) for seq in (1, 2, 3)]))[VISIT.log]
     store = Store(spark, out, max_layers=2)
