@@ -53,9 +53,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Return the one folder with this application's unnamed tables, which can go when it ends."""
+    return f"{shared_folder(spark)}/channelkpi-{spark.sparkContext.applicationId}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Return ``output_dir``, or a fresh folder in the shared folder when there is none."""
-    return output_dir or f"{shared_folder(spark)}/channelkpi-{uuid.uuid4().hex}"
+    """Return ``output_dir``, or a fresh folder in the `scratch_folder` when there is none."""
+    return output_dir or f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

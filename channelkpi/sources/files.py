@@ -29,6 +29,16 @@ class Folder:
         """The full path with its special characters escaped."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    @property
+    def is_folder(self) -> bool:
+        """Whether a folder lies at the path, and not a file or nothing."""
+        return self._files.isDirectory(self._root)
+
+    @property
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """List what the folder holds; a folder that does not exist holds nothing."""
         if not self._files.exists(self._root):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from channelkpi.functions.numbers import money_sum
 from channelkpi.functions.text import is_blank
-from channelkpi.session import materialize, partition_count, use_all_cores
+from channelkpi.session import materialize, no_rows, partition_count, use_all_cores
 from channelkpi.sources.categories import UNKNOWN, Categories
+from channelkpi.sources.files import Folder
 from channelkpi.sources.schemas import GEOGRAPHY, SCHEMAS, check_schema
 
 T = TypeVar("T")
@@ -22,6 +24,7 @@ T = TypeVar("T")
 KNOWN_CUSTOMER = "customer_code NOT IN ('', 'CASH')"
 
 _CATALOG = "catalog:"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # The tables that cost far more to parse than to read, each with its id column.
 _JSON_LOGS = {"visit_saves": "save_seq", "capture_saves": "save_seq", "model_replies": "reply_id"}
@@ -105,7 +108,7 @@ class Inputs:
         self.spark = spark
         self._folder = str(folder)
         self._paths = dict(paths or {})
-        self._synonyms = synonyms
+        self.synonyms = dict(synonyms or {})
         self._filters = dict(filters or {})
         self._built: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
@@ -113,7 +116,7 @@ class Inputs:
     def restricted(self, **filters: Column) -> Inputs:
         """Return the same tables, of which those named show only the rows that meet a condition."""
         both = {table: self._filters.get(table, F.lit(True)) & filters[table] for table in filters}
-        return Inputs(self.spark, self._folder, self._paths, self._synonyms, self._filters | both)
+        return Inputs(self.spark, self._folder, self._paths, self.synonyms, self._filters | both)
 
     def path(self, table: str) -> str:
         """Return where a table lies."""
@@ -124,6 +127,10 @@ class Inputs:
         """Tell whether a table comes from the session's catalog and not from files."""
         return self.path(table).startswith(_CATALOG)
 
+    def is_plain_files(self, table: str) -> bool:
+        """Tell whether a table's rows are exactly those of its files, with no filter or view."""
+        return not self.in_catalog(table) and table not in self._filters
+
     def read(self, table: str, schema: str | None) -> DataFrame:
         """Read a table with the given columns and types, or with its own."""
         if self.in_catalog(table):
@@ -133,7 +140,19 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
-        rows = self.read(table, SCHEMAS[table])
+        return self._prepared(table, self.read(table, SCHEMAS[table]))
+
+    def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
+        """Read only some of a table's files, with the columns that their folders' names give."""
+        if not files:
+            return no_rows(self.spark, StructType.fromDDL(SCHEMAS[table]))
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if Folder(self.spark, self.path(table)).is_folder:
+            reader = reader.option("basePath", self.path(table))
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+        return self._prepared(table, reader.parquet(*literal))
+
+    def _prepared(self, table: str, rows: DataFrame) -> DataFrame:
         if table in self._filters:
             rows = rows.where(self._filters[table])
         if table in _JSON_LOGS and not self.in_catalog(table):
@@ -147,7 +166,7 @@ class Inputs:
     @property
     def sales(self) -> DataFrame:
         """The invoice lines as `sales_lines` gives them."""
-        return self.once("sales", lambda: sales_lines(self["sellout_lines"], self._synonyms))
+        return self.once("sales", lambda: sales_lines(self["sellout_lines"], self.synonyms))
 
     @property
     def dealers(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 from typing import Any
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from channelkpi.operators.joins import join_null_safe
-from channelkpi.session import no_rows, output_folder
+from channelkpi.operators.joins import join_null_safe, union_all
+from channelkpi.session import output_folder
 from channelkpi.sources.files import Folder, Journal
+from channelkpi.sources.layouts import FIRST_SPLIT, UNDATED, Keys, Layout
 
 Months = Collection[date | None]
 Fold = Callable[[DataFrame], DataFrame]
 
-_UNDATED = "undated"
+# A column that numbers the writes to a table. Readers do not see it.
+VERSION = "_version"
+
 _STAGED = "staged"
-_VERSION = "_version"
 
 
 class NotPublished(LookupError):
@@ -42,14 +45,23 @@ class Store:
     state readable. ``notes`` are committed with the tables and say what has been taken in.
 
     A table that is written ``by_month`` has a subfolder per ``sales_month``; its months can be
-    read and replaced singly. A store has one writing job at a time.
+    read and replaced singly. One that is written with ``keys`` serves `fetch` without being read
+    whole. Where it is split by key, it is split further once a piece outgrows ``piece_bytes``. A
+    store has one writing job at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, max_layers: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        max_layers: int = 16,
+        piece_bytes: int = 128 << 20,
+    ) -> None:
         """Open the store at ``path`` as last committed, or a new one in the shared folder."""
         self.spark = spark
         self.path = output_folder(spark, path)
         self.max_layers = max_layers
+        self.piece_bytes = piece_bytes
         self._journal = Journal(spark, f"{self.path}/_journal")
         self._tables: dict[str, dict[str, Any]] = dict(self._journal.latest.get("tables", {}))
         self.notes: dict[str, Any] = dict(self._journal.latest.get("notes", {}))
@@ -60,12 +72,28 @@ class Store:
     def commit(self, **notes: Any) -> None:
         """Show all writes made through this object to other readers, in one step."""
         self.notes.update(notes)
-        self._journal.add({"tables": self._tables, "notes": self.notes})
+        state = {"tables": self._tables, "notes": self.notes}
+        if state != self._journal.latest:
+            self._journal.add(state)
+
+    def clear(self) -> None:
+        """Empty all tables and forget all notes."""
+        self._tables = {table: {**entry, "folders": []} for table, entry in self._tables.items()}
+        self.notes = {}
 
     def folders(self, table: str) -> list[str]:
         """Return the subfolders that make up a table, relative to the store."""
         return self._tables[table]["folders"] if table in self else []
 
+    def layout(self, table: str) -> Layout:
+        """Return how a table's files are arranged."""
+        return Layout(**self._tables.get(table, {}).get("layout", {}))
+
+    def months(self, table: str) -> list[date]:
+        """Return the calendar months that a table written by month has rows in, oldest first."""
+        names = {_partition_of(folder) for folder in self.folders(table)} - {UNDATED}
+        return sorted(map(date.fromisoformat, names))
+
     def unused_folders(self) -> list[str]:
         """List the subfolders that no table needs any more, for housekeeping to remove.
 
@@ -73,38 +101,57 @@ class Store:
         still be on an earlier state. Ask only while no job is writing, since uncommitted folders
         are listed too.
         """
-        used = {f.partition("/month=")[0] for table in self._tables for f in self.folders(table)}
+        used = {folder for table in self._tables for folder in self.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used if _partition_of(folder)}
         return [
-            f"{self.path}/{table}/{name}"
-            for table in (*self._tables, _STAGED)
-            for name in Folder(self.spark, f"{self.path}/{table}").names()
-            if f"{table}/{name}" not in used
+            f"{self.path}/{parent}/{name}"
+            for parent in (*self._tables, _STAGED, *sorted(partly_used))
+            for name in Folder(self.spark, f"{self.path}/{parent}").names()
+            if f"{parent}/{name}" not in used | partly_used and not name.startswith(("_", "."))
         ]
 
     def read(self, table: str, months: Months | None = None) -> DataFrame:
         """Read a table, or only some months of one that was written by month."""
-        if table not in self:
-            raise NotPublished(f"No table '{table}' has been published in {self.path}")
         folders = self.folders(table)
         if months is not None:
-            wanted = {str(month or _UNDATED) for month in months}
-            folders = [folder for folder in folders if _month_of(folder) in wanted]
-        return self._unpatched(table, self._scan(table, folders)).drop(_VERSION)
+            folders = _among(folders, {month or UNDATED for month in months})
+        return self._unpatched(table, self._scan(table, folders)).drop(VERSION)
+
+    def read_after(self, table: str, version: int) -> DataFrame:
+        """Read the rows that were appended with a greater `VERSION`; older files are skipped."""
+        return self._scan(table, self.folders(table)).where(F.col(VERSION) > version).drop(VERSION)
+
+    def fetch(self, table: str, keys: Keys | None) -> DataFrame:
+        """Read the rows with any of ``keys``, or all rows for None.
+
+        Spark skips the partitions, row groups and pages that hold none of the keys.
+        """
+        if keys is None:
+            return self.read(table)
+        rows = keys.pick(self._scan(table, self._holding(table, keys)))
+        return self._unpatched(table, rows, keys).drop(VERSION)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows that only the running job needs, and return them as written."""
-        (folder,) = self._write(_STAGED, rows)
+        (folder,) = self._write(_STAGED, rows, Layout())
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
-    def replace(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, by_month: bool = False, keys: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        written = self._write(table, rows, by_month)
+        written = self._put(table, rows, Layout(keys, by_month), kept=[])
         if _markers(table) in self:
-            self._put(_markers(table), self.read(_markers(table)), kept=[], written=[])
-        return self._put(table, rows, [], written)
+            self._tables[_markers(table)] = {**self._tables[_markers(table)], "folders": []}
+        return self._scan(table, written)
 
     def append(
-        self, table: str, rows: DataFrame, by_month: bool = False, fold: Fold | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        by_month: bool = False,
+        fold: Fold | None = None,
+        keys: Sequence[str] = (),
     ) -> DataFrame:
         """Lay ``rows`` beside the stored ones, and return them as written.
 
@@ -112,39 +159,43 @@ class Store:
         month of it, they become one layer of the next tier, reduced by ``fold`` if that is given.
         A row is thus rewritten only a logarithmic number of times.
         """
-        written = self._put(table, rows, self.folders(table), self._write(table, rows, by_month))
-        tier = 0
-        while piled := self._piled(table, tier):
-            tier += 1
-            pile = self._scan(table, piled)
-            kept = [folder for folder in self.folders(table) if folder not in piled]
-            folded = self._write(table, fold(pile) if fold else pile, by_month, tier)
-            self._put(table, pile, kept, folded)
-        return written
+        return self._scan(table, self._add_layer(table, rows, Layout(keys, by_month), fold))
+
+    def append_bucketed(self, table: str, rows: DataFrame, keys: Sequence[str], fold: Fold) -> None:
+        """Do as `append`, with the rows of one key in the same bucket of every layer."""
+        layout = Layout(keys, buckets=self.layout(table).buckets or FIRST_SPLIT)
+        if table in self and not self.layout(table).buckets:
+            self._put(table, self.read(table), layout, kept=[])
+        self._add_layer(table, rows, layout, fold)
+        self._split_further(table)
 
     def patch(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows with any of ``keys``, which must cover them.
 
         Only the change is written: the rows, and for each key a marker that hides its older ones.
         """
+        names = keys.columns
         if table not in self:
-            self.replace(table, rows)
+            self.replace(table, rows, keys=names)
             return
 
         def newest(markers: DataFrame) -> DataFrame:
-            return markers.groupBy(*keys.columns).agg(F.max(_VERSION).alias(_VERSION))
+            return markers.groupBy(*names).agg(F.max(VERSION).alias(VERSION))
 
         self.notes[_markers(table)] = self.notes.get(_markers(table), 0) + 1
         version = F.lit(self.notes[_markers(table)]).cast("bigint")
-        self.append(_markers(table), keys.withColumn(_VERSION, version), fold=newest)
-        self.append(table, rows.withColumn(_VERSION, version), fold=partial(self._unpatched, table))
+        unpatched = partial(self._unpatched, table)
+        self._add_layer(_markers(table), keys.withColumn(VERSION, version), Layout(names), newest)
+        self._add_layer(table, rows.withColumn(VERSION, version), Layout(names), unpatched)
 
     def replace_months(self, table: str, rows: DataFrame, months: Months = ()) -> DataFrame:
         """Replace ``months`` and those that occur in ``rows``, and return the rows as written."""
-        written = self._write(table, rows, by_month=True)
-        replaced = {*map(_month_of, written), *(str(month or _UNDATED) for month in months)}
-        kept = [folder for folder in self.folders(table) if _month_of(folder) not in replaced]
-        return self._put(table, rows, kept, written)
+        before = self.folders(table)
+        written = self._put(table, rows, Layout(by_month=True), kept=[])
+        replaced = {*map(_partition_of, written), *(str(month or UNDATED) for month in months)}
+        kept = [folder for folder in before if _partition_of(folder) not in replaced]
+        self._tables[table]["folders"] = kept + written
+        return self._scan(table, written)
 
     def merge_months(self, table: str, rows: DataFrame, months: Months, fold: Fold) -> DataFrame:
         """Replace ``months``, which must cover ``rows``, by ``fold`` of the stored and new rows."""
@@ -153,59 +204,95 @@ class Store:
         return self.replace_months(table, fold(rows))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace stored rows by the new ones of the same key; all other stored rows stay."""
-        if table not in self:
-            return self.replace(table, rows)
-        stored = self.read(table)
-        written = self.replace(table, rows)
-        self.append(table, join_null_safe(stored, written.select(*keys), keys, "left_anti"))
+        """Replace stored rows by the new ones of the same key; all other stored rows stay.
+
+        The table is partitioned by key, and only the partitions of the new rows are written again.
+        """
+        layout = Layout(keys, parts=self.layout(table).parts or FIRST_SPLIT)
+        untouched = []
+        if table in self:
+            new = self.stage(rows)
+            touched = self._holding(table, Keys(new.select(keys[0])))
+            staying = join_null_safe(self._scan(table, touched), new.select(*keys), keys, "anti")
+            rows = union_all([new, staying])
+            untouched = sorted(set(self.folders(table)) - set(touched))
+        self._put(table, rows, layout, untouched)
+        self._split_further(table)
         return self.read(table)
 
     def insert_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, and return them as written."""
         if table in self:
-            rows = join_null_safe(rows, self.read(table).select(*keys), keys, "left_anti")
-        return self.append(table, rows)
+            wanted = Keys(rows.select(keys[0]))
+            if wanted.is_empty:
+                return self._scan(table, [])
+            rows = join_null_safe(rows, self.fetch(table, wanted).select(*keys), keys, "anti")
+        return self.append(table, rows, keys=keys)
+
+    def _holding(self, table: str, keys: Keys) -> list[str]:
+        """Return the table's folders in which rows with any of ``keys`` can lie."""
+        layout, folders = self.layout(table), self.folders(table)
+        if layout.parts and layout.keys[0] == keys.column:
+            return _among(folders, keys.parts(layout.parts))
+        return folders
+
+    def _split_further(self, table: str) -> None:
+        """Write a table again in more pieces if it has outgrown them, as it does by doubling."""
+        known = self._tables[table].get("bytes", {})
+        sizes = self._tables[table]["bytes"] = {
+            folder: known.get(folder) or Folder(self.spark, f"{self.path}/{folder}").size
+            for folder in self.folders(table)
+        }
+        grown = self.layout(table).grown(sum(sizes.values()), self.piece_bytes)
+        if grown != self.layout(table):
+            self._put(table, self.read(table), grown, kept=[])
+
+    def _add_layer(
+        self, table: str, rows: DataFrame, layout: Layout, fold: Fold | None
+    ) -> list[str]:
+        written = self._put(table, rows, layout, self.folders(table))
+        tier = 0
+        while piled := self._piled(table, tier):
+            tier += 1
+            pile = self._scan(table, piled)
+            kept = [folder for folder in self.folders(table) if folder not in piled]
+            self._put(table, fold(pile) if fold else pile, layout, kept, tier)
+        return written
 
     def _piled(self, table: str, tier: int) -> list[str]:
         folders = [folder for folder in self.folders(table) if _tier_of(folder) == tier]
-        layers = Counter(map(_month_of, folders))
-        return [folder for folder in folders if layers[_month_of(folder)] > self.max_layers]
+        layers = Counter(map(_partition_of, folders))
+        return [folder for folder in folders if layers[_partition_of(folder)] > self.max_layers]
 
-    def _unpatched(self, table: str, rows: DataFrame) -> DataFrame:
+    def _unpatched(self, table: str, rows: DataFrame, keys: Keys | None = None) -> DataFrame:
         """Leave out the rows that a later patch has marked."""
         if not self.folders(_markers(table)):
             return rows
         markers = self._scan(_markers(table), self.folders(_markers(table)))
+        markers = keys.pick(markers) if keys else markers
         same_key = [rows[name].eqNullSafe(markers[name]) for name in markers.columns[:-1]]
-        is_older = F.zeroifnull(rows[_VERSION]) < markers[_VERSION]
+        is_older = F.zeroifnull(rows[VERSION]) < markers[VERSION]
         return rows.join(markers, [*same_key, is_older], "left_anti")
 
-    def _write(
-        self, table: str, rows: DataFrame, by_month: bool = False, tier: int = 0
-    ) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, layout: Layout, tier: int = 0) -> list[str]:
         folder = f"{table}/{tier}-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if not by_month:
-            rows.write.parquet(path)
-            return [folder]
-        # Rebalancing gives small months one file each and splits large ones over many tasks.
-        month = F.coalesce(F.col("sales_month").cast("string"), F.lit(_UNDATED))
-        rows.withColumn("month", month).hint("rebalance", "month").write.parquet(
-            path, partitionBy="month"
-        )
-        names = Folder(self.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith("month=")]
-
-    def _put(self, table: str, rows: DataFrame, kept: list[str], written: list[str]) -> DataFrame:
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-        return self._scan(table, written)
+        return [folder + below for below in layout.write(rows, f"{self.path}/{folder}")]
+
+    def _put(
+        self, table: str, rows: DataFrame, layout: Layout, kept: list[str], tier: int = 0
+    ) -> list[str]:
+        """Make the table consist of the ``kept`` folders and ``rows``; return the new folders."""
+        written = self._write(table, rows, layout, tier)
+        entry = {"schema": rows.schema.jsonValue(), "layout": asdict(layout)}
+        self._tables[table] = {**self._tables.get(table, {}), **entry, "folders": kept + written}
+        return written
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        if table not in self:
+            raise NotPublished(f"No table '{table}' has been published in {self.path}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        below = [folder.removeprefix(f"{table}/") for folder in folders]
+        return self.layout(table).scan(self.spark, schema, f"{self.path}/{table}", below)
 
 
 def publish_table(rows: DataFrame, output_dir: str | None, table: str, **notes: Any) -> DataFrame:
@@ -216,8 +303,13 @@ def publish_table(rows: DataFrame, output_dir: str | None, table: str, **notes:
     return written
 
 
-def _month_of(folder: str) -> str:
-    return folder.partition("/month=")[2]
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _among(folders: list[str], partitions: Collection[object]) -> list[str]:
+    names = set(map(str, partitions))
+    return [folder for folder in folders if _partition_of(folder) in names]
 
 
 def _tier_of(folder: str) -> int:
