@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelkpi.briefs.cache import find_stale
 from channelkpi.briefs.gaps import with_cross_sell, with_mix_lists
-from channelkpi.briefs.insights import find_stale, known_briefs
+from channelkpi.briefs.insights import catch_up
+from channelkpi.briefs.lookup import WANTED_BRIEFS
 from channelkpi.briefs.template_writer import FACTS_PREFIX, ISSUE_ITEMS, PITCH_ITEMS
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.operators.joins import overall
@@ -17,9 +19,11 @@ from channelkpi.profiles.entries import BLOCKS, compute_entries
 from channelkpi.session import side_by_side
 from channelkpi.sources.categories import Categories
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
 from channelkpi.visits.last_visit import NO_VISIT, visit_digests
-from channelkpi.visits.saves import CAPTURE, current_records
+from channelkpi.visits.saves import CAPTURE
+from channelkpi.visits.upserts import stored_records
 
 REQUESTS = "brief_requests"
 
@@ -101,37 +105,49 @@ def build_requests(
     )
 
 
-def brief_profiles(store: Store, inputs: Inputs, run: Run, include_baskets: bool) -> DataFrame:
+def requests_for(
+    store: Store, inputs: Inputs, profiles: DataFrame, dealers: Keys, include_baskets: bool = False
+) -> DataFrame:
+    """Apply `build_requests` to the profiles of ``dealers``, with their last stored visits."""
+    digests = visit_digests(stored_records(store, CAPTURE.table, dealers))
+    rules, categories = inputs["kpi_rules"], inputs.categories
+    return build_requests(profiles, _peers(inputs), digests, rules, categories, include_baskets)
+
+
+def _peers(inputs: Inputs) -> DataFrame:
+    return inputs.once("benchmarks", lambda: read_benchmarks(inputs))
+
+
+def brief_profiles(
+    store: Store, inputs: Inputs, run: Run, include_baskets: bool, dealers: Keys | None = None
+) -> DataFrame:
     """Return the profiles that briefs quote: those of the dealer store, as they were published.
 
     Only if the store has none are the KPIs that a brief draws on computed for ``run``.
     """
     if PROFILES in store:
-        return store.read(PROFILES)
+        return store.fetch(PROFILES, dealers)
     kpis = [*QUOTED_BLOCKS, "category_mix", *(["basket_gaps"] if include_baskets else [])]
     return store.stage(build_profiles(compute_entries(inputs, run, kpis), run))
 
 
 def request_stale_briefs(
-    store: Store, inputs: Inputs, run: Run, include_baskets: bool = False
+    store: Store, inputs: Inputs, run: Run, include_baskets: bool = False, on_demand: bool = False
 ) -> DataFrame:
-    """Store and return a request for each profile without a valid brief. The caller commits."""
-    profiles, briefs, digests, benchmarks = side_by_side(
+    """Store and return a request for each profile without a valid brief. The caller commits.
+
+    Replies and captures that have landed are taken in first. ``on_demand`` takes only the dealers
+    that the last `brief_lookup` could not serve.
+    """
+    wanted = Keys(store.read(WANTED_BRIEFS).select("dealer_code")) if on_demand else None
+    profiles, *_ = side_by_side(
         inputs.spark,
-        lambda: brief_profiles(store, inputs, run, include_baskets),
-        lambda: store.stage(known_briefs(store, inputs)),
-        lambda: store.stage(visit_digests(current_records(inputs[CAPTURE.log], CAPTURE))),
-        lambda: read_benchmarks(inputs),
-    )
-    stale = find_stale(profiles, briefs)
-    requests = build_requests(
-        profiles.join(stale, "dealer_code", "left_semi"),
-        benchmarks,
-        digests,
-        inputs["kpi_rules"],
-        inputs.categories,
-        include_baskets,
+        lambda: brief_profiles(store, inputs, run, include_baskets, wanted),
+        lambda: catch_up(store, inputs),
+        lambda: _peers(inputs),
     )
+    stale = Keys(store.stage(find_stale(store, profiles, wanted).select("dealer_code")))
+    requests = requests_for(store, inputs, stale.pick(profiles), stale, include_baskets)
     return store.replace(REQUESTS, requests)
 
 
@@ -163,13 +179,15 @@ def brief_context(
     output_dir: str | None = None,
     run: Run = DEFAULT_RUN,
     include_baskets: bool = False,
+    on_demand: bool = False,
 ) -> DataFrame:
     """Store a request for a text model for every dealer whose brief is stale.
 
     In the output folder of a daily run, this quotes the published profiles and reads no invoice
-    lines, finance feed or register.
+    lines, finance feed or register. ``on_demand`` takes only the dealers that the last
+    `brief_lookup` could not serve.
     """
-    store = Store(spark, output_dir)
-    requests = request_stale_briefs(store, Inputs(spark, input_dir), run, include_baskets)
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    requests = request_stale_briefs(store, inputs, run, include_baskets, on_demand)
     store.commit()
     return requests

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from channelkpi.briefs import template_writer
 from channelkpi.briefs.context import request_stale_briefs
 from channelkpi.briefs.insights import REPLIES, load_replies
+from channelkpi.briefs.replies import judge_once
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.operators.joins import overall, union_all
 from channelkpi.operators.ranking import with_rank
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.store import Store
-from channelkpi.visits.saves import CAPTURE, current_records
 
 # Takes a prompt and returns the answer's text with its stop reason, end_turn or max_tokens.
 TextModel = Callable[[str], tuple[str, str]]
@@ -80,15 +80,17 @@ def generate_briefs(
     run: Run = DEFAULT_RUN,
     model: TextModel = template_writer.write_from_template,
     include_baskets: bool = False,
+    on_demand: bool = False,
 ) -> DataFrame:
     """Have ``model`` write every stale dealer's brief into the insight store; return its replies.
 
     The default is a template writer, not a language model. The raw replies have the columns of the
     reply log, and their ids follow the highest known one without a gap. They are committed together
     with the briefs, so running again asks only for those that failed or have been outdated since.
+    ``on_demand`` asks only for the briefs that the last `brief_lookup` could not serve.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    requests = request_stale_briefs(store, inputs, run, include_baskets)
+    requests = request_stale_briefs(store, inputs, run, include_baskets, on_demand)
     answers = store.stage(ask_model(requests, model))
 
     logs = [inputs["model_replies"], *([store.read(REPLIES)] if REPLIES in store else [])]
@@ -97,6 +99,6 @@ def generate_briefs(
         (last_id + F.col("place")).alias("reply_id"), *answers.columns
     )
     replies = store.append(REPLIES, numbered)
-    load_replies(store, replies, current_records(inputs[CAPTURE.log], CAPTURE))
+    load_replies(store, judge_once(replies))
     store.commit()
     return replies

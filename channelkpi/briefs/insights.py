@@ -1,155 +1,117 @@
-"""The insight store, which caches one brief per dealer until a new run or a visit outdates it."""
+"""Bringing the insight store up to date with the replies and captures that have landed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
+from channelkpi.briefs.cache import (
+    INSIGHTS,
+    after_last_submission,
+    find_stale,
+    follow_submissions,
+    update_insights,
+)
+from channelkpi.briefs.replies import judge_once, newest_briefs, quarantine_replies
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.functions.columns import first_match
-from channelkpi.operators.joins import union_all
-from channelkpi.operators.ranking import first_per_group
 from channelkpi.profiles.build import PROFILES, profiled_dealers
-from channelkpi.session import no_rows, output_folder, side_by_side
+from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.intake import LogIntake
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
 from channelkpi.visits.last_visit import HEADLINE_FIELDS, visit_headlines
-from channelkpi.visits.saves import (
-    CAPTURE,
-    current_records,
-    judge_saves,
-    last_submissions,
-    submissions,
-)
-
-INSIGHTS = "insights"
+from channelkpi.visits.saves import CAPTURE
+from channelkpi.visits.upserts import load_saves, stored_records
 
-# Per dealer: its latest submission, and the id of the last reply that was deleted because of one.
-VOIDS = "insight_voids"
-_VOID_SCHEMA = "dealer_code string, submitted_at timestamp_ntz, voided_reply_id bigint"
-
-# The raw replies that were generated into the store, with the columns of the delivered log.
+# The delivered log of replies, and the table of those that were generated into the store.
 REPLIES = "model_replies"
 
 HEADLINE_COLUMNS = ("dealer_code", "reply_id", "run_date", "generated_at", "summary")
 
-_OUTDATED = "submitted_at > generated_at"
-
 
-def with_last_visit(briefs: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``last_visit_meta``, the headline of the dealer's last submitted visit."""
+def with_last_visit(briefs: DataFrame, captures: Store, dealers: Keys | None) -> DataFrame:
+    """Add ``last_visit_meta`` to briefs of ``dealers``: the headline of the last stored visit."""
+    headlines = visit_headlines(stored_records(captures, CAPTURE.table, dealers))
     meta = F.struct("visit_date", *HEADLINE_FIELDS).alias("last_visit_meta")
-    return briefs.join(visit_headlines(captures).select("dealer_code", meta), "dealer_code", "left")
+    return briefs.join(headlines.select("dealer_code", meta), "dealer_code", "left")
 
 
-def update_insights(
-    store: Store, briefs: DataFrame | None = None, submitted: DataFrame | None = None
+def catch_up(
+    store: Store, inputs: Inputs, captures: Store | None = None, delete_voided: bool = True
 ) -> None:
-    """Upsert ``briefs`` and delete the insights that ``submitted`` outdates. The caller commits.
+    """Take in the saves and replies that the store lacks, parsing each once. The caller commits.
 
-    Ids and times decide, not the order of the calls: an older reply never replaces a newer one,
-    nor fills the place of a newer one that was deleted. Only the named dealers' rows are written.
+    Given a store of ``captures`` that another job keeps, the save log is not read. Without
+    ``delete_voided``, submissions wait in their feed, where readers of briefs still see them.
     """
-    if submitted is None and INSIGHTS not in store:
-        store.replace(INSIGHTS, briefs)
-        return
-    briefs = store.read(INSIGHTS).limit(0) if briefs is None else store.stage(briefs)
-    no_voids = no_rows(store.spark, StructType.fromDDL(_VOID_SCHEMA))
-    submitted = no_voids if submitted is None else store.stage(last_submissions(submitted))
-    dealers = store.stage(union_all([briefs, submitted]).select("dealer_code").distinct())
-
-    def stored(table: str) -> list[DataFrame]:
-        found = [store.read(table)] if table in store else []
-        return [rows.join(dealers, "dealer_code", "left_semi") for rows in found]
-
-    offered = union_all([*stored(INSIGHTS), briefs.withColumn("_new", F.lit(True))])
-    newest = first_per_group(offered, ["dealer_code"], ["-reply_id", "_new"]).drop("_new")
-    voids = store.stage(_voids(union_all([no_voids, *stored(VOIDS), submitted]), newest))
-    surviving = (
-        newest.join(voids, "dealer_code", "left")
-        .where("voided_reply_id IS NULL OR reply_id > voided_reply_id")
-        .select(*newest.columns)
-    )
-    side_by_side(
-        store.spark,
-        lambda: store.patch(VOIDS, dealers, voids),
-        lambda: store.patch(INSIGHTS, dealers, surviving),
-    )
-
-
-def _voids(known: DataFrame, insights: DataFrame) -> DataFrame:
-    return (
-        known.groupBy("dealer_code")
-        .agg(F.max("submitted_at").alias("submitted_at"), F.max("voided_reply_id").alias("so_far"))
-        .join(insights, "dealer_code", "left")
-        .selectExpr(
-            "dealer_code",
-            "submitted_at",
-            f"greatest(so_far, IF({_OUTDATED}, reply_id, NULL)) AS voided_reply_id",
+
+    def judge_new_replies() -> tuple[LogIntake, DataFrame | None]:
+        intake = LogIntake(store, inputs, REPLIES, "reply_id")
+        return intake, None if intake.is_empty else judge_once(intake.rows)
+
+    loads = [] if captures else [lambda: load_saves(store, inputs, CAPTURE)]
+    (intake, judged), *_ = side_by_side(store.spark, judge_new_replies, *loads)
+    if judged is not None:
+        side_by_side(
+            store.spark,
+            lambda: load_replies(store, judged, captures, delete_voided),
+            lambda: intake.record(judged),
         )
-    )
+    elif delete_voided:
+        follow_submissions(store, captures)
 
 
-def load_replies(store: Store, replies: DataFrame, captures: DataFrame) -> None:
+def load_replies(
+    store: Store, judged: DataFrame, captures: Store | None = None, delete_voided: bool = True
+) -> None:
     """Upsert the accepted replies as insights and set the others aside. The caller commits."""
-    judged = judge_replies(replies)
-    side_by_side(
-        store.spark,
-        lambda: update_insights(store, with_last_visit(newest_briefs(judged), captures)),
-        lambda: quarantine_replies(store, judged),
-    )
+
+    def upsert() -> None:
+        dealers = Keys(judged.select("dealer_code")) if INSIGHTS in store else None
+        briefs = with_last_visit(newest_briefs(judged), captures or store, dealers)
+        if delete_voided:
+            follow_submissions(store, captures, briefs)
+        else:
+            update_insights(store, briefs)
+
+    side_by_side(store.spark, upsert, lambda: quarantine_replies(store, judged))
 
 
-def known_briefs(store: Store, inputs: Inputs) -> DataFrame:
-    """Return the run date of each dealer's newest brief, and whether a visit has outdated it.
+def store_answers(store: Store, answers: DataFrame, dealers: Keys) -> None:
+    """Make each dealer's newest usable answer to a request its brief. The caller commits.
 
-    Replies count whether they were delivered in the log or generated into the store.
+    Unlike a reply that was not asked for, an answer replaces the stored brief whatever its id.
     """
-    generated = [store.read(REPLIES)] if REPLIES in store else []
-    briefs = newest_briefs(judge_replies(union_all([inputs["model_replies"], *generated])))
-    submitted = last_submissions(submissions(judge_saves(inputs[CAPTURE.log])))
-    return briefs.join(submitted, "dealer_code", "left").selectExpr(
-        "dealer_code", "run_date AS insight_run_date", f"{_OUTDATED} AS outdated"
-    )
-
-
-def find_stale(profiles: DataFrame, briefs: DataFrame) -> DataFrame:
-    """Return the dealers whose row in `known_briefs` is missing, outdated or of another run."""
-    reason = first_match(
-        [
-            ("insight_run_date IS NULL", "missing"),
-            ("outdated", "invalidated"),
-            ("insight_run_date != run_date", "other_run"),
-        ]
-    )
-    return (
-        profiles.select("dealer_code", "run_date")
-        .join(briefs, "dealer_code", "left")
-        .select("dealer_code", "run_date", reason.alias("reason"), "insight_run_date")
-        .where("reason IS NOT NULL")
-    )
+    usable = after_last_submission(store, answers, dealers)
+    briefs = store.stage(with_last_visit(newest_briefs(usable), store, dealers))
+    if not briefs.isEmpty():
+        store.patch(INSIGHTS, briefs.select("dealer_code"), briefs)
 
 
 def ingest_insights(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each dealer's newest accepted reply into the insight store, and return the store."""
-    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    load_replies(store, inputs["model_replies"], current_records(inputs[CAPTURE.log], CAPTURE))
+    store = Store(spark, output_dir)
+    catch_up(store, Inputs(spark, input_dir), delete_voided=False)
     store.commit()
     return store.read(INSIGHTS)
 
 
 def invalidate_insights(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    captures_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the insight store up to date, then delete the briefs that a later visit outdated."""
-    folder = output_folder(spark, output_dir)
-    ingest_insights(spark, input_dir, folder)
-    store, saves = Store(spark, folder), Inputs(spark, input_dir)[CAPTURE.log]
-    update_insights(store, submitted=submissions(judge_saves(saves)))
+    """Bring the insight store up to date, and delete the briefs that a later visit outdated.
+
+    With ``captures_dir``, visits and submissions come from the store there, which may be that of
+    the stream of captures.
+    """
+    store = Store(spark, output_dir)
+    catch_up(store, Inputs(spark, input_dir), Store(spark, captures_dir) if captures_dir else None)
     store.commit()
     return store.read(INSIGHTS).select(*HEADLINE_COLUMNS)
 
@@ -159,8 +121,12 @@ def stale_insights(
 ) -> DataFrame:
     """List the dealers that need a new brief, with the reason.
 
-    Profiles and generated replies are taken from the store at ``published_dir`` if it has them.
+    The store at ``published_dir`` is only read. Profiles or briefs that it lacks are worked out
+    from the input tables.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, published_dir)
     profiles = store.read(PROFILES) if PROFILES in store else profiled_dealers(inputs, run)
-    return find_stale(profiles, known_briefs(store, inputs))
+    if INSIGHTS not in store:
+        store = Store(spark)
+        catch_up(store, inputs, delete_voided=False)
+    return find_stale(store, profiles)

@@ -3,35 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from channelkpi.briefs.insights import INSIGHTS, invalidate_insights
+from channelkpi.briefs.cache import INSIGHTS, valid_briefs
+from channelkpi.briefs.insights import catch_up
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import first_match
-from channelkpi.profiles.views import published_profiles
-from channelkpi.session import output_folder
+from channelkpi.profiles.build import PROFILES, put_run_profiles
+from channelkpi.profiles.views import request_counts
+from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
 
 WANTED_BRIEFS = "wanted_briefs"
 
 
-def look_up_briefs(wanted: DataFrame, profiles: DataFrame, insights: DataFrame) -> DataFrame:
-    """Add to each dealer in ``wanted`` an ``outcome`` and, if that is ``cached``, its brief.
+def fill_stores(store: Store, inputs: Inputs, run: Run) -> None:
+    """Give a store the profiles and the briefs, unless it has them. The caller commits."""
+    fillers = {
+        PROFILES: lambda: put_run_profiles(store, inputs, run),
+        INSIGHTS: lambda: catch_up(store, inputs),
+    }
+    side_by_side(store.spark, *[fill for table, fill in fillers.items() if table not in store])
+
+
+def look_up_briefs(store: Store, wanted: DataFrame, dealers: Keys) -> DataFrame:
+    """Add to each of the ``wanted`` ``dealers`` an ``outcome`` and, if ``cached``, its brief.
 
     A brief is served only if it rests on the run of the dealer's profile; otherwise the dealer is
     ``stale``. One without a profile is an ``unknown_dealer``.
     """
     outcomes = [("run_date IS NULL", "unknown_dealer"), ("reply_id IS NULL", "stale")]
     of_run = ["dealer_code", "run_date"]
+    briefs = valid_briefs(store, dealers)
     return (
-        wanted.join(profiles.select(*of_run), "dealer_code", "left")
-        .join(insights, of_run, "left")
+        wanted.join(store.fetch(PROFILES, dealers).select(*of_run), "dealer_code", "left")
+        .join(briefs, of_run, "left")
         .select(
             *wanted.columns,
             first_match(outcomes, "cached").alias("outcome"),
             "run_date",
-            *insights.drop(*of_run).columns,
+            *briefs.drop(*of_run).columns,
         )
     )
 
@@ -42,20 +54,12 @@ def brief_lookup(
     """Fetch the brief of every dealer that the field app asked for, and note who needs a new one.
 
     Published profiles and briefs are only read; a store that lacks either gets them first. The
-    stale dealers are stored as the table ``wanted_briefs``.
+    stale dealers are stored as the table ``wanted_briefs``, for generation on demand.
     """
-    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    profiles = published_profiles(inputs, folder, run)
-    if INSIGHTS not in Store(spark, folder):
-        invalidate_insights(spark, input_dir, folder)
-    store = Store(spark, folder)
-    wanted = (
-        inputs["api_requests"]
-        .where("route_name = 'insights'")
-        .groupBy("dealer_code")
-        .agg(F.count_distinct("request_id").alias("request_count"))
-    )
-    found = look_up_briefs(store.stage(wanted), profiles, store.read(INSIGHTS))
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    fill_stores(store, inputs, run)
+    wanted = store.stage(request_counts(inputs["api_requests"], "insights"))
+    found = look_up_briefs(store, wanted, Keys(wanted.select("dealer_code")))
     store.replace(WANTED_BRIEFS, found.where("outcome = 'stale'").select("dealer_code", "run_date"))
     store.commit()
     return found

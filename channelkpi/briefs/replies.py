@@ -46,6 +46,12 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def judge_once(replies: DataFrame) -> DataFrame:
+    """Compute `judge_replies` for several uses, keeping the raw text of rejected replies only."""
+    rejected_text = F.expr("IF(status = 'accepted', NULL, raw_text)")
+    return materialize(judge_replies(replies).withColumn("raw_text", rejected_text))
+
+
 def accepted_replies(judged: DataFrame) -> DataFrame:
     """Keep the accepted replies."""
     return judged.where("status = 'accepted'")

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from channelkpi.config import Run
 from channelkpi.jobs import all_jobs
 from channelkpi.kpis.catalog import KPIS
-from channelkpi.plans.archive import archive_overview, publish_past_runs, status_changes
+from channelkpi.plans.archive import (
+    archive_overview,
+    profile_history,
+    publish_past_runs,
+    status_changes,
+)
 from channelkpi.plans.daily_run import RunFailed, kpi_statuses
 from channelkpi.plans.report import read_report
 from channelkpi.plans.snapshot import archived_runs, open_snapshot
@@ -36,7 +41,13 @@ _ARGUMENTS = {
     "days": ("days", {"type": date.fromisoformat, "nargs": "+", "help": "past run dates"}),
     "region": ("--region", {"action": "append", "help": "repeatable; default: all regions"}),
     "tables_dir": ("--tables-dir", {"help": "store with precomputed basket and mix tables"}),
-    "published_dir": ("--published-dir", {"help": "store with profiles and generated briefs"}),
+    "published_dir": ("--published-dir", {"help": "store to read in place of the logs"}),
+    "captures_dir": ("--captures-dir", {"help": "store in which another job keeps the captures"}),
+    "cut_offs": (
+        "--cut-offs",
+        {"type": datetime.fromisoformat, "nargs": "+", "help": "UTC times that divide the cycles"},
+    ),
+    "on_demand": ("--on-demand", {"action": "store_true", "help": "only what a lookup missed"}),
     "include_baskets": ("--include-baskets", {"action": "store_true", "help": "add basket gaps"}),
     "every": ("--every", {"help": "keep running at an interval such as '5 minutes'"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
@@ -76,6 +87,11 @@ def changes(spark: SparkSession, store_dir: str, earlier_id: str, later_id: str)
     return status_changes(Store(spark, store_dir), earlier_id, later_id)
 
 
+def history(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
+    """Show each dealer's sales figures as every archived run published them."""
+    return profile_history(Store(spark, store_dir), Inputs(spark, input_dir).categories)
+
+
 def status(spark: SparkSession, store_dir: str, run_id: str | None) -> DataFrame:
     """Show which KPIs the latest or a named run has, and why the others failed."""
     return kpi_statuses(Store(spark, store_dir), run_id)
@@ -111,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Return a parser with one command per job, and the commands above."""
     parser = argparse.ArgumentParser(prog="channelkpi", description="Dealer network analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    own = (stream, backfill, runs, changes, status, section, report)
+    own = (stream, backfill, runs, changes, history, status, section, report)
     for function in (*own, *all_jobs().values()):
         about = inspect.getdoc(function)
         summary = about.splitlines()[0]

@@ -55,8 +55,13 @@ class Run:
     @property
     def name(self) -> str:
         """A name that is safe in paths and tells runs of different days or regions apart."""
+        return f"{self.run_date}-{self.regions_name}"
+
+    @property
+    def regions_name(self) -> str:
+        """A name for the set of regions that is safe in paths."""
         regions = "all" if self.regions is None else repr(sorted(self.regions))
-        return f"{self.run_date}-{zlib.crc32(regions.encode()):08x}"
+        return f"{zlib.crc32(regions.encode()):08x}"
 
     @property
     def processed_at(self) -> datetime:

@@ -1,4 +1,4 @@
-"""The eleven KPIs of a scheduled run, each bound to the input tables."""
+"""The eleven KPIs of a scheduled run, each bound to what it is computed from."""
 
 from __future__ import annotations
 
@@ -14,13 +14,12 @@ from channelkpi.kpis import (
     customers,
     decline,
     mix,
-    rollups,
     targets,
     tiers,
     turnover,
     year_over_year,
 )
-from channelkpi.sources.inputs import Inputs
+from channelkpi.kpis.rollups import Rollups
 from channelkpi.sources.store import Store
 
 
@@ -28,61 +27,51 @@ from channelkpi.sources.store import Store
 class Kpi:
     """How a result is computed, and in which order its CSV files list it."""
 
-    compute: Callable[[Inputs, Run], DataFrame]
+    compute: Callable[[Rollups, Run], DataFrame]
     csv_order: Sequence[str] = ()
 
 
-def _abc_segmentation(inputs: Inputs, run: Run) -> DataFrame:
-    return tiers.segment_dealers(inputs["dealer_months"], rollups.register(inputs), run)
+def _of_feed(compute: Callable[..., DataFrame], rollups: Rollups, run: Run) -> DataFrame:
+    return compute(rollups.inputs["dealer_months"], rollups.register(), run)
 
 
-def _mom_decline(inputs: Inputs, run: Run) -> DataFrame:
-    return decline.decline_matrix(rollups.monthly_sales(inputs), inputs.categories, run)
+def _of_sales(compute: Callable[..., DataFrame], rollups: Rollups, run: Run) -> DataFrame:
+    return compute(rollups.monthly_sales(), rollups.inputs.categories, run)
 
 
-def _category_yoy(inputs: Inputs, run: Run) -> DataFrame:
-    sales, geographies = rollups.monthly_sales(inputs), rollups.geographies(inputs)
-    return year_over_year.compare_categories(sales, geographies, inputs.categories, run)
+def _category_yoy(rollups: Rollups, run: Run) -> DataFrame:
+    sales, geographies = rollups.monthly_sales(), rollups.geographies()
+    return year_over_year.compare_categories(sales, geographies, rollups.inputs.categories, run)
 
 
-def _revenue_yoy(inputs: Inputs, run: Run) -> DataFrame:
-    return year_over_year.compare_revenue(inputs["dealer_months"], rollups.register(inputs), run)
+def _of_customers(judge: Callable[..., DataFrame], rollups: Rollups, run: Run) -> DataFrame:
+    return judge(rollups.monthly_customers(run), rollups.geographies(), run)
 
 
-def _of_customers(judge: Callable[..., DataFrame], inputs: Inputs, run: Run) -> DataFrame:
-    return judge(rollups.monthly_customers(inputs, run), rollups.geographies(inputs), run)
+def _turnover_activity(rollups: Rollups, run: Run) -> DataFrame:
+    return turnover.judge_turnover(rollups.measured_turnover(run))
 
 
-def _turnover_activity(inputs: Inputs, run: Run) -> DataFrame:
-    return turnover.judge_turnover(rollups.measured_turnover(inputs, run))
+def _of_targets(compare: Callable[..., DataFrame], rollups: Rollups, run: Run) -> DataFrame:
+    feed, register = rollups.inputs["dealer_months"], rollups.inputs["dealer_master"]
+    return compare(feed, register, rollups.geographies(), run)
 
 
-def _of_targets(compare: Callable[..., DataFrame], inputs: Inputs, run: Run) -> DataFrame:
-    feed, register = inputs["dealer_months"], inputs["dealer_master"]
-    return compare(feed, register, rollups.geographies(inputs), run)
-
-
-def _basket_gaps(inputs: Inputs, run: Run) -> DataFrame:
-    categories, period = inputs.categories, run.last_months(baskets.MONTHS)
-    pairs = baskets.count_pairs(inputs.sales, categories, run, period)
-    sums, dealers = rollups.monthly_sales(inputs), rollups.register(inputs)
+def _basket_gaps(rollups: Rollups, run: Run) -> DataFrame:
+    categories, period = rollups.inputs.categories, run.last_months(baskets.MONTHS)
+    pairs = rollups.basket_pairs(run)
+    sums, dealers = rollups.monthly_sales(), rollups.register()
     details = baskets.dealer_details(sums, dealers, categories, run, period)
     return baskets.find_basket_gaps(pairs, categories, period, details)
 
 
-def _category_mix(inputs: Inputs, run: Run) -> DataFrame:
-    return mix.compare_mix(rollups.monthly_sales(inputs), inputs.categories, run)
-
-
-def _quarter(inputs: Inputs, run: Run) -> DataFrame:
-    return targets.quarter_achievement(inputs["dealer_months"], rollups.register(inputs), run)
-
-
 KPIS = {
-    "abc_segmentation": Kpi(_abc_segmentation, tiers.CSV_ORDER),
-    "mom_decline": Kpi(_mom_decline, decline.CSV_ORDER),
+    "abc_segmentation": Kpi(partial(_of_feed, tiers.segment_dealers), tiers.CSV_ORDER),
+    "mom_decline": Kpi(partial(_of_sales, decline.decline_matrix), decline.CSV_ORDER),
     "category_yoy": Kpi(_category_yoy),
-    "revenue_yoy": Kpi(_revenue_yoy, year_over_year.REVENUE_CSV_ORDER),
+    "revenue_yoy": Kpi(
+        partial(_of_feed, year_over_year.compare_revenue), year_over_year.REVENUE_CSV_ORDER
+    ),
     "customer_trend": Kpi(
         partial(_of_customers, customers.judge_customer_trend), customers.TREND_CSV_ORDER
     ),
@@ -93,21 +82,21 @@ KPIS = {
     "sales_vs_target": Kpi(partial(_of_targets, targets.sales_achievement)),
     "purchase_vs_target": Kpi(partial(_of_targets, targets.purchase_achievement)),
     "basket_gaps": Kpi(_basket_gaps),
-    "category_mix": Kpi(_category_mix),
+    "category_mix": Kpi(partial(_of_sales, mix.compare_mix)),
 }
 
 # Not a section of its own, but computed with the KPIs because the report opens with it.
-QUARTER = Kpi(_quarter)
+QUARTER = Kpi(partial(_of_feed, targets.quarter_achievement))
 
 
 def precomputed_kpis(tables_dir: str) -> dict[str, Kpi]:
     """Return the basket and mix KPIs as reads of what their own jobs stored, for any period."""
 
-    def read_baskets(inputs: Inputs, run: Run) -> DataFrame:
-        return Store(inputs.spark, tables_dir).read(baskets.TABLE)
+    def read_baskets(rollups: Rollups, run: Run) -> DataFrame:
+        return Store(rollups.inputs.spark, tables_dir).read(baskets.TABLE)
 
-    def read_mix(inputs: Inputs, run: Run) -> DataFrame:
-        wide = Store(inputs.spark, tables_dir).read(mix.WIDE_TABLE)
-        return mix.lengthen_mix(wide, inputs.categories)
+    def read_mix(rollups: Rollups, run: Run) -> DataFrame:
+        wide = Store(rollups.inputs.spark, tables_dir).read(mix.WIDE_TABLE)
+        return mix.lengthen_mix(wide, rollups.inputs.categories)
 
     return {"basket_gaps": Kpi(read_baskets), "category_mix": Kpi(read_mix)}

@@ -1,8 +1,4 @@
-"""What the KPIs of a run have in common, computed once.
-
-Two passes over the invoice lines serve all KPIs but the baskets: one for everything that adds up,
-and one for the distinct counts. Each result is built when a KPI first asks for it.
-"""
+"""What the KPIs of a run have in common, computed once."""
 
 from __future__ import annotations
 
@@ -13,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.config import Run
 from channelkpi.functions.columns import any_of
-from channelkpi.kpis import turnover
+from channelkpi.kpis import baskets, turnover
 from channelkpi.kpis.customers import TREND_MONTHS, YOY_MONTHS
 from channelkpi.operators.joins import union_all
 from channelkpi.session import write_parquet
@@ -21,68 +17,87 @@ from channelkpi.sources.inputs import Inputs, summed_by_month
 from channelkpi.sources.schemas import GEOGRAPHY
 
 
-def monthly_sales(inputs: Inputs) -> DataFrame:
-    """Return `summed_by_month` of all lines."""
-    return inputs.once("monthly sales", lambda: write_parquet(summed_by_month(inputs.sales)))
-
-
-def geographies(inputs: Inputs) -> DataFrame:
-    """Return every dealer and geography that has a line."""
-
-    def build() -> DataFrame:
-        return write_parquet(monthly_sales(inputs).select("dealer_code", *GEOGRAPHY).distinct())
-
-    return inputs.once("monthly geographies", build)
-
-
-def register(inputs: Inputs) -> DataFrame:
-    """Return `Inputs.dealers`."""
-    return inputs.once("stored register", lambda: write_parquet(inputs.dealers))
-
-
-def monthly_customers(inputs: Inputs, run: Run) -> DataFrame:
-    """Return the number of distinct ``customers`` per dealer in the months that KPIs compare."""
-    counts = _distinct_counts(inputs, run, run.month(1)).where("kind = 'customer'")
-    return counts.selectExpr("dealer_code", "sales_month", "codes AS customers")
-
-
-def measured_turnover(inputs: Inputs, run: Run) -> DataFrame:
-    """Return what `turnover.measure_turnover` gives for the lines."""
-    sales = monthly_sales(inputs)
-    month = turnover.reporting_month(sales, run)
-    invoices = (
-        _distinct_counts(inputs, run, month)
-        .where("kind = 'invoice'")
-        .withColumn("invoice_date", F.col("sales_month"))
-    )
-    activity = turnover.monthly_activity(union_all([sales, invoices]), month, F.sum("codes"))
-    return turnover.compare_with_baselines(activity, sales, month, run)
-
-
-def _distinct_counts(inputs: Inputs, run: Run, reporting_month: date) -> DataFrame:
-    """Count ``codes`` per month: customers by dealer, and invoices by country and dealer.
+class Rollups:
+    """All that KPIs need of the invoice lines, worked out from the lines for a single run.
 
-    The customer KPIs do not wait to learn the turnover's ``reporting_month``. They name the last
-    full month, which it is unless the feed has stalled or runs ahead; then this pass is made twice.
+    That takes three passes: for everything that adds up, for the distinct counts, and for the
+    baskets. Each result is built when a KPI first asks for it.
     """
 
-    def build() -> DataFrame:
-        for_customers = any_of(map(run.in_month, TREND_MONTHS | YOY_MONTHS))
-        for_invoices = turnover.measured_period(reporting_month).holds()
-        kinds = F.array(F.when(for_customers, "customer"), F.when(for_invoices, "invoice"))
-        return write_parquet(
-            inputs.sales.where(for_customers | for_invoices)
-            .withColumn("kind", F.explode(kinds))
-            .where("kind IS NOT NULL")
-            .selectExpr(
-                "kind",
-                "IF(kind = 'invoice', country, NULL) AS country",
-                "dealer_code",
-                "sales_month",
-                "IF(kind = 'invoice', invoice_number, customer_code) AS code",
+    def __init__(self, inputs: Inputs) -> None:
+        self.inputs = inputs
+
+    def register(self) -> DataFrame:
+        """Return `Inputs.dealers`."""
+        return self.inputs.once("stored register", lambda: write_parquet(self.inputs.dealers))
+
+    def monthly_sales(self) -> DataFrame:
+        """Return `summed_by_month` of all lines."""
+        inputs = self.inputs
+        return inputs.once("monthly sales", lambda: write_parquet(summed_by_month(inputs.sales)))
+
+    def geographies(self) -> DataFrame:
+        """Return every dealer and geography that has a line."""
+
+        def build() -> DataFrame:
+            return write_parquet(self.monthly_sales().select("dealer_code", *GEOGRAPHY).distinct())
+
+        return self.inputs.once("monthly geographies", build)
+
+    def reporting_month(self, run: Run) -> date:
+        """Return the month before that of the latest invoice."""
+        return turnover.reporting_month(self.monthly_sales(), run)
+
+    def monthly_customers(self, run: Run) -> DataFrame:
+        """Return each dealer's distinct ``customers`` in at least the months that KPIs compare."""
+        counts = self._distinct_counts(run, run.month(1)).where("kind = 'customer'")
+        return counts.selectExpr("dealer_code", "sales_month", "codes AS customers")
+
+    def monthly_invoices(self, run: Run, reporting_month: date) -> DataFrame:
+        """Return distinct ``invoices`` per country and dealer in at least the measured months."""
+        counts = self._distinct_counts(run, reporting_month).where("kind = 'invoice'")
+        return counts.selectExpr("country", "dealer_code", "sales_month", "codes AS invoices")
+
+    def basket_pairs(self, run: Run) -> DataFrame:
+        """Return `baskets.count_pairs` for the run's regions and its last twelve months."""
+        period = run.last_months(baskets.MONTHS)
+        return baskets.count_pairs(self.inputs.sales, self.inputs.categories, run, period)
+
+    def measured_turnover(self, run: Run) -> DataFrame:
+        """Return what `turnover.measure_turnover` gives for the lines."""
+        sales, month = self.monthly_sales(), self.reporting_month(run)
+        invoices = self.monthly_invoices(run, month).selectExpr("*", "sales_month AS invoice_date")
+        activity = turnover.monthly_activity(union_all([sales, invoices]), month, F.sum("invoices"))
+        return turnover.compare_with_baselines(activity, sales, month, run)
+
+    def keep(self) -> None:
+        """Leave for the next run what it can use again, which of these roll-ups is nothing."""
+
+    def _distinct_counts(self, run: Run, reporting_month: date) -> DataFrame:
+        """Count ``codes`` per month: customers by dealer, and invoices by country and dealer.
+
+        The customer KPIs do not wait to learn the turnover's ``reporting_month``. They name the
+        last full month, which it is unless the feed has stalled or runs ahead; then this pass is
+        made twice.
+        """
+
+        def build() -> DataFrame:
+            for_customers = any_of(map(run.in_month, TREND_MONTHS | YOY_MONTHS))
+            for_invoices = turnover.measured_period(reporting_month).holds()
+            kinds = F.array(F.when(for_customers, "customer"), F.when(for_invoices, "invoice"))
+            return write_parquet(
+                self.inputs.sales.where(for_customers | for_invoices)
+                .withColumn("kind", F.explode(kinds))
+                .where("kind IS NOT NULL")
+                .selectExpr(
+                    "kind",
+                    "IF(kind = 'invoice', country, NULL) AS country",
+                    "dealer_code",
+                    "sales_month",
+                    "IF(kind = 'invoice', invoice_number, customer_code) AS code",
+                )
+                .groupBy("kind", "country", "dealer_code", "sales_month")
+                .agg(F.count_distinct("code").alias("codes"))
             )
-            .groupBy("kind", "country", "dealer_code", "sales_month")
-            .agg(F.count_distinct("code").alias("codes"))
-        )
 
-    return inputs.once(f"distinct counts {run.month(0)} {reporting_month}", build)
+        return self.inputs.once(f"distinct counts {run.month(0)} {reporting_month}", build)

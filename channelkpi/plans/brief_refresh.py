@@ -5,20 +5,18 @@ from __future__ import annotations
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from channelkpi.briefs.context import REQUESTS, brief_profiles, build_requests
-from channelkpi.briefs.insights import INSIGHTS, update_insights, with_last_visit
-from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
+from channelkpi.briefs.cache import INSIGHTS, find_stale
+from channelkpi.briefs.context import REQUESTS, brief_profiles, requests_for
+from channelkpi.briefs.insights import REPLIES, catch_up, store_answers
+from channelkpi.briefs.replies import judge_once, quarantine_replies
 from channelkpi.config import DEFAULT_RUN, Run
-from channelkpi.functions.columns import first_match, timestamp
-from channelkpi.peers.matching import read_benchmarks
-from channelkpi.session import materialize, side_by_side
+from channelkpi.functions.columns import first_match
+from channelkpi.plans.cycles import cycles_around
+from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
-from channelkpi.visits.last_visit import last_visits
-from channelkpi.visits.last_visit import visit_digests
-from channelkpi.visits.saves import CAPTURE, current_records, judge_saves, submissions
 
 # The UTC clock time on the run date at which the job is scheduled.
 START_TIME = time(12)
@@ -30,38 +28,28 @@ def refresh_briefs(store: Store, inputs: Inputs, run: Run, started_at: datetime)
     Replies and saves from before ``started_at`` make up the cache. The run's replies from then on
     are the model's answers to this job's requests. All changes are committed together.
     """
-    start = timestamp(started_at)
-    replies = inputs["model_replies"]
-    saves = inputs[CAPTURE.log].where(F.col("received_at") < start)
-    captures = materialize(last_visits(current_records(saves, CAPTURE).drop("body_json")))
-
-    def catch_up() -> None:
-        earlier = newest_briefs(judge_replies(replies.where(F.col("replied_at") < start)))
-        update_insights(store, with_last_visit(earlier, captures), submissions(judge_saves(saves)))
-
-    profiles, benchmarks, _ = side_by_side(
+    before, since = cycles_around([started_at])
+    profiles, _ = side_by_side(
         inputs.spark,
         lambda: brief_profiles(store, inputs, run, include_baskets=False),
-        lambda: read_benchmarks(inputs),
-        catch_up,
+        lambda: catch_up(store, before.logs(inputs)),
     )
     of_run = ["dealer_code", "run_date"]
-    dealers = profiles.select(*of_run)
-    stale = store.stage(dealers.join(store.read(INSIGHTS), of_run, "left_anti"))
-    since_start = judge_replies(replies.where(F.col("replied_at") >= start))
-    answers = materialize(since_start.join(stale, of_run, "left_semi"))
-    briefs = with_last_visit(newest_briefs(answers), captures)
-    wanted = profiles.join(stale, of_run, "left_semi")
-    digests = visit_digests(captures)
-    requests = build_requests(wanted, benchmarks, digests, inputs["kpi_rules"], inputs.categories)
+    stale = store.stage(find_stale(store, profiles).select(*of_run))
+    dealers = Keys(stale.select("dealer_code"))
+
+    def write_requests() -> None:
+        store.replace(REQUESTS, requests_for(store, inputs, dealers.pick(profiles), dealers))
+
+    answers = judge_once(since.logs(inputs)[REPLIES].join(stale, of_run, "left_semi"))
     side_by_side(
         inputs.spark,
-        lambda: store.replace(REQUESTS, requests),
-        lambda: store.patch(INSIGHTS, briefs.select("dealer_code"), briefs),
+        write_requests,
+        lambda: store_answers(store, answers, dealers),
         lambda: quarantine_replies(store, answers),
     )
     store.commit()
-    return _outcomes(dealers, stale, answers, store.read(INSIGHTS))
+    return _outcomes(profiles.select(*of_run), stale, answers, store.read(INSIGHTS))
 
 
 def _outcomes(

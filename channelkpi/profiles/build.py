@@ -86,9 +86,14 @@ def put_profiles(store: Store, profiles: DataFrame) -> None:
     store.upsert(PROFILES, profiles, ["dealer_code"])
 
 
+def put_run_profiles(store: Store, inputs: Inputs, run: Run) -> None:
+    """Compute a run's profiles from the store's roll-ups, and put them. The caller commits."""
+    put_profiles(store, build_profiles(compute_entries(inputs, run, store=store), run))
+
+
 def publish_profiles(store: Store, inputs: Inputs, run: Run) -> DataFrame:
     """Compute a run's profiles, publish them, and return all profiles of the store."""
-    put_profiles(store, build_profiles(compute_entries(inputs, run), run))
+    put_run_profiles(store, inputs, run)
     store.commit()
     return store.read(PROFILES)
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from channelkpi.config import Run
 from channelkpi.functions.columns import quoted
 from channelkpi.kpis.catalog import KPIS
+from channelkpi.kpis.kept_rollups import open_rollups
+from channelkpi.kpis.rollups import Rollups
 from channelkpi.kpis.targets import MONTHS
 from channelkpi.kpis.turnover import TAGS
 from channelkpi.operators.reshape import collect_ordered
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.schemas import GEOGRAPHY, MIX_FIGURES
+from channelkpi.sources.store import Store
 
 Fields = dict[str, str]
 
@@ -138,10 +141,18 @@ def to_entries(kpi: str, result: DataFrame) -> DataFrame:
     return rows.select(*dict.fromkeys([*identity, *BLOCKS[kpi]]))
 
 
-def compute_entries(inputs: Inputs, run: Run, kpis: Iterable[str] = KPIS) -> dict[str, DataFrame]:
-    """Compute the entries of the named KPIs side by side, straight from the input tables."""
+def compute_entries(
+    inputs: Inputs, run: Run, kpis: Iterable[str] = KPIS, store: Store | None = None
+) -> dict[str, DataFrame]:
+    """Compute the entries of the named KPIs side by side.
+
+    Given a ``store``, this starts from the roll-ups that are kept there, and adds the new lines.
+    """
+    rollups = open_rollups(inputs, store) if store else Rollups(inputs)
 
     def compute(kpi: str) -> tuple[str, DataFrame]:
-        return kpi, materialize(to_entries(kpi, KPIS[kpi].compute(inputs, run)))
+        return kpi, materialize(to_entries(kpi, KPIS[kpi].compute(rollups, run)))
 
-    return dict(side_by_side(inputs.spark, *[partial(compute, kpi) for kpi in kpis]))
+    entries = dict(side_by_side(inputs.spark, *[partial(compute, kpi) for kpi in kpis]))
+    rollups.keep()
+    return entries

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from channelkpi.briefs.insights import update_insights
-from channelkpi.briefs.replies import judge_replies, newest_briefs, quarantine_replies
+from channelkpi.briefs.cache import update_insights
+from channelkpi.briefs.replies import judge_once, newest_briefs, quarantine_replies
 from channelkpi.operators.joins import union_all
-from channelkpi.session import materialize, side_by_side
+from channelkpi.session import side_by_side
 from channelkpi.sources.store import Store
 from channelkpi.streaming.runner import start_updates
 from channelkpi.visits.saves import CAPTURE, submission_times, verdicts_on
@@ -18,7 +18,7 @@ from channelkpi.visits.upserts import quarantine_saves
 def _apply_events(store: Store, events: DataFrame) -> None:
     replies, saves = side_by_side(
         store.spark,
-        lambda: materialize(judge_replies(events.where("reply_id IS NOT NULL"))),
+        lambda: judge_once(events.where("reply_id IS NOT NULL")),
         lambda: store.stage(verdicts_on(events.where("save_seq IS NOT NULL"), CAPTURE)),
     )
     side_by_side(

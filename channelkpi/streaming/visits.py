@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from channelkpi.operators.joins import join_null_safe
 from channelkpi.operators.ranking import first_per_group
 from channelkpi.session import materialize
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
 from channelkpi.streaming.runner import start_updates
 from channelkpi.visits.saves import CAPTURE, KEYS, Form, accepted_saves, judge_saves, latest_saves
-from channelkpi.visits.upserts import merge_saves
+from channelkpi.visits.upserts import merge_saves, stored_records
 
 OPEN_DRAFTS = "open_drafts"
 
@@ -43,11 +44,11 @@ def open_drafts(captures: DataFrame) -> DataFrame:
 
 def _update_open_drafts(store: Store, accepted: DataFrame) -> None:
     """Work out the batch's dealers afresh, which also removes their emptied groups."""
-    added = store.append(_CAPTURE_STATES, latest_saves(accepted), fold=latest_saves)
-    touched = store.stage(added.select("dealer_code").distinct())
-    theirs = store.read(_CAPTURE_STATES).join(touched, "dealer_code", "left_semi")
-    # The join may leave a dealer's visits in one partition, so they are dealt out again.
-    store.patch(OPEN_DRAFTS, touched, open_drafts(latest_saves(theirs.repartition(*KEYS))))
+    added = store.stage(latest_saves(accepted))
+    store.append_bucketed(_CAPTURE_STATES, added, KEYS, latest_saves)
+    touched = Keys(added.select("dealer_code"))
+    theirs = stored_records(store, _CAPTURE_STATES, touched)
+    store.patch(OPEN_DRAFTS, touched.rows, open_drafts(theirs))
 
 
 def start_open_drafts(saves: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:

@@ -8,26 +8,46 @@ requests pick theirs up with a plain equi-join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.operators.joins import join_null_safe, union_all
 from channelkpi.operators.ranking import first_per_group, with_rank
 from channelkpi.sources.inputs import Inputs
-from channelkpi.visits.saves import FORMS, current_records, form_data
+from channelkpi.sources.layouts import Keys
+from channelkpi.sources.store import Store
+from channelkpi.visits.saves import FORMS, Form, current_records, form_data, with_body
+from channelkpi.visits.upserts import stored_records
 
 _DRAFT_FILTERS = ("form_type",)
 _SEARCH_FILTERS = ("form_type", "visit_date")
+_ACTIONS = ("draft", "search")
+_REQUEST = ("request_id", "route_name", "dealer_code")
+_ANSWER = ("visit_id", "save_seq", "status", "recommendation_id")
+
+
+def _of_both_forms(records: Callable[[Form], DataFrame]) -> DataFrame:
+    return union_all(records(form).withColumn("source", F.lit(form.source)) for form in FORMS)
 
 
 def all_records(inputs: Inputs) -> DataFrame:
-    """Return the current visits and captures together, told apart by ``source``."""
-    return union_all(
-        current_records(inputs[form.log], form).withColumn("source", F.lit(form.source))
-        for form in FORMS
-    )
+    """Fold both logs into the current visits and captures, told apart by ``source``."""
+    return _of_both_forms(lambda form: current_records(inputs[form.log], form).drop("body"))
+
+
+def requested_records(
+    store: Store, requests: DataFrame, actions: Sequence[str] = _ACTIONS
+) -> DataFrame:
+    """Read the stored visits and captures of the dealers that requests for ``actions`` name."""
+    dealers = Keys(requests.where(_is_for(*actions)).select("dealer_code"))
+    return _of_both_forms(lambda form: stored_records(store, form.table, dealers))
+
+
+def _is_for(*actions: str) -> Column:
+    routes = [f"{form.source}_{action}" for form in FORMS for action in actions]
+    return F.col("route_name").isin(routes)
 
 
 def _question(filters: Sequence[str]) -> list[str]:
@@ -36,8 +56,7 @@ def _question(filters: Sequence[str]) -> list[str]:
 
 def _asked(requests: DataFrame, action: str, filters: Sequence[str]) -> DataFrame:
     """Return the requests for one action, with null for a filter that was not given."""
-    routes = [f"{form.source}_{action}" for form in FORMS]
-    return requests.where(F.col("route_name").isin(routes)).selectExpr(
+    return requests.where(_is_for(action)).selectExpr(
         "request_id",
         "route_name",
         "dealer_code",
@@ -54,30 +73,51 @@ def _listed(records: DataFrame, action: str, filters: Sequence[str]) -> DataFram
     return listed
 
 
-def answer_draft_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each draft request the dealer's most recently edited matching draft, if any."""
+def _answered(asked: DataFrame, answers: DataFrame, question: list[str]) -> DataFrame:
+    """Give each request its answer. Only the bodies that were asked for are parsed."""
+    wanted = join_null_safe(answers, asked.select(*question).distinct(), question, "left_semi")
+    parsed = with_body(wanted).select(*wanted.drop("body_json").columns, form_data())
+    return join_null_safe(asked.distinct(), parsed, question, "left")
+
+
+def _latest_drafts(requests: DataFrame, records: DataFrame) -> DataFrame:
     question = _question(_DRAFT_FILTERS)
     drafts = _listed(records.where("status = 'draft'"), "draft", _DRAFT_FILTERS)
     answers = first_per_group(drafts, question, ["-updated_at", "visit_id"]).select(
-        *question, "visit_id", "save_seq", "form_type", "updated_at", form_data()
+        *question, *_ANSWER, "form_type", "updated_at", "body_json"
     )
-    asked = _asked(requests, "draft", _DRAFT_FILTERS).distinct()
-    return join_null_safe(asked, answers, question, "left").drop("filter_form_type")
+    return _answered(_asked(requests, "draft", _DRAFT_FILTERS), answers, question)
 
 
-def answer_searches(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each search its number of matches and the match with the lowest ``visit_id``."""
+def _first_matches(requests: DataFrame, records: DataFrame) -> DataFrame:
     question = _question(_SEARCH_FILTERS)
-    answer = F.struct("visit_id", "save_seq", "recommendation_id", form_data())
+    first = F.min_by(F.struct(*_ANSWER, "body_json"), "visit_id")
     answers = (
-        _listed(records.withColumn("answer", answer), "search", _SEARCH_FILTERS)
+        _listed(records, "search", _SEARCH_FILTERS)
         .groupBy(*question)
-        .agg(F.expr("count(*) AS matches"), F.min_by("answer", "visit_id").alias("answer"))
-    )
-    asked = _asked(requests, "search", _SEARCH_FILTERS).distinct()
-    return join_null_safe(asked, answers, question, "left").selectExpr(
-        "request_id", "route_name", "dealer_code", "coalesce(matches, 0) AS match_count", "answer.*"
+        .agg(F.expr("count(*) AS matches"), first.alias("answer"))
+        .select(*question, "matches", "answer.*")
     )
+    return _answered(_asked(requests, "search", _SEARCH_FILTERS), answers, question)
+
+
+def answer_draft_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each draft request the dealer's most recently edited matching draft, if any."""
+    draft = ("visit_id", "save_seq", "form_type", "updated_at", "form_data")
+    return _latest_drafts(requests, records).select(*_REQUEST, *draft)
+
+
+def answer_searches(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each search its number of matches and the match with the lowest ``visit_id``."""
+    match = ("visit_id", "save_seq", "recommendation_id", "form_data")
+    count = F.zeroifnull("matches").alias("match_count")
+    return _first_matches(requests, records).select(*_REQUEST, count, *match)
+
+
+def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each draft request and each search the one record that answers it, if any."""
+    both = union_all([_latest_drafts(requests, records), _first_matches(requests, records)])
+    return both.select(*_REQUEST, *_ANSWER, "form_data")
 
 
 def list_search_matches(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -93,19 +133,43 @@ def list_search_matches(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def latest_draft(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer every logged draft request with the dealer's most recently edited draft."""
+def _requests_and_records(
+    inputs: Inputs, action: str, published_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    requests = inputs["api_requests"]
+    if published_dir:
+        return requests, requested_records(Store(inputs.spark, published_dir), requests, [action])
+    return requests, all_records(inputs)
+
+
+def latest_draft(
+    spark: SparkSession, input_dir: str, published_dir: str | None = None
+) -> DataFrame:
+    """Answer every logged draft request with the dealer's most recently edited draft.
+
+    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
+    """
     inputs = Inputs(spark, input_dir)
-    return answer_draft_requests(inputs["api_requests"], all_records(inputs))
+    return answer_draft_requests(*_requests_and_records(inputs, "draft", published_dir))
+
 
+def search_visits(
+    spark: SparkSession, input_dir: str, published_dir: str | None = None
+) -> DataFrame:
+    """Answer every logged search with the dealer's first matching record.
 
-def search_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer every logged search with the dealer's first matching record."""
+    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
+    """
     inputs = Inputs(spark, input_dir)
-    return answer_searches(inputs["api_requests"], all_records(inputs))
+    return answer_searches(*_requests_and_records(inputs, "search", published_dir))
+
 
+def search_visits_all(
+    spark: SparkSession, input_dir: str, published_dir: str | None = None
+) -> DataFrame:
+    """List every matching record, not only the first, for each distinct search.
 
-def search_visits_all(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every matching record, not only the first, for each distinct search."""
+    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
+    """
     inputs = Inputs(spark, input_dir)
-    return list_search_matches(inputs["api_requests"], all_records(inputs))
+    return list_search_matches(*_requests_and_records(inputs, "search", published_dir))

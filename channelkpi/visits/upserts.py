@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelkpi.briefs.cache import INSIGHTS, follow_submissions, submission_feed
 from channelkpi.operators.joins import union_all
 from channelkpi.session import materialize, side_by_side
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.intake import LogIntake
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
 from channelkpi.visits.saves import (
     CAPTURE,
@@ -17,6 +21,7 @@ from channelkpi.visits.saves import (
     KEYS,
     VISIT,
     Form,
+    current_records,
     form_data,
     judge_saves,
     last_submissions,
@@ -27,8 +32,6 @@ from channelkpi.visits.saves import (
     with_body,
 )
 
-VOIDED_BRIEFS = "voided_briefs"
-
 
 def quarantine_table(form: Form) -> str:
     """Return the name of the stored table of a form's refused saves."""
@@ -40,59 +43,78 @@ def quarantine_saves(store: Store, form: Form, judged: DataFrame) -> None:
     store.insert_new(quarantine_table(form), rejected_saves(judged), ["save_seq"])
 
 
-def merge_saves(store: Store, form: Form, saves: DataFrame) -> DataFrame:
-    """Take in a batch of save requests, and return the verdicts on them. The caller commits.
+def merge_saves(
+    store: Store, form: Form, saves: DataFrame, *also: Callable[[DataFrame], object]
+) -> None:
+    """Take in a batch of save requests, and pass the verdicts to ``also``. The caller commits.
 
     Each body is parsed once, and the batch's records are laid beside the stored ones. Taking it in
-    again changes no result. For captures, the table ``voided_briefs`` gets the dealers with a
-    submission, and the time of the latest.
+    again changes no result. Captures also tell the `submission_feed` of their submissions.
     """
     verdicts = store.stage(verdicts_on(saves, form))
     accepted = verdicts.where("outcome = 'accepted'").select(
         *KEYS, "save_seq", "received_at", *form.members, "body_json"
     )
     writes = [
-        partial(store.append, form.table, latest_saves(accepted), fold=latest_saves),
+        partial(store.append_bucketed, form.table, latest_saves(accepted), KEYS, latest_saves),
         partial(quarantine_saves, store, form, verdicts),
+        *[partial(write, verdicts) for write in also],
     ]
     if form == CAPTURE:
-        voided = last_submissions(submission_times(verdicts))
-        writes.append(partial(store.append, VOIDED_BRIEFS, voided, fold=last_submissions))
+        submitted = last_submissions(submission_times(verdicts))
+        writes.append(partial(submission_feed(store).publish, submitted))
     side_by_side(store.spark, *writes)
-    return verdicts
 
 
-def stored_records(store: Store, table: str) -> DataFrame:
-    """Read the current record of each visit from a table that `merge_saves` keeps."""
-    rows = store.read(table)
-    return latest_saves(rows) if len(store.folders(table)) > 1 else rows
+def load_saves(store: Store, inputs: Inputs, form: Form) -> None:
+    """Merge the log's saves that no earlier load took in, however late. The caller commits."""
+    intake = LogIntake(store, inputs, form.log, "save_seq")
+    if not intake.is_empty:
+        merge_saves(store, form, intake.rows, intake.record)
 
 
-def _load_log(inputs: Inputs, form: Form, output_dir: str | None) -> DataFrame:
-    """Merge the saves of the log that no earlier load took in, however late they came."""
-    store, taken = Store(inputs.spark, output_dir), f"loaded_{form.log}"
-    saves = inputs[form.log]
-    if taken in store:
-        new = store.stage(saves.select("save_seq").join(store.read(taken), "save_seq", "left_anti"))
-        # The literal bound reaches the scan, which then skips the files of old saves.
-        oldest = new.agg(F.min("save_seq")).first()[0]
-        saves = saves.where(F.col("save_seq") >= oldest).join(new, "save_seq", "left_semi")
-    store.append(taken, merge_saves(store, form, saves).select("save_seq"))
-    store.commit()
+def stored_records(store: Store, table: str, dealers: Keys | None = None) -> DataFrame:
+    """Read the current record of each visit, or of each visit to ``dealers``, with its raw body.
+
+    All saves of a visit lie in one bucket, so finding the last needs no shuffle. A dealer's visits
+    are spread over all buckets, however many it has.
+    """
+    return latest_saves(store.fetch(table, dealers))
+
+
+def published_records(inputs: Inputs, form: Form, published_dir: str | None) -> DataFrame:
+    """Read the current records from the store at ``published_dir``, or for None from the log."""
+    if published_dir:
+        return stored_records(Store(inputs.spark, published_dir), form.table)
+    return current_records(inputs[form.log], form)
+
+
+def _presented(store: Store, form: Form) -> DataFrame:
     records = with_body(stored_records(store, form.table))
     return records.select(*KEYS, "save_seq", "received_at", *form.members, form_data())
 
 
 def visit_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the visit save log into the stored table of current visits, and return that."""
-    return _load_log(Inputs(spark, input_dir), VISIT, output_dir)
+    store = Store(spark, output_dir)
+    load_saves(store, Inputs(spark, input_dir), VISIT)
+    store.commit()
+    return _presented(store, VISIT)
 
 
 def capture_upserts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the capture save log into the stored table of current captures, and return that."""
-    return _load_log(Inputs(spark, input_dir), CAPTURE, output_dir)
+    """Merge the capture save log into the stored table of current captures, and return that.
+
+    If the store holds briefs, those that the submissions outdate are deleted in the same commit.
+    """
+    store = Store(spark, output_dir)
+    load_saves(store, Inputs(spark, input_dir), CAPTURE)
+    if INSIGHTS in store:
+        follow_submissions(store)
+    store.commit()
+    return _presented(store, CAPTURE)
 
 
 def save_validation(
