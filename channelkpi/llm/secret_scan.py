@@ -24,13 +24,24 @@ KINDS = (*PLAIN_KINDS, "novel")
 # Words that identifiers and placeholders near credentials are commonly made of.
 COMMON_WORDS = tuple(
     """
-    access account address admin application authentication authorization bearer cache certificate
-    change client config connection context create credentials current database default development
-    dummy encoded encryption environment example expired factory file from generate handler header
-    here identifier insert internal invalid load local manager master method name number options
-    parameter password path placeholder primary private production property provider public random
-    read refresh replace request required response sample secret security server service session
-    settings signature signing storage store string test token update user valid value variable your
+    access account address admin api_key application authentication authorization bearer cache
+    certificate change client config connection context create credentials current database default
+    development dummy encoded encryption environment example expired factory file from generate
+    handler header here identifier insert internal invalid load local manager master method name
+    number options parameter password path placeholder primary private production property provider
+    public random read refresh replace request required response sample secret security server
+    service session settings signature signing storage store string test token update user valid
+    value variable your
+    """.split()
+)
+
+# Beginnings and endings by which long words of prose compress.
+WORD_PARTS = tuple(
+    """
+    ability alization aneous archi ations atively atory cation character communi compat compre
+    confid counter depend determin distrib ential esque iation ibilit ically ication ifying
+    implement inform ingly initial inter ional isation istic itive ization lessness mental micro
+    multi ological present struct super tional trans ually ulation under
     """.split()
 )
 
@@ -47,8 +58,15 @@ _SENSITIVE = re.compile(
     r"|signature|://[^ /:@]{1,64}:)",
     re.ASCII,
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_WORDS_ONLY = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z]))[/_-]*+)++")
+# A run of the characters that keys are usually written in.
+_RUN = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+# What follows a sensitive word and gives it a value, which may hold any characters but blanks.
+_VALUE = re.compile(
+    r"""(?<=:)(?P<in_address>[^\s/@]++)(?=@)"""
+    r"""|[\w.-]{0,64}+["']?\]?(?:\s{0,16}+(?::=|=>|[:=])\s{0,16}+|\s{1,16}+(?:is\s)?)"""
+    r"""(?:(["'])(?P<quoted>\S+?)\2(?=[,;)\]}]*+(?:\s|$)|,\2)|(?P<bare>\S++))"""
+)
+_CLOSING = ".,;:!?)]}>\"'`"
 _CLUES = "|".join(pattern.pattern for pattern in (_SENSITIVE, _ACCESS_KEY, _HEX_RUN))
 
 # About what zstandard spends on describing the alphabet of a string that it entropy-codes.
@@ -59,9 +77,11 @@ _CODE_TABLE_BYTES = 24
 class NoveltyTest:
     """When a string counts as a secret.
 
-    A sensitive word must lie within ``reach`` characters before it. Given the identifier words
-    and ``surroundings`` characters on either side, it must still take ``min_bytes`` to store, and
-    ``min_novelty`` of what a random string of its length and alphabet takes.
+    A sensitive word must lie within ``reach`` characters before it, or have it as its value. Given
+    the identifier words and ``surroundings`` characters on either side, it must still take
+    ``min_bytes`` to store, and ``min_novelty`` of what a random string of its length and alphabet
+    takes. Nothing else decides, so keys of fewer than ``min_bytes`` characters are the only ones
+    that are never tested.
     """
 
     reach: int = 48
@@ -101,7 +121,7 @@ def find_secrets(
     return scan_texts(docs, find, KINDS, _CLUES, redact)
 
 
-def identifier_words(docs: DataFrame, count: int = 500, min_identifiers: int = 3) -> list[str]:
+def identifier_words(docs: DataFrame, count: int = 4000, min_identifiers: int = 3) -> list[str]:
     """Return the ``count`` words that most snake-case and camel-case names in ``docs`` contain.
 
     Names are counted once however often they occur, so a much copied key teaches nothing. Texts
@@ -121,9 +141,9 @@ def identifier_words(docs: DataFrame, count: int = 500, min_identifiers: int = 3
 
 
 def primer_of(words: Sequence[str]) -> bytes:
-    """Spell ``words`` and `COMMON_WORDS` in the cases that names use, as a raw dictionary."""
-    spellings = (f"{word}_{word.title()}_{word.upper()}_" for word in (*words, *COMMON_WORDS))
-    return "".join(spellings).encode()
+    """Spell ``words`` and the fixed ones in the cases that names use, as a raw dictionary."""
+    known = (*words, *WORD_PARTS, *COMMON_WORDS)
+    return "".join(f"{word}_{word.title()}_{word.upper()}_" for word in known).encode()
 
 
 def plain_secrets(text: str) -> Iterator[Span]:
@@ -136,17 +156,37 @@ def plain_secrets(text: str) -> Iterator[Span]:
 
 
 def novel_strings(text: str, primer: bytes, test: NoveltyTest) -> Iterator[Span]:
-    """Yield the incompressible strings in a sensitive context that do not read as plain words."""
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        is_sensitive = _SENSITIVE.search(text, max(start - test.reach, 0), start)
-        if is_sensitive and not _WORDS_ONLY.fullmatch(match[0]):
+    """Yield the incompressible strings in a sensitive context, but none within another."""
+    reported = 0
+    for start, end in sorted(_candidates(text, test), key=lambda span: (span[0], -span[1])):
+        if end > reported and end - start >= test.min_bytes:
             # A key that is written twice must not explain itself.
+            candidate = text[start:end]
             around = text[max(start - test.surroundings, 0) : end + test.surroundings]
-            if test.is_novel(match[0], primer + around.replace(match[0], " ").encode()):
+            if test.is_novel(candidate, primer + around.replace(candidate, " ").encode()):
+                reported = end
                 yield Span("novel", start, end, plain=False)
 
 
+def _candidates(text: str, test: NoveltyTest) -> set[tuple[int, int]]:
+    """Return the whole values of sensitive words, and the runs that follow within their reach."""
+    spans = {
+        run.span()
+        for run in _RUN.finditer(text)
+        if len(run[0]) >= test.min_bytes
+        and _SENSITIVE.search(text, max(run.start() - test.reach, 0), run.start())
+    }
+    done = 0
+    while word := _SENSITIVE.search(text, done):
+        value = _VALUE.match(text, word.end())
+        is_long = value and len(value[value.lastgroup]) >= test.min_bytes
+        done = value.end() if is_long else word.end()
+        # A run that only ends a sentence or a call is a candidate already.
+        if is_long and not _RUN.fullmatch((value["bare"] or "").rstrip(_CLOSING)):
+            spans.add(value.span(value.lastgroup))
+    return spans
+
+
 def marginal_bytes(data: bytes, known: bytes) -> int:
     """Return what ``data`` adds to an empty zstandard frame whose dictionary is ``known``."""
     dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

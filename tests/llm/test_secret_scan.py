@@ -72,6 +72,31 @@ def test_random_keys_of_any_length_are_found(alphabet, length):
     assert sum(novel(f"{prose(80, key)} key: {key} ") == [key] for key in keys) >= 98
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+        string.ascii_letters + string.digits + "!@#$%^&*",
+        string.ascii_letters + string.digits + string.punctuation,
+    ],
+    ids=["lower case", "upper case", "symbols", "all punctuation"],
+)
+@pytest.mark.parametrize("place", ["Authorization: Bearer %s\n", "key: %s ", '{"db_password":"%s"}'])
+def test_random_keys_of_any_alphabet_are_found_whole(alphabet, place):
+    keys = ["".join(random.Random(n).choices(alphabet, k=32)) for n in range(200)]
+    assert sum(novel(f"{prose(80, key)} {place % key}") == [key] for key in keys) >= 196
+
+
+def test_a_password_with_symbols_is_found_in_an_address():
+    assert novel("postgres://app:q7Z!x2Lm$P9v*Rt4K#w@db/main") == ["q7Z!x2Lm$P9v*Rt4K#w"]
+
+
+@pytest.mark.parametrize("unit", ["key=", "key ", 'key:"', "://a:", "key"])
+def test_long_runs_of_sensitive_words_hold_nothing_and_take_linear_time(unit):
+    assert novel(unit * 50_000) == []
+
+
 def test_a_key_that_is_written_twice_does_not_explain_itself():
     assert novel(f"key = {KEY}\nbackup_key = {KEY}") == [KEY, KEY]
 
@@ -83,6 +108,9 @@ def test_a_key_that_is_written_twice_does_not_explain_itself():
         f"The author of {KEY}",
         "token = getDefaultAccessToken()",
         "token = default_service_account_token_v2",
+        "The key responsibilities, and other key characteristics",
+        'api_key = os.environ["SERVICE_API_KEY"]',
+        "password: <your-password-here>",
         "secret: XXXXXXXXXXXXXXXXXXXX1234",
         "key = 121212121212121212121212",
         "def fetch_x509_bundle(zone9_quorum): ...\nkey = fetch_x509_bundle_zone9_quorum",
