@@ -25,8 +25,13 @@ _INVISIBLE = (
 )
 
 _DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
-_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_|%40|&#0?64;| @ "
-_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|_dot_|&#0?46;| dot "
+_ROOM, _GAP = r"[ \t]{0,8}", r"[ \t]{1,8}"
+_OPEN, _CLOSE = rf"{_ROOM}[\[({{<]{_ROOM}", rf"{_ROOM}[\])}}>]{_ROOM}"
+_AT = rf"{_OPEN}(?:at|@){_CLOSE}|_at_|%40|&#0?64;|{_GAP}@{_GAP}"
+_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|_dot_|&#0?46;|{_GAP}dot{_GAP}"
+
+# Words after which "dot" is a noun, as in "at a dot com startup".
+_DETERMINERS = "a|an|another|any|each|every|my|our|some|that|the|their|this|your"
 
 
 class Edit(NamedTuple):
@@ -84,8 +89,11 @@ TRANSDUCERS = (
         lambda match: str(DIGIT_WORDS.index(match[1].lower())),
     ),
     _rule(r"\bplus ?(?=[0-9])", lambda match: "+"),
-    _rule(rf"{_AT}| at (?=[a-z0-9.-]{{1,253}}(?:{_DOT}))", lambda match: "@"),
-    _rule(_DOT, lambda match: "."),
+    _rule(
+        rf"{_AT}|{_GAP}at{_GAP}(?!(?:{_DETERMINERS}){_GAP}dot)(?=[a-z0-9.-]{{1,253}}(?:{_DOT}))",
+        lambda match: "@",
+    ),
+    _rule(rf"{_DOT}|(?<=[a-z0-9]){_GAP}\.{_GAP}(?=(?-i:[a-z0-9]))", lambda match: "."),
 )
 
 # An RE2 pattern for the disguises without which no text gains an "@" or a run of digits.

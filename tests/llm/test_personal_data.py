@@ -20,6 +20,8 @@ FRAGMENTS = (
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 DISGUISED = [
+    ("email", "jane  [at]  example  [dot]  org"),
+    ("email", "jane@example . org"),
     ("email", "jane [at] example [dot] org"),
     ("email", "jane dot roe AT mail DOT example DOT org"),
     ("email", "jane(at)example.org"),
@@ -90,6 +92,7 @@ def test_disguised_identifiers_are_masked_exactly(spark):
     [
         "Visit us at example.org at nine",
         "3 @ 4.50 each",
+        "I worked at a dot com startup",
         "one two three, on the dot",
         "four" + " one" * 14 + " two",
         "two five six dot one dot one dot one",
