@@ -1,10 +1,11 @@
 """Document quality by hierarchical empirical Bayes.
 
-A classifier judges each text alone. Its verdicts, summed per path and host over the whole corpus,
-give each path a rate of good documents, shrunk towards its host's, which is shrunk towards that of
-the corpus. How far is estimated from how much sites really differ. A document's odds are the
-classifier's, with the corpus's rate exchanged for its path's. So a site's record decides doubtful
-texts, and a site with few documents has little say.
+A classifier judges each text alone, by its shape and by its n-grams, whichever speaks worse of it.
+Its verdicts, summed per path and host over the whole corpus, give each path a rate of good
+documents, shrunk towards its host's, which is shrunk towards that of the corpus. How far is
+estimated from how much sites really differ. A document's odds are the classifier's, with the
+corpus's rate exchanged for its path's. So a site's record decides doubtful texts, and a site with
+few documents has little say.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelkpi.llm.fluency import fit_fluency, fluency_log_odds
 from channelkpi.llm.rows import row_key, take_documents
 from channelkpi.llm.text_classifier import fit_classifier, with_features
 from channelkpi.operators.joins import as_lookup, join_null_safe
@@ -69,15 +71,21 @@ def score_quality(
     A null, empty or blank text scores 0 and does not count for its site. Texts of any length are
     measured whole. Null is a host or path like any other. Null labels are ignored, and those of one
     id are averaged; with none at all, every text with words is kept. Every row gets one result,
-    whether it is repeated and whatever its id, null included. An empty table gives an empty result.
+    whether it is repeated and whatever its id, null included. Equal texts of one site score alike,
+    and a score of exactly ``threshold`` is kept. Other columns are not read. An empty table gives
+    an empty result.
     """
     site = sites.columns()
-    rows = write_parquet(with_features(docs.select("doc_id", "text", *site, row_key(*site))))
-    has_words = F.col("log_words") > 0
     known = as_lookup(labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna())
+    good = known.where("label > 0.5").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    fluency = fit_fluency(docs.join(F.broadcast(good.select("doc_id")), "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "text", *site, row_key(*site))
+    rows = write_parquet(with_features(texts, fluency))
+    has_words = F.col("log_words") > 0
     classifier = fit_classifier(rows.where(has_words).join(known, "doc_id"), max_examples)
 
-    log_odds = F.when(has_words, classifier.log_odds()).alias("log_odds")
+    evidence = F.least(classifier.log_odds(), fluency_log_odds())
+    log_odds = F.when(has_words, evidence).alias("log_odds")
     scored = with_site_posteriors(rows.select("doc_id", "host", "path", "row_key", log_odds))
     kept = (F.col("score") >= threshold).alias("kept")
     return scored.select("doc_id", "text_score", "host_rate", "path_rate", "score", kept, "row_key")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import map_texts
+from channelkpi.llm.fluency import RATIOS, Fluency
 
 # Each class of characters gives one feature, its share of the text's bytes.
 _CHARACTER_CLASSES = {
@@ -40,6 +41,9 @@ FEATURES = (
     "compressed_size",
 )
 
+# The n-grams of a chunk take some thirty times its size.
+_CHUNK_BYTES = 1 << 19
+
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 # Standardised features are cut off here, so that one odd value cannot outvote all the others.
@@ -65,15 +69,16 @@ class TextClassifier:
         return total
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by `FEATURES`, measured over all of it. Without words they are all 0."""
+def with_features(docs: DataFrame, fluency: Fluency) -> DataFrame:
+    """Replace ``text`` by `FEATURES` and `RATIOS` of all of it. Without words they are all 0."""
 
     def measure(texts: pa.Array) -> list[np.ndarray]:
         compressor = zstandard.ZstdCompressor(level=1)
         rows = [_features(text, compressor) for text in texts.cast(pa.binary()).to_pylist()]
-        return list(np.array(rows, np.float32).T)
+        return [*np.array(rows, np.float32).T, *np.array(fluency.ratios(texts), np.float32)]
 
-    return map_texts(docs, measure, ", ".join(f"{name} float" for name in FEATURES))
+    columns = ", ".join(f"{name} float" for name in (*FEATURES, *RATIOS))
+    return map_texts(docs, measure, columns, _CHUNK_BYTES)
 
 
 def fit_classifier(examples: DataFrame, max_examples: int) -> TextClassifier:
