@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.prefix_sums import with_prefix_sums
-from channelkpi.llm.rows import fanned_out, numbered, row_key, take_documents, word_count
+from channelkpi.llm.rows import fanned_out, numbered, row_key, with_document, word_count
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import write_parquet
 
@@ -29,8 +29,9 @@ class Mix:
     ``schedule`` has a row for each stretch of a document in a block: the gapless ``slot`` of the
     block, the stretch's ``offset`` in it, ``source``, ``epoch``, ``doc_id``, and the ``start`` and
     ``length`` of the stretch in the document. ``documents`` has a row for each input row:
-    ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``, and the words
-    ``taken`` of it, repeats counted. All are counted in words, and both have ``row_key``.
+    ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``, the words ``taken``
+    of it, repeats counted, and the ``slots`` in which they lie. All are counted in words, and both
+    have ``row_key``.
     """
 
     schedule: DataFrame
@@ -54,8 +55,8 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. A null, empty or blank text has no words and is never taken. A long text spans
     as many blocks as it needs. Every row is a document, whether it is repeated and whatever its
-    id, null included. The shuffle depends on content and ``seed`` only, so reruns agree. An empty
-    table gives an empty mix.
+    id, null included. The shuffle depends on content and ``seed`` only, so reruns agree, and only
+    identical rows tie in it. Other columns are not read. An empty table gives an empty mix.
     """
     rows = numbered(docs.select("doc_id", "source", row_key("source"), word_count().alias("size")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -68,9 +69,12 @@ def mix_sources(
     schedule = write_parquet(
         _shuffled_blocks(rows, block_words, seed).join(_slots(sources), "block").drop("block")
     )
-    taken = schedule.groupBy("row_no").agg(F.sum("length").alias("taken"))
+    taken = schedule.groupBy("row_no").agg(
+        F.sum("length").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+    )
     documents = rows.join(taken, "row_no", "left").selectExpr(
-        "doc_id", "source", "size", "source_size", "target", "nvl(taken, 0) AS taken", "row_key"
+        *("doc_id", "source", "size", "source_size", "target"),
+        *("nvl(taken, 0) AS taken", "nvl(slots, array()) AS slots", "row_key"),
     )
     return Mix(schedule.drop("row_no"), documents)
 
@@ -78,9 +82,17 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Return each row of ``docs``, with all its columns, once for each epoch that draws on it.
 
-    Texts stay whole, so the one document per source that is taken in part counts as taken.
+    The rows come in the order of the schedule, and written to files they keep it. Texts stay whole,
+    so a document stands where its first stretch does, and the one per source that is taken in part
+    counts as taken.
     """
-    return take_documents(docs, mix.schedule.where("start = 0"), row_key("source"))
+    draws = as_lookup(mix.schedule.where("start = 0").select("row_key", "slot", "offset"))
+    key = row_key("source")
+    if mix.documents.groupBy("row_key").count().where("count > 1").isEmpty():
+        drawn = docs.select(key, F.struct("*").alias("document")).join(draws, "row_key")
+    else:
+        drawn = with_document(draws, docs, key)
+    return drawn.orderBy("slot", "offset").select("document.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

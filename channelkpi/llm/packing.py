@@ -12,11 +12,11 @@ Only counts per size, of which there are at most twice the capacity, are ever co
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelkpi.functions.columns import quoted
@@ -30,14 +30,18 @@ from channelkpi.session import write_parquet
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
 
-def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, encoder: Encoder, end_id: int, capacity: int, position: Column | None = None
+) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``), and cut only those of over ``capacity`` tokens.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (within the document), ``length`` and
     ``token_ids``. The first piece of a cut document is the short one, and all others are full.
     Every text is encoded whole and followed by ``end_id``, which is all that a null or empty one
     gives. Every row is a document, whether it is repeated and whatever its id, null included.
+    A document's ``position``, a whole number, is passed on to its pieces under that name.
     """
+    passed = [] if position is None else ["position"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, ENCODER_CHUNK_BYTES):
@@ -54,20 +58,26 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) ->
                     "start": bounds[:-1] - offsets[owner],
                     "length": np.diff(bounds),
                     "token_ids": binary_array(ids, bounds),
+                    **{name: chunk[name].take(owner) for name in passed},
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return with_valid_text(texts).mapInArrow(cut, _PIECE)
+    positions = [position.cast("bigint").alias(name) for name in passed]
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", *positions)
+    schema = ", ".join([_PIECE, *[f"{name} bigint" for name in passed]])
+    return with_valid_text(texts).mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ()) -> DataFrame:
     """Give each of ``pieces`` a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     Every ``length`` must lie between 1 and ``capacity``. All columns are passed on, except that
     those two are replaced. Pieces of equal length are ranked by a hash of their content, so the
     sequences do not depend on how the input is partitioned. Repeated rows are each packed. An
     empty table gives an empty result.
+
+    Sequences are numbered in the order in which they were opened. If ``order`` names columns, they
+    are numbered by their first piece's values of those instead.
     """
     pieces = pieces.drop("sequence_id", "offset")
     hashable = [quoted(name) for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
@@ -82,9 +92,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     offset = F.zeroifnull(F.sum("size").over(earlier)).alias("offset")
     places = places.select(F.col("id").alias("row_no"), "sequence_id", offset)
+    if order:
+        places = _renumbered(write_parquet(places), rows, order)
     return rows.join(places, "row_no").select("content.*", "sequence_id", "offset")
 
 
+def _renumbered(places: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give the sequences new ids that follow the ``order`` of their first pieces."""
+    first = F.struct(*[F.col("content")[name] for name in order]).alias("first")
+    leading = places.where("offset = 0").join(rows, "row_no").select("sequence_id", first)
+    ids = with_prefix_sums(write_parquet(leading), ["first", "sequence_id"], new_id=F.lit(1))
+    return places.join(ids, "sequence_id").selectExpr("row_no", "new_id AS sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into each sequence's ``token_ids``, with the ``starts`` of its pieces."""
     return (

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.llm import personal_data, secret_scan
@@ -111,17 +111,24 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     return packing_report(read_table(spark, input_dir, "documents"))
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` with the production settings, carrying a checksum of each piece's ids."""
-    pieces = cut_pieces(docs, Encoder(), PACKED_END_ID, SEQUENCE_TOKENS)
-    checked = pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+def packing_report(docs: DataFrame, position: Column | None = None) -> DataFrame:
+    """Pack ``docs`` with the production settings, carrying a checksum of each piece's ids.
+
+    Given each document's ``position``, the sequences follow that of their first piece.
+    """
+    pieces = cut_pieces(docs, Encoder(), PACKED_END_ID, SEQUENCE_TOKENS, position)
+    return _packed(pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32"))
+
+
+def training_sequences(docs: DataFrame, position: Column | None = None) -> DataFrame:
+    """Pack as `packing_report` does, and return the sequences with all their ids."""
+    pieces = cut_pieces(docs, Encoder(), PACKED_END_ID, SEQUENCE_TOKENS, position)
+    return assemble_sequences(_packed(pieces))
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` with the production settings, and return the sequences with all their ids."""
-    pieces = cut_pieces(docs, Encoder(), PACKED_END_ID, SEQUENCE_TOKENS)
-    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+def _packed(pieces: DataFrame) -> DataFrame:
+    order = ["position", "piece"] if "position" in pieces.columns else []
+    return pack_pieces(pieces, SEQUENCE_TOKENS, order)
 
 
 def token_file_contents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -133,10 +140,10 @@ def token_file_contents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mix the sources by the weights 1, 2, 3 in turn, and say how much each document gives."""
+    """Mix the sources by the weights 1, 2, 3 in turn, and say what each document gives, and where."""
     docs = read_table(spark, input_dir, "documents")
     mix = mix_sources(docs, cyclic_weights(docs))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

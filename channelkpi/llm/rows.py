@@ -6,6 +6,7 @@ leads back to the document, whose text is then moved only once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,24 @@ def row_key(*columns: Column | str) -> Column:
     return F.unhex(F.md5(F.to_json(facts))).alias("row_key")
 
 
+def stored_position(table: DataFrame) -> Column:
+    """Return a number that grows in the order in which Spark wrote a Parquet table's rows.
+
+    Spark does not read files in that order, so the number is made from the task and file numbers
+    in their names. Rows that do not come straight from Parquet files have no position.
+    """
+    try:
+        file = table.metadataColumn("_metadata")
+        table.select(file.row_index)
+    except AnalysisException:
+        return F.lit(None).cast("bigint")
+    task, serial = (
+        F.zeroifnull(F.regexp_extract(file.file_name, pattern, 1).try_cast("bigint"))
+        for pattern in (r"^part-(\d+)-", r"[-.]c(\d+)\.")
+    )
+    return F.shiftleft(task, 40) + F.shiftleft(serial, 30) + file.row_index
+
+
 def numbered(frame: DataFrame) -> DataFrame:
     """Give each row a unique ``row_no``, and store the rows so that the numbers never change."""
     return write_parquet(frame.withColumn("row_no", F.monotonically_increasing_id()))

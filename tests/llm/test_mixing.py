@@ -1,6 +1,8 @@
 """Targets worked out by hand, and the schedule's blocks and evenness."""
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -21,6 +23,17 @@ def taken_by_source(rows):
     return taken
 
 
+def van_der_corput_turns(blocks):
+    """Return whose turn each slot is, for sources with these numbers of blocks."""
+    ends, turns = list(accumulate(blocks.values())), []
+    scale = 2 ** (ends[-1] - 1).bit_length()
+    for number in range(scale):
+        point = sum(int(bit) / 2**place for place, bit in enumerate(f"{number:b}"[::-1], 1))
+        if point * scale < ends[-1]:
+            turns.append(list(blocks)[bisect_right(ends, point * scale)])
+    return turns
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     sources = ["b", None, "🙂", "B", "\N{REPLACEMENT CHARACTER}", "", "b"]
     weights = cyclic_weights(frame(spark, [doc(1, "", source) for source in sources]))
@@ -82,7 +95,9 @@ def test_the_report_shares_out_all_words(spark, sample_dir, sample_docs):
     found = source_mix(spark, sample_dir).collect()
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in sample_docs}
     assert {row.doc_id: row.size for row in found} == sizes
-    taken_by_source(found)
+    blocks = {name: -(-words // 1024) for name, words in sorted(taken_by_source(found).items())}
+    turns = sorted({(slot, row.source) for row in found for slot in row.slots})
+    assert turns == list(enumerate(van_der_corput_turns(blocks)))
     targets = sorted({(row.source, row.source_size, row.target) for row in found})
     assert sum(target for *_, target in targets) == pytest.approx(sum(sizes.values()))
     level = max(target / (n % 3 + 1) for n, (*_, target) in enumerate(targets))
