@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return rows of their input with
-every column unchanged, whatever its name, and an empty table gives an empty one throughout.
+every column unchanged, whatever its name. Texts of any length are processed whole, and an empty
+table gives an empty one throughout. Mixing writes its rows in the order of its schedule, and the
+sequences are numbered in that order, so every long run of them has the target weights.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
@@ -26,6 +28,7 @@ from channelkpi.llm.queries import (
     table_version,
     training_sequences,
 )
+from channelkpi.llm.rows import stored_position
 from channelkpi.session import build_session
 from channelkpi.sources.store import Store
 
@@ -60,7 +63,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat whole documents, up to three times, until the sources weigh 1, 2, 3 in turn.
 
-    Texts without words go. Null is the last source. Every row is a document, whatever its id.
+    Texts without words go. Null is the last source. Every row is a document, whatever its id. The
+    rows come in the order of the schedule, in which no two tie.
     """
     return mixed_documents(docs, mix_sources(docs, cyclic_weights(docs)))
 
@@ -69,13 +73,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Place every piece of every row, repeats included, in a sequence of 1,024 tokens.
 
     A null or empty text is one end token, and a long one is cut into as many pieces as it needs.
+    Sequences are numbered by where their first piece's document lies in the stored ``docs``.
     """
-    return packing_report(docs)
+    return packing_report(docs, stored_position(docs))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack as `pack_sequences` does, and return each sequence's ids and where its pieces start."""
-    return training_sequences(docs)
+    return training_sequences(docs, stored_position(docs))
 
 
 STAGES = [
