@@ -1,6 +1,7 @@
 """The five stages on a corpus with known faults, and all jobs on empty tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from channelkpi import Store
 from channelkpi.llm import queries
+from channelkpi.llm.mixing import cyclic_weights, mix_sources
 from channelkpi.llm.tokens import TOKEN_ID
 from tests.llm.corpus import CLASHING, SCHEMA, doc, frame, odd_docs, prose, tally
 from tests.llm.plain import ids_of
@@ -17,6 +19,11 @@ from tests.support.ahead import run_ahead
 
 JOBS = {
     "pipeline": corpus_pipeline.run,
+    "near_duplicates": queries.near_duplicates,
+    "quality_scores": queries.quality_scores,
+    "exact_duplicates": queries.exact_duplicates,
+    "packed_pieces": queries.packed_pieces,
+    "source_mix": queries.source_mix,
     "secret_findings": queries.secret_findings,
     "personal_data_findings": queries.personal_data_findings,
     "balanced_shards": queries.balanced_shards,
@@ -59,6 +66,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out):
     assert corpus_pipeline.run(spark, str(tmp_path), out).inputFiles() == packed.inputFiles()
 
 
+def test_the_sequences_follow_the_schedule_and_keep_repeats_apart(scattered, tmp_path):
+    # Each text has one full piece. The sources give 1/6, 2/6 and 3/6, so "c" comes three times.
+    sources = ["a"] * 110 + ["b"] * 40 + ["c"] * 30
+    rows = [doc(n, prose(600, n), source) for n, source in enumerate(sources)]
+    docs = frame(scattered, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    packed = corpus_pipeline.run(scattered, str(tmp_path), stages=corpus_pipeline.STAGES[-2:])
+
+    pieces = packed.orderBy("sequence_id").collect()
+    schedule = mix_sources(docs, cyclic_weights(docs)).schedule.where("start = 0")
+    drawn = [row.doc_id for row in schedule.orderBy("slot", "offset").collect()]
+    assert [piece.doc_id for piece in pieces if piece.length == 1024] == drawn
+    tokens, places = Counter(), defaultdict(list)
+    block_tokens = len(ids_of(prose(1024, 0)))
+    for piece in pieces:
+        tokens[sources[piece.doc_id]] += piece.length
+        places[piece.doc_id, piece.piece].append(piece.sequence_id)
+        for sixths, source in enumerate("abc", 1):
+            assert abs(tokens[source] - tokens.total() * sixths / 6) < 4 * block_tokens
+    gaps = [later - earlier for ids in places.values() for earlier, later in pairwise(ids)]
+    assert sum(gap <= 1 for gap in gaps) < 0.05 * len(gaps)
+
+
 def test_a_restart_repeats_only_the_stages_whose_input_has_changed(spark, tmp_path, out):
     def deliver(table, *ids):
         rows = pa.table({"doc_id": pa.array(ids, pa.int64())})
