@@ -1,8 +1,8 @@
 """Basket pair counts that are carried forward as lines land and as the twelve months move on.
 
 An invoice is one basket even if its lines come in several deliveries or months, so the counts of
-two deliveries cannot just be added. Instead each invoice that has changed is taken out of the counts
-as it was, and put in again as it is. No other invoice is shuffled.
+two deliveries cannot just be added. Instead each invoice that has changed is taken out of the
+counts as it was, and put in again as it is. No other invoice is counted again.
 """
 
 from __future__ import annotations

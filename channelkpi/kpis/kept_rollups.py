@@ -51,10 +51,11 @@ _LINES = "sellout_lines"
 def open_rollups(inputs: Inputs, store: Store) -> Rollups:
     """Return the roll-ups that are kept beside ``store``, or where they cannot be, a run's own.
 
-    Lines from a catalog or behind a filter have no manifest. And if the lines or categories are
-    unusable, only the KPIs that need them are to fail, and what has been kept is to stay.
+    Lines from a catalog or behind a filter have no manifest, and a store without a folder of its
+    own has no next run. And if the lines or categories are unusable, only the KPIs that need them
+    are to fail, and what has been kept is to stay.
     """
-    if inputs.is_plain_files(_LINES):
+    if inputs.is_plain_files(_LINES) and not store.is_scratch:
         try:
             return KeptRollups(inputs, f"{store.path}/{FOLDER}")
         except Exception as error:
@@ -89,7 +90,7 @@ class KeptRollups(Rollups):
         self._was_used = False
 
     def monthly_sales(self) -> DataFrame:
-        """Read the sums. A month's files are skipped by any filter on the dates that excludes it."""
+        """Read the sums. A filter on the dates skips the rows of the months that it excludes."""
         self._take_in(self._add_sales)
         return self._once("all sums", lambda: self.store.read(SALES))
 
@@ -132,7 +133,7 @@ class KeptRollups(Rollups):
         self.store.commit()
 
     def _take_in(self, *steps: Callable[[], object]) -> None:
-        """Do those ``steps`` that are not done. Each is one write, so a failed one can be retried."""
+        """Do each of ``steps`` once. Each is one write, so a failed one can be retried."""
         self._was_used = True
         for step in () if self.delivery.is_empty else steps:
             self._once(step.__name__, step)

@@ -11,6 +11,7 @@ from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.operators.joins import union_all
 from channelkpi.profiles.entries import BLOCKS, compute_entries, struct_type
 from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.schemas import GEOGRAPHY
 from channelkpi.sources.store import Store
 
@@ -80,7 +81,8 @@ def put_profiles(store: Store, profiles: DataFrame) -> None:
     Dealers that are absent from this run keep theirs.
     """
     if PROFILES in store:
-        stored = store.read(PROFILES).selectExpr("dealer_code AS code", "run_date AS stored_date")
+        stored = store.fetch(PROFILES, Keys(profiles.select("dealer_code")))
+        stored = stored.selectExpr("dealer_code AS code", "run_date AS stored_date")
         is_behind = F.expr("dealer_code = code AND run_date < stored_date")
         profiles = profiles.join(stored, is_behind, "left_anti")
     store.upsert(PROFILES, profiles, ["dealer_code"])

@@ -62,7 +62,7 @@ class LogIntake:
             self.rows = self.rows.join(taken, id_column, "left_anti")
 
     def record(self, taken: DataFrame) -> None:
-        """Note the files, and the ids of ``taken``, a stored form of ``rows``. The caller commits."""
+        """Note the files, and the ids in ``taken``, which stores ``rows``. The caller commits."""
         writes = [lambda: self._store.append(self._taken, taken.select(self._id), keys=[self._id])]
         if self._delivery:
             writes.append(self._delivery.record)

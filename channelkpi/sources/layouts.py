@@ -19,8 +19,10 @@ from channelkpi.sources.files import Folder
 
 UNDATED = "undated"
 
-# A table that is split by key begins with this many partitions or buckets.
+# A table that is split by key begins with this many partitions or buckets, and doubles them up to
+# the most that Spark allows by default.
 FIRST_SPLIT = 8
+_LAST_SPLIT = 1 << 16
 
 # Up to this many wanted keys are named in the scan's filter. More are joined.
 MAX_PUSHED_KEYS = 256
@@ -85,7 +87,7 @@ class Layout:
     def grown(self, size: int, piece_bytes: int) -> Layout:
         """Double the partitions or buckets until a table of ``size`` bytes has enough of them."""
         pieces = self.parts or self.buckets
-        if not pieces or size <= pieces * piece_bytes:
+        if pieces in (0, _LAST_SPLIT) or size <= pieces * piece_bytes:
             return self
         doubled = replace(self, parts=2 * self.parts, buckets=2 * self.buckets)
         return doubled.grown(size, piece_bytes)
@@ -101,7 +103,9 @@ class Layout:
             writer.parquet(path, partitionBy=name)
             return [f"/{found}" for found in Folder(spark, path).names() if "=" in found]
         if self.buckets:
-            writer = rows.repartition(self.buckets, *self.keys).write
+            # Both counts are powers of two, so each bucket is written by one task, as one file.
+            tasks = min(self.buckets, 1 << spark.sparkContext.defaultParallelism.bit_length())
+            writer = rows.repartition(tasks, *self.keys).write
             writer = writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
             with _external_table(spark) as table:
                 writer.saveAsTable(table, "parquet", path=_located(spark, path), **self._options())

@@ -60,6 +60,7 @@ class Store:
         """Open the store at ``path`` as last committed, or a new one in the shared folder."""
         self.spark = spark
         self.path = output_folder(spark, path)
+        self.is_scratch = not path
         self.max_layers = max_layers
         self.piece_bytes = piece_bytes
         self._journal = Journal(spark, f"{self.path}/_journal")
@@ -141,8 +142,7 @@ class Store:
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         written = self._put(table, rows, Layout(keys, by_month), kept=[])
-        if _markers(table) in self:
-            self._tables[_markers(table)] = {**self._tables[_markers(table)], "folders": []}
+        self._drop_markers(table)
         return self._scan(table, written)
 
     def append(
@@ -213,10 +213,11 @@ class Store:
         if table in self:
             new = self.stage(rows)
             touched = self._holding(table, Keys(new.select(keys[0])))
-            staying = join_null_safe(self._scan(table, touched), new.select(*keys), keys, "anti")
-            rows = union_all([new, staying])
+            stored = self._unpatched(table, self._scan(table, touched)).drop(VERSION)
+            rows = union_all([new, join_null_safe(stored, new.select(*keys), keys, "anti")])
             untouched = sorted(set(self.folders(table)) - set(touched))
         self._put(table, rows, layout, untouched)
+        self._drop_markers(table)
         self._split_further(table)
         return self.read(table)
 
@@ -264,6 +265,10 @@ class Store:
         layers = Counter(map(_partition_of, folders))
         return [folder for folder in folders if layers[_partition_of(folder)] > self.max_layers]
 
+    def _drop_markers(self, table: str) -> None:
+        if _markers(table) in self:
+            self._tables[_markers(table)] = {**self._tables[_markers(table)], "folders": []}
+
     def _unpatched(self, table: str, rows: DataFrame, keys: Keys | None = None) -> DataFrame:
         """Leave out the rows that a later patch has marked."""
         if not self.folders(_markers(table)):

@@ -3,19 +3,20 @@
 Distinct counts become sums once it is known what has been seen before. The store therefore keeps
 every sighting of a code in a dealer's month, and a batch adds only its first sightings.
 
-Stored rows are compacted in order of dealer, and read with the batch's range of dealers as a
-filter, so one dealer's delivery skips the row groups of all others. What is read is cut down to the
-batch's keys first, so that for a small batch it is not shuffled.
+Stored rows are laid out by dealer and read with the batch's dealers as a filter, so a delivery of a
+few dealers skips the rows of all others. What is read is cut down to the batch's keys first, so
+that for a small batch it is not shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelkpi.operators.joins import join_null_safe, union_all
 from channelkpi.sources.inputs import sales_lines
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Months, Store, months_of
 from channelkpi.streaming.runner import start_updates
 
@@ -23,53 +24,45 @@ CUSTOMER_COUNTS = "customer_counts"
 
 _SIGHTINGS = "sightings"
 _FIRST_MONTHS = "first_months"
+_PAIR = ["dealer_code", "code"]
 _COUNTS = ("customer_count", "new_customers", "invoice_count")
 
 
-def _extent(sales: DataFrame) -> tuple[Months, Column]:
-    """Return a batch's months, and a test for its range of dealers that reaches a scan."""
-    months, first, last = sales.select(
-        F.collect_set("sales_month"), F.min("dealer_code"), F.max("dealer_code")
-    ).first()
-    return months, F.col("dealer_code").between(F.lit(first), F.lit(last))
-
-
 def _by_dealer(rows: DataFrame) -> DataFrame:
     """Order rows by dealer. The code splits a large dealer over several files."""
-    return rows.sort("dealer_code", "code")
+    return rows.sort(*_PAIR)
 
 
-def _record_sightings(store: Store, sales: DataFrame, months: Months, dealers: Column) -> DataFrame:
+def _record_sightings(store: Store, sales: DataFrame, months: Months, dealers: Keys) -> DataFrame:
     """Store and return the batch's codes that are new to their dealer's month."""
     sightings = sales.unpivot(
         ["dealer_code", "sales_month"], ["customer_code", "invoice_number"], "kind", "code"
     ).distinct()
     if _SIGHTINGS in store:
-        stored = store.read(_SIGHTINGS, months).where(dealers)
+        stored = dealers.pick(store.read(_SIGHTINGS, months))
         repeats = join_null_safe(stored, sightings, sightings.columns, "left_semi")
         sightings = join_null_safe(sightings, repeats, sightings.columns, "left_anti")
-    return store.append(_SIGHTINGS, sightings, by_month=True, fold=_by_dealer)
+    return store.append(_SIGHTINGS, sightings, by_month=True, fold=_by_dealer, keys=_PAIR)
 
 
-def _record_first_months(store: Store, sightings: DataFrame, dealers: Column) -> DataFrame:
+def _record_first_months(store: Store, sightings: DataFrame, dealers: Keys) -> DataFrame:
     """Store and return the customers whose first month is new, with the ``former_month``."""
-    pair = ["dealer_code", "code"]
     earliest = (
         sightings.where("kind = 'customer_code' AND code IS NOT NULL")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.min("sales_month").alias("first_month"))
     )
     known = store.read(_FIRST_MONTHS) if _FIRST_MONTHS in store else earliest.limit(0)
     former = (
-        known.where(dealers)
-        .join(earliest, pair, "left_semi")
-        .groupBy(*pair)
+        dealers.pick(known)
+        .join(earliest, _PAIR, "left_semi")
+        .groupBy(*_PAIR)
         .agg(F.min("first_month").alias("former_month"))
     )
-    moved = earliest.join(former, pair, "left").where(
+    moved = earliest.join(former, _PAIR, "left").where(
         "former_month IS NULL OR first_month < former_month"
     )
-    return store.append(_FIRST_MONTHS, moved, fold=_by_dealer)
+    return store.append(_FIRST_MONTHS, moved, fold=_by_dealer, keys=_PAIR)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
@@ -78,7 +71,7 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 
 def _update_counts(store: Store, sales: DataFrame) -> None:
-    months, dealers = _extent(sales)
+    months, dealers = months_of(sales), Keys(sales.select("dealer_code"))
     sightings = _record_sightings(store, sales, months, dealers)
     moved = _record_first_months(store, sightings, dealers)
     changes = union_all(

@@ -4,6 +4,9 @@ A request may leave each filter out, which would make the join condition an OR a
 request of a dealer with every record of that dealer. Instead each record is listed under every
 combination of filters that it satisfies, answers are worked out once per combination, and
 requests pick theirs up with a plain equi-join.
+
+Given ``published_dir``, the jobs read the asking dealers' records from the store there, and no save
+log. ``captures_dir`` names the store of the captures if that is another.
 """
 
 from __future__ import annotations
@@ -18,12 +21,19 @@ from channelkpi.operators.ranking import first_per_group, with_rank
 from channelkpi.sources.inputs import Inputs
 from channelkpi.sources.layouts import Keys
 from channelkpi.sources.store import Store
-from channelkpi.visits.saves import FORMS, Form, current_records, form_data, with_body
+from channelkpi.visits.saves import (
+    CAPTURE,
+    FORMS,
+    VISIT,
+    Form,
+    current_records,
+    form_data,
+    with_body,
+)
 from channelkpi.visits.upserts import stored_records
 
 _DRAFT_FILTERS = ("form_type",)
 _SEARCH_FILTERS = ("form_type", "visit_date")
-_ACTIONS = ("draft", "search")
 _REQUEST = ("request_id", "route_name", "dealer_code")
 _ANSWER = ("visit_id", "save_seq", "status", "recommendation_id")
 
@@ -38,11 +48,15 @@ def all_records(inputs: Inputs) -> DataFrame:
 
 
 def requested_records(
-    store: Store, requests: DataFrame, actions: Sequence[str] = _ACTIONS
+    store: Store, requests: DataFrame, captures: Store | None = None
 ) -> DataFrame:
-    """Read the stored visits and captures of the dealers that requests for ``actions`` name."""
-    dealers = Keys(requests.where(_is_for(*actions)).select("dealer_code"))
-    return _of_both_forms(lambda form: stored_records(store, form.table, dealers))
+    """Read the stored visits and captures of the dealers that draft or search requests name.
+
+    Both lie in ``store``, unless the ``captures`` have their own, as those of a stream do.
+    """
+    dealers = Keys(requests.where(_is_for("draft", "search")).select("dealer_code"))
+    stores = {VISIT: store, CAPTURE: captures or store}
+    return _of_both_forms(lambda form: stored_records(stores[form], form.table, dealers))
 
 
 def _is_for(*actions: str) -> Column:
@@ -134,42 +148,43 @@ def list_search_matches(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _requests_and_records(
-    inputs: Inputs, action: str, published_dir: str | None
+    inputs: Inputs, action: str, *folders: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    requests = inputs["api_requests"]
-    if published_dir:
-        return requests, requested_records(Store(inputs.spark, published_dir), requests, [action])
+    requests = inputs["api_requests"].where(_is_for(action))
+    stores = [Store(inputs.spark, folder) for folder in folders if folder]
+    if stores:
+        return requests, requested_records(stores[0], requests, stores[-1])
     return requests, all_records(inputs)
 
 
 def latest_draft(
-    spark: SparkSession, input_dir: str, published_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    published_dir: str | None = None,
+    captures_dir: str | None = None,
 ) -> DataFrame:
-    """Answer every logged draft request with the dealer's most recently edited draft.
-
-    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
-    """
-    inputs = Inputs(spark, input_dir)
-    return answer_draft_requests(*_requests_and_records(inputs, "draft", published_dir))
+    """Answer every logged draft request with the dealer's most recently edited draft."""
+    asked = _requests_and_records(Inputs(spark, input_dir), "draft", published_dir, captures_dir)
+    return answer_draft_requests(*asked)
 
 
 def search_visits(
-    spark: SparkSession, input_dir: str, published_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    published_dir: str | None = None,
+    captures_dir: str | None = None,
 ) -> DataFrame:
-    """Answer every logged search with the dealer's first matching record.
-
-    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
-    """
-    inputs = Inputs(spark, input_dir)
-    return answer_searches(*_requests_and_records(inputs, "search", published_dir))
+    """Answer every logged search with the dealer's first matching record."""
+    asked = _requests_and_records(Inputs(spark, input_dir), "search", published_dir, captures_dir)
+    return answer_searches(*asked)
 
 
 def search_visits_all(
-    spark: SparkSession, input_dir: str, published_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    published_dir: str | None = None,
+    captures_dir: str | None = None,
 ) -> DataFrame:
-    """List every matching record, not only the first, for each distinct search.
-
-    With ``published_dir``, the visits and captures stored there are read in place of the save logs.
-    """
-    inputs = Inputs(spark, input_dir)
-    return list_search_matches(*_requests_and_records(inputs, "search", published_dir))
+    """List every matching record, not only the first, for each distinct search."""
+    asked = _requests_and_records(Inputs(spark, input_dir), "search", published_dir, captures_dir)
+    return list_search_matches(*asked)

@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 
 from channelkpi import Store
 from channelkpi.alerts.rules import decline_risk
+from channelkpi.briefs.cache import INSIGHTS
 from channelkpi.briefs.context import REQUESTS, brief_context
 from channelkpi.briefs.generation import REPLIES, ask_model, generate_briefs
-from channelkpi.briefs.insights import INSIGHTS, ingest_insights, invalidate_insights
+from channelkpi.briefs.insights import ingest_insights, invalidate_insights
 from channelkpi.briefs.replies import REJECTED_REPLIES, judge_replies, newest_briefs
 from channelkpi.briefs.template_writer import FACTS_PREFIX
 from channelkpi.briefs.usage import audit_briefs

@@ -40,8 +40,9 @@ def test_fetching_one_dealer_reads_a_small_share_of_the_rows(spark, out, write):
     assert 0 < work.rows_read() < 1000
 
     # Each absent code lies within some page's range, so only a Bloom filter can rule it out.
+    absent = keys(spark, *[f"D{n}1x" for n in range(10, 50)])
     with recorded(spark) as work:
-        assert not store.fetch("figures", keys(spark, *[f"D{n}1x" for n in range(10, 50)])).collect()
+        assert store.fetch("figures", absent).collect() == []
     assert work.rows_read() < 1000
     filters = f"FROM parquet_metadata('{out}/**/*.parquet') WHERE path_in_schema = 'dealer_code'"
     assert duckdb.sql(f"SELECT bool_and(bloom_filter_length > 0) {filters}").fetchall() == [(True,)]
@@ -124,8 +125,9 @@ def test_a_one_row_batch_reads_as_little_from_an_insight_store_ten_times_as_larg
         briefs = events(0, size, *brief, "TIMESTAMP_NTZ'2026-07-02' AS generated_at")
         update_insights(store, briefs, events(0, size, "TIMESTAMP_NTZ'2026-07-01' AS submitted_at"))
         update_insights(store, briefs.withColumn("reply_id", briefs.reply_id + size))
+        submission = events(77, 78, "TIMESTAMP_NTZ'2026-07-03' AS submitted_at")
         with recorded(spark) as work:
-            update_insights(store, None, events(77, 78, "TIMESTAMP_NTZ'2026-07-03' AS submitted_at"))
+            update_insights(store, submitted=submission)
         assert store.read(INSIGHTS).count() == size - 1
         return work.rows_read()
 

@@ -22,7 +22,7 @@ from channelkpi.session import write_parquet
 from channelkpi.sources.store import publish_table
 from channelkpi.visits.last_visit import last_submitted_visit, last_visit_digest
 from channelkpi.visits.lookups import latest_draft, search_visits, search_visits_all
-from channelkpi.visits.upserts import capture_upserts
+from channelkpi.visits.upserts import capture_upserts, visit_upserts
 from tests.support.ahead import run_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, by_key
@@ -115,7 +115,8 @@ def test_a_stored_submission_deletes_the_brief_without_a_log_being_read_again(
 ):
     folder, captures_dir = str(tmp_path), str(tmp_path / "captures") if apart else None
     saves = tmp_path / "capture_saves.parquet"
-    write_rows(tmp_path / "model_replies.parquet", "model_replies", [reply(2, {}), reply(3, {}, "D2")])
+    replies = [reply(2, {}), reply(3, {}, "D2")]
+    write_rows(tmp_path / "model_replies.parquet", "model_replies", replies)
     write_rows(saves / "earlier.parquet", "capture_saves", [save(1, SUBMITTED)])
     capture_upserts(spark, folder, captures_dir or out)
     assert invalidate_insights(spark, folder, out, captures_dir).count() == 2
@@ -152,7 +153,8 @@ def test_a_reply_is_parsed_once_and_a_repeat_rewrites_no_brief(spark, tmp_path,
 
 def test_brief_cycles_void_generate_and_serve(spark, profiles, tables, out):
     def visit(number, code, hours):
-        return save(number, {**SUBMITTED, "visit_date": f"day {number}"}, code, at=after_noon(hours))
+        form = {**SUBMITTED, "visit_date": f"day {number}"}
+        return save(number, form, code, at=after_noon(hours))
 
     early = [reply(50, {"summary": "early"}, "valid"), reply(51, {}, "voided"), reply(52, {}, "D9")]
     early.append(reply(53, {}, "old", run_date=date(2026, 7, 14)))
@@ -222,6 +224,16 @@ def test_lookups_answer_from_the_store(spark, awkward_dir, visit_store, without_
     assert_matches_sql(answers, awkward_dir, definition(job.__name__))
 
 
+def test_lookups_take_visits_and_captures_from_two_stores(spark, tables, tmp_path):
+    draft = {"status": "draft"}
+    logs = tables(visit_saves=[save(1, draft)], capture_saves=[save(2, draft)])
+    visit_upserts(spark, logs, f"{tmp_path}/visits")
+    capture_upserts(spark, logs, f"{tmp_path}/captures")
+    asked = tables(api_requests=[request(1, "visit_draft"), request(2, "capture_draft")])
+    answers = latest_draft(spark, asked, f"{tmp_path}/visits", f"{tmp_path}/captures")
+    assert by_key(answers, "route_name", "save_seq") == {"visit_draft": 1, "capture_draft": 2}
+
+
 def test_later_saves_never_change_an_answer(spark, tables, out):
     times = [datetime(2025, 12, 31, 23, 59), datetime(2026, 1, 1), NOON]
     statuses = ["draft", "submitted", "draft"]

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from channelkpi import Inputs, Store
-from channelkpi.briefs.insights import HEADLINE_COLUMNS, INSIGHTS
+from channelkpi.briefs.cache import INSIGHTS
+from channelkpi.briefs.insights import HEADLINE_COLUMNS
 from channelkpi.config import DEFAULT_RUN
 from channelkpi.definitions import definition
 from channelkpi.streaming.customers import CUSTOMER_COUNTS, start_customer_counts

@@ -69,7 +69,8 @@ def test_typed_members_and_keys_keep_a_non_character(spark, tables):
         save(n, f'{{"visit_id": "{n}{mark}", "status": "a{mark}", "form_type": "{mark}fdd0"}}')
         for n, mark in enumerate(spellings)
     ]
-    found = by_key(visit_upserts(spark, tables(visit_saves=saves)), "visit_id", "status", "form_type")
+    records = visit_upserts(spark, tables(visit_saves=saves))
+    found = by_key(records, "visit_id", "status", "form_type")
     assert found == {f"{n}\ufdd0": ("a\ufdd0", "\ufdd0fdd0") for n in range(3)}
 
 
