@@ -23,6 +23,7 @@ INVOICES = "invoices"
 
 # The note that says, per month, which delivery last added to its invoices.
 _DELIVERIES = "invoice_deliveries"
+_PAIRS = "basket_pairs_"
 
 _DEALER = ["country", "dealer_code"]
 _INVOICE = [*_DEALER, "invoice_number"]
@@ -52,6 +53,11 @@ class _Scope:
     first_month: date
     delivery: int
 
+    @classmethod
+    def noted(cls, store: Store, table: str) -> _Scope:
+        first_month, delivery = store.notes[table]
+        return cls(date.fromisoformat(first_month), delivery)
+
     @property
     def months(self) -> set[date]:
         return {shift_month(self.first_month, ahead) for ahead in range(MONTHS)}
@@ -62,13 +68,21 @@ class _Scope:
         return in_months & (F.col("delivery") <= self.delivery)
 
 
+def drop_invoices(store: Store, months: Months) -> None:
+    """Forget the invoices of ``months``. Pair counts that rest on them will be made afresh."""
+    store.drop_months(INVOICES, months)
+    for table in [name for name in store.notes if name.startswith(_PAIRS)]:
+        if _Scope.noted(store, table).months.intersection(months):
+            del store.notes[table]
+
+
 def current_pairs(store: Store, width: int, run: Run) -> DataFrame:
     """Store and return what `count_pairs` gives for the run. The caller commits.
 
     Each set of regions has its own counts. While no line lands in the twelve months, as on most
     days, they are used as they are.
     """
-    table = f"basket_pairs_{run.regions_name}"
+    table = _PAIRS + run.regions_name
     deliveries = store.notes.get(_DELIVERIES, {})
     now = _Scope(run.month(MONTHS), max(deliveries.values(), default=0))
     if table not in store.notes:
@@ -76,9 +90,8 @@ def current_pairs(store: Store, width: int, run: Run) -> DataFrame:
         sets = baskets.agg(F.bit_or("items").alias("items"), F.lit(1).alias("weight"))
         store.replace(table, _pairs(sets, width))
     else:
-        first_month, delivery = store.notes[table]
-        before = _Scope(date.fromisoformat(first_month), delivery)
-        grown = {month for month in now.months if deliveries.get(str(month), 0) > delivery}
+        before = _Scope.noted(store, table)
+        grown = {month for month in now.months if deliveries.get(str(month), 0) > before.delivery}
         if changed_months := grown | (now.months ^ before.months):
             changes = _pairs(_changed_baskets(store, changed_months, before, now, run), width)
             store.replace(table, _added_up(store.read(table).unionByName(changes), width))

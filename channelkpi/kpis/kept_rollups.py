@@ -4,6 +4,7 @@ They are a store of their own in the folder ``rollups`` of the run's output, and
 and regions, so runs of any date or region share them::
 
     files_of_sellout_lines    the manifest of the files that have been taken in
+    file_months               the months in which each of them has lines
     sales, places             sums per dealer, geography, month and category; every geography
     customers                 who has bought from which dealer in which month
     invoices                  the categories on each invoice, by month and delivery
@@ -21,16 +22,17 @@ from collections.abc import Callable
 from datetime import date
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.config import Run, shift_month
 from channelkpi.kpis.customers import TREND_MONTHS, YOY_MONTHS
-from channelkpi.kpis.kept_baskets import INVOICES, add_invoices, current_pairs
+from channelkpi.kpis.kept_baskets import INVOICES, add_invoices, current_pairs, drop_invoices
 from channelkpi.kpis.rollups import Rollups
 from channelkpi.session import side_by_side
-from channelkpi.sources.inputs import Inputs, sales_lines, summed_by_month
-from channelkpi.sources.intake import Delivery
+from channelkpi.sources.inputs import Inputs, in_months, sales_lines, summed_by_month
+from channelkpi.sources.intake import Delivery, file_address
 from channelkpi.sources.schemas import GEOGRAPHY
 from channelkpi.sources.store import Months, Store, months_of
 
@@ -39,6 +41,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 FOLDER = "rollups"
+FILE_MONTHS = "file_months"
 SALES = "sales"
 PLACES = "places"
 CUSTOMERS = "customers"
@@ -48,8 +51,8 @@ INVOICE_COUNTS = "invoice_counts"
 _LINES = "sellout_lines"
 
 
-def open_rollups(inputs: Inputs, store: Store) -> Rollups:
-    """Return the roll-ups that are kept beside ``store``, or where they cannot be, a run's own.
+def open_rollups(inputs: Inputs, store: Store, run: Run) -> Rollups:
+    """Return the roll-ups that are kept beside ``store``, or where they cannot be, the run's own.
 
     Lines from a catalog or behind a filter have no manifest, and a store without a folder of its
     own has no next run. And if the lines or categories are unusable, only the KPIs that need them
@@ -60,14 +63,15 @@ def open_rollups(inputs: Inputs, store: Store) -> Rollups:
             return KeptRollups(inputs, f"{store.path}/{FOLDER}")
         except Exception as error:
             log.warning("This run does without the kept roll-ups: %s", error)
-    return Rollups(inputs)
+    return Rollups(inputs, run)
 
 
 class KeptRollups(Rollups):
     """The roll-ups at ``path``, each of which takes in the new lines when it is first asked for.
 
-    Sums cannot give lines back. So if a file that was taken in has been rewritten or removed, or
-    the categories or synonyms have changed, everything is built again from the present files.
+    Sums cannot give lines back. So if a file that was taken in has been rewritten or removed, its
+    months are built again from the present files. If the categories or synonyms have changed, all
+    months are.
     """
 
     def __init__(self, inputs: Inputs, path: str) -> None:
@@ -80,14 +84,16 @@ class KeptRollups(Rollups):
             lambda: F.when(inputs.categories.lists(), inputs.categories.bit()),
         )
         reading = {"categories": list(inputs.categories.labels), "synonyms": inputs.synonyms}
-        if self.delivery.withdrawn or store.notes.get("reading", reading) != reading:
-            log.warning("Lines that were taken in have changed, so all are read again")
+        if store.notes.get("reading", reading) != reading:
+            log.warning("The categories or synonyms have changed, so all lines are read again")
             store.clear()
             self.delivery = Delivery(store, inputs, _LINES)
         self._is_first = "reading" not in store.notes
         store.notes["reading"] = reading
         self._new = sales_lines(self.delivery.rows, inputs.synonyms)
         self._was_used = False
+        if self.delivery.withdrawn:
+            self._start_again(self._withdrawn_months())
 
     def monthly_sales(self) -> DataFrame:
         """Read the sums. A filter on the dates skips the rows of the months that it excludes."""
@@ -128,10 +134,24 @@ class KeptRollups(Rollups):
             lambda: self._take_in(self._add_sales, self._add_places),
             lambda: self._take_in(self._add_customers, self._count_customers),
             lambda: self._take_in(self._add_invoices, self._count_invoices),
-            lambda: self._take_in(self.delivery.record),
+            lambda: self._take_in(self._add_file_months, self.delivery.record),
         )
         self.store.commit()
 
+    def _withdrawn_months(self) -> Months:
+        addresses = pa.table({"address": self.delivery.withdrawn})
+        withdrawn = self.store.spark.createDataFrame(addresses)
+        return months_of(self.store.read(FILE_MONTHS).join(withdrawn, "address"))
+
+    def _start_again(self, months: Months) -> None:
+        """Forget ``months``, and count all their lines as new."""
+        for table in (SALES, CUSTOMERS, CUSTOMER_COUNTS, INVOICE_COUNTS):
+            self.store.drop_months(table, months)
+        drop_invoices(self.store, months)
+        is_forgotten = in_months(months)
+        theirs = sales_lines(self.delivery.all_rows(), self.inputs.synonyms).where(is_forgotten)
+        self._new = theirs.union(self._new.where(~is_forgotten.eqNullSafe(True)))
+
     def _take_in(self, *steps: Callable[[], object]) -> None:
         """Do each of ``steps`` once. Each is one write, so a failed one can be retried."""
         self._was_used = True
@@ -145,14 +165,24 @@ class KeptRollups(Rollups):
         """Fetch the months of the new lines. None stands for all, as at the first delivery."""
         return None if self._is_first else self._once("months", lambda: months_of(self._new))
 
+    def _add_file_months(self) -> None:
+        if self.delivery.files:
+            lines = self.delivery.rows
+            month = F.trunc("invoice_date", "month").alias("sales_month")
+            self.store.append(FILE_MONTHS, lines.select(file_address(lines), month).distinct())
+
     def _add_sales(self) -> None:
         # A stored sum can stand for a line, so one aggregate adds the new lines to the old sums.
         lines = self._new.select(*summed_by_month(self._new).columns)
         self.store.merge_months(SALES, lines, self._touched(), summed_by_month)
 
     def _add_places(self) -> None:
-        places = self.store.read(SALES, self._touched()).select("dealer_code", *GEOGRAPHY)
-        self.store.insert_new(PLACES, places.distinct(), places.columns)
+        place = ["dealer_code", *GEOGRAPHY]
+        if self.delivery.withdrawn:
+            self.store.replace(PLACES, self.store.read(SALES).select(*place).distinct(), keys=place)
+        else:
+            touched = self.store.read(SALES, self._touched())
+            self.store.insert_new(PLACES, touched.select(*place).distinct(), place)
 
     def _add_customers(self) -> None:
         dated = self._new.where("invoice_date IS NOT NULL")

@@ -11,6 +11,7 @@ from channelkpi.config import Run
 from channelkpi.functions.columns import any_of
 from channelkpi.kpis import baskets, turnover
 from channelkpi.kpis.customers import TREND_MONTHS, YOY_MONTHS
+from channelkpi.kpis.year_over_year import LAST_YEAR
 from channelkpi.operators.joins import union_all
 from channelkpi.session import write_parquet
 from channelkpi.sources.inputs import Inputs, summed_by_month
@@ -21,11 +22,13 @@ class Rollups:
     """All that KPIs need of the invoice lines, worked out from the lines for a single run.
 
     That takes three passes: for everything that adds up, for the distinct counts, and for the
-    baskets. Each result is built when a KPI first asks for it.
+    baskets. Each result is built when a KPI first asks for it. Given the ``run``, months that none
+    of its KPIs shows by category are not summed by category.
     """
 
-    def __init__(self, inputs: Inputs) -> None:
+    def __init__(self, inputs: Inputs, run: Run | None = None) -> None:
         self.inputs = inputs
+        self._detail_from = run.month(LAST_YEAR) if run else date.min
 
     def register(self) -> DataFrame:
         """Return `Inputs.dealers`."""
@@ -33,8 +36,13 @@ class Rollups:
 
     def monthly_sales(self) -> DataFrame:
         """Return `summed_by_month` of all lines."""
-        inputs = self.inputs
-        return inputs.once("monthly sales", lambda: write_parquet(summed_by_month(inputs.sales)))
+
+        def build() -> DataFrame:
+            category = f"IF(invoice_date >= DATE'{self._detail_from}', aftersales_category, NULL)"
+            sales = self.inputs.sales.withColumn("aftersales_category", F.expr(category))
+            return write_parquet(summed_by_month(sales))
+
+        return self.inputs.once(f"monthly sales {self._detail_from}", build)
 
     def geographies(self) -> DataFrame:
         """Return every dealer and geography that has a line."""

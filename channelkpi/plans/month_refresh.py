@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Run
 from channelkpi.functions.columns import timestamp
 from channelkpi.operators.joins import join_null_safe
 from channelkpi.session import side_by_side
-from channelkpi.sources.inputs import Inputs
+from channelkpi.sources.inputs import Inputs, in_months
 from channelkpi.sources.store import Store, months_of
 
 TOTALS = "monthly_totals"
@@ -46,7 +45,7 @@ def refresh_totals(store: Store, sales: DataFrame) -> DataFrame:
     cannot be added up, so their differing keys are totalled again from all their lines.
     """
     months = months_of(_miscounted(sales, store.read(TOTALS), ["sales_month"]))
-    lines, before = sales.where(_in_months(months)), store.read(TOTALS, months)
+    lines, before = sales.where(in_months(months)), store.read(TOTALS, months)
     touched = store.stage(_miscounted(lines, before, KEYS))
     after = store.stage(total_by_month(join_null_safe(lines, touched, KEYS, "left_semi")))
     untouched = join_null_safe(before, touched, KEYS, "left_anti")
@@ -71,16 +70,6 @@ def _miscounted(sales: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def _in_months(months: list[date | None]) -> Column:
-    """Test for the given months, with a date range around them that reaches the scan."""
-    dated = [f"DATE'{month}'" for month in sorted(filter(None, months))]
-    tests = ["invoice_date IS NULL" if None in months else "false"]
-    if dated:
-        span = f"invoice_date BETWEEN {dated[0]} AND last_day({dated[-1]})"
-        tests.append(f"{span} AND sales_month IN ({', '.join(dated)})")
-    return F.expr(" OR ".join(tests))
-
-
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.selectExpr(
         *KEYS,

@@ -148,7 +148,7 @@ def compute_entries(
 
     Given a ``store``, this starts from the roll-ups that are kept there, and adds the new lines.
     """
-    rollups = open_rollups(inputs, store) if store else Rollups(inputs)
+    rollups = open_rollups(inputs, store, run) if store else Rollups(inputs, run)
 
     def compute(kpi: str) -> tuple[str, DataFrame]:
         return kpi, materialize(to_entries(kpi, KPIS[kpi].compute(rollups, run)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,16 @@ def sales_lines(lines: DataFrame, synonyms: Mapping[str, str] | None = None) ->
     )
 
 
+def in_months(months: Collection[date | None]) -> Column:
+    """Test `sales_lines` for the given months, with a date range that reaches the scan."""
+    dated = [f"DATE'{month}'" for month in sorted(filter(None, months))]
+    tests = ["invoice_date IS NULL" if None in months else "false"]
+    if dated:
+        span = f"invoice_date BETWEEN {dated[0]} AND last_day({dated[-1]})"
+        tests.append(f"{span} AND sales_month IN ({', '.join(dated)})")
+    return F.expr(" OR ".join(tests))
+
+
 def summed_by_month(sales: DataFrame) -> DataFrame:
     """Sum lines per dealer, geography, month and category.
 

@@ -6,7 +6,10 @@ that is repeated or restarted therefore adds nothing twice, and reads nothing tw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs
@@ -16,29 +19,39 @@ from channelkpi.sources.store import Store
 _FILE = ["path", "length", "modified"]
 
 
+def file_address(rows: DataFrame) -> Column:
+    """Return the ``address`` of the file that each row was read from."""
+    return rows.metadataColumn("_metadata").file_path.alias("address")
+
+
 class Delivery:
     """The files of an input table that are not in the store's manifest, whatever their dates.
 
     A file is known by its path, size and time, so one that was written again is new. ``withdrawn``
-    says whether any file of the manifest has been rewritten or removed. Only folders are listed to
-    find this out; no file is opened.
+    has the address of each file of the manifest that has been rewritten or removed. Only folders
+    are listed to find this out; no file is opened.
     """
 
     def __init__(self, store: Store, inputs: Inputs, table: str) -> None:
         self._store, self._manifest = store, f"files_of_{table}"
+        self._read = partial(inputs.read_files, table)
         # The listing is made once, here, so files that land during the job wait for the next.
-        self._listing = inputs.spark.read.load(inputs.path(table), "binaryFile").selectExpr(
-            "path", "length", "unix_millis(modificationTime) AS modified"
-        )
-        changes = self._listing.selectExpr("*", "true AS present")
+        files = inputs.spark.read.load(inputs.path(table), "binaryFile")
+        modified = F.unix_millis("modificationTime").alias("modified")
+        self._listing = files.select("path", "length", modified, file_address(files))
+        changes = self._listing.selectExpr(*_FILE, "true AS present", "string(NULL) AS address")
         if self._manifest in store:
-            known = store.read(self._manifest).selectExpr("*", "true AS known")
-            changes = changes.join(known, _FILE, "full").where("present IS NULL OR known IS NULL")
-        changed = changes.select("path", "present").collect()
-        self.files = sorted(path for path, present in changed if present)
-        self.withdrawn = len(self.files) < len(changed)
-        self.is_empty = not self.files and bool(store.folders(self._manifest))
-        self.rows = inputs.read_files(table, self.files)
+            both = changes.drop("address").join(store.read(self._manifest), _FILE, "full")
+            changes = both.where("present IS NULL OR address IS NULL")
+        changed = changes.select("path", "address", "present").collect()
+        self.files = sorted(file.path for file in changed if file.present)
+        self.withdrawn = sorted(file.address for file in changed if not file.present)
+        self.is_empty = not changed and bool(store.folders(self._manifest))
+        self.rows = self._read(self.files)
+
+    def all_rows(self) -> DataFrame:
+        """Read all files that were there, the known ones too."""
+        return self._read([file.path for file in self._listing.select("path").collect()])
 
     def record(self) -> None:
         """Make the manifest list the files that were there. The caller commits."""

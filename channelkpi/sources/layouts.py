@@ -7,12 +7,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from channelkpi.functions.columns import quoted
+from channelkpi.functions.columns import any_of, quoted
 from channelkpi.operators.joins import join_null_safe
 from channelkpi.session import no_rows
 from channelkpi.sources.files import Folder
@@ -27,6 +28,9 @@ _LAST_SPLIT = 1 << 16
 # Up to this many wanted keys are named in the scan's filter. More are joined.
 MAX_PUSHED_KEYS = 256
 
+# Parquet tests pages against each value of a list this short, and of a longer one only its range.
+_KEYS_PER_LIST = 10
+
 # A Bloom filter rules out row groups, and the page index of the sorted key then rules out pages.
 _GROUP_ROWS = 50_000
 _PAGE_ROWS = 256
@@ -66,8 +70,9 @@ class Keys:
         if self._hashes is None:
             least, greatest = self.rows.select(F.min(key), F.max(key)).first()
             return key.between(least, greatest) | key.isNull()
-        named = key.isin([value for value in self._hashes if value is not None])
-        return named | key.isNull() if None in self._hashes else named
+        lists = batched(sorted(self._hashes.keys() - {None}), _KEYS_PER_LIST)
+        is_null = key.isNull() if None in self._hashes else F.lit(False)
+        return any_of([is_null, *[key.isin(*values) for values in lists]])
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,8 @@ class Store:
 
     def clear(self) -> None:
         """Empty all tables and forget all notes."""
-        self._tables = {table: {**entry, "folders": []} for table, entry in self._tables.items()}
+        for table in self._tables:
+            self._keep(table, [])
         self.notes = {}
 
     def folders(self, table: str) -> list[str]:
@@ -115,7 +116,7 @@ class Store:
         """Read a table, or only some months of one that was written by month."""
         folders = self.folders(table)
         if months is not None:
-            folders = _among(folders, {month or UNDATED for month in months})
+            folders = _among(folders, months)
         return self._unpatched(table, self._scan(table, folders)).drop(VERSION)
 
     def read_after(self, table: str, version: int) -> DataFrame:
@@ -142,7 +143,7 @@ class Store:
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         written = self._put(table, rows, Layout(keys, by_month), kept=[])
-        self._drop_markers(table)
+        self._keep(_markers(table), [])
         return self._scan(table, written)
 
     def append(
@@ -192,11 +193,15 @@ class Store:
         """Replace ``months`` and those that occur in ``rows``, and return the rows as written."""
         before = self.folders(table)
         written = self._put(table, rows, Layout(by_month=True), kept=[])
-        replaced = {*map(_partition_of, written), *(str(month or UNDATED) for month in months)}
-        kept = [folder for folder in before if _partition_of(folder) not in replaced]
-        self._tables[table]["folders"] = kept + written
+        replaced = _among(before, [*map(_partition_of, written), *months])
+        self._keep(table, [folder for folder in before if folder not in replaced] + written)
         return self._scan(table, written)
 
+    def drop_months(self, table: str, months: Months) -> None:
+        """Take ``months`` out of a table that was written by month."""
+        dropped = _among(self.folders(table), months)
+        self._keep(table, [folder for folder in self.folders(table) if folder not in dropped])
+
     def merge_months(self, table: str, rows: DataFrame, months: Months, fold: Fold) -> DataFrame:
         """Replace ``months``, which must cover ``rows``, by ``fold`` of the stored and new rows."""
         if table in self:
@@ -217,7 +222,7 @@ class Store:
             rows = union_all([new, join_null_safe(stored, new.select(*keys), keys, "anti")])
             untouched = sorted(set(self.folders(table)) - set(touched))
         self._put(table, rows, layout, untouched)
-        self._drop_markers(table)
+        self._keep(_markers(table), [])
         self._split_further(table)
         return self.read(table)
 
@@ -265,9 +270,10 @@ class Store:
         layers = Counter(map(_partition_of, folders))
         return [folder for folder in folders if layers[_partition_of(folder)] > self.max_layers]
 
-    def _drop_markers(self, table: str) -> None:
-        if _markers(table) in self:
-            self._tables[_markers(table)] = {**self._tables[_markers(table)], "folders": []}
+    def _keep(self, table: str, folders: list[str]) -> None:
+        """Make a table, if there is one, consist of ``folders``."""
+        if table in self:
+            self._tables[table] = {**self._tables[table], "folders": folders}
 
     def _unpatched(self, table: str, rows: DataFrame, keys: Keys | None = None) -> DataFrame:
         """Leave out the rows that a later patch has marked."""
@@ -313,7 +319,7 @@ def _partition_of(folder: str) -> str:
 
 
 def _among(folders: list[str], partitions: Collection[object]) -> list[str]:
-    names = set(map(str, partitions))
+    names = {UNDATED if partition is None else str(partition) for partition in partitions}
     return [folder for folder in folders if _partition_of(folder) in names]
 
 

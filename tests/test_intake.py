@@ -18,7 +18,7 @@ def take_delivery(spark, folder, out, commit=True):
     delivery.record()
     if commit:
         store.commit()
-    return found, delivery.withdrawn
+    return found, bool(delivery.withdrawn)
 
 
 def test_each_file_is_delivered_until_it_is_committed_and_then_never_again(spark, tmp_path, out):

@@ -123,19 +123,48 @@ def test_stopped_and_repeated_runs_add_nothing_twice(feed):
     assert repeated.monthly_invoices(DEFAULT_RUN, date(2026, 6, 1)).first().invoices == 1
 
 
-def test_rewritten_files_and_new_synonyms_have_everything_built_again(feed):
-    kept_total(feed.land("only", line("gone", "2026-01-10", amount=1)))
-    corrected = feed.land("only", line(amount=5, category="Tires"))
-    assert kept_total(corrected) == 5
-    assert [row.dealer_code for row in corrected.geographies().collect()] == ["D1"]
+def test_a_corrected_file_has_only_its_months_built_again(feed):
+    others = [line(day="2026-01-10", amount=1), line(day="2026-05-10", amount=10), line(day=None)]
+    feed.land("others", *others)
+    wrong = [line("gone", day) for day in ("2026-02-10", None)]
+    wrong.append(line(day="2026-05-11", category="Rims"))
+    first = feed.land("sent 2%", *wrong)
+    first.basket_pairs(DEFAULT_RUN)
+    first.keep()
+    january = first.store.read(SALES, [date(2026, 1, 1)]).inputFiles()
+
+    right = [line(day="2026-05-11", amount=1000, category="Tyres"), line(amount=10_000)]
+    corrected = feed.land("sent 2%", *right)
+    assert kept_total(corrected) == 11_111
+    assert corrected.store.read(SALES, [date(2026, 1, 1)]).inputFiles() == january
+    afresh, month = Rollups(corrected.inputs), DEFAULT_RUN.month(1)
+    for figures in (
+        lambda rollups: rollups.geographies(),
+        lambda rollups: rollups.basket_pairs(DEFAULT_RUN),
+        lambda rollups: rollups.monthly_customers(DEFAULT_RUN),
+        lambda rollups: rollups.monthly_invoices(DEFAULT_RUN, month),
+    ):
+        assert_same_rows(rows_of(figures(corrected)), rows_of(figures(afresh)))
+    assert feed.open().delivery.is_empty
+
+
+def test_a_file_that_is_no_longer_part_of_the_feed_takes_its_lines_with_it(feed):
+    feed.land("stays", line(day="2026-05-10", amount=1))
+    assert kept_total(feed.land("goes", line(amount=10))) == 11
+    fewer = feed.open(paths={"sellout_lines": str(feed.landing / "stays.parquet")})
+    assert kept_total(fewer) == 1 and fewer.reporting_month(DEFAULT_RUN) == date(2026, 4, 1)
+
+
+def test_new_synonyms_have_everything_built_again(feed):
+    kept_total(feed.land("only", line(amount=5, category="Tires")))
     sums = feed.open(synonyms={"Tires": "Tyres"}).monthly_sales()
     assert sums.select("aftersales_category", "amount").collect() == [("Tyres", 5)]
 
 
 def test_filtered_lines_and_missing_categories_leave_the_kept_figures_alone(spark, feed):
     rollups, store = feed.land("only", line()), Store(spark, str(feed.folder))
-    assert isinstance(open_rollups(rollups.inputs, store), KeptRollups)
+    assert isinstance(open_rollups(rollups.inputs, store, DEFAULT_RUN), KeptRollups)
     uncategorised = Inputs(spark, str(feed.folder), paths={"category_list": f"{feed.folder}/none"})
     for inputs in (inputs_as_of(rollups.inputs, MONTH_END_RUN), uncategorised):
-        assert kept_total(open_rollups(inputs, store)) == 100
+        assert kept_total(open_rollups(inputs, store, DEFAULT_RUN)) == 100
     assert not (feed.folder / FOLDER).exists()

@@ -39,6 +39,12 @@ def test_fetching_one_dealer_reads_a_small_share_of_the_rows(spark, out, write):
         assert store.fetch("figures", keys(spark, "D777")).collect() == [("D777", 777)]
     assert 0 < work.rows_read() < 1000
 
+    # Several dealers cost at most a page each in every file that holds one of them.
+    far_apart = keys(spark, *[f"D{n}" for n in range(7, 100_000, 5000)])
+    with recorded(spark) as work:
+        assert len(store.fetch("figures", far_apart).collect()) == 20
+    assert work.rows_read() <= 20 * 256 * len(store.read("figures").inputFiles())
+
     # Each absent code lies within some page's range, so only a Bloom filter can rule it out.
     absent = keys(spark, *[f"D{n}1x" for n in range(10, 50)])
     with recorded(spark) as work:
