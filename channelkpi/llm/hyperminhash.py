@@ -24,6 +24,15 @@ EMPTY = 1 << 15
 MAX_ZEROS = 31
 MANTISSA_BITS = 10
 
+# An estimate rules a pair out only if it lies this many standard errors below the threshold.
+STANDARD_ERRORS = 5.5
+
+
+def may_reach(threshold: float, estimates: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """Tell which estimates, each from ``observed`` buckets, leave the ``threshold`` possible."""
+    error = np.sqrt(threshold * (1 - threshold) / observed)
+    return estimates >= threshold - STANDARD_ERRORS * error
+
 
 @dataclass(frozen=True)
 class HyperMinHash:
@@ -70,10 +79,15 @@ class HyperMinHash:
 
         Returns the estimates and the number of buckets that each one rests on.
         """
-        filled = registers < EMPTY
-        agreeing = ((registers[:, None] == registers) & filled).sum(axis=2)
-        observed = (filled[:, None] | filled).sum(axis=2)
-        return (agreeing - self.expected_collisions(sizes[:, None], sizes)) / observed, observed
+        return self.estimate(registers[:, None], sizes[:, None], registers, sizes)
+
+    def estimate(
+        self, first: np.ndarray, first_sizes: np.ndarray, other: np.ndarray, other_sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Do as `similarities` for two arrays of sketches, paired element by element."""
+        agreeing = ((first == other) & (first < EMPTY)).sum(axis=-1)
+        observed = ((first < EMPTY) | (other < EMPTY)).sum(axis=-1)
+        return (agreeing - self.expected_collisions(first_sizes, other_sizes)) / observed, observed
 
     def expected_collisions(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Return how many registers of disjoint sets of these sizes agree by chance.

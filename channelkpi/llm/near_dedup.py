@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import flat_bytes, map_texts, with_valid_text
-from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash
+from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash, may_reach
 from channelkpi.llm.prefix_filter import prefix_links
 from channelkpi.llm.rows import numbered, row_key, seniority, take_documents, with_document
 from channelkpi.llm.set_links import BlockSize, Similarity, confirmed_components, leaders_in_tiles
@@ -26,9 +26,6 @@ from channelkpi.operators.components import connected_components
 from channelkpi.operators.joins import as_lookup
 from channelkpi.session import write_parquet
 
-# An estimate rules a pair out only if it lies this many standard errors below the threshold.
-STANDARD_ERRORS = 5.5
-
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -55,7 +52,7 @@ def find_near_duplicates(
         .withColumn("node", F.col("senior.row_no"))
     )
     candidates = _candidate_families(docs, sets, similarity, sketch, max_bucket, block_size.sets)
-    components = confirmed_components(candidates, similarity, block_size)
+    components = confirmed_components(candidates, similarity, sketch, block_size)
     return rows.join(_keepers(sets, components), "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -166,8 +163,7 @@ def _likely_links(
         registers = flat_bytes(members.field("registers"))[0].view(REGISTER)
         sizes = members.field("n_shingles").to_numpy()
         estimate, observed = sketch.similarities(registers.reshape(len(sizes), -1), sizes)
-        error = np.sqrt(threshold * (1 - threshold) / observed)
-        return estimate >= threshold - STANDARD_ERRORS * error
+        return may_reach(threshold, estimate, observed)
 
     # Close copies meet in many bands, and are looked at once.
     members = (

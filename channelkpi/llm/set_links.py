@@ -14,12 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelkpi.llm.bitmap_filter import BitmapFilter
+from channelkpi.llm.hyperminhash import HyperMinHash
 from channelkpi.llm.rows import fanned_out
 from channelkpi.llm.shingles import overlaps, shingle_sets
 from channelkpi.operators.components import connected_components
-from channelkpi.operators.joins import as_lookup, union_all
+from channelkpi.operators.joins import as_lookup
+from channelkpi.operators.ranking import top_per_group
 from channelkpi.session import write_parquet
 
+# A stray is first compared with this many partners, and never with more in one tile.
+_PARTNERS = 12
+
+# A block of outlines can hold this many times as many sets as one of texts.
+_OUTLINES_PER_TEXT = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,13 +82,15 @@ def leaders_in_tiles(
     return tiles.mapInArrow(lead, ", ".join(f"{name} bigint" for name in (*tile, "node", "leader")))
 
 
-def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
+def confirmed_components(
+    sets: DataFrame, similarity: Similarity, sketch: HyperMinHash, size: BlockSize
+) -> DataFrame:
     """Find the true links within each ``family``; return each linked ``node``'s ``component``.
 
     A set may be in several families. A large one is cut into blocks. Each is compared within
     itself and with the family's hub, its member of greatest ``centrality``, which ties most near
-    copies together in linear work. Only the strays that did not reach the hub are then compared
-    with all the other blocks.
+    copies together in linear work. The strays that did not reach the hub are then compared only
+    with those members of other blocks that the bitmap filter and the estimate leave possible.
     """
     hub = F.max(F.struct("centrality", "node"))["node"].alias("hub")
     families = as_lookup(sets.groupBy("family").agg(hub, size.blocks_needed().alias("blocks")))
@@ -94,29 +105,45 @@ def confirmed_components(sets: DataFrame, similarity: Similarity, size: BlockSiz
     leaders = leaders_in_tiles(with_hub, ["family", "block"], similarity.links)
     leaders = write_parquet(leaders.drop("block").distinct())
 
-    in_blocks = members.where("blocks > 1").join(leaders, ["family", "node"])
-    links = union_all([leaders, _stray_links(in_blocks, similarity, size)])
-    return connected_components(links.selectExpr("node AS a", "leader AS b"))
-
-
-def _stray_links(members: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
-    """Compare each family's strays with all of its blocks; return links between leaders."""
-    strays = members.where("leader != hub")
-    batches = as_lookup(strays.groupBy("family").agg(size.blocks_needed().alias("batches")))
-    hosts = members.join(batches, "family").withColumn(
-        "batch", F.expr("explode(sequence(0, batches - 1))")
-    )
-    guests = (
-        strays.join(batches, "family")
-        .withColumn("batch", F.expr("pmod(xxhash64(node), batches)"))
-        .withColumnRenamed("block", "home")
-        .transform(fanned_out, "block", "0", "blocks - 1")
-        .where("block != home")
-        .drop("home")
+    links = leaders.selectExpr("node AS a", "leader AS b")
+    in_blocks = leaders.join(families.where("blocks > 1"), "family")
+    strays = write_parquet(in_blocks.where("leader != hub").select("family", "node"))
+    if strays.isEmpty():
+        return connected_components(links)
+
+    crowds = members.join(strays.select("family").distinct(), "family")
+    block_sets = _OUTLINES_PER_TEXT * size.sets
+    sieve = BitmapFilter(similarity.width, similarity.percent, sketch, block_sets)
+    outlines = write_parquet(sieve.outlines(crowds))
+    known = outlines.join(leaders.withColumnRenamed("leader", "component"), ["family", "node"])
+    most = _PARTNERS
+    while True:
+        seeking = known.join(strays.selectExpr("*", "true AS seeking"), ["family", "node"], "left")
+        partners = sieve.partners(write_parquet(seeking.fillna(False, ["seeking"])), most + 1)
+        nearest = top_per_group(partners, ["family", "node"], ["distance", "partner"], most + 1)
+        nearest = write_parquet(nearest)
+        links = links.union(_partner_links(nearest.where("is_likely"), crowds, similarity))
+        components = connected_components(links)
+        # Strays with further partners go on, and pass over those that have joined them by now.
+        strays = nearest.where(F.col("list_rank") > most).select("family", "node")
+        if strays.isEmpty():
+            return components
+        labelled = outlines.join(components, "node", "left")
+        known, most = labelled.withColumn("component", F.coalesce("component", "node")), 8 * most
+
+
+def _partner_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each ``node`` with its ranked partners, and return the links that hold."""
+    meetings = pairs.selectExpr(
+        "family",
+        "node AS seeker",
+        f"list_rank div {_PARTNERS} AS part",
+        "explode(array(node, partner)) AS node",
     )
-    tile = ["family", "block", "batch"]
-    meetings = hosts.unionByName(guests).selectExpr(*tile, "leader AS node", "text")
-    return leaders_in_tiles(meetings, tile, similarity.links)
+    texts = sets.select("family", "node", "text")
+    tiles = texts.join(as_lookup(meetings.distinct()), ["family", "node"])
+    leaders = leaders_in_tiles(tiles, ["family", "seeker", "part"], similarity.links)
+    return write_parquet(leaders.where("node != leader").select("node", "leader"))
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
