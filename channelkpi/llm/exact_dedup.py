@@ -59,9 +59,12 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """Keep the rows whose ``digest`` is not in the index, by a sort-merge anti-join."""
-        return self._merge(digests, "left_anti")
+    def unseen(self, digests: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+        """Keep the rows whose ``digest`` is not in the index, by a sort-merge anti-join.
+
+        If the ``entries`` that can match are known, only those are joined.
+        """
+        return self._merge(digests, self.entries() if entries is None else entries, "left_anti")
 
     def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Take in a delivery of ``docs`` (``doc_id``, ``text``), and say which of its rows stay.
@@ -82,17 +85,20 @@ class DigestIndex:
         best = F.min(seniority(F.negative("length").alias("shortness"))).alias("best")
         groups = write_parquet(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
 
-        new_entries = self.unseen(groups).select("digest", "best.doc_id", this_batch)
+        # The index is read once. Its matches stand in for it from here on.
+        matches = write_parquet(self._merge(groups.select("digest"), self.entries(), "inner"))
+        new_entries = self.unseen(groups, matches).select("digest", "best.doc_id", this_batch)
         new_entries.write.insertInto(self._table)
 
-        kept = (F.col("batch") == this_batch) & F.expr("row_no = best.row_no")
-        return rows.join(as_lookup(self._merge(groups, "inner")), "digest").select(
-            "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key"
+        keep_id = F.expr("IF(batch IS NULL, best.doc_id, keep_id) AS keep_id")
+        kept = (F.coalesce("batch", this_batch) == this_batch) & F.expr("row_no = best.row_no")
+        return rows.join(as_lookup(groups.join(matches, "digest", "left")), "digest").select(
+            "doc_id", keep_id, "group_size", kept.alias("kept"), "digest", "row_key"
         )
 
-    def _merge(self, digests: DataFrame, how: str) -> DataFrame:
+    def _merge(self, digests: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         in_buckets = digests.repartition(self.buckets, "digest")
-        return in_buckets.join(self.entries().hint("merge"), "digest", how)
+        return in_buckets.join(entries.hint("merge"), "digest", how)
 
 
 def drop_exact_duplicates(

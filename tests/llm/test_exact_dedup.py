@@ -1,12 +1,14 @@
 """The digest index within one delivery, across deliveries and after a stop."""
 
 import hashlib
+import random
 
 from channelkpi.definitions import definition
 from channelkpi.llm.exact_dedup import DigestIndex, text_digest
 from channelkpi.llm.queries import exact_duplicates
 from tests.llm.corpus import doc, frame, odd_docs, tally
 from tests.support.compare import assert_matches_sql, by_key
+from tests.support.events import recorded
 
 
 def test_the_longest_copy_stays_and_then_the_least_id(scattered):
@@ -54,6 +56,21 @@ def test_a_reopened_index_remembers_and_takes_a_repeated_delivery_once(spark, tm
     assert index.buckets == 3
 
 
+def test_deliveries_into_a_large_index_equal_a_dictionary_and_read_it_once(spark, out):
+    rng, index, known = random.Random(0), DigestIndex(spark, out, buckets=4), {}
+    for first_id, count in ((0, 60_000), (60_000, 3000)):
+        texts = [f"text {rng.randrange(90_000)}" + " " * rng.randrange(3) for _ in range(count)]
+        rows, indexed = [doc(n, text) for n, text in enumerate(texts, first_id)], len(known)
+        for row in sorted(rows, key=lambda row: -len(row["text"])):
+            known.setdefault(row["text"].strip(), row["doc_id"])
+        with recorded(spark) as work:
+            found = by_key(index.add(frame(spark, rows)), "doc_id", "keep_id", "kept")
+        keepers = {row["doc_id"]: known[row["text"].strip()] for row in rows}
+        assert found == {n: (keeper, n == keeper) for n, keeper in keepers.items()}
+        assert work.rows_read(out) == indexed and index.entries().count() == len(known)
+    assert len(index.entries().inputFiles()) == 2 * index.buckets
+
+
 def test_the_index_is_merged_without_being_shuffled(spark):
     index = DigestIndex(spark, buckets=4)
     index.add(frame(spark, [doc(1, "old")]))
