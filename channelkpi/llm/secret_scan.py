@@ -39,7 +39,7 @@ COMMON_WORDS = tuple(
 WORD_PARTS = tuple(
     """
     ability alization aneous archi ations atively atory cation character communi compat compre
-    confid counter depend determin distrib ential esque iation ibilit ically ication ifying
+    confid counter depend determin distrib entation ential esque iation ibilit ically ication ifying
     implement inform ingly initial inter ional isation istic itive ization lessness mental micro
     multi ological present struct super tional trans ually ulation under
     """.split()

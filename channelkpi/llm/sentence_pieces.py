@@ -162,4 +162,4 @@ class PieceDecoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.string())

@@ -82,7 +82,7 @@ def test_random_keys_of_any_length_are_found(alphabet, length):
     ],
     ids=["lower case", "upper case", "symbols", "all punctuation"],
 )
-@pytest.mark.parametrize("place", ["Authorization: Bearer %s\n", "key: %s ", '{"db_password":"%s"}'])
+@pytest.mark.parametrize("place", ["Authorization: Bearer %s\n", "key: %s ", '{"password":"%s"}'])
 def test_random_keys_of_any_alphabet_are_found_whole(alphabet, place):
     keys = ["".join(random.Random(n).choices(alphabet, k=32)) for n in range(200)]
     assert sum(novel(f"{prose(80, key)} {place % key}") == [key] for key in keys) >= 196

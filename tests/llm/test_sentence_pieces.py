@@ -22,7 +22,7 @@ from channelkpi.llm.queries import piece_round_trips
 from channelkpi.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_ids, encode_texts
 from tests.llm.corpus import frame, odd_docs, tally
 
-AWKWARD = [*" \t\n\r\x00aetn.=-1é世界🙂́�\U0010ffff", SPACE_MARK, "<s>", "<0x41>", "    "]
+AWKWARD = [*" \t\n\r\x00aetn.=-1é世界🙂\u0301\ufffd\U0010ffff", SPACE_MARK, "<s>", "<0x41>", "   "]
 FIXED = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -150,7 +150,7 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
 def test_damaged_input_has_a_defined_result(spark, model, library):
     # Deliberately corrupted for the test: text that is not UTF-8, and ids that are cut or too high.
     broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
-    assert decode_ids(encode_texts(broken, model), model).first().text == "a�b"
+    assert decode_ids(encode_texts(broken, model), model).first().text == "a\ufffdb"
     word = as_bytes(library.encode("word"))
     rows = [(1, None), (2, word + b"\x01\x02"), (3, word + as_bytes([2**31]))]
     found = decode_ids(spark.createDataFrame(rows, "doc_id long, token_ids binary"), model)

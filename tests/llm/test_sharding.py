@@ -8,8 +8,9 @@ import numpy as np
 from channelkpi.llm.queries import balanced_shards
 from channelkpi.llm.sharding import assign_shards, fill_shards, write_shards
 from channelkpi.session import write_parquet
-from tests.llm.corpus import frame, odd_docs, tally
+from tests.llm.corpus import doc, frame, odd_docs, tally
 from tests.llm.plain import ids_of
+from tests.support.compare import by_key
 
 
 def loads(rows):
@@ -27,6 +28,24 @@ def test_a_group_goes_where_the_dot_product_is_highest_if_its_bytes_fit():
     assert fill_shards(np.array([[2.0, 6, 1], [2, 1, 5]]), capacity).tolist() == [1, 0]
 
 
+def test_a_small_corpus_equals_placing_one_group_after_another(scattered, encoder):
+    # Six groups of each of two shapes, all bulky enough to be placed from large to small.
+    texts = [unit * (300 + 37 * n) for unit in ("aaaa", " 1") for n in range(6)]
+    rows = [doc(n, text) for n, text in enumerate(texts + texts[::3])]
+    demands = {
+        text: np.array([len(text) + 16, len(ids_of(text)), 1]) * copies
+        for (text,), copies in tally(rows, "text").items()
+    }
+    total, residuals, expected = sum(demands.values()), np.full((3, 3), 1 / 3), {}
+    for text in sorted(demands, key=lambda text: -(demands[text] / total).sum()):
+        demand = demands[text] / total
+        roomy = [n for n in range(3) if residuals[n, 0] >= demand[0]] or [residuals[:, 0].argmax()]
+        expected[text] = roomy[(residuals[roomy] @ demand).argmax()]
+        residuals[expected[text]] -= demand
+    found = by_key(assign_shards(frame(scattered, rows), 3, encoder), "doc_id", "shard")
+    assert found == {row["doc_id"]: expected[row["text"]] for row in rows}
+
+
 def test_many_lanes_and_waves_balance_all_three_dimensions(scattered, encoder):
     # Runs of one letter have few tokens per byte, and digits with blanks have many.
     text = "concat(id, repeat(IF(id % 3 = 0, ' 1', 'aaaa'), int(IF(id % 499 = 0, 900, id % 17))))"
