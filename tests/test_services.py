@@ -11,6 +11,7 @@ from channelkpi.briefs.generation import generate_briefs
 from channelkpi.briefs.insights import ingest_insights, invalidate_insights, stale_insights
 from channelkpi.briefs.lookup import brief_lookup
 from channelkpi.briefs.replies import REJECTED_REPLIES
+from channelkpi.cli import main
 from channelkpi.config import DEFAULT_RUN
 from channelkpi.definitions import definition
 from channelkpi.plans.brief_refresh import insight_refresh
@@ -204,7 +205,8 @@ def test_brief_cycles_void_generate_and_serve(spark, profiles, tables, out):
 @pytest.fixture(scope="module")
 def visit_store(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("visits"))
-    visit_service_cycles(spark, awkward_dir, folder, cut_offs=[datetime(2026, 7, 10), NOON])
+    cut_offs = ["--cut-offs", "2026-07-10", "2026-07-15T12:00"]
+    main(["visit_service_cycles", awkward_dir, "--output-dir", folder, "--show", "0", *cut_offs])
     return folder
 
 
