@@ -29,8 +29,8 @@ _DEALER = ["country", "dealer_code"]
 _INVOICE = [*_DEALER, "invoice_number"]
 
 
-def add_invoices(store: Store, sales: DataFrame, item: Column, months: Months | None) -> None:
-    """Append the invoices of a delivery, whose lines lie in ``months`` or, for None, in any.
+def add_invoices(store: Store, sales: DataFrame, item: Column, months: Months | None) -> DataFrame:
+    """Append and return a delivery's invoices, whose lines lie in ``months`` or, for None, in any.
 
     ``item`` is a line's category as a bit, or null. No stored invoice is read or written again.
     """
@@ -41,9 +41,10 @@ def add_invoices(store: Store, sales: DataFrame, item: Column, months: Months |
         .groupBy(*_INVOICE, "region", "sales_month")
         .agg(F.bit_or(item).alias("items"), F.lit(delivery).alias("delivery"))
     )
-    store.append(INVOICES, invoices, by_month=True, keys=["dealer_code"])
+    added = store.append(INVOICES, invoices, by_month=True, keys=["dealer_code"])
     touched = store.months(INVOICES) if months is None else filter(None, months)
     store.notes[_DELIVERIES] = deliveries | {str(month): delivery for month in touched}
+    return added
 
 
 @dataclass(frozen=True)

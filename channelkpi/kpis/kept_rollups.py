@@ -10,7 +10,8 @@ and regions, so runs of any date or region share them::
     invoices                  the categories on each invoice, by month and delivery
     customer_counts, invoice_counts, basket_pairs_<regions>    what KPIs need of the last two
 
-A delivery changes only the months that its lines are dated in, however old those are. It is
+A delivery only appends, and only to the months that its lines are dated in, however old those are.
+Distinct counts grow by the customers and invoices that such a month has not seen. The delivery is
 committed together with its manifest, so a repeated or restarted run adds nothing twice.
 """
 
@@ -30,9 +31,11 @@ from channelkpi.config import Run, shift_month
 from channelkpi.kpis.customers import TREND_MONTHS, YOY_MONTHS
 from channelkpi.kpis.kept_baskets import INVOICES, add_invoices, current_pairs, drop_invoices
 from channelkpi.kpis.rollups import Rollups
+from channelkpi.operators.joins import join_null_safe
 from channelkpi.session import side_by_side
 from channelkpi.sources.inputs import Inputs, in_months, sales_lines, summed_by_month
 from channelkpi.sources.intake import Delivery, file_address
+from channelkpi.sources.layouts import Keys
 from channelkpi.sources.schemas import GEOGRAPHY
 from channelkpi.sources.store import Months, Store, months_of
 
@@ -94,15 +97,16 @@ class KeptRollups(Rollups):
         self._was_used = False
         if self.delivery.withdrawn:
             self._start_again(self._withdrawn_months())
+        self._earlier = store.as_of_now()
 
     def monthly_sales(self) -> DataFrame:
         """Read the sums. A filter on the dates skips the rows of the months that it excludes."""
         self._take_in(self._add_sales)
-        return self._once("all sums", lambda: self.store.read(SALES))
+        return self._once(self._all_sums)
 
     def geographies(self) -> DataFrame:
         """Read the geographies."""
-        self._take_in(self._add_sales, self._add_places)
+        self._take_in(self._add_places)
         return self.store.read(PLACES)
 
     def reporting_month(self, run: Run) -> date:
@@ -112,12 +116,12 @@ class KeptRollups(Rollups):
 
     def monthly_customers(self, run: Run) -> DataFrame:
         """Read the customer counts of the months that KPIs compare."""
-        self._take_in(self._add_customers, self._count_customers)
+        self._take_in(self._count_customers)
         return self.store.read(CUSTOMER_COUNTS, [*map(run.month, TREND_MONTHS | YOY_MONTHS)])
 
     def monthly_invoices(self, run: Run, reporting_month: date) -> DataFrame:
         """Read the invoice counts."""
-        self._take_in(self._add_invoices, self._count_invoices)
+        self._take_in(self._count_invoices)
         return self.store.read(INVOICE_COUNTS)
 
     def basket_pairs(self, run: Run) -> DataFrame:
@@ -131,9 +135,9 @@ class KeptRollups(Rollups):
             return
         side_by_side(
             self.store.spark,
-            lambda: self._take_in(self._add_sales, self._add_places),
-            lambda: self._take_in(self._add_customers, self._count_customers),
-            lambda: self._take_in(self._add_invoices, self._count_invoices),
+            lambda: self._take_in(self._add_places),
+            lambda: self._take_in(self._count_customers),
+            lambda: self._take_in(self._count_invoices),
             lambda: self._take_in(self._add_file_months, self.delivery.record),
         )
         self.store.commit()
@@ -153,17 +157,31 @@ class KeptRollups(Rollups):
         self._new = theirs.union(self._new.where(~is_forgotten.eqNullSafe(True)))
 
     def _take_in(self, *steps: Callable[[], object]) -> None:
-        """Do each of ``steps`` once. Each is one write, so a failed one can be retried."""
         self._was_used = True
         for step in () if self.delivery.is_empty else steps:
-            self._once(step.__name__, step)
+            self._once(step)
 
-    def _once(self, name: str, build: Callable[[], T]) -> T:
-        return self.inputs.once(f"{self._name} {name}", build)
+    def _once(self, step: Callable[[], T]) -> T:
+        """Do a step for its first caller. It changes one table, so a failed one can be retried."""
+        return self.inputs.once(f"{self._name} {step.__name__}", step)
 
-    def _touched(self) -> Months | None:
-        """Fetch the months of the new lines. None stands for all, as at the first delivery."""
-        return None if self._is_first else self._once("months", lambda: months_of(self._new))
+    def _all_sums(self) -> DataFrame:
+        return self.store.read(SALES)
+
+    def _months(self) -> Months:
+        return months_of(self._new)
+
+    def _dealers(self) -> Keys:
+        return Keys(self._new.select("dealer_code"))
+
+    def _unseen(self, table: str, rows: DataFrame) -> DataFrame:
+        """Keep the distinct ``rows`` that no earlier delivery has brought into ``table``."""
+        if self._is_first:
+            return rows.distinct()
+        rows = self.store.stage(rows.distinct())
+        stored = self._once(self._dealers).pick(self._earlier.read(table, self._once(self._months)))
+        repeats = join_null_safe(stored.select(*rows.columns), rows, rows.columns, "left_semi")
+        return join_null_safe(rows, repeats, rows.columns, "left_anti")
 
     def _add_file_months(self) -> None:
         if self.delivery.files:
@@ -171,34 +189,40 @@ class KeptRollups(Rollups):
             month = F.trunc("invoice_date", "month").alias("sales_month")
             self.store.append(FILE_MONTHS, lines.select(file_address(lines), month).distinct())
 
-    def _add_sales(self) -> None:
-        # A stored sum can stand for a line, so one aggregate adds the new lines to the old sums.
-        lines = self._new.select(*summed_by_month(self._new).columns)
-        self.store.merge_months(SALES, lines, self._touched(), summed_by_month)
+    def _add_sales(self) -> DataFrame:
+        sums = summed_by_month(self._new)
+        return self.store.append(SALES, sums, by_month=True, fold=summed_by_month)
 
     def _add_places(self) -> None:
-        place = ["dealer_code", *GEOGRAPHY]
+        added, place = self._once(self._add_sales), ["dealer_code", *GEOGRAPHY]
         if self.delivery.withdrawn:
             self.store.replace(PLACES, self.store.read(SALES).select(*place).distinct(), keys=place)
         else:
-            touched = self.store.read(SALES, self._touched())
-            self.store.insert_new(PLACES, touched.select(*place).distinct(), place)
+            self.store.insert_new(PLACES, added.select(*place).distinct(), place)
 
-    def _add_customers(self) -> None:
+    def _add_customers(self) -> DataFrame:
         dated = self._new.where("invoice_date IS NOT NULL")
-        seen = dated.select("dealer_code", "sales_month", "customer_code")
-        self.store.merge_months(CUSTOMERS, seen, self._touched(), lambda rows: rows.distinct())
+        new = self._unseen(CUSTOMERS, dated.select("dealer_code", "sales_month", "customer_code"))
+        return self.store.append(CUSTOMERS, new, by_month=True, keys=["dealer_code"])
 
     def _count_customers(self) -> None:
-        seen = self.store.read(CUSTOMERS, self._touched()).groupBy("dealer_code", "sales_month")
-        counts = seen.agg(F.count("customer_code").alias("customers"))
-        self.store.replace_months(CUSTOMER_COUNTS, counts)
+        self._add_counts(CUSTOMER_COUNTS, self._once(self._add_customers), "customers")
 
-    def _add_invoices(self) -> None:
-        add_invoices(self.store, self._new, self._item, self._touched())
+    def _add_invoices(self) -> DataFrame:
+        months = None if self._is_first else self._once(self._months)
+        return add_invoices(self.store, self._new, self._item, months)
 
     def _count_invoices(self) -> None:
-        invoices = self.store.read(INVOICES, self._touched())
-        groups = invoices.groupBy("country", "dealer_code", "sales_month")
-        counts = groups.agg(F.count_distinct("invoice_number").alias("invoices"))
-        self.store.replace_months(INVOICE_COUNTS, counts)
+        added = self._once(self._add_invoices)
+        numbers = added.select("country", "dealer_code", "sales_month", "invoice_number")
+        self._add_counts(INVOICE_COUNTS, self._unseen(INVOICES, numbers), "invoices")
+
+    def _add_counts(self, table: str, unseen: DataFrame, name: str) -> None:
+        """Append how many codes, in the last column of ``unseen``, are new to each group."""
+        *group, code = unseen.columns
+
+        def added_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*group).agg(F.sum(name).alias(name))
+
+        counts = unseen.groupBy(*group).agg(F.count(code).alias(name))
+        self.store.append(table, counts, by_month=True, fold=added_up)

@@ -57,12 +57,12 @@ class Rollups:
         return turnover.reporting_month(self.monthly_sales(), run)
 
     def monthly_customers(self, run: Run) -> DataFrame:
-        """Return each dealer's distinct ``customers`` in at least the months that KPIs compare."""
+        """Return rows whose ``customers`` add up to a dealer's distinct ones in a compared month."""
         counts = self._distinct_counts(run, run.month(1)).where("kind = 'customer'")
         return counts.selectExpr("dealer_code", "sales_month", "codes AS customers")
 
     def monthly_invoices(self, run: Run, reporting_month: date) -> DataFrame:
-        """Return distinct ``invoices`` per country and dealer in at least the measured months."""
+        """Return rows whose ``invoices`` add up per country, dealer and measured month."""
         counts = self._distinct_counts(run, reporting_month).where("kind = 'invoice'")
         return counts.selectExpr("country", "dealer_code", "sales_month", "codes AS invoices")
 

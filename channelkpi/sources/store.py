@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -77,6 +78,12 @@ class Store:
         if state != self._journal.latest:
             self._journal.add(state)
 
+    def as_of_now(self) -> Store:
+        """Return the store for reading as this object has it now, whatever is written later."""
+        earlier = copy(self)
+        earlier._tables, earlier.notes = dict(self._tables), dict(self.notes)
+        return earlier
+
     def clear(self) -> None:
         """Empty all tables and forget all notes."""
         for table in self._tables:
@@ -256,13 +263,18 @@ class Store:
     def _add_layer(
         self, table: str, rows: DataFrame, layout: Layout, fold: Fold | None
     ) -> list[str]:
-        written = self._put(table, rows, layout, self.folders(table))
-        tier = 0
-        while piled := self._piled(table, tier):
-            tier += 1
-            pile = self._scan(table, piled)
-            kept = [folder for folder in self.folders(table) if folder not in piled]
-            self._put(table, fold(pile) if fold else pile, layout, kept, tier)
+        """Append and fold, or on a failure do neither, so that a retry adds nothing twice."""
+        before, tier = self.folders(table), 0
+        written = self._put(table, rows, layout, before)
+        try:
+            while piled := self._piled(table, tier):
+                tier += 1
+                pile = self._scan(table, piled)
+                kept = [folder for folder in self.folders(table) if folder not in piled]
+                self._put(table, fold(pile) if fold else pile, layout, kept, tier)
+        except Exception:
+            self._keep(table, before)
+            raise
         return written
 
     def _piled(self, table: str, tier: int) -> list[str]:

@@ -1,6 +1,7 @@
 """Roll-ups that are carried from run to run give what all lines would, and read little."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from channelkpi import Inputs, Run, Store
 from channelkpi.config import DEFAULT_RUN
 from channelkpi.definitions import definition
+from channelkpi.kpis import kept_rollups
 from channelkpi.kpis.catalog import KPIS
 from channelkpi.kpis.kept_baskets import INVOICES
 from channelkpi.kpis.kept_rollups import CUSTOMERS, FOLDER, SALES, KeptRollups, open_rollups
@@ -50,6 +52,12 @@ def kept_total(rollups):
     return total
 
 
+def distinct_counts(rollups):
+    customers = rollups.monthly_customers(DEFAULT_RUN).selectExpr("sum(customers)")
+    invoices = rollups.monthly_invoices(DEFAULT_RUN, date(2026, 6, 1)).selectExpr("sum(invoices)")
+    return customers.first()[0], invoices.first()[0]
+
+
 @pytest.fixture(scope="module")
 def second_run(spark, awkward_dir, tmp_path_factory):
     """A run in June on every other line, which splits most invoices, and one in July on all."""
@@ -119,8 +127,18 @@ def test_stopped_and_repeated_runs_add_nothing_twice(feed):
     files = set(feed.folder.rglob("*"))
     repeated = feed.open()
     assert kept_total(repeated) == 21 and set(feed.folder.rglob("*")) == files
-    assert repeated.monthly_customers(DEFAULT_RUN).first().customers == 1
-    assert repeated.monthly_invoices(DEFAULT_RUN, date(2026, 6, 1)).first().invoices == 1
+    assert distinct_counts(repeated) == (1, 1)
+
+
+def test_counts_and_sums_survive_folding_and_a_failure_during_it(feed, monkeypatch):
+    monkeypatch.setattr(kept_rollups, "Store", partial(Store, max_layers=1))
+    kept_total(feed.land("first", line(amount=1), line(amount=2, customer_code=None)))
+    second = feed.land("second", line(amount=10), line(customer_code="C2", invoice_number="I2"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "_piled", lambda *_: 1 / 0)
+        second.monthly_sales()
+    assert kept_total(second) == 113 and distinct_counts(second) == (2, 2)
+    assert len(second.store.folders(SALES)) == len(second.store.folders(INVOICES)) == 1
 
 
 def test_a_corrected_file_has_only_its_months_built_again(feed):
