@@ -140,10 +140,11 @@ def token_file_contents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mix the sources by the weights 1, 2, 3 in turn, and say what each document gives, and where."""
+    """Mix the sources by the weights 1, 2, 3 in turn; say what each document gives, and where."""
     docs = read_table(spark, input_dir, "documents")
     mix = mix_sources(docs, cyclic_weights(docs))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
+    columns = ("doc_id", "size", "source_size", "target", "taken", "source", "slots")
+    return mix.documents.select(*columns)
 
 
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -162,13 +163,15 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every finite embedding its eight leading whitened components, one per row.
 
     Entries are whitened as ``floor(1024 * c) + 100000``, with ``c = 0`` where a vector is shorter
-    than the longest. A vector for which that outgrows 64 bits is left out.
+    than the longest. A vector for which that outgrows 62 bits is left out.
     """
-    vectors = quantize(read_table(spark, input_dir, "embeddings"), FINE_SCALE)
-    dimension = vectors.selectExpr("nvl(max(size(vector)), 0)").first()[0]
-    padded = f"concat(vector, array_repeat(0L, {dimension} - size(vector)))"
-    shifted = f"transform({padded}, x -> try_add(x, {WHITENING_OFFSET})) AS vector"
-    vectors = write_parquet(vectors.selectExpr("vec_id", shifted)).where(IS_FINITE)
+    embeddings = read_table(spark, input_dir, "embeddings")
+    finite = embeddings.selectExpr("vec_id", "embedding AS vector").where(IS_FINITE)
+    dimension = finite.selectExpr("nvl(max(size(vector)), 0)").first()[0]
+    padded = f"concat(CAST(vector AS array<double>), array_repeat(0D, {dimension} - size(vector)))"
+    entry = f"IF(abs({FINE_SCALE} * c) < {2.0**62}, floor({FINE_SCALE} * c), NULL)"
+    shifted = f"transform({padded}, c -> {entry} + {WHITENING_OFFSET}) AS vector"
+    vectors = write_parquet(finite.selectExpr("vec_id", shifted)).where(IS_FINITE)
     whitening = fit_whitening(vectors, WHITENED_COMPONENTS)
     whitened = write_parquet(whitening.apply(with_deviation(vectors)))
     return whitened.select("*", F.posexplode("vector").alias("place", "whitened")).select(

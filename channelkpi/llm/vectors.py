@@ -5,8 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# Holds for a ``vector`` that is not null, and has no null or non-finite component.
-IS_FINITE = "forall(vector, x -> coalesce(abs(double(x)) < double('Infinity'), false))"
+# Holds for a ``vector`` that is not null, and has no null or non-finite component. A search in an
+# array with a null gives null, and unlike a lambda it is compiled.
+IS_FINITE = " AND ".join(
+    f"NOT array_contains(CAST(vector AS array<double>), double('{value}'))"
+    for value in ("NaN", "Infinity", "-Infinity")
+)
 
 
 def as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:

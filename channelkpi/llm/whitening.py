@@ -28,6 +28,12 @@ DEFAULT_SEARCH = Search()
 # A variance below this share of the greatest cannot be told from zero.
 _NO_VARIANCE = 1e-13
 
+# The columns of packed vectors with their types. A row uses the first that holds it exactly.
+_CELLS = {"singles": np.dtype("<f4"), "doubles": np.dtype("<f8")}
+
+# This many cells at a time stay in the processor's cache while they are centred and multiplied.
+_CELLS_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Mean:
@@ -38,7 +44,9 @@ class Mean:
 
     def centred(self, rows: np.ndarray) -> np.ndarray:
         """Subtract the mean from each row."""
-        return rows - self.rough - self.rest
+        centred = rows - self.rough
+        centred -= self.rest
+        return centred
 
 
 class Covariance:
@@ -52,7 +60,7 @@ class Covariance:
         extent = usable.selectExpr("count(*)", "nvl(max(size(vector)), 0)").first()
         self.count, self.dimension = extent
         self._rows = write_parquet(_packed(usable, self.dimension))
-        rough = self._average(lambda rows: rows.sum(axis=0), (self.dimension,))
+        rough = self._average(lambda rows: rows.sum(axis=0, dtype=float), (self.dimension,))
         rest, squares = self._average(
             lambda rows: np.stack([((rows - rough) ** power).sum(axis=0) for power in (1, 2)]),
             (2, self.dimension),
@@ -80,8 +88,8 @@ class Covariance:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
-            for batch in batches:
-                total += measure(flat_bytes(batch["cells"])[0].view("<f8").reshape(-1, dimension))
+            for rows in _unpacked(batches, dimension):
+                total += measure(rows)
             yield pa.record_batch({"place": np.arange(cells), "share": total.ravel()})
 
         shares = self._rows.mapInArrow(add_up, "place bigint, share double")
@@ -90,15 +98,27 @@ class Covariance:
 
 
 def _packed(vectors: DataFrame, dimension: int) -> DataFrame:
-    """Turn each vector into raw doubles, a batch of which can be used as a matrix as it is."""
+    """Turn each vector into raw cells, a batch of which can be used as a matrix as it is."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = as_matrix(batch["vector"], dimension).astype("<f8").ravel()
+            cells = as_matrix(batch["vector"], dimension).ravel()
+            with np.errstate(over="ignore"):
+                name = "singles" if (cells == cells.astype(_CELLS["singles"])).all() else "doubles"
+            columns = dict.fromkeys(_CELLS, pa.repeat(b"", len(batch)))
             offsets = np.arange(len(batch) + 1) * dimension
-            yield pa.record_batch({"cells": binary_array(cells, offsets)})
+            columns[name] = binary_array(cells.astype(_CELLS[name]), offsets)
+            yield pa.record_batch(columns)
+
+    return vectors.mapInArrow(pack, ", ".join(f"{name} binary" for name in _CELLS))
+
 
-    return vectors.mapInArrow(pack, "cells binary")
+def _unpacked(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[np.ndarray]:
+    step = max(_CELLS_AT_ONCE // dimension, 64)
+    for batch in batches:
+        for name, kind in _CELLS.items():
+            rows = flat_bytes(batch[name])[0].view(kind).reshape(-1, dimension)
+            yield from (rows[first : first + step] for first in range(0, len(rows), step))
 
 
 @dataclass(frozen=True)

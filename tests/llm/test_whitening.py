@@ -81,10 +81,11 @@ def test_minres_gives_the_least_residual_of_each_indefinite_system():
         np.testing.assert_allclose(solution, best, atol=1e-10)
 
 
-def test_products_are_centred_before_multiplying(spark):
-    # This far from the origin, squares of the entries have no digit left for their variance.
+@pytest.mark.parametrize("origin", [10**7, 10**12], ids=["in singles", "in doubles"])
+def test_products_are_centred_before_multiplying(spark, origin):
+    # This far from zero, squares of the entries have no digit left for their variance.
     small = np.random.default_rng(3).integers(-50, 50, (200, 5))
-    covariance = Covariance(vector_frame(spark, enumerate((small + 10**12).tolist())))
+    covariance = Covariance(vector_frame(spark, enumerate((small + origin).tolist())))
     expected = np.cov(small.T, bias=True)
     np.testing.assert_allclose(covariance.times(np.eye(5)), expected, rtol=0, atol=1e-11)
     assert covariance.trace == pytest.approx(expected.trace(), rel=1e-14)
@@ -142,7 +143,7 @@ def test_a_deviation_is_exact_or_null(spark):
         ([], []),
         ([(1, None), (2, [math.nan]), (3, [])], []),
         ([(1, [0.3, 0.1]), (2, [0.3, 0.1]), (3, [0.3, 0.1])], []),
-        ([(1, [1.0, 0.5]), (2, [0.0]), (3, [1e30, 0.0])], [(1, 1, 1.0), (2, 1, -1.0)]),
+        ([(1, [1.0, 0.5]), (2, [0.0]), (3, [-1e30, 0.0])], [(1, 1, 1.0), (2, 1, -1.0)]),
     ],
 )
 def test_axes_without_variance_are_left_out(spark, tmp_path, rows, expected):
