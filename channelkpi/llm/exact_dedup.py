@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelkpi.llm.rows import WHITESPACE, numbered, row_key, seniority, take_documents, whole_text
+from channelkpi.llm.rows import WHITESPACE, kept_documents, numbered, row_key, seniority, whole_text
 from channelkpi.operators.joins import as_lookup
 from channelkpi.session import output_folder, write_parquet
 from channelkpi.sources.files import Folder
@@ -109,4 +109,4 @@ def drop_exact_duplicates(
     Without an ``index``, a new one is made in the shared folder.
     """
     verdicts = (index or DigestIndex(docs.sparkSession)).add(docs, batch)
-    return take_documents(docs, verdicts.where("kept"), row_key())
+    return kept_documents(docs, verdicts, row_key())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.prefix_sums import with_prefix_sums
-from channelkpi.llm.rows import fanned_out, numbered, row_key, with_document, word_count
+from channelkpi.llm.rows import fanned_out, keyed, numbered, row_key, with_document, word_count
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import write_parquet
 
@@ -87,12 +87,18 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     counts as taken.
     """
     draws = as_lookup(mix.schedule.where("start = 0").select("row_key", "slot", "offset"))
-    key = row_key("source")
-    if mix.documents.groupBy("row_key").count().where("count > 1").isEmpty():
-        drawn = docs.select(key, F.struct("*").alias("document")).join(draws, "row_key")
-    else:
-        drawn = with_document(draws, docs, key)
-    return drawn.orderBy("slot", "offset").select("document.*")
+    documents = keyed(docs, row_key("source"))
+    has_repeats = not mix.documents.groupBy("row_key").count().where("count > 1").isEmpty()
+    drawn = with_document(draws, documents) if has_repeats else documents.join(draws, "row_key")
+
+    # Slots are of equal size, so they are dealt into ranges without sampling the texts first.
+    slots = draws.selectExpr("nvl(max(slot), 0) + 1").first()[0]
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        drawn.repartitionById(ranges, F.expr(f"int(slot * {ranges} div {slots})"))
+        .sortWithinPartitions("slot", "offset")
+        .select("document.*")
+    )
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import flat_bytes, map_texts, with_valid_text
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash, may_reach
+from channelkpi.llm.key_filter import may_be_among
 from channelkpi.llm.prefix_filter import prefix_links
-from channelkpi.llm.rows import numbered, row_key, seniority, take_documents, with_document
+from channelkpi.llm.rows import kept_documents, keyed, numbered, row_key, seniority, with_document
 from channelkpi.llm.set_links import BlockSize, Similarity, confirmed_components, leaders_in_tiles
 from channelkpi.llm.shingles import shingle_sets
 from channelkpi.operators.components import connected_components
@@ -64,7 +65,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return the rows that `find_near_duplicates` keeps, with all their columns."""
-    return take_documents(docs, find_near_duplicates(docs, similarity).where("kept"), row_key())
+    return kept_documents(docs, find_near_duplicates(docs, similarity), row_key())
 
 
 def _sketches(docs: DataFrame, similarity: Similarity, sketch: HyperMinHash) -> DataFrame:
@@ -99,17 +100,16 @@ def _candidate_families(
     unsorted = crowded.selectExpr("node", "0 AS crowd")
     likely = _likely_links(meetings.where(~is_crowded), unsorted, sets, similarity, sketch)
 
-    wanted = (
+    wanted = as_lookup(
         likely.selectExpr("explode(array(a, b)) AS node", "0 AS centrality")
         .unionByName(crowded)
         .groupBy("node")
         .agg(F.max("centrality").alias("centrality"))
         .join(sets.select("node", "n_shingles", "senior.row_key"), "node")
     )
+    documents = keyed(docs.select("doc_id", "text"), row_key()).where(may_be_among(wanted))
     texts = write_parquet(
-        with_document(wanted, docs.select("doc_id", "text"), row_key()).select(
-            "node", "n_shingles", "centrality", "document.text"
-        )
+        with_document(wanted, documents).select("node", "n_shingles", "centrality", "document.text")
     ).transform(with_valid_text)
 
     crowds, regrouped = _sort_crowded(texts.where("centrality > 0"), similarity, max_bucket)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.fluency import fit_fluency, fluency_log_odds
-from channelkpi.llm.rows import row_key, take_documents
+from channelkpi.llm.rows import kept_documents, row_key
 from channelkpi.llm.text_classifier import fit_classifier, with_features
 from channelkpi.operators.joins import as_lookup, join_null_safe
 from channelkpi.session import write_parquet
@@ -93,8 +93,7 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, sites: Sites) -> DataFrame:
     """Return the rows that `score_quality` keeps, with all their columns."""
-    kept = score_quality(docs, labels, sites).where("kept")
-    return take_documents(docs, kept, row_key(*sites.columns()))
+    return kept_documents(docs, score_quality(docs, labels, sites), row_key(*sites.columns()))
 
 
 def with_site_posteriors(evidence: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Getting from documents to small rows of facts about them, and from verdicts back to documents.
 
 Operators decide on the small rows. A ``row_no`` tells even identical ones apart, and a ``row_key``
-leads back to the document, whose text is then moved only once.
+leads back to the document. A text is moved at most once, and not at all if a filter of the keys
+that matter shows that it need not be.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelkpi.llm.key_filter import may_be_among
 from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.ranking import first_per_group
 from channelkpi.session import write_parquet
@@ -76,20 +78,38 @@ def fanned_out(frame: DataFrame, name: str, first: str, last: str) -> DataFrame:
     )
 
 
-def with_document(verdicts: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
-    """Add to each of ``verdicts`` the row of ``docs`` with its ``row_key``, as struct ``document``.
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """Return each row of ``docs`` as the struct ``document``, beside its ``row_key``."""
+    # Coming from a generator, the key is not computed again for each use in a filter.
+    return docs.select(F.explode(F.array(key)).alias("row_key"), F.struct("*").alias("document"))
+
+
+def with_document(verdicts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to each of ``verdicts`` the one of the `keyed` ``documents`` that has its ``row_key``.
 
     Of rows with the same key, one stands for all. They are thinned out before the shuffle.
     """
-    rows = docs.select(key, F.struct("*").alias("document"))
-    return first_per_group(rows, ["row_key"], ["row_key"]).join(verdicts, "row_key")
+    return first_per_group(documents, ["row_key"], ["row_key"]).join(verdicts, "row_key")
+
 
+def kept_documents(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
+    """Return the rows of ``docs`` whose verdict, of which each has one, says ``kept``."""
+    verdicts = write_parquet(verdicts.select("row_key", "kept"))
+    may_go = may_be_among(verdicts.where("NOT kept"))
+    staying = keyed(docs, key).where(~may_go).select("document.*")
+    return staying.union(take_documents(docs, verdicts.where("kept"), key, may_go))
 
-def take_documents(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
-    """Return one row of ``docs``, with all its columns, for each row of ``verdicts``."""
-    copies = as_lookup(verdicts.groupBy("row_key").count())
+
+def take_documents(
+    docs: DataFrame, verdicts: DataFrame, key: Column, among: Column | str = "true"
+) -> DataFrame:
+    """Return one row of ``docs``, with all its columns, for each row of ``verdicts``.
+
+    ``among`` is a condition on ``row_key`` that limits both.
+    """
+    copies = as_lookup(verdicts.where(among).groupBy("row_key").count())
     return (
-        with_document(copies, docs, key)
+        with_document(copies, keyed(docs, key).where(among))
         .selectExpr("document", f"explode(sequence(count, 1, -{_RUN_LENGTH})) AS to_go")
         .selectExpr("document", f"explode(sequence(1, least(to_go, {_RUN_LENGTH})))")
         .select("document.*")

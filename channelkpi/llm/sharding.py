@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import map_texts, offsets_of
 from channelkpi.llm.prefix_sums import with_prefix_sums
-from channelkpi.llm.rows import numbered, row_key, whole_text, with_document
+from channelkpi.llm.rows import keyed, numbered, row_key, whole_text, with_document
 from channelkpi.llm.tokens import ENCODER_CHUNK_BYTES, Encoder
 from channelkpi.operators.joins import union_all
 from channelkpi.session import write_parquet
@@ -85,7 +85,7 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, assignment: DataFrame, output_dir: str) -> None:
     """Write ``slot`` and the struct ``document`` to a new folder per shard, in order of slot."""
-    rows = with_document(assignment, docs, row_key()).select("shard", "slot", "document")
+    rows = with_document(assignment, keyed(docs, row_key())).select("shard", "slot", "document")
     in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(output_dir, partitionBy="shard")
 

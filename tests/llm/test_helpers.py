@@ -3,13 +3,16 @@
 from itertools import accumulate
 
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
+from channelkpi.llm import key_filter
 from channelkpi.llm.batches import bounded_runs, map_texts, offsets_of
 from channelkpi.llm.prefix_sums import with_prefix_sums
-from channelkpi.llm.rows import row_key, take_documents
-from tests.llm.corpus import doc, frame
+from channelkpi.llm.rows import kept_documents, row_key, stored_position, take_documents
+from tests.llm.corpus import doc, frame, prose
 from tests.support.compare import by_key
+from tests.support.events import recorded
 
 
 def test_runs_stay_within_the_limit_unless_one_item_exceeds_it():
@@ -38,3 +41,24 @@ def test_a_document_is_taken_once_per_verdict_however_often_it_was_delivered(spa
     taken = take_documents(docs, docs.distinct().select(row_key(), copies), row_key())
     assert taken.columns == docs.columns
     assert by_key(taken.groupBy("text").count(), "text", "count") == {"a": 1, "b": 70000, "c": 2}
+
+
+@pytest.mark.parametrize(("max_words", "share_moved"), [(1000, 0.2), (1, 0.5), (0, 1)])
+def test_only_texts_that_may_go_are_shuffled(scattered, monkeypatch, max_words, share_moved):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
+    rows = [doc(n, prose(2000, n)) for n in range(100)]
+    docs = frame(scattered, rows)
+    verdicts = docs.select(row_key(), F.expr("doc_id % 10 > 0 AS kept"))
+    with recorded(scattered) as work:
+        kept = kept_documents(docs, verdicts, row_key()).collect()
+    assert sorted(kept) == sorted(docs.where("doc_id % 10 > 0").collect())
+    assert work.shuffled_bytes < share_moved * sum(len(row["text"]) for row in rows)
+
+
+def test_stored_positions_give_back_the_order_of_writing(spark, out):
+    rows = spark.range(0, 1000, 1, 12).selectExpr("id", "'extra' AS _metadata")
+    rows.write.option("maxRecordsPerFile", 30).parquet(out)
+    stored = spark.read.parquet(out)
+    in_order = stored.select("id", stored_position(stored).alias("position")).orderBy("position")
+    assert [row.id for row in in_order.collect()] == list(range(1000))
+    assert rows.select(stored_position(rows)).distinct().collect() == [(None,)]
