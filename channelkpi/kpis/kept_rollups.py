@@ -168,11 +168,14 @@ class KeptRollups(Rollups):
     def _all_sums(self) -> DataFrame:
         return self.store.read(SALES)
 
+    def _extent(self) -> DataFrame:
+        return self.store.stage(self._new.select("dealer_code", "sales_month").distinct())
+
     def _months(self) -> Months:
-        return months_of(self._new)
+        return months_of(self._once(self._extent))
 
     def _dealers(self) -> Keys:
-        return Keys(self._new.select("dealer_code"))
+        return Keys(self._once(self._extent).select("dealer_code"))
 
     def _unseen(self, table: str, rows: DataFrame) -> DataFrame:
         """Keep the distinct ``rows`` that no earlier delivery has brought into ``table``."""
