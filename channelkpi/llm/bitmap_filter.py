@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelkpi.llm.batches import CHUNK_BYTES, text_chunks
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash, may_reach
@@ -24,9 +25,12 @@ from channelkpi.llm.shingles import shingle_sets
 from channelkpi.operators.joins import as_lookup
 
 _BITS_PER_SHINGLE = 4
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 16
 _PASSED = ("family", "node", "n_shingles")
-_PARTNERS = "family bigint, node bigint, partner bigint, distance bigint, is_likely boolean"
+_PARTNERS = pa.schema(
+    dict.fromkeys(("family", "node", "partner"), pa.int64())
+    | {"distance": pa.int32(), "is_likely": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -81,56 +85,46 @@ class BitmapFilter:
 
         def meet(tile: pa.Table) -> pa.Table:
             is_guest = pc.field("is_guest")
-            return self._meet(tile.filter(is_guest), tile.filter(~is_guest), most)
+            found = self._meet(tile.filter(is_guest), tile.filter(~is_guest), most)
+            return pa.Table.from_batches(found, _PARTNERS)
 
         guests = fanned_out(guests, "block", "0L", "blocks - 1").withColumn("is_guest", F.lit(True))
         hosts = fanned_out(hosts, "batch", "0L", "batches - 1").withColumn("is_guest", F.lit(False))
         tiles = guests.unionByName(hosts).groupBy("family", "block", "batch")
-        return tiles.applyInArrow(meet, _PARTNERS)
-
-    def _meet(self, guests: pa.Table, hosts: pa.Table, most: int) -> pa.Table:
-        pairs = np.hstack([np.zeros((3, 0), np.int64), *self._nearest(guests, hosts, most)])
-        seekers = guests.drop_columns("bitmap").take(pairs[0])
-        partners = hosts.drop_columns("bitmap").take(pairs[1])
-        estimate = self.sketch.estimate(*self._sketched(seekers), *self._sketched(partners))
-        return pa.table(
-            {
-                "family": seekers["family"],
-                "node": seekers["node"],
-                "partner": partners["node"],
-                "distance": pairs[2],
-                "is_likely": may_reach(self.percent / 100, *estimate),
-            }
-        )
+        return tiles.applyInArrow(meet, from_arrow_schema(_PARTNERS))
 
-    def _nearest(self, guests: pa.Table, hosts: pa.Table, most: int) -> Iterator[np.ndarray]:
-        """Yield three rows at a time: the places of guests, those of partners, and distances."""
+    def _meet(self, guests: pa.Table, hosts: pa.Table, most: int) -> Iterator[pa.RecordBatch]:
+        """Compare a few guests at a time with all hosts, which keeps every array small."""
         if not len(guests) or not len(hosts):
             return
-        facts = ("node", "component", "n_shingles", "seeking")
-        host = {name: hosts[name].to_numpy() for name in facts}
-        host_words = _cells(hosts["bitmap"], np.uint64).reshape(len(hosts), -1).T.copy()
-        step = max(_PAIRS_AT_ONCE // len(hosts), 1)
+        host = _arrays(hosts)
+        host_words, step = host["bitmap"].T.copy(), max(_PAIRS_AT_ONCE // len(hosts), 1)
         for first in range(0, len(guests), step):
-            some = guests[first : first + step]
-            guest = {name: some[name].to_numpy()[:, None] for name in facts}
-            guest_words = _cells(some["bitmap"], np.uint64).reshape(len(some), -1).T
-            distances = np.zeros((len(some), len(hosts)), np.int32)
-            for guest_word, host_word in zip(guest_words, host_words, strict=True):
+            guest = _arrays(guests[first : first + step])
+            distances = np.zeros((len(guest["node"]), len(hosts)), np.int32)
+            for guest_word, host_word in zip(guest["bitmap"].T, host_words, strict=True):
                 distances += np.bitwise_count(guest_word[:, None] ^ host_word)
 
-            sizes = guest["n_shingles"] + host["n_shingles"]
+            sizes = guest["n_shingles"][:, None] + host["n_shingles"]
             possible = distances <= (100 - self.percent) * sizes // (100 + self.percent)
-            possible &= guest["component"] != host["component"]
-            possible &= (guest["node"] > host["node"]) | ~host["seeking"]
-            rows, columns = np.nonzero(possible)
-            nearest_first = np.lexsort((distances[possible], rows))
-            pairs = np.stack([first + rows, columns, distances[possible]])[:, nearest_first]
-            yield pairs[:, np.arange(len(rows)) - np.searchsorted(rows, rows) < most]
-
-    def _sketched(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        registers = _cells(rows["registers"], REGISTER).reshape(-1, self.sketch.buckets)
-        return registers, rows["n_shingles"].to_numpy()
+            possible &= guest["component"][:, None] != host["component"]
+            possible &= (guest["node"][:, None] > host["node"]) | ~host["seeking"]
+            seeker, partner = _nearest(distances, possible, most)
+            estimate = self.sketch.estimate(
+                *(guest["registers"][seeker], guest["n_shingles"][seeker]),
+                *(host["registers"][partner], host["n_shingles"][partner]),
+            )
+            pairs = [guest["family"][seeker], guest["node"][seeker], host["node"][partner]]
+            verdicts = [distances[seeker, partner], may_reach(self.percent / 100, *estimate)]
+            yield pa.record_batch([*pairs, *verdicts], schema=_PARTNERS)
+
+
+def _nearest(distances: np.ndarray, possible: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Return the rows and columns of each row's ``most`` nearest among its ``possible`` cells."""
+    rows, columns = np.nonzero(possible)
+    nearest_first = columns[np.lexsort((distances[possible], rows))]
+    taken = np.arange(len(rows)) - np.searchsorted(rows, rows) < most
+    return rows[taken], nearest_first[taken]
 
 
 def _bitmap(shingles: np.ndarray, bits: int) -> bytes:
@@ -138,5 +132,9 @@ def _bitmap(shingles: np.ndarray, bits: int) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
-def _cells(values: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), kind)
+def _arrays(outlines: pa.Table) -> dict[str, np.ndarray]:
+    """Return each column as an array, the binary ones as matrices with a row per outline."""
+    arrays = {name: outlines[name].to_numpy() for name in outlines.column_names}
+    for name, kind in (("bitmap", np.uint64), ("registers", REGISTER)):
+        arrays[name] = np.frombuffer(b"".join(arrays[name]), kind).reshape(len(outlines), -1)
+    return arrays
