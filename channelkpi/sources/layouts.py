@@ -7,7 +7,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ _LAST_SPLIT = 1 << 16
 # Up to this many wanted keys are named in the scan's filter. More are joined.
 MAX_PUSHED_KEYS = 256
 
+# Of more whole numbers, the scan is told up to this many ranges. The gaps between them are looked
+# for among so many cells of equal width, which bounds what is fetched.
+MAX_PUSHED_RANGES = 64
+_RANGE_CELLS = 4096
+
 # Parquet tests pages against each value of a list this short, and of a longer one only its range.
 _KEYS_PER_LIST = 10
 
@@ -51,7 +57,7 @@ class Keys:
         return self._hashes == {}
 
     def pick(self, table: DataFrame) -> DataFrame:
-        """Keep the rows with a wanted key. The scan is told the keys, or of many their range."""
+        """Keep the rows with a wanted key. The scan is told the keys, or of many some ranges."""
         rows = table.where(self._condition)
         if self._hashes is None:
             return join_null_safe(rows, self.rows, [self.column], "left_semi")
@@ -64,12 +70,28 @@ class Keys:
             return {part for (part,) in found}
         return {value % count for value in self._hashes.values()}
 
+    def ranges(self) -> list[tuple]:
+        """Return the ends of a few ranges that hold all keys but null.
+
+        Of whole numbers they leave out the widest gaps. A delivery's ids are mostly consecutive,
+        and a few late ones among them then do not have all the ids between them read.
+        """
+        ends = F.min(self.column).alias("least"), F.max(self.column).alias("greatest")
+        least, greatest = self.rows.select(*ends).first()
+        if not isinstance(least, int):
+            return [(least, greatest)]
+        cell = F.shiftright(self.column, ((greatest - least) // _RANGE_CELLS).bit_length())
+        cells = sorted(self.rows.dropna().groupBy(cell).agg(*ends).collect())
+        steps = [(below.greatest, above.least) for below, above in pairwise(cells)]
+        gaps = [(start, end) for start, end in steps if end - start > 1]
+        widest = nlargest(MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        return list(batched([least, *chain.from_iterable(sorted(widest)), greatest], 2))
+
     @cached_property
     def _condition(self) -> Column:
         key = F.col(self.column)
         if self._hashes is None:
-            least, greatest = self.rows.select(F.min(key), F.max(key)).first()
-            return key.between(least, greatest) | key.isNull()
+            return any_of([key.isNull(), *[key.between(*ends) for ends in self.ranges()]])
         lists = batched(sorted(self._hashes.keys() - {None}), _KEYS_PER_LIST)
         is_null = key.isNull() if None in self._hashes else F.lit(False)
         return any_of([is_null, *[key.isin(*values) for values in lists]])

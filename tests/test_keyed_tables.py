@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from channelkpi import Inputs, Store
 from channelkpi.briefs.cache import INSIGHTS, update_insights
-from channelkpi.sources.layouts import FIRST_SPLIT, MAX_PUSHED_KEYS, Keys
+from channelkpi.sources.intake import LogIntake
+from channelkpi.sources.layouts import FIRST_SPLIT, MAX_PUSHED_KEYS, MAX_PUSHED_RANGES, Keys
 from channelkpi.visits.saves import VISIT
 from channelkpi.visits.upserts import merge_saves, stored_records, visit_upserts
 from tests.support.compare import by_key
@@ -65,6 +67,30 @@ def test_a_fetch_finds_null_keys_and_more_keys_than_are_pushed(scattered, out):
     assert store.fetch("figures", Keys(wanted.limit(0))).isEmpty()
 
 
+def test_many_whole_numbers_are_all_found_however_they_are_scattered(spark, out):
+    wanted = [-(2**63), *[n**7 for n in range(-300, 300)], 2**63 - 1, None]
+    listed = spark.createDataFrame(pa.table({"id": wanted}))
+    store = Store(spark, out)
+    store.append("ids", listed.union(spark.range(2, 100)), keys=["id"])
+    assert len(Keys(listed).ranges()) == MAX_PUSHED_RANGES
+    assert {row.id for row in store.fetch("ids", Keys(listed)).collect()} == set(wanted)
+
+
+def test_late_saves_in_a_large_delivery_do_not_have_all_known_ids_read(spark, tables, tmp_path):
+    def known_ids_read(known):
+        repeated, late, new = [5, known // 2], 700, range(known, known + 2 * MAX_PUSHED_KEYS)
+        inputs = Inputs(spark, tables(visit_saves=[save(n, {}) for n in (*repeated, late, *new)]))
+        store = Store(spark, str(tmp_path / str(known)))
+        ids = spark.range(0, known, 1, 2).where(f"id != {late}").toDF("save_seq")
+        store.append("loaded_visit_saves", ids, keys=["save_seq"])
+        with recorded(spark) as work:
+            rows = LogIntake(store, inputs, VISIT.log, "save_seq").rows.collect()
+        assert sorted(row.save_seq for row in rows) == [late, *new]
+        return work.rows_read("loaded_visit_saves")
+
+    assert 0 < known_ids_read(200_000) <= known_ids_read(20_000) < 1000
+
+
 def test_an_upsert_of_one_dealer_leaves_the_other_partitions_alone(spark, out):
     store = Store(spark, out)
     before = set(store.upsert("figures", dealers(spark, 0, 800), ["dealer_code"]).inputFiles())
