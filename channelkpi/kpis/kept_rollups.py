@@ -4,7 +4,7 @@ They are a store of their own in the folder ``rollups`` of the run's output, and
 and regions, so runs of any date or region share them::
 
     files_of_sellout_lines    the manifest of the files that have been taken in
-    file_months               the months in which each of them has lines
+    file_months               the number and checksum of each file's lines in each month
     sales, places             sums per dealer, geography, month and category; every geography
     customers                 who has bought from which dealer in which month
     invoices                  the categories on each invoice, by month and delivery
@@ -23,7 +23,6 @@ from collections.abc import Callable
 from datetime import date
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +32,9 @@ from channelkpi.kpis.kept_baskets import INVOICES, add_invoices, current_pairs,
 from channelkpi.kpis.rollups import Rollups
 from channelkpi.operators.joins import join_null_safe
 from channelkpi.session import side_by_side
+from channelkpi.sources.file_months import FileMonths, MonthChanges
 from channelkpi.sources.inputs import Inputs, in_months, sales_lines, summed_by_month
-from channelkpi.sources.intake import Delivery, file_address
+from channelkpi.sources.intake import Delivery
 from channelkpi.sources.layouts import Keys
 from channelkpi.sources.schemas import GEOGRAPHY
 from channelkpi.sources.store import Months, Store, months_of
@@ -44,7 +44,6 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 FOLDER = "rollups"
-FILE_MONTHS = "file_months"
 SALES = "sales"
 PLACES = "places"
 CUSTOMERS = "customers"
@@ -72,9 +71,9 @@ def open_rollups(inputs: Inputs, store: Store, run: Run) -> Rollups:
 class KeptRollups(Rollups):
     """The roll-ups at ``path``, each of which takes in the new lines when it is first asked for.
 
-    Sums cannot give lines back. So if a file that was taken in has been rewritten or removed, its
-    months are built again from the present files. If the categories or synonyms have changed, all
-    months are.
+    Sums cannot give lines back. So if a file that was taken in has been rewritten or removed, those
+    of its months whose lines have changed are built again from the present files. Merging or
+    splitting files changes none. If the categories or synonyms have changed, all months are built.
     """
 
     def __init__(self, inputs: Inputs, path: str) -> None:
@@ -95,8 +94,10 @@ class KeptRollups(Rollups):
         store.notes["reading"] = reading
         self._new = sales_lines(self.delivery.rows, inputs.synonyms)
         self._was_used = False
+        self._restated: Months = []
+        self._file_months = FileMonths(store, self.delivery)
         if self.delivery.withdrawn:
-            self._start_again(self._withdrawn_months())
+            self._restate(self._file_months.changes())
         self._earlier = store.as_of_now()
 
     def monthly_sales(self) -> DataFrame:
@@ -138,23 +139,19 @@ class KeptRollups(Rollups):
             lambda: self._take_in(self._add_places),
             lambda: self._take_in(self._count_customers),
             lambda: self._take_in(self._count_invoices),
-            lambda: self._take_in(self._add_file_months, self.delivery.record),
+            lambda: self._take_in(self._record_file_months, self.delivery.record),
         )
         self.store.commit()
 
-    def _withdrawn_months(self) -> Months:
-        addresses = pa.table({"address": self.delivery.withdrawn})
-        withdrawn = self.store.spark.createDataFrame(addresses)
-        return months_of(self.store.read(FILE_MONTHS).join(withdrawn, "address"))
-
-    def _start_again(self, months: Months) -> None:
-        """Forget ``months``, and count all their lines as new."""
-        for table in (SALES, CUSTOMERS, CUSTOMER_COUNTS, INVOICE_COUNTS):
-            self.store.drop_months(table, months)
-        drop_invoices(self.store, months)
-        is_forgotten = in_months(months)
-        theirs = sales_lines(self.delivery.all_rows(), self.inputs.synonyms).where(is_forgotten)
-        self._new = theirs.union(self._new.where(~is_forgotten.eqNullSafe(True)))
+    def _restate(self, changes: MonthChanges) -> None:
+        """Forget the restated months and count all their lines as new, but no line that moved."""
+        self._new = self._new.where(in_months(changes.grown))
+        if months := changes.restated:
+            for table in (SALES, CUSTOMERS, CUSTOMER_COUNTS, INVOICE_COUNTS):
+                self.store.drop_months(table, months)
+            drop_invoices(self.store, months)
+            lines = sales_lines(self.delivery.all_rows(), self.inputs.synonyms)
+            self._new, self._restated = lines.where(in_months(months)).union(self._new), months
 
     def _take_in(self, *steps: Callable[[], object]) -> None:
         self._was_used = True
@@ -186,11 +183,8 @@ class KeptRollups(Rollups):
         repeats = join_null_safe(stored.select(*rows.columns), rows, rows.columns, "left_semi")
         return join_null_safe(rows, repeats, rows.columns, "left_anti")
 
-    def _add_file_months(self) -> None:
-        if self.delivery.files:
-            lines = self.delivery.rows
-            month = F.trunc("invoice_date", "month").alias("sales_month")
-            self.store.append(FILE_MONTHS, lines.select(file_address(lines), month).distinct())
+    def _record_file_months(self) -> None:
+        self._file_months.record()
 
     def _add_sales(self) -> DataFrame:
         sums = summed_by_month(self._new)
@@ -198,7 +192,7 @@ class KeptRollups(Rollups):
 
     def _add_places(self) -> None:
         added, place = self._once(self._add_sales), ["dealer_code", *GEOGRAPHY]
-        if self.delivery.withdrawn:
+        if self._restated:
             self.store.replace(PLACES, self.store.read(SALES).select(*place).distinct(), keys=place)
         else:
             self.store.insert_new(PLACES, added.select(*place).distinct(), place)

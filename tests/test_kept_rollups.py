@@ -17,6 +17,7 @@ from channelkpi.kpis.kept_rollups import CUSTOMERS, FOLDER, SALES, KeptRollups,
 from channelkpi.kpis.rollups import Rollups
 from channelkpi.plans.archive import inputs_as_of, profile_history
 from channelkpi.plans.daily_run import DailyRun
+from channelkpi.sources.inputs import summed_by_month
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.events import recorded
 from tests.support.rows import category_list, line, write_rows
@@ -173,6 +174,41 @@ def test_a_file_that_is_no_longer_part_of_the_feed_takes_its_lines_with_it(feed)
     assert kept_total(fewer) == 1 and fewer.reporting_month(DEFAULT_RUN) == date(2026, 4, 1)
 
 
+def test_merged_files_are_read_once_and_have_no_month_built_again(spark, feed):
+    spring = [line(day="2026-04-10", amount=1), line(day="2026-05-10", amount=10), line(day=None)]
+    summer = [line(day="2026-05-10", amount=10), line(amount=1000, customer_code="C2")]
+    feed.land("spring", *spring)
+    first = feed.land("summer", *summer)
+    assert kept_total(first) == 1121
+
+    merged = feed.folder / "merged.parquet"
+    write_rows(merged, "sellout_lines", summer + spring)
+    with recorded(spark) as work:
+        second = feed.open(paths={"sellout_lines": str(merged)})
+        assert kept_total(second) == 1121
+    assert work.rows_read("merged.parquet") == 5
+    for table in (SALES, CUSTOMERS, INVOICES):
+        assert second.store.folders(table) == first.store.folders(table)
+
+
+def test_a_file_that_is_sent_again_has_only_its_changed_months_built_again(feed):
+    def send(*lines):
+        rollups = feed.land("all", line(day="2026-01-10", amount=1), *lines)
+        sums, afresh = rollups.monthly_sales(), summed_by_month(rollups.inputs.sales)
+        assert_same_rows(rows_of(sums), rows_of(afresh))
+        rollups.keep()
+        return rollups.store.read(SALES, [date(2026, 1, 1)]).inputFiles()
+
+    def booked_as(column):
+        money = ("net_amount", "sales_actual", "dealer_landing_price", "purchase_actual")
+        return line() | dict.fromkeys(money) | {column: line()["net_amount"]}
+
+    sale, purchase = booked_as("sales_actual"), booked_as("dealer_landing_price")
+    january = send(sale, sale)
+    assert send(purchase, purchase, line(day="2026-07-01")) == january
+    assert send(sale, sale, line(day="2026-07-01"), line(day=None)) == january
+
+
 def test_new_synonyms_have_everything_built_again(feed):
     kept_total(feed.land("only", line(amount=5, category="Tires")))
     sums = feed.open(synonyms={"Tires": "Tyres"}).monthly_sales()
