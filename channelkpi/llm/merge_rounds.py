@@ -126,11 +126,15 @@ class Merger:
     def _merged_again(self, rows: Iterable[Ids]) -> dict[Ids, Ids]:
         """Take rows of pieces apart into their characters, and merge each as one word."""
         rows = list(set(rows))
-        texts = ["".join(map(self._texts.get, row)) for row in rows]
-        symbols = np.fromiter(map(self._ids.get, chain.from_iterable(texts)), TOKEN_ID)
-        merged = self._rounds(symbols, offsets_of([len(text) for text in texts]))
+        words = [list(chain.from_iterable(map(self._spelled, row))) for row in rows]
+        symbols = np.fromiter(chain.from_iterable(words), TOKEN_ID)
+        merged = self._rounds(symbols, offsets_of([len(word) for word in words]))
         return dict(zip(rows, _as_tuples(merged), strict=True))
 
+    def _spelled(self, piece: int) -> Iterable[int]:
+        """Return the ids of a piece's characters. One that cannot merge, such as a byte, stays."""
+        return map(self._ids.get, self._texts[piece]) if piece in self._texts else (piece,)
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(self._pair_keys(left, right))
 

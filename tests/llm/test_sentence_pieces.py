@@ -95,6 +95,13 @@ def test_unbroken_texts_are_exact_at_a_linear_cost(model, library, monkeypatch):
     assert len(lookups) < size / 10
 
 
+def test_unknown_characters_at_the_seams_of_long_words(piece_encoder, library):
+    rng, cyrillic = random.Random(2), [chr(point) for point in range(0x400, 0x480)]
+    texts = [" " * indent + "\N{N-ARY CIRCLED PLUS OPERATOR}" for indent in range(55, 135)]
+    texts += ["".join(rng.choices([*"ронат" * 200, *cyrillic], k=500)) for _ in range(50)]
+    assert encoded(piece_encoder, texts) == library.encode(texts)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_made_up_vocabularies_with_tied_and_unordered_scores(model_file, tmp_path, seed):
     rng, letters = random.Random(seed), f"ab{SPACE_MARK}"
