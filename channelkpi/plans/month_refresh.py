@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelkpi.config import DEFAULT_RUN, Run
@@ -20,16 +20,29 @@ KEYS = ("dealer_code", "sales_month", "aftersales_category")
 
 
 def total_by_month(sales: DataFrame) -> DataFrame:
-    """Total sales, purchases, lines, invoices and customers per dealer, month and category."""
-    return sales.groupBy(*KEYS).agg(
+    """Total sales, purchases, lines, invoices and customers per dealer, month and category.
+
+    Each line is shuffled once, where two distinct aggregates would make three rows of it and
+    shuffle twice. Months and categories spread a large dealer over the tasks.
+    """
+    numbered = sales.withColumns(
+        {"invoice_no": _distinct_no("invoice_number"), "customer_no": _distinct_no("customer_code")}
+    )
+    return numbered.groupBy(*KEYS).agg(
         F.sum("amount").alias("sales_amount"),
         F.sum("purchase").alias("purchase_amount"),
         F.expr("count(*) AS line_count"),
-        F.count_distinct("invoice_number").alias("invoice_count"),
-        F.count_distinct("customer_code").alias("customer_count"),
+        F.max("invoice_no").alias("invoice_count"),
+        F.max("customer_no").alias("customer_count"),
     )
 
 
+def _distinct_no(code: str) -> Column:
+    """Number the distinct values of ``code`` within each of `KEYS` from 1; null gets 0."""
+    in_order = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_last(code))
+    return F.when(F.isnull(code), 0).otherwise(F.dense_rank().over(in_order)).cast("bigint")
+
+
 def load_totals(store: Store, sales: DataFrame) -> None:
     """Make the totals of ``sales`` the whole stored table."""
     store.replace(TOTALS, total_by_month(sales), by_month=True)
