@@ -45,7 +45,7 @@ def _distinct_no(code: str) -> Column:
 
 def load_totals(store: Store, sales: DataFrame) -> None:
     """Make the totals of ``sales`` the whole stored table."""
-    store.replace(TOTALS, total_by_month(sales), by_month=True)
+    store.replace(TOTALS, total_by_month(sales), by_month=True, rebalance=False)
     store.commit()
 
 
