@@ -20,9 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelkpi.llm.batches import CHUNK_BYTES, text_chunks
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash, may_reach
-from channelkpi.llm.rows import fanned_out
+from channelkpi.llm.rows import fanned_out, stored
 from channelkpi.llm.shingles import shingle_sets
-from channelkpi.operators.joins import as_lookup
 
 _BITS_PER_SHINGLE = 4
 _PAIRS_AT_ONCE = 1 << 16
@@ -49,7 +48,7 @@ class BitmapFilter:
     def outlines(self, sets: DataFrame) -> DataFrame:
         """Replace each ``text`` by its ``registers`` and a ``bitmap``, of one length per family."""
         bits = f"greatest(pow(2, ceil(log2({_BITS_PER_SHINGLE} * avg(n_shingles)))), 64)"
-        lengths = as_lookup(sets.groupBy("family").agg(F.expr(f"bigint({bits}) AS bits")))
+        lengths = stored(sets.groupBy("family").agg(F.expr(f"bigint({bits}) AS bits")))
 
         def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, CHUNK_BYTES):
@@ -79,7 +78,7 @@ class BitmapFilter:
         grid = outlines.groupBy("family").agg(
             F.expr(f"{blocks('true')} AS blocks"), F.expr(f"{blocks('seeking')} AS batches")
         )
-        members = outlines.join(as_lookup(grid.where("batches > 0")), "family")
+        members = outlines.join(stored(grid.where("batches > 0")), "family")
         hosts = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
         guests = members.where("seeking").selectExpr("*", "pmod(xxhash64(node), batches) AS batch")
 

@@ -20,12 +20,23 @@ from channelkpi.llm.batches import flat_bytes, map_texts, with_valid_text
 from channelkpi.llm.hyperminhash import REGISTER, HyperMinHash, may_reach
 from channelkpi.llm.key_filter import may_be_among
 from channelkpi.llm.prefix_filter import prefix_links
-from channelkpi.llm.rows import kept_documents, keyed, numbered, row_key, seniority, with_document
-from channelkpi.llm.set_links import BlockSize, Similarity, confirmed_components, leaders_in_tiles
+from channelkpi.llm.rows import (
+    kept_documents,
+    keyed,
+    numbered,
+    row_key,
+    seniority,
+    stored,
+    with_document,
+)
+from channelkpi.llm.set_links import (
+    BlockSize,
+    Similarity,
+    confirmed_components,
+    leaders_in_tiles,
+    linked_components,
+)
 from channelkpi.llm.shingles import shingle_sets
-from channelkpi.operators.components import connected_components
-from channelkpi.operators.joins import as_lookup
-from channelkpi.session import write_parquet
 
 
 def find_near_duplicates(
@@ -46,7 +57,7 @@ def find_near_duplicates(
     share an id are judged apart. A null id ranks last. An empty table gives an empty result.
     """
     rows = numbered(_sketches(docs.select("doc_id", row_key(), "text"), similarity, sketch))
-    sets = write_parquet(
+    sets = stored(
         rows.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "registers")
         .agg(F.min(seniority()).alias("senior"))
@@ -90,17 +101,17 @@ def _candidate_families(
 ) -> DataFrame:
     """Return the sets that may have a link, with their text, once per ``family`` to look in."""
     bands = sets.select("node", F.explode(sketch.band_keys("registers")).alias("bucket"))
-    shared = as_lookup(bands.groupBy("bucket").count().where("count > 1"))
-    meetings = write_parquet(bands.join(shared, "bucket"))
+    shared = stored(bands.groupBy("bucket").count().where("count > 1"))
+    meetings = stored(bands.join(shared, "bucket"))
     is_crowded = F.col("count") > max_bucket
     # The more of a set's bands are crowded, the nearer it is to the middle of its crowd.
-    crowded = as_lookup(
+    crowded = stored(
         meetings.where(is_crowded).groupBy("node").agg(F.count("*").alias("centrality"))
     )
     unsorted = crowded.selectExpr("node", "0 AS crowd")
     likely = _likely_links(meetings.where(~is_crowded), unsorted, sets, similarity, sketch)
 
-    wanted = as_lookup(
+    wanted = stored(
         likely.selectExpr("explode(array(a, b)) AS node", "0 AS centrality")
         .unionByName(crowded)
         .groupBy("node")
@@ -108,7 +119,7 @@ def _candidate_families(
         .join(sets.select("node", "n_shingles", "senior.row_key"), "node")
     )
     documents = keyed(docs.select("doc_id", "text"), row_key()).where(may_be_among(wanted))
-    texts = write_parquet(
+    texts = stored(
         with_document(wanted, documents).select("node", "n_shingles", "centrality", "document.text")
     ).transform(with_valid_text)
 
@@ -116,7 +127,7 @@ def _candidate_families(
     likely = likely.unionByName(_likely_links(regrouped, crowds, sets, similarity, sketch))
     # Crowds get negative numbers, since a member may lead another family as well.
     families = _likely_families(likely, max_chain).union(crowds.selectExpr("node", "-1 - crowd"))
-    return texts.join(as_lookup(families), "node")
+    return texts.join(stored(families), "node")
 
 
 def _sort_crowded(
@@ -127,7 +138,7 @@ def _sort_crowded(
     Only a shingle with many holders makes a crowd, so a few odd texts cannot merge two crowds.
     """
     possible, is_common = prefix_links(texts, similarity), F.col("holders") > max_bucket
-    crowds = as_lookup(connected_components(possible.where(is_common)).toDF("node", "crowd"))
+    crowds = stored(linked_components(possible.where(is_common)).toDF("node", "crowd"))
     return crowds, possible.where(~is_common).selectExpr("a AS node", "shingle AS bucket")
 
 
@@ -137,8 +148,8 @@ def _likely_families(likely: DataFrame, max_chain: int) -> DataFrame:
     Links can chain on without end. Where they connect over ``max_chain`` sets, each leader ``b``
     forms a family with its own followers instead, of which its buckets hold a bounded number.
     """
-    chains = write_parquet(connected_components(likely).toDF("b", "chain"))
-    short = as_lookup(chains.groupBy("chain").count().where(F.col("count") <= max_chain))
+    chains = stored(linked_components(likely).toDF("b", "chain"))
+    short = stored(chains.groupBy("chain").count().where(F.col("count") <= max_chain))
     return (
         likely.join(chains.join(short, "chain", "left_semi"), "b", "left")
         .selectExpr("explode(array(a, b)) AS node", "coalesce(chain, b) AS family")
@@ -180,15 +191,15 @@ def _likely_links(
         .join(sets.select("node", "n_shingles", "registers"), "node")
     )
     leaders = leaders_in_tiles(members, ["bucket"], is_likely)
-    return write_parquet(leaders.where("node != leader").selectExpr("node AS a", "leader AS b"))
+    return stored(leaders.where("node != leader").selectExpr("node AS a", "leader AS b"))
 
 
 def _keepers(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Return for each set's ``digest`` the most senior row of its component, as ``keeper``."""
-    labelled = write_parquet(
+    labelled = stored(
         sets.join(components, "node", "left").selectExpr(
             "digest", "senior", "coalesce(component, node) AS component"
         )
     )
-    keepers = as_lookup(labelled.groupBy("component").agg(F.min("senior").alias("keeper")))
+    keepers = stored(labelled.groupBy("component").agg(F.min("senior").alias("keeper")))
     return labelled.join(keepers, "component").select("digest", "keeper")

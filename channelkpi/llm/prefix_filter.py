@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelkpi.llm.batches import offsets_of
+from channelkpi.llm.rows import stored
 from channelkpi.llm.set_links import Similarity
 from channelkpi.llm.shingles import postings, shingle_sets
-from channelkpi.operators.joins import as_lookup
-from channelkpi.session import write_parquet
 
 # About how many shingles one task takes from texts, and how many counts one task adds up.
 _CHUNK_SHINGLES = 1_000_000
@@ -38,10 +37,10 @@ def prefix_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     percent = similarity.percent
     largest_partner = f"{100 + percent:d} * remaining div {percent:d} - n_shingles"
-    prefixes = write_parquet(
+    prefixes = stored(
         _prefixes(sets, similarity).withColumn("largest_partner", F.expr(largest_partner))
     )
-    limits = as_lookup(
+    limits = stored(
         prefixes.groupBy("shingle")
         .agg(
             F.count("*").alias("holders"),

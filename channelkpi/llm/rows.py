@@ -7,6 +7,8 @@ that matter shows that it need not be.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,17 @@ def numbered(frame: DataFrame) -> DataFrame:
     return write_parquet(frame.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Store a step's result in no more files than its largest source has, or than there are cores.
+
+    A file per shuffle partition would cost more than most steps do, and would make a small table
+    look too large to broadcast. A task works through its partitions in turn, in the memory of one.
+    """
+    files = Counter(path.rpartition("/")[0] for path in frame.inputFiles())
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return write_parquet(frame.coalesce(max(cores, *files.values())) if files else frame)
+
+
 def seniority(*first: Column) -> Column:
     """Return a struct that orders numbered rows by ``first``, then by ``doc_id``, nulls last."""
     return F.struct(*first, F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "row_no")

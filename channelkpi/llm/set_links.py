@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from channelkpi.llm.bitmap_filter import BitmapFilter
 from channelkpi.llm.hyperminhash import HyperMinHash
-from channelkpi.llm.rows import fanned_out
+from channelkpi.llm.rows import fanned_out, stored
 from channelkpi.llm.shingles import overlaps, shingle_sets
 from channelkpi.operators.components import connected_components
-from channelkpi.operators.joins import as_lookup
 from channelkpi.operators.ranking import top_per_group
-from channelkpi.session import write_parquet
 
 # A stray is first compared with this many partners, and never with more in one tile.
 _PARTNERS = 12
@@ -29,6 +27,9 @@ _PARTNERS = 12
 # A block of outlines can hold this many times as many sets as one of texts.
 _OUTLINES_PER_TEXT = 16
 
+# A graph is contracted on all tasks until it has at most this many links, which take 4 MB.
+_LINKS_PER_TASK = 1 << 18
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,6 +83,20 @@ def leaders_in_tiles(
     return tiles.mapInArrow(lead, ", ".join(f"{name} bigint" for name in (*tile, "node", "leader")))
 
 
+def linked_components(links: DataFrame, few: int = _LINKS_PER_TASK) -> DataFrame:
+    """Return `connected_components` of numbered nodes. One task joins the last ``few`` links."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
+            nodes, (a, b) = np.unique_inverse(np.hstack(ends))
+            yield pa.record_batch({"node": nodes, "component": nodes[_roots(len(nodes), a, b)]})
+
+    def finish(rest: DataFrame) -> DataFrame:
+        return stored(rest.coalesce(1).mapInArrow(label, "node bigint, component bigint"))
+
+    return connected_components(links, finish, few)
+
+
 def confirmed_components(
     sets: DataFrame, similarity: Similarity, sketch: HyperMinHash, size: BlockSize
 ) -> DataFrame:
@@ -93,8 +108,8 @@ def confirmed_components(
     with those members of other blocks that the bitmap filter and the estimate leave possible.
     """
     hub = F.max(F.struct("centrality", "node"))["node"].alias("hub")
-    families = as_lookup(sets.groupBy("family").agg(hub, size.blocks_needed().alias("blocks")))
-    members = write_parquet(
+    families = stored(sets.groupBy("family").agg(hub, size.blocks_needed().alias("blocks")))
+    members = stored(
         sets.join(families, "family").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     )
     hubs = members.where("node = hub AND blocks > 1").withColumnRenamed("block", "home")
@@ -103,27 +118,27 @@ def confirmed_components(
         "family", "block", "node != hub AS follows", "node", "text"
     )
     leaders = leaders_in_tiles(with_hub, ["family", "block"], similarity.links)
-    leaders = write_parquet(leaders.drop("block").distinct())
+    leaders = stored(leaders.drop("block").distinct())
 
     links = leaders.selectExpr("node AS a", "leader AS b")
     in_blocks = leaders.join(families.where("blocks > 1"), "family")
-    strays = write_parquet(in_blocks.where("leader != hub").select("family", "node"))
+    strays = stored(in_blocks.where("leader != hub").select("family", "node"))
     if strays.isEmpty():
-        return connected_components(links)
+        return linked_components(links)
 
     crowds = members.join(strays.select("family").distinct(), "family")
     block_sets = _OUTLINES_PER_TEXT * size.sets
     sieve = BitmapFilter(similarity.width, similarity.percent, sketch, block_sets)
-    outlines = write_parquet(sieve.outlines(crowds))
+    outlines = stored(sieve.outlines(crowds))
     known = outlines.join(leaders.withColumnRenamed("leader", "component"), ["family", "node"])
     most = _PARTNERS
     while True:
         seeking = known.join(strays.selectExpr("*", "true AS seeking"), ["family", "node"], "left")
-        partners = sieve.partners(write_parquet(seeking.fillna(False, ["seeking"])), most + 1)
+        partners = sieve.partners(stored(seeking.fillna(False, ["seeking"])), most + 1)
         nearest = top_per_group(partners, ["family", "node"], ["distance", "partner"], most + 1)
-        nearest = write_parquet(nearest)
+        nearest = stored(nearest)
         links = links.union(_partner_links(nearest.where("is_likely"), crowds, similarity))
-        components = connected_components(links)
+        components = linked_components(links)
         # Strays with further partners go on, and pass over those that have joined them by now.
         strays = nearest.where(F.col("list_rank") > most).select("family", "node")
         if strays.isEmpty():
@@ -141,9 +156,21 @@ def _partner_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) ->
         "explode(array(node, partner)) AS node",
     )
     texts = sets.select("family", "node", "text")
-    tiles = texts.join(as_lookup(meetings.distinct()), ["family", "node"])
+    tiles = texts.join(stored(meetings.distinct()), ["family", "node"])
     leaders = leaders_in_tiles(tiles, ["family", "seeker", "part"], similarity.links)
-    return write_parquet(leaders.where("node != leader").select("node", "leader"))
+    return stored(leaders.where("node != leader").select("node", "leader"))
+
+
+def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Return for each of ``count`` nodes the lowest one that links from ``a`` to ``b`` lead to."""
+    roots = np.arange(count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+        is_open = roots[a] != roots[b]
+        a, b = roots[a[is_open]], roots[b[is_open]]
+    return roots
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

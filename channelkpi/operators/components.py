@@ -5,6 +5,8 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from channelkpi.operators.joins import as_lookup
 from channelkpi.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, few: int = 0
+) -> DataFrame:
     """Give every ``node`` that is linked to another a ``component``, which is one of its members.
 
     ``links`` has the two ends in the columns ``a`` and ``b``. In each pass every node joins
@@ -22,10 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every other pass a node may not choose itself. All leaves of a star then join at once,
     where otherwise only those with a higher hash than its centre would.
+
+    A pass costs several shuffles however little is left. Given ``finish``, which does this same job
+    for a small graph, the passes stop once at most ``few`` links remain.
     """
     passes = []
     links = materialize(links.where("a != b").select("a", "b").distinct())
-    while not passes or not links.isEmpty():
+    while (links.count() > few) if finish else (not passes or not links.isEmpty()):
         may_stay = F.lit(len(passes) % 2 == 1)
         joins = as_lookup(
             links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
@@ -43,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = passes.pop()
+    labels = finish(links) if finish else passes.pop()
     for joins in reversed(passes):
         labels = joins.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
