@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelkpi.llm.batches import release_memory
 from channelkpi.llm.bitmap_filter import BitmapFilter
 from channelkpi.llm.hyperminhash import HyperMinHash
 from channelkpi.llm.rows import fanned_out, stored
@@ -67,16 +68,19 @@ def leaders_in_tiles(
     symmetric boolean matrix.
     """
 
+    def lead_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tiles = batch["members"]
+        leaders = [
+            each.values.field("node").to_numpy()[_first_reachable(linked(each.values))]
+            for each in tiles
+        ]
+        keys = {name: batch[name].take(tiles.value_parent_indices()) for name in tile}
+        nodes = tiles.flatten().field("node")
+        return pa.record_batch({**keys, "node": nodes, "leader": np.concatenate(leaders)})
+
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = batch["members"]
-            leaders = [
-                each.values.field("node").to_numpy()[_first_reachable(linked(each.values))]
-                for each in tiles
-            ]
-            keys = {name: batch[name].take(tiles.value_parent_indices()) for name in tile}
-            nodes = tiles.flatten().field("node")
-            yield pa.record_batch({**keys, "node": nodes, "leader": np.concatenate(leaders)})
+        yield from map(lead_batch, batches)
+        release_memory()
 
     member = F.struct(*rows.drop(*tile).columns)
     tiles = rows.groupBy(*tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
