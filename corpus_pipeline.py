@@ -8,6 +8,7 @@ sequences are numbered in that order, so every long run of them has the target w
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
 The last stage says where each piece lies. With ``--token-ids`` it writes the sequences themselves.
+Every stage has the session move texts in small batches, which `run` undoes when it ends.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelkpi.llm.batches import use_text_batches
 from channelkpi.llm.exact_dedup import drop_exact_duplicates
 from channelkpi.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from channelkpi.llm.near_dedup import drop_near_duplicates
@@ -41,6 +43,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null, empty and blank texts go. Repeated rows stay or go together. Ids, sources and languages
     may be null.
     """
+    use_text_batches(spark)
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), DOCUMENT_SITES)
 
 
@@ -49,6 +52,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null counts as an empty text, a null id ranks last, and of repeated rows one stays.
     """
+    use_text_batches(spark)
     return drop_exact_duplicates(docs)
 
 
@@ -57,6 +61,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words all stay, a null id ranks last, and of other repeated rows one stays.
     """
+    use_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -66,6 +71,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts without words go. Null is the last source. Every row is a document, whatever its id. The
     rows come in the order of the schedule, in which no two tie.
     """
+    use_text_batches(spark)
     return mixed_documents(docs, mix_sources(docs, cyclic_weights(docs)))
 
 
@@ -75,11 +81,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one end token, and a long one is cut into as many pieces as it needs.
     Sequences are numbered by where their first piece's document lies in the stored ``docs``.
     """
+    use_text_batches(spark)
     return packing_report(docs, stored_position(docs))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack as `pack_sequences` does, and return each sequence's ids and where its pieces start."""
+    use_text_batches(spark)
     return training_sequences(docs, stored_position(docs))
 
 
@@ -109,12 +117,17 @@ def run(
     docs = read_table(spark, sf_dir, "documents")
     inputs = ("documents", "labels") if output_dir else ()
     origin = [table_version(spark, sf_dir, table) for table in inputs]
-    for name, stage in stages:
-        origin = [*origin, name]
-        if store.notes.get(name) != origin:
-            store.replace(name, stage(spark, docs, sf_dir))
-            store.commit(**{name: origin})
-        docs = store.read(name)
+    settings = use_text_batches(spark)
+    try:
+        for name, stage in stages:
+            origin = [*origin, name]
+            if store.notes.get(name) != origin:
+                store.replace(name, stage(spark, docs, sf_dir))
+                store.commit(**{name: origin})
+            docs = store.read(name)
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
     return docs
 
 
