Commit a run's roll-ups before its KPIs

Symptom: After a stop, daily_run_resume summed all invoice lines and listed all customers a second time, because the roll-ups were committed only after the last KPI.
Evidence: On 4.2 million lines it scanned the lines six times, read 47,538,919 rows and shuffled 635 MB in 206 stages.
Fix: A daily run now rolls up the new lines and commits them first, so a restart finds those files in the manifest and reads only files that have landed since. A roll-up that fails still fails only the KPIs that need it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3544 -> 2761 s, shuffle 5.77 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 4.95 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 15731 -> 12326 s, shuffle 40.34 -> 28.51 GB, spill 0.00 -> 0.00 GB, read 37.00 -> 30.08 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3453 -> 2738 s, shuffle 5.83 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 4.94 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -130,10 +130,8 @@ class KeptRollups(Rollups):
         self._take_in(self._add_invoices)
         return current_pairs(self.store, len(self.inputs.categories), run)
 
-    def keep(self) -> None:
-        """If any roll-up was asked for, have all take in the delivery, and commit them."""
-        if not self._was_used:
-            return
+    def catch_up(self) -> None:
+        """Have all roll-ups take in the delivery, and commit them."""
         side_by_side(
             self.store.spark,
             lambda: self._take_in(self._add_places),
@@ -143,6 +141,11 @@ class KeptRollups(Rollups):
         )
         self.store.commit()
 
+    def keep(self) -> None:
+        """If any roll-up was asked for, `catch_up`, which commits the pair counts as well."""
+        if self._was_used:
+            self.catch_up()
+
     def _restate(self, changes: MonthChanges) -> None:
         """Forget the restated months and count all their lines as new, but no line that moved."""
         self._new = self._new.where(in_months(changes.grown))

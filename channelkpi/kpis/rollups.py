@@ -78,6 +78,9 @@ class Rollups:
         activity = turnover.monthly_activity(union_all([sales, invoices]), month, F.sum("invoices"))
         return turnover.compare_with_baselines(activity, sales, month, run)
 
+    def catch_up(self) -> None:
+        """Build at once what outlasts a stop, which of these roll-ups is nothing."""
+
     def keep(self) -> None:
         """Leave for the next run what it can use again, which of these roll-ups is nothing."""
 
