@@ -1,6 +1,7 @@
 """What a run has worked out once, it does not read or compute again."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ from channelkpi.definitions import definition
 from channelkpi.kpis.catalog import KPIS
 from channelkpi.kpis.kept_rollups import FOLDER, KeptRollups
 from channelkpi.plans.daily_run import DailyRun
-from tests.support.compare import assert_matches_sql
+from channelkpi.profiles.build import PROFILES, build_profiles, put_profiles
+from channelkpi.profiles.entries import compute_entries
+from channelkpi.session import write_parquet
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.events import recorded
 from tests.support.rows import line, write_rows
 
@@ -73,3 +77,30 @@ def test_a_failing_roll_up_fails_only_its_kpis_and_none_is_kept(spark, tables, o
     run.compute_results(FROM_LINES)
     assert list(filter(run.finished, FROM_LINES)) == ["turnover_activity", "basket_gaps"]
     assert not Path(out, FOLDER, "_journal").exists()
+
+
+def test_a_merge_builds_the_new_profiles_once(spark, tables, out):
+    inputs, store = Inputs(spark, tables(sellout_lines=ODD_LINES)), Store(spark, out)
+    entries = compute_entries(inputs, DEFAULT_RUN, ["customer_trend"])
+    put_profiles(store, build_profiles(entries, DEFAULT_RUN))
+    with recorded(spark) as work:
+        put_profiles(store, build_profiles(entries, DEFAULT_RUN))
+    trends = entries["customer_trend"]
+    assert work.rows_read(Path(trends.inputFiles()[0]).parent.name) == trends.count() > 0
+
+
+@pytest.mark.parametrize("stage", [True, False])
+def test_a_merge_keeps_its_rules_for_nulls_repeats_and_no_rows(spark, out, stage):
+    def profiles(*rows):
+        dated = [(code, day and date(2026, 7, day), name) for code, day, name in rows]
+        schema = "dealer_code string, run_date date, dealer_name string"
+        return write_parquet(spark.createDataFrame(dated, schema))
+
+    staying = [("absent", 14, "old"), ("ahead", 16, "old")]
+    going = [(None, 16, "old"), ("", 15, "old"), ("twice", 14, "old"), ("undated", 14, "old")]
+    coming = [(None, 15, "new"), ("", 15, "new"), ("undated", None, "new")]
+    coming += [("twice", 15, "new")] * 2
+    store = Store(spark, out)
+    for rows in (staying + going, [*coming, ("ahead", 15, "new")], []):
+        put_profiles(store, profiles(*rows), stage)
+    assert_same_rows(rows_of(store.read(PROFILES)), rows_of(profiles(*staying, *coming)))
