@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from channelkpi import Inputs, Store
 from channelkpi.config import DEFAULT_RUN
@@ -14,6 +15,7 @@ from channelkpi.kpis.kept_rollups import FOLDER, KeptRollups
 from channelkpi.plans.daily_run import DailyRun
 from channelkpi.profiles.build import PROFILES, build_profiles, put_profiles
 from channelkpi.profiles.entries import compute_entries
+from channelkpi.profiles.views import profile_changes
 from channelkpi.session import write_parquet
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.events import recorded
@@ -104,3 +106,20 @@ def test_a_merge_keeps_its_rules_for_nulls_repeats_and_no_rows(spark, out, stage
     for rows in (staying + going, [*coming, ("ahead", 15, "new")], []):
         put_profiles(store, profiles(*rows), stage)
     assert_same_rows(rows_of(store.read(PROFILES)), rows_of(profiles(*staying, *coming)))
+
+
+def test_profile_changes_keep_null_and_repeated_codes_and_count_blocks_of_nulls(spark):
+    trends = spark.createDataFrame(
+        [("twice", "1, 1, 1", "Stable"), ("nameless", None, None)],
+        "dealer_code string, customer_count_last_3_months string, customer_count_trend string",
+    )
+    profiles = build_profiles({"customer_trend": trends}, DEFAULT_RUN)
+    code = F.expr("nullif(dealer_code, 'nameless')")
+    after = write_parquet(profiles.withColumn("dealer_code", code))
+    day = DEFAULT_RUN.run_date
+    changes = profile_changes(after.union(after), after, day)
+    assert changes.orderBy("outcome").collect() == [
+        (None, "inserted", day, "", None, None, 1),
+        *[("twice", "replaced", day, "", None, "Stable", 1)] * 2,
+    ]
+    assert profile_changes(after, after.limit(0), day).isEmpty()
