@@ -13,10 +13,12 @@ from channelkpi.definitions import definition
 from channelkpi.kpis.catalog import KPIS
 from channelkpi.kpis.kept_rollups import FOLDER, KeptRollups
 from channelkpi.plans.daily_run import DailyRun
+from channelkpi.plans.snapshot import write_snapshot
 from channelkpi.profiles.build import PROFILES, build_profiles, put_profiles
 from channelkpi.profiles.entries import compute_entries
 from channelkpi.profiles.views import profile_changes
 from channelkpi.session import write_parquet
+from channelkpi.summaries.counts import headline_counts
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.events import recorded
 from tests.support.rows import line, write_rows
@@ -123,3 +125,42 @@ def test_profile_changes_keep_null_and_repeated_codes_and_count_blocks_of_nulls(
         *[("twice", "replaced", day, "", None, "Stable", 1)] * 2,
     ]
     assert profile_changes(after, after.limit(0), day).isEmpty()
+
+
+def snapshot_of(spark, out, **entries):
+    return write_snapshot(Store(spark, out), "run", DEFAULT_RUN.processed_at, entries)
+
+
+def stored_trends(spark, *rows):
+    schema = "dealer_code string, customer_count_trend string"
+    return write_parquet(spark.createDataFrame(list(rows), schema))
+
+
+def test_the_counts_of_all_snapshot_sections_share_one_shuffle(spark):
+    trends = stored_trends(spark, ("D1", "Stable"))
+    sections = dict.fromkeys(("customer_trend", "category_mix", "category_yoy"), trends)
+    plan = headline_counts(sections)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_snapshot_counts_keep_their_rules_for_nulls_repeats_and_no_rows(spark, out):
+    # Made up for this test: a repeated dealer, null and empty codes, and a null label.
+    odd = [("D1", "Stable"), ("D1", "Stable"), (None, "Declining: 5.00%"), ("", None)]
+    gaps = spark.createDataFrame([(None, [1])], "dealer_code string, opportunities array<int>")
+    snapshot = snapshot_of(
+        spark,
+        out,
+        customer_trend=stored_trends(spark, *odd),
+        basket_gaps=write_parquet(gaps),
+        category_mix=gaps.limit(0),
+    )
+    counts = {
+        "customer_trend": {"total_dealers": 4, "declining_count": 1, "stable_count": 2},
+        "basket_gaps": {"total_dealers": 0, "total_opportunities": 0},
+    }
+    assert snapshot.counts == counts
+    assert sorted(snapshot.metrics().drop("processed_at").collect()) == sorted(
+        (kpi, *count) for kpi in counts for count in counts[kpi].items()
+    )
+    empty = snapshot_of(spark, out, customer_trend=stored_trends(spark))
+    assert empty.counts == {} and empty.metrics().isEmpty() and not empty.lacks("customer_trend")
